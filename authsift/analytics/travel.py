@@ -58,10 +58,11 @@ def new_country_logins(events: DataFrame, prefixes: DataFrame, settled_after: ti
 
 
 def great_circle_km(*degrees: str) -> Column:
-    """The haversine distance between two points, given as latitude, longitude, latitude, longitude."""
+    """The distance between latitude, longitude, latitude, longitude; unlike the haversine, exact at antipodes."""
     lat_a, lon_a, lat_b, lon_b = map(F.radians, degrees)
-    haversine = F.sin((lat_b - lat_a) / 2) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin((lon_b - lon_a) / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    east, ahead = F.cos(lat_b) * F.sin(lon_b - lon_a), F.cos(lat_b) * F.cos(lon_b - lon_a)
+    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * ahead
+    return EARTH_RADIUS_KM * F.atan2(F.hypot(east, north), F.sin(lat_a) * F.sin(lat_b) + F.cos(lat_a) * ahead)
 
 
 def _located(rows: DataFrame, prefixes: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
         both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b")))))
         ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(layers)), end) for end in "ab"})
         roots = ranked.orderBy("a", "b").mapInArrow(partial(_block_roots, block_size), "node string, root string")
-        layer = materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
+        # This window sees one row per block that the node lies in.
+        layer = materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))).distinct())
         is_chosen = F.col("root") == F.col("parent")
         layers.append(layer.where(is_chosen).select("node", "parent"))
         edges = layer.where(~is_chosen).select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()

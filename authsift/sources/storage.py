@@ -19,6 +19,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme and host."""
     file_system, location = _resolve(spark, path)

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from authsift.sources.storage import is_local
+
 logger = logging.getLogger(__name__)
 
 # State lives off the heap, and a commit uploads only what changed. The session's own settings come first.
@@ -16,6 +18,12 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, the default manager starts several shell processes for each file that it commits.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamRun:
@@ -66,7 +74,8 @@ class StreamRun:
         else:
             writer = writer.trigger(availableNow=True)
         conf = self.spark.conf
-        settings = {key: conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
+        defaults = STATE_DEFAULTS | (LOCAL_DISK_DEFAULTS if is_local(self.spark, self._folder) else {})
+        settings = {key: conf.get(key, None) or value for key, value in defaults.items()}
         if self._state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         # A query copies the session's settings as it starts.
