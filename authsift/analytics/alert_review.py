@@ -42,16 +42,30 @@ def page(alerts: DataFrame, page_no: int, page_size: int = PAGE_SIZE) -> DataFra
 
 
 def sliding_counts(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
-    """At each failure instant of a key, its failures in the trailing window and the earliest of them."""
-    # Time runs backwards here, so that the interval that started last belongs to the earliest failure.
-    failures = failures_by_flag(events, rules).withColumn("at", -F.unix_micros("event_time"))
-    instants = materialize(failures.groupBy(*FLAG_KEY, "at").agg(F.count("*").alias("weight")))
-    counted_while = instants.withColumns({"start": F.col("at") - window_of(rules), "end": F.col("at")})
-    return stab(instants.drop("weight"), counted_while, FLAG_KEY).select(
+    """At each failure instant of a key, its failures in the trailing window and the earliest of them.
+
+    A sweep runs back in time. It picks failures up where they expire and drops them where they happened,
+    so the work per instant does not grow with the number of failures in the window.
+    """
+    failures = failures_by_flag(events, rules).withColumn("at", F.unix_micros("event_time"))
+    instants = failures.groupBy(*FLAG_KEY, F.col("at").alias("happened")).count()
+    expires = F.col("expires")
+    steps = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(
+        "at", F.col("happened") + F.when(expires, window_of(rules)).otherwise(0)
+    )
+    swept = running_totals(
+        steps,
+        Slices.of(failures, FLAG_KEY, ["at"]),
+        then_by=["expires"],
+        backwards=True,
+        earlier=(F.sum, F.when(expires, F.col("count")).otherwise(-F.col("count"))),
+        earliest=(F.min, F.when(expires, F.col("happened"))),
+    )
+    return swept.where(~expires).select(
         *FLAG_KEY,
-        F.timestamp_micros(-F.col("at")).alias("event_time"),
-        F.col("covering").alias("window_failures"),
-        F.timestamp_micros(-F.col("latest_start") - window_of(rules)).alias("window_first"),
+        F.timestamp_micros("at").alias("event_time"),
+        (F.col("earlier") + F.col("count")).alias("window_failures"),
+        F.timestamp_micros("earliest").alias("window_first"),
     )
 
 
@@ -59,7 +73,8 @@ def evidence(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """Each failed login inside an alert, with its raw XML and the number of the key's first such alert."""
     records = failures_by_flag(events, rules).select(*FLAG_KEY, "record_id", F.unix_micros("event_time").alias("at"))
     alerts = materialize(_intervals(events, rules, F.unix_micros("first_seen"), F.unix_micros("last_seen")))
-    covered = stab(materialize(records.distinct()), alerts, FLAG_KEY).where(F.col("covering") > 0)
+    covered = stab(records, alerts, FLAG_KEY).where(F.col("covering") > 0).select(*FLAG_KEY, "record_id", "ended")
+    covered = covered.repartition("record_id").distinct()
     # The raw text stays out of the sweep and is shuffled only once.
     full_rows = timed(events).where(is_failure()).fillna("", ["username", "ip"]).dropDuplicates(["record_id"])
     alert_no = (F.col("ended") + 1).alias("alert_no")
@@ -94,13 +109,12 @@ def successes_after_alerts(
 ) -> DataFrame:
     """Successful logins on an address or account shortly after an alert on it: the likely break-ins."""
     login = ["record_id", "event_time", "username", "ip"]
-    successes = by_flag(materialize(timed_successes(events).select(login).distinct())).drop("counterpart")
+    successes = by_flag(timed_successes(events).select(login)).drop("counterpart")
     last_seen = F.unix_micros("last_seen")
     alerts = materialize(_intervals(events, rules, last_seen, last_seen + micros(within)))
     followers = stab(successes.withColumn("at", F.unix_micros("event_time")), alerts, FLAG_KEY)
-    return followers.where(F.col("covering") > 0).select(
-        "flag_type", *login, F.timestamp_micros("latest_start").alias("alert_last_seen"), F.col("covering").alias("alerts")
-    )
+    found = [F.timestamp_micros("latest_start").alias("alert_last_seen"), F.col("covering").alias("alerts")]
+    return followers.where(F.col("covering") > 0).select("flag_type", *login, *found).distinct()
 
 
 def threshold_sweep(

@@ -1,5 +1,6 @@
 """The two brute-force rules: too many failed logins from one address, or on one account."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from authsift.events import FLAG_KEY, by_flag, timed_failures
 from authsift.functions.accounts import account_of
 from authsift.functions.addresses import subnet_of
 from authsift.functions.times import micros
-from authsift.operators.bursts import BurstScan, Setting, count_bursts, expand_copies
+from authsift.operators.bursts import Setting, count_bursts, expand_copies, find_bursts
 from authsift.operators.stacking import union
 
 ALERT_ORDER = [*FLAG_KEY, "first_seen", "last_seen"]
@@ -40,44 +41,18 @@ Rules = tuple[Rule, ...]
 BOTH_RULES: Rules = (IP_RULE, USER_RULE)
 
 
-class AlertScan:
-    """The rules applied to failures that are already listed by flag. ``weight`` is as in ``BurstScan``."""
-
-    def __init__(self, keyed: DataFrame, rules: Rules, weight: str | None = None):
-        self._rules = rules
-        self._scans = [
-            BurstScan(rows, FLAG_KEY, setting, ["counterpart"], weight) for rows, setting in _passes(keyed, rules)
-        ]
-
-    def alerts(self) -> DataFrame:
-        def samples(flag_type: str) -> Column:
-            return F.when(F.col("flag_type") == flag_type, F.array("flag_value")).otherwise(F.col("counterpart"))
-
-        return expand_copies(union(scan.bursts() for scan in self._scans)).select(
-            *ALERT_ORDER,
-            _by_flag_type({rule.flag_type: rule.threshold for rule in self._rules}).alias("count"),
-            samples("ip").alias("sample_ips"),
-            samples("username").alias("sample_users"),
-        )
-
-    def unspent(self) -> DataFrame:
-        """The failures that later ones could still complete to an alert."""
-        return union(scan.unspent() for scan in self._scans)
-
-
 def detect_bruteforce(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """One row per alert. No failure belongs to two alerts of the same key.
 
     The sample lists hold the distinct values of all the key's failures from ``first_seen`` through
     ``last_seen``. Failures without a time, and empty keys, raise no alert.
     """
-    return AlertScan(failures_by_flag(events, rules), rules).alerts()
+    return as_alerts(rule_bursts(failures_by_flag(events, rules), rules), rules)
 
 
 def alert_spans(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """Only the keys and times of the alerts. A row stands for ``copies`` identical ones."""
-    passes = _passes(failures_by_flag(events, rules), rules)
-    return union(BurstScan(rows, FLAG_KEY, setting).bursts() for rows, setting in passes)
+    return rule_bursts(failures_by_flag(events, rules), rules, listed=())
 
 
 def alerts_per_key(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
@@ -108,6 +83,25 @@ def failures_by_flag(events: DataFrame, rules: Rules) -> DataFrame:
     return by_flag(timed_failures(events), *(rule.flag_type for rule in rules))
 
 
+def rule_bursts(keyed: DataFrame, rules: Rules, listed: Sequence[str] = ("counterpart",), **options) -> DataFrame:
+    """``find_bursts`` with each rule's setting, on failures that are listed by flag."""
+    return union(find_bursts(rows, FLAG_KEY, setting, listed, **options) for rows, setting in _passes(keyed, rules))
+
+
+def as_alerts(bursts: DataFrame, rules: Rules) -> DataFrame:
+    """One alert per copy of each of the ``rule_bursts``."""
+
+    def samples(flag_type: str) -> Column:
+        return F.when(F.col("flag_type") == flag_type, F.array("flag_value")).otherwise(F.col("counterpart"))
+
+    return expand_copies(bursts).select(
+        *ALERT_ORDER,
+        _by_flag_type({rule.flag_type: rule.threshold for rule in rules}).alias("count"),
+        samples("ip").alias("sample_ips"),
+        samples("username").alias("sample_users"),
+    )
+
+
 def window_of(rules: Rules) -> Column:
     """The window, in microseconds, of the rule that a row's ``flag_type`` names."""
     return _by_flag_type({rule.flag_type: micros(rule.window) for rule in rules})
@@ -129,4 +123,4 @@ def _by_flag_type(values: dict[str, int]) -> Column:
 
 def _alerts_on(events: DataFrame, name: str, key: Column, rule: Rule) -> DataFrame:
     keyed = timed_failures(events).withColumn(name, key).where(F.col(name) != "")
-    return expand_copies(BurstScan(keyed, [name], rule.setting, listed=["ip", "username"]).bursts())
+    return expand_copies(find_bursts(keyed, [name], rule.setting, listed=["ip", "username"]))

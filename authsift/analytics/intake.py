@@ -62,8 +62,8 @@ def quality_by_day(events: DataFrame) -> DataFrame:
 
 def field_census(parsed: DataFrame) -> DataFrame:
     """Per event code and Data name among parsed messages, how it is filled and which field it feeds."""
-    items = parsed.select("event_id", F.inline("data"))
-    values = items.groupBy("event_id", F.lower("name").alias("field_name"), "value").count()
+    items = parsed.select("event_id", F.inline(F.arrays_zip("data_names", "data_values")).alias("field_name", "value"))
+    values = items.groupBy(items.columns).count()
     is_empty = F.col("value") == ""
     return values.groupBy("event_id", "field_name", field_of(F.col("field_name")).alias("maps_to")).agg(
         F.sum("count").alias("occurrences"),

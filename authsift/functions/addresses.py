@@ -47,7 +47,8 @@ def clean_ip(text: Column) -> Column:
             .otherwise("")
         )
 
-    return bind(strip(text), canonical)
+    is_clean_already = is_ipv4(text) & ~text.isin(*PLACEHOLDERS)
+    return F.when(is_clean_already, text).otherwise(bind(strip(text), canonical))
 
 
 def subnet_of(ip: Column) -> Column:

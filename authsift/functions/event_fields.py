@@ -21,8 +21,8 @@ ALIASES = {
 
 def data_value(*names: str) -> Column:
     """The text of the last Data element with one of these names, even if it is empty; else ''."""
-    named = F.filter("data", lambda item: F.lower(item["name"]).isin(*names))
-    return F.coalesce(F.try_element_at(named, F.lit(-1))["value"], F.lit(""))
+    places = F.array_remove(F.array(*(F.array_position("data_names", name) for name in names)), 0)
+    return F.coalesce(F.element_at("data_values", F.array_min(places).cast("int")), F.lit(""))
 
 
 def field_of(data_name: Column) -> Column:
@@ -44,21 +44,18 @@ def status_of(event_id: Column) -> Column:
 def with_event_fields(records: DataFrame) -> DataFrame:
     """Add the canonical fields to XML records. Only ``event_time`` can be null."""
     event_id = F.col("event_id")
-    return records.withColumns(
-        {
-            "event_time": parse_time(F.col("time_text")),
-            "event_id": F.coalesce(parse_int(F.col("id_text")), F.lit(0)),
-            "username": data_value(*ALIASES["username"]),
-            "ip": clean_ip(data_value(*ALIASES["ip"])),
-            "status": data_value(*ALIASES["status"]),
-        }
-    ).withColumns(
-        {
-            "event_type": event_type_of(event_id),
-            "username": or_else(F.col("username"), F.col("user_element")),
-            "ip": or_else(F.col("ip"), clean_ip(F.col("ip_element"))),
-            "status": or_else(F.col("status"), status_of(event_id)),
-        }
+    return (
+        records.withColumns({field: data_value(*names) for field, names in ALIASES.items()})
+        .withColumns({"event_id": F.coalesce(parse_int(F.col("id_text")), F.lit(0)), "ip": clean_ip(F.col("ip"))})
+        .withColumns(
+            {
+                "event_time": parse_time(F.col("time_text")),
+                "event_type": event_type_of(event_id),
+                "username": or_else(F.col("username"), F.col("user_element")),
+                "ip": or_else(F.col("ip"), clean_ip(F.col("ip_element"))),
+                "status": or_else(F.col("status"), status_of(event_id)),
+            }
+        )
     )
 
 

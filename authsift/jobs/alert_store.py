@@ -7,10 +7,11 @@ from authsift.analytics.alerts import (
     ALERT_ORDER,
     ALERT_SCHEMA,
     BOTH_RULES,
-    AlertScan,
     Rules,
+    as_alerts,
     detect_bruteforce,
     failures_by_flag,
+    rule_bursts,
 )
 from authsift.events import FLAG_KEY
 from authsift.operators.skew import lookup_join
@@ -39,7 +40,8 @@ class AlertStore:
         """
         touched = materialize(failures_by_flag(late, self._rules).select(FLAG_KEY).distinct())
         failures = failures_by_flag(events, self._rules).select(*FLAG_KEY, "counterpart", "event_time")
-        recomputed = AlertScan(materialize(lookup_join(failures, touched, FLAG_KEY, "left_semi")), self._rules).alerts()
+        failures = materialize(lookup_join(failures, touched, FLAG_KEY, "left_semi"))
+        recomputed = as_alerts(rule_bursts(failures, self._rules), self._rules)
         before = self.alerts()
         after = self._table.write(union([lookup_join(before, touched, FLAG_KEY, "left_anti"), recomputed]))
         return (

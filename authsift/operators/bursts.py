@@ -1,28 +1,29 @@
 """Non-overlapping bursts: ``threshold`` rows of one key within a time window, no row used twice.
 
-Whether a row completes a burst depends on every earlier burst of its key, which looks like a job for
-a sequential scan. It is done in parallel like this:
+Whether a row completes a burst depends on every earlier burst of its key, which no window function can
+express. Spark therefore deals the rows out to blocks of bounded size, in one shuffle, and each block is
+scanned as arrays:
 
 1. A row is a *candidate* if the row ``threshold - 1`` places before it lies within the window.
-2. Consecutive candidates form a *run*. Inside a run every ``threshold``-th row completes a burst, so
-   all that matters is the first position that is *ready*: clear of the previous burst. A fold over the
-   runs finds it. A flood of any size is a single run, since a run only ends where the key slows down.
-3. A heavy key is cut into slices. A slice can be entered in only ``threshold`` different states, so
-   each slice tabulates its exit state for every entry state, and the tables are chained per key.
+2. Consecutive candidates form a *run*, in which every ``threshold``-th row completes a burst. Only the
+   step from run to run is sequential, and a flood of any size is a single run.
+
+Light keys share blocks. A heavy key is cut into slices, each a block of its own. All that a slice inherits
+is how many of its first rows are *blocked* by the burst before, a number below ``threshold``. A first pass
+tabulates what each slice hands on for every such number, and chaining the tables gives the true ones.
 
 Input rows have the key columns and an ``event_time``, none of them null.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from authsift.functions.arrays import fold_states
-from authsift.functions.times import floor_div
-from authsift.operators.skew import Slices
+from authsift.operators.skew import Slices, key_hash
 
 COPIES_PER_ARRAY = 10_000
 
@@ -34,185 +35,221 @@ class Setting(NamedTuple):
     window: int | Column
 
 
-class BurstScan:
-    """The bursts of one setting.
+def find_bursts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    setting: Setting,
+    listed: Sequence[str] = (),
+    weight: str | None = None,
+    with_unspent: bool = False,
+) -> DataFrame:
+    """The keys, ``first_seen``, ``last_seen``, the lists, and ``copies``: how many such bursts there are.
 
-    ``listed`` names columns whose distinct values are gathered over each burst's time range.
-    ``weight`` names a column with the number of events that a row stands for.
+    ``listed`` names columns whose sorted distinct values over the burst's time range are wanted, and
+    ``weight`` one with the number of events in a row. ``with_unspent`` adds a row with no copies for each
+    of a key's last events that later ones could still complete to a burst.
     """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        setting: Setting,
-        listed: Sequence[str] = (),
-        weight: str | None = None,
-    ):
-        self._keys, self._listed = keys, listed
-        reach = setting.threshold - 1
-        sequence, self._slices, in_order = _sequence(rows, keys, [setting.threshold], listed, weight)
-        recent = in_order.rowsBetween(-reach, Window.currentRow)
-        self._rows = sequence.select(
-            "*",
-            _run_marks(setting, in_order).alias("marks"),
-            F.lag("at", reach).over(in_order).alias("since"),
-            *(F.collect_list(name).over(recent).alias(f"recent_{name}") for name in listed),
-        ).withColumn("run_no", F.count_if("marks.opens").over(_so_far(in_order)).cast("int"))
-        self._runs = _runs(self._rows, self._slices).withColumn(
-            "ready", fold_states(F.col("runs"), F.col("entry"), _ready_after)
-        )
-
-    def bursts(self) -> DataFrame:
-        """The keys, ``first_seen``, ``last_seen``, the sorted lists, and ``copies``: how many such bursts."""
-        ready_after_run = F.element_at("ready", F.col("run_no") + 1)
-        completes = F.col("marks.is_candidate") & ((ready_after_run - F.col("position")) % F.col("threshold") == 0)
-        return (
-            self._joined(F.size("runs") > 0)
-            .where(completes | (F.col("surplus") > 0))
-            .select(
-                *self._keys,
-                F.timestamp_micros("since").alias("first_seen"),
-                F.timestamp_micros("at").alias("last_seen"),
-                *(F.sort_array(F.array_distinct(F.flatten(f"recent_{name}"))).alias(name) for name in self._listed),
-                (completes.cast("long") + floor_div(F.col("surplus"), F.col("threshold"))).alias("copies"),
-            )
-        )
-
-    def unspent(self) -> DataFrame:
-        """Each key's last rows that later rows could still complete to a burst, fewer than ``threshold``.
-
-        The ``listed`` columns hold all values of the row's instant.
-        """
-        first_open = F.greatest(F.element_at("ready", -1), F.col("length") + 1) - F.col("threshold") + 1
-        return (
-            self._joined(F.col("is_last_slice"))
-            .where(F.col("position") >= first_open)
-            .select(*self._keys, F.timestamp_micros("at").alias("event_time"), *self._listed)
+    blocks, plan = _blocks(rows, keys, [setting], listed, weight)
+
+    def scan_block(block: pa.Table) -> pa.Table:
+        timeline = _Timeline(block, keys)
+        (scan,) = plan.scans(timeline)
+        found = [scan.bursts()]
+        if with_unspent and timeline.block_no not in plan.continued:
+            found.append(scan.unspent())
+        first, last, copies = np.concatenate(found, axis=1)
+        return pa.table(
+            {
+                **timeline.keys_of(last),
+                "first_seen": timeline.at[first],
+                "last_seen": timeline.at[last],
+                **{name: timeline.values_between(name, first, last) for name in listed},
+                "copies": copies,
+            }
         )
 
-    def _joined(self, wanted_slices: Column) -> DataFrame:
-        return self._rows.join(self._runs.where(wanted_slices).hint("merge"), self._slices.group)
+    types = dict(rows.dtypes)
+    schema = [f"{name} {types[name]}" for name in keys] + ["first_seen bigint", "last_seen bigint"]
+    schema += [f"{name} array<{types[name]}>" for name in listed] + ["copies bigint"]
+    return blocks.applyInArrow(scan_block, ", ".join(schema)).withColumns(
+        {name: F.timestamp_micros(name) for name in ("first_seen", "last_seen")}
+        | {name: F.sort_array(F.array_distinct(name)) for name in listed}
+    )
 
 
 def count_bursts(rows: DataFrame, keys: Sequence[str], settings: Sequence[Setting]) -> DataFrame:
-    """The keys, ``setting_no`` and ``bursts`` where that is above 0. All settings share one sort."""
-    sequence, slices, in_order = _sequence(rows, keys, [setting.threshold for setting in settings])
-    marks = [_run_marks(setting, in_order, number) for number, setting in enumerate(settings)]
-    marked = sequence.withColumn("marks", F.array(*marks)).withColumn("marks", F.explode("marks"))
+    """The keys, ``setting_no`` and ``bursts`` where that is above 0. All settings share one shuffle."""
+    blocks, plan = _blocks(rows, keys, settings)
 
-    def add_run(state: Column, run: Column) -> Column:
-        ready = state["ready"]
-        return F.struct(_ready_after(ready, run).alias("ready"), (state["n"] + _bursts_in(ready, run)).alias("n"))
+    def count_block(block: pa.Table) -> pa.Table:
+        timeline, counts = _Timeline(block, keys), []
+        for setting_no, scan in enumerate(plan.scans(timeline)):
+            _, last, copies = scan.bursts()
+            per_key = _changes(timeline.key_no[last])
+            figures = {"setting_no": np.full(len(per_key), setting_no, np.int32), "n": np.add.reduceat(copies, per_key)}
+            counts.append(pa.table(timeline.keys_of(last[per_key]) | figures))
+        return pa.concat_tables(counts)
 
-    in_surplus = floor_div(F.col("slice_surplus"), F.col("threshold"))
-    in_slice = F.aggregate("runs", F.struct(F.col("entry").alias("ready"), in_surplus.alias("n")), add_run)["n"]
-    with_runs = _runs(marked, slices).where(F.size("runs") > 0)
-    return with_runs.groupBy(*keys, "setting_no").agg(F.sum(in_slice).alias("bursts"))
+    per_block = blocks.applyInArrow(count_block, f"{rows.select(*keys).schema.toDDL()}, setting_no int, n bigint")
+    return per_block.groupBy(*keys, "setting_no").agg(F.sum("n").alias("bursts"))
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, in two steps so that no array grows with the number of copies."""
-    first = F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_ARRAY)))
-    each = F.explode(F.sequence("copy_no", F.least(F.col("copy_no") + (COPIES_PER_ARRAY - 1), "copies")))
-    return rows.withColumn("copy_no", first).withColumn("copy_no", each).drop("copies", "copy_no")
+    return (
+        rows.withColumn("copy_no", F.expr(f"explode(sequence(1, copies, {COPIES_PER_ARRAY}))"))
+        .withColumn("copy_no", F.expr(f"explode(sequence(copy_no, least(copy_no + {COPIES_PER_ARRAY - 1}, copies)))"))
+        .drop("copies", "copy_no")
+    )
+
+
+class _Plan(NamedTuple):
+    """What the tasks need to know. A window is a number or the name of a column of the block."""
+
+    settings: list[tuple[int, int | str]]
+    continued: set[int]
+    blocked: dict[tuple[int, int], int]
+
+    def scans(self, timeline: "_Timeline") -> Iterator["_Scan"]:
+        for number, (threshold, window) in enumerate(self.settings):
+            yield _Scan(timeline, threshold, window, self.blocked.get((timeline.block_no, number), 0))
 
 
-def _sequence(
+def _blocks(
     rows: DataFrame,
     keys: Sequence[str],
-    thresholds: Sequence[int],
+    settings: Sequence[Setting],
     listed: Sequence[str] = (),
     weight: str | None = None,
-) -> tuple[DataFrame, Slices, WindowSpec]:
-    """Number the rows of each slice from 1, after folding the rows of each instant into a few.
-
-    Beyond its first ``threshold`` rows, an instant yields one more burst per ``threshold`` rows and
-    leaves the same state behind. Those rows are only counted, as ``surplus``.
-    """
-    if min(thresholds) < 1:
+) -> tuple[GroupedData, _Plan]:
+    if min(setting.threshold for setting in settings) < 1:
         raise ValueError("A threshold must be at least 1.")
-    rows = rows.withColumn("at", F.unix_micros("event_time"))
-    slices = Slices.of(rows, keys, ["at"], lead_in=max(thresholds) - 1)
-    instants = rows.groupBy(*keys, "at").agg(
-        F.sum(weight or F.lit(1)).alias("events"), *(F.collect_set(name).alias(name) for name in listed)
-    )
-    events = F.col("events")
-    kept = F.least(events, max(thresholds) + F.pmod(events - max(thresholds), F.lit(math.lcm(*thresholds))))
-    is_own = ~F.col("is_lead_in")
-    # The lists never break a tie. Naming them keeps them in every branch, which can then share one shuffle.
-    in_order = Window.partitionBy(*slices.group).orderBy("at", "tie_no", *listed)
-    sequence = (
-        slices.assign_with_lead_in(instants)
-        .withColumn("tie_no", F.explode(F.sequence(F.lit(1), kept)))
-        .select(
-            "*",
-            F.when(is_own & (F.col("tie_no") == kept), events - kept).otherwise(0).alias("surplus"),
-            F.row_number().over(in_order).cast("long").alias("position"),
-            F.lead("at").over(in_order).isNull().alias("is_last"),
-        )
-    )
-    if slices.cuts:
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sequence = sequence.withColumn("position", F.col("position") - F.count_if("is_lead_in").over(whole))
-    return sequence, slices, in_order
+    events = F.col(weight) if weight else F.lit(1)
+    rows = rows.select(*keys, *listed, F.unix_micros("event_time").alias("at"), events.alias("events"))
+    slices = Slices.of(rows, keys, ["at"], lead_in=max(setting.threshold for setting in settings) - 1)
+    if slices.has_heavy_points:
+        rows = rows.groupBy(*keys, *listed, "at").agg(F.sum("events").alias("events"))
 
+    plan = _Plan([], set(filter(slices.continues, range(len(slices.starts)))), {})
+    for number, (threshold, window) in enumerate(settings):
+        if isinstance(window, Column):
+            rows, window = rows.withColumn(f"window_{number}", window), f"window_{number}"
+        plan.settings.append((threshold, window))
+    if slices.starts:
+        heavy = slices.assign_with_lead_in(rows.where(slices.is_heavy())).withColumnRenamed("slice", "block_no")
+        plan = plan._replace(blocked=_chain_slices(heavy.drop(*keys, *listed), plan))
 
-def _so_far(in_order: WindowSpec) -> WindowSpec:
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block_no = F.when(F.col("slice") > 0, F.col("slice")).otherwise(-F.pmod(key_hash(keys), F.lit(slices.shares)))
+    return slices.assign_with_lead_in(rows).withColumn("block_no", block_no).drop("slice").groupBy("block_no"), plan
 
 
-def _run_marks(setting: Setting, in_order: WindowSpec, setting_no: int = 0) -> Column:
-    def is_dense(back: int) -> Column:
-        span = F.lag("at", back).over(in_order) - F.lag("at", back + setting.threshold - 1).over(in_order)
-        return F.coalesce(span <= setting.window, F.lit(False))
+def _chain_slices(heavy: DataFrame, plan: _Plan) -> dict[tuple[int, int], int]:
+    """Per slice and setting, how many of its first rows are blocked. The number of slices is capped."""
 
-    is_candidate = (F.col("position") >= 1) & is_dense(0)
-    return F.struct(
-        F.lit(setting_no).alias("setting_no"),
-        F.lit(setting.threshold).alias("threshold"),
-        is_candidate.alias("is_candidate"),
-        (is_candidate & ((F.col("position") == 1) | ~is_dense(1))).alias("opens"),
-        (is_candidate & ~is_dense(-1)).alias("closes"),
-    )
+    def tabulate(block: pa.Table) -> pa.Table:
+        timeline = _Timeline(block, [])
+        return pa.table({"slice_no": [timeline.block_no], "tables": [[scan.hands_on() for scan in plan.scans(timeline)]]})
 
+    tabulated = heavy.groupBy("block_no").applyInArrow(tabulate, "slice_no bigint, tables array<array<bigint>>")
+    blocked = {}
+    for slice_no, tables in sorted(tabulated.collect()):
+        if slice_no in plan.continued:
+            for number, hands_on in enumerate(tables):
+                blocked[slice_no + 1, number] = hands_on[blocked.get((slice_no, number), 0)]
+    return blocked
 
-def _runs(marked: DataFrame, slices: Slices) -> DataFrame:
-    """One row per slice and setting: its ``runs``, its ``length`` and the ``entry`` position that is ready."""
 
-    def positions(mark: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col(mark), F.col("position"))))
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """The places at which a new combination of values begins."""
+    differs = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(np.append(len(columns[0]) > 0, differs))
 
-    runs = (
-        marked.select(*slices.group, "position", "surplus", "is_last", "marks.*")
-        .where(F.col("opens") | F.col("closes") | F.col("is_last") | (F.col("surplus") > 0))
-        .groupBy(*slices.group, "setting_no", "threshold")
-        .agg(
-            F.arrays_zip(positions("opens").alias("first"), positions("closes").alias("last")).alias("runs"),
-            F.max("position").alias("length"),
-            F.sum("surplus").alias("slice_surplus"),
-        )
-    )
-    fresh = F.lit(1).cast("long")
-    if not slices.cuts:
-        return runs.withColumns({"entry": fresh, "is_last_slice": F.lit(True)})
 
-    exits = F.transform(
-        F.sequence(fresh, "threshold"),
-        lambda entry: F.greatest(F.aggregate("runs", entry, _ready_after) - F.col("length"), fresh),
-    )
-    by_slice = Window.partitionBy(*slices.keys, "setting_no").orderBy("slice")
-    earlier_exits = F.collect_list("exits").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        runs.withColumn("exits", exits)
-        .withColumns({"exits": earlier_exits, "is_last_slice": F.lead("slice").over(by_slice).isNull()})
-        .withColumn("entry", F.aggregate("exits", fresh, lambda entry, table: F.element_at(table, entry.cast("int"))))
-    )
+def _ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+    """Several arithmetic sequences, end to end."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths) * step, lengths) + np.arange(lengths.sum()) * step
+
+
+class _Timeline:
+    """A block as instants, ordered by key and time. Each has a ``key_no``, a time ``at`` and its ``events``."""
+
+    def __init__(self, block: pa.Table, keys: Sequence[str]):
+        self._block, self._keys = block.combine_chunks(), keys
+        self.block_no = block["block_no"][0].as_py()
+        key_no, at = np.zeros(len(block), np.int64), self._block["at"].to_numpy()
+        for name in keys:
+            encoded = self._block[name].chunk(0).dictionary_encode()
+            key_no = key_no * len(encoded.dictionary) + encoded.indices.to_numpy()
+        self._order = np.lexsort((at, key_no))
+        firsts = _changes(key_no[self._order], at[self._order])
+        self._bounds, self._row = np.append(firsts, len(block)), self._order[firsts]
+        self.key_no, self.at = key_no[self._row], at[self._row]
+        self.events = np.add.reduceat(self._block["events"].to_numpy()[self._order], firsts, dtype=np.int64)
 
+    def column(self, name: str) -> np.ndarray:
+        return self._block[name].to_numpy()[self._row]
 
-def _bursts_in(ready: Column, run: Column) -> Column:
-    return floor_div(run["last"] - F.greatest(ready, run["first"]), F.col("threshold")) + 1
+    def keys_of(self, instants: np.ndarray) -> dict[str, pa.ChunkedArray]:
+        return {name: self._block[name].take(self._row[instants]) for name in self._keys}
 
+    def values_between(self, name: str, first: np.ndarray, last: np.ndarray) -> pa.ListArray:
+        lengths = self._bounds[last + 1] - self._bounds[first]
+        values = self._block[name].chunk(0).take(self._order[_ranges(self._bounds[first], lengths)])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
+
+
+class _Scan:
+    """One setting on one timeline. Its findings are three rows: first instant, last instant and copies.
+
+    Beyond its first ``threshold`` events, an instant yields one more burst per ``threshold`` events and
+    leaves the same state behind. That surplus is only counted; the other events get a place each.
+    """
 
-def _ready_after(ready: Column, run: Column) -> Column:
-    return F.greatest(ready, run["first"]) + _bursts_in(ready, run) * F.col("threshold")
+    def __init__(self, timeline: _Timeline, threshold: int, window: int | str, blocked: int):
+        self._threshold = threshold
+        is_lead_in = timeline.column("is_lead_in")
+        surplus = np.maximum(timeline.events // threshold - 1, 0)
+        placed = timeline.events - surplus * threshold
+        self._surplus = np.where(is_lead_in, 0, surplus)
+        self._instant = np.repeat(np.arange(len(placed)), placed)
+        self._key_no = timeline.key_no[self._instant]
+        self._first_own = int(placed[is_lead_in].sum())
+        self._ready = self._first_own + blocked
+
+        last = self._instant[threshold - 1 :]
+        first = self._instant[: len(last)]
+        limit = timeline.column(window)[last] if isinstance(window, str) else window
+        is_candidate = (timeline.key_no[first] == timeline.key_no[last]) & ~is_lead_in[last]
+        is_candidate &= timeline.at[last] - timeline.at[first] <= limit
+        self._runs = (np.flatnonzero(np.diff(is_candidate, prepend=False, append=False)) + threshold - 1).reshape(-1, 2)
+
+    def bursts(self) -> np.ndarray:
+        places = self._completing_places()
+        crowded = np.flatnonzero(self._surplus)
+        single = [self._instant[places - self._threshold + 1], self._instant[places], np.ones_like(places)]
+        return np.concatenate([single, [crowded, crowded, self._surplus[crowded]]], axis=1)
+
+    def unspent(self) -> np.ndarray:
+        starts = _changes(self._key_no)
+        ends = np.append(starts[1:], len(self._key_no))
+        spent = np.append(self._ready - self._threshold, self._completing_places())
+        starts = np.maximum.reduce([starts, ends - self._threshold + 1, spent[np.searchsorted(spent, ends) - 1] + 1])
+        instants = self._instant[_ranges(starts, ends - starts)]
+        return np.stack([instants, instants, np.zeros_like(instants)])
+
+    def hands_on(self) -> list[int]:
+        """For each number of rows that might be blocked in this slice, the number blocked in the next."""
+        exits = (self._fold(self._first_own + blocked)[1] for blocked in range(self._threshold))
+        return [max(ready - len(self._instant), 0) for ready in exits]
+
+    def _completing_places(self) -> np.ndarray:
+        starts = np.array(self._fold(self._ready)[0], np.int64)
+        return _ranges(starts, -((starts - self._runs[:, 1]) // self._threshold), self._threshold)
+
+    def _fold(self, ready: int) -> tuple[list[int], int]:
+        """From the first place that may complete a burst: that place for each run, and after the last."""
+        starts = []
+        for begin, end in self._runs.tolist():
+            starts.append(max(begin, ready))
+            ready = end + (starts[-1] - end) % self._threshold
+        return starts, ready

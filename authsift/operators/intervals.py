@@ -17,23 +17,23 @@ def stab(probes: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFr
     """Describe, for each probe's time ``at``, its key's intervals (``start``, ``end``, ``weight``).
 
     Adds ``covering``, the weight of those that hold it, ``ended``, the weight of those that ended before
-    it, and ``latest_start``, the last start at or before it. Both inputs are read more than once.
+    it, and ``latest_start``, the last start at or before it. Identical probes may come back as one.
+    Both inputs are read more than once.
     """
 
     def step(at: str, phase: int, opened: Column, closed: Column) -> Column:
         return F.struct(F.col(at).alias("at"), F.lit(phase).alias("phase"), opened.alias("opened"), closed.alias("closed"))
 
+    def steps(points: DataFrame) -> DataFrame:
+        return union([points.withColumns({"phase": F.lit(PROBE), "tie": F.hash(*probes.columns)}), ends])
+
     weight, nothing = F.col("weight"), F.lit(0).cast("long")
-    ends = F.inline(F.array(step("start", OPEN, weight, nothing), step("end", CLOSE, nothing, weight)))
-    steps = union(
-        [
-            probes.withColumns({"phase": F.lit(PROBE), "tie": F.hash(*probes.columns)}),
-            intervals.select(*keys, ends, F.lit(0).alias("tie")),
-        ]
-    )
+    both_ends = F.array(step("start", OPEN, weight, nothing), step("end", CLOSE, nothing, weight))
+    ends = intervals.select(*keys, F.inline(both_ends), F.lit(0).alias("tie"))
+    slices = Slices.of(steps(probes), keys, ["at", "phase", "tie"])
     swept = running_totals(
-        steps,
-        Slices.of(steps, keys, ["at", "phase", "tie"]),
+        steps(probes.distinct() if slices.has_heavy_points else probes),
+        slices,
         started=(F.sum, "opened"),
         ended=(F.sum, "closed"),
         latest_start=(F.max, F.when(F.col("phase") == OPEN, F.col("at"))),

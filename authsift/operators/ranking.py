@@ -31,7 +31,7 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, fraction:
     """
     values = rows.select(*keys, F.col(column).cast("double").alias("value")).dropna(subset="value")
     slices = Slices.of(values, keys, ["value"])
-    if not slices.cuts:
+    if not slices.starts:
         return values.groupBy(*keys).agg(F.percentile("value", fraction).alias("quantile"))
 
     counts = materialize(values.groupBy(*keys, "value").count())

@@ -27,19 +27,20 @@ def running_totals(
     come from any cheaper table with a similar spread of keys.
     """
     direction = F.desc if backwards else F.asc
-    sliced = slices.assign(rows)
     within = (
         Window.partitionBy(*slices.group)
         .orderBy(*map(direction, [*slices.order, *then_by]))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    scanned = sliced.withColumns({name: total(column).over(within) for name, (total, column) in totals.items()})
-    if not slices.cuts:
+    scanned = slices.assign(rows).withColumns(
+        {name: total(column).over(within) for name, (total, column) in totals.items()}
+    )
+    if not slices.starts:
         return scanned.drop("slice")
 
     before = Window.partitionBy(*slices.keys).orderBy(direction("slice")).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(F.col("slice") > 0)
+        slices.assign(rows.where(slices.is_heavy()))
         .groupBy(*slices.group)
         .agg(*(total(column).alias(name) for name, (total, column) in totals.items()))
         .select(

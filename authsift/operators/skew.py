@@ -21,72 +21,83 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_BROADCAST_BYTES = "spark.authsift.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 64
-MAX_SAMPLE_ROWS = 500_000
+SLICES_PER_PARTITION = 16
+SAMPLES_PER_SLICE = 32
+MAX_SAMPLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points that divide each heavy key into consecutive ranges of the numeric ``order`` columns.
+    """A division of each heavy key into consecutive ranges of the numeric ``order`` columns.
 
-    A point is ``(hash of the key, *order values)``. ``lead_ins[i]`` lies before ``cuts[i]`` by at least
-    the number of rows that was asked for.
+    A point is ``(hash of the key, *order values)``. Slice ``n``, counted from 1, begins at ``starts[n - 1]``;
+    a key's first slice has null order values, which sort first. ``lead_ins[n - 1]`` lies before that start
+    by at least the number of rows that was asked for.
+
+    ``shares`` is the number of slice-sized parts in the whole input. ``has_heavy_points`` tells that many
+    rows fall on one point, where no cut can part them, so that they should be aggregated first.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Sequence[tuple]
+    starts: Sequence[tuple]
     lead_ins: Sequence[tuple]
+    shares: int
+    has_heavy_points: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0) -> "Slices":
         """Cut at quantiles of each heavy key, so that a flood within seconds divides like a steady one."""
-        points, step = _sample(rows.select(_key_hash(keys), *order), max(SAMPLES_PER_SLICE, 8 * lead_in))
+        sampled, step = _sample(rows.select(key_hash(keys), *order), max(SAMPLES_PER_SLICE, 8 * lead_in))
         step = max(step, lead_in)
-        cuts, lead_ins = [], []
-        for _, of_key in groupby(sorted(set(points)), itemgetter(0)):
-            of_key = list(of_key)
-            for index in range(step, len(of_key), step):
-                cuts.append(of_key[index])
-                lead_ins.append(of_key[index - lead_in])
-        return cls(keys, order, cuts, lead_ins)
+        starts, lead_ins = [], []
+        for hashed, of_key in groupby(sorted(sampled), itemgetter(0)):
+            points = list(of_key)
+            if len(points) > step:
+                beginning = (hashed, *[None] * len(order))
+                starts += [beginning, *points[step::step]]
+                lead_ins += [beginning, *points[step - lead_in : len(points) - lead_in : step]]
+        return cls(keys, order, starts, lead_ins, sampled.total() // step + 1, sampled.total() - len(sampled) > step)
 
     @property
     def group(self) -> list[str]:
         """The columns to partition by once slices are assigned."""
         return [*self.keys, "slice"]
 
+    def continues(self, slice_no: int) -> bool:
+        """Whether another slice of the same key follows."""
+        return 0 < slice_no < len(self.starts) and self.starts[slice_no][1] is not None
+
+    def is_heavy(self) -> Column:
+        return key_hash(self.keys).isin(*{start[0] for start in self.starts})
+
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``slice``: 0 for a light key, and for a heavy key a positive number that rises with the order."""
-        if not self.cuts:
+        """Add ``slice``, which is 0 for a light key."""
+        if not self.starts:
             return rows.withColumn("slice", F.lit(0))
-        cuts, point = self._literal(rows, self.cuts), self._point()
-        strides = F.lit([1 << power for power in reversed(range(len(self.cuts).bit_length()))])
-        binary_search = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= point, stride).otherwise(0),
+        search = rows.withColumns(
+            {"point": F.when(self.is_heavy(), self._point()), "starts": self._literal(rows, self.starts), "slice": F.lit(0)}
         )
-        is_heavy = _key_hash(self.keys).isin(*{cut[0] for cut in self.cuts})
-        return rows.withColumn("slice", F.coalesce(F.when(is_heavy, binary_search + 1), F.lit(0)))
+        # A binary search, unrolled into one projection per step so that it stays in generated code.
+        for power in reversed(range(len(self.starts).bit_length())):
+            further = f"slice + {1 << power}"
+            search = search.withColumn("slice", F.expr(f"if(point >= get(starts, {further} - 1), {further}, slice)"))
+        return search.drop("point", "starts")
 
     def assign_with_lead_in(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, and repeat the end of each slice in the next one, marked ``is_lead_in``.
 
-        That makes ``lag`` exact within a slice, provided that ``rows`` holds every sampled point.
+        That makes looking back exact within a slice, provided that ``rows`` holds every sampled point.
         """
         assigned = self.assign(rows)
-        if not self.cuts:
+        if not self.starts:
             return assigned.withColumn("is_lead_in", F.lit(False))
-        leads_in = F.get(self._literal(rows, self.lead_ins), F.col("slice") - 1) <= self._point()
+        leads_in = (F.col("slice") > 0) & (self._point() >= F.get(self._literal(rows, self.lead_ins), "slice"))
         roles = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
-        return assigned.withColumn("is_lead_in", F.explode(roles)).withColumn(
-            "slice", F.col("slice") + F.col("is_lead_in").cast("int")
-        )
+        return assigned.withColumn("is_lead_in", F.explode(roles)).withColumn("slice", F.expr("slice + int(is_lead_in)"))
 
     def _point(self) -> Column:
-        return F.struct(_key_hash(self.keys), *self.order)
+        return F.struct(key_hash(self.keys), *self.order)
 
     def _literal(self, rows: DataFrame, points: Sequence[tuple]) -> Column:
         array_type = rows.select(F.array(self._point())).schema[0].dataType
@@ -94,6 +105,10 @@ class Slices:
         return F.from_json(F.lit(json.dumps([dict(zip(names, point)) for point in points])), array_type)
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys).alias("key_hash")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of strings and fixed-width values against the broadcast limit."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
@@ -114,22 +129,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each heavy key of ``rows`` and repeats its ``table`` rows to match."""
-    points, step = _sample(rows.select(_key_hash(keys)), SAMPLES_PER_SLICE)
-    heavy = {key_hash: count for (key_hash,), count in Counter(points).items() if count > step}
+    sampled, step = _sample(rows.select(key_hash(keys)), SAMPLES_PER_SLICE)
+    heavy = {hashed: count for (hashed,), count in sampled.items() if count > step}
     if not heavy:
         return rows.join(table.hint("merge"), list(keys), how)
-    salts = F.when(_key_hash(keys).isin(*heavy), max(heavy.values()) // step + 1).otherwise(1)
+    salts = F.when(key_hash(keys).isin(*heavy), max(heavy.values()) // step + 1).otherwise(1)
     # The partition number parts identical rows. Unlike a random salt, it is the same when a task is retried.
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys).alias("key_hash")
-
-
-def _sample(rows: DataFrame, per_slice: int) -> tuple[list[tuple], int]:
+def _sample(rows: DataFrame, per_slice: int) -> tuple[Counter, int]:
     """About ``MAX_SAMPLE_ROWS`` rows at most, and how many of them stand for one slice."""
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -137,6 +148,6 @@ def _sample(rows: DataFrame, per_slice: int) -> tuple[list[tuple], int]:
     total = rows.count()
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
     if total <= slice_rows:
-        return [], per_slice
+        return Counter(), per_slice
     step = min(per_slice, slice_rows)
-    return [tuple(row) for row in rows.sample(step / slice_rows, seed=0).collect()], step
+    return Counter(map(tuple, rows.sample(step / slice_rows, seed=0).collect())), step

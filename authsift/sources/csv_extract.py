@@ -21,9 +21,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-QUOTED_BODY = '"(?:[^"]++|"")*+'
-FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# Atomic groups and possessive quantifiers keep matching linear, and off the stack, for fields of any length.
+QUOTED_BODY = '"(?>[^"]*)(?:""(?>[^"]*))*+'
+FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
 RECORD = rf"\G({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 
 
@@ -57,11 +57,14 @@ def parse_extract_files(files: DataFrame) -> DataFrame:
 
     records = F.array_remove(F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD)), "")
     rows = files.select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
-    texts = rows.where(F.col("record_no") > 0).withColumns(
-        {name: _unquoted(F.get("fields", index)) for index, name in enumerate(EVENT_COLUMNS)}
+    texts = (
+        rows.where(F.col("record_no") > 0)
+        .withColumn("texts", F.transform("fields", _unquoted))
+        .withColumns({name: F.get("texts", index) for index, name in enumerate(EVENT_COLUMNS)})
     )
+    last_field = F.element_at("fields", -1)
     problem = (
-        F.when(F.element_at("fields", -1).rlike(rf"\A{QUOTED_BODY}\z"), "unclosed quotes")
+        F.when(last_field.startswith('"') & ~_without_escapes(last_field).contains('"'), "unclosed quotes")
         .when(F.size("fields") != len(EVENT_COLUMNS), "wrong number of fields")
         .when(F.col("event_id").isNull(), "event_id is no integer")
     )
@@ -69,12 +72,22 @@ def parse_extract_files(files: DataFrame) -> DataFrame:
         _typed(texts)
         .withColumn("problem", problem)
         .withColumn("record", F.when(F.col("problem").isNotNull(), F.array_join("fields", ",")))
-        .drop("record_no", "fields")
+        .drop("record_no", "fields", "texts")
     )
 
 
+def _without_escapes(quoted: Column) -> Column:
+    """What follows the opening quote, with doubled quotes blanked. The first quote left is the closing one."""
+    return F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit("  "))
+
+
 def _unquoted(field: Column) -> Column:
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+    closes_at_end = F.octet_length(F.substring_index(_without_escapes(field), '"', 1)) + 2 == F.octet_length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(closes_at_end, F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+        .otherwise(F.regexp_replace(field, r'\A"|"("?)', "$1"))
+    )
 
 
 def _typed(texts: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def is_log_file() -> Column:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly parsing. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores)
 

@@ -6,6 +6,7 @@ batches. It only lifts texts out of the tree; what they mean is in ``authsift.fu
 """
 
 import codecs
+import gc
 import re
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+# Texts are trimmed. The Data elements are listed last to first, with their names in lower case.
 RECORD = pa.schema(
     {
         "problem": pa.string(),
@@ -26,10 +28,11 @@ RECORD = pa.schema(
         "computer": pa.string(),
         "user_element": pa.string(),
         "ip_element": pa.string(),
-        "data": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+        "data_names": pa.list_(pa.string()),
+        "data_values": pa.list_(pa.string()),
     }
 )
-NO_TEXTS = ("", "", "", "", "", [])
+NO_TEXTS = ("", "", "", "", "", [], [])
 ROWS_PER_BATCH = 5_000
 
 BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
@@ -75,8 +78,16 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse) -> DataFr
                     yield pa.record_batch(kept + parsed, names=[*keep, *RECORD.names])
                     sources, records = [], []
 
+    def without_cycle_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Element trees hold no cycles, and searching them for some would take a third of the time."""
+        gc.disable()
+        try:
+            yield from parse_batches(batches)
+        finally:
+            gc.enable()
+
     schema = StructType([*(rows.schema[name] for name in keep), *from_arrow_schema(RECORD)])
-    return rows.select(*keep, column).mapInArrow(parse_batches, schema)
+    return rows.select(*keep, column).mapInArrow(without_cycle_collection, schema)
 
 
 def _document(content: str | bytes | None, with_raw: bool) -> list[tuple]:
@@ -128,14 +139,15 @@ def _parse(text: str) -> ElementTree.Element:
 
 def _texts(event: ElementTree.Element) -> tuple:
     system, payload = _first(event, "System"), _first(event, "EventData")
-    created = _first(system, "TimeCreated")
+    created, data = _first(system, "TimeCreated"), payload.findall("Data")[::-1]
     return (
         system.findtext("EventID", "").strip(),
         (created.get("SystemTime") or created.text or "").strip(),
         system.findtext("Computer", "").strip(),
         payload.findtext("TargetUserName", "").strip(),
         payload.findtext("IpAddress", "").strip(),
-        [(item.get("Name", ""), (item.text or "").strip()) for item in payload.findall("Data")],
+        [item.get("Name", "").lower() for item in data],
+        [(item.text or "").strip() for item in data],
     )
 
 

@@ -15,7 +15,7 @@ from authsift.analytics.geo import first_attempts, locate
 from authsift.events import FLAG_KEY, by_flag, fill_blanks, is_failure, timed_failures
 from authsift.operators.isolation_forest import ForestSettings
 from authsift.operators.stacking import union
-from authsift.session import cached
+from authsift.session import materialize
 from authsift.sources.storage import UpsertTable, VersionedTable
 from authsift.streaming.detection import ONE_HOUR, RECENT_FAILURE_SCHEMA
 from authsift.streaming.feed import is_end
@@ -71,8 +71,7 @@ def attacker_map(run: StreamRun, feed: DataFrame, prefixes: DataFrame) -> Callab
     points = UpsertTable(run.spark, run.path("map"), MAP_SCHEMA, key="ip")
 
     def upsert(changed: DataFrame, batch_no: int) -> None:
-        with cached(changed):
-            points.upsert(locate(changed, prefixes), batch_no)
+        points.upsert(locate(materialize(changed), prefixes), batch_no)
 
     run.for_each_batch("map", first_attempts(feed), upsert, mode="update")
     return points.read

@@ -10,9 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authsift.analytics.alerts import ALERT_SCHEMA, BOTH_RULES, AlertScan, Rules, window_of
+from authsift.analytics.alerts import ALERT_SCHEMA, BOTH_RULES, Rules, as_alerts, rule_bursts, window_of
 from authsift.analytics.attack_patterns import TEN_MINUTES, successes_after_failures
-from authsift.events import EVENT_FIELDS, by_flag, is_failure, is_success
+from authsift.events import EVENT_FIELDS, FLAG_KEY, by_flag, is_failure, is_success
 from authsift.functions.times import micros
 from authsift.operators.sessions import merge_spans, within_sessions
 from authsift.operators.stacking import union
@@ -117,14 +117,15 @@ def _raise_alerts(run: StreamRun, failures: DataFrame, rules: Rules, weight: Col
 
     def step(released: DataFrame, carried: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
         keyed = by_flag(released.withColumn("weight", weight), *(rule.flag_type for rule in rules))
-        scan = AlertScan(union([carried, keyed.select(carried.columns)]), rules, weight="weight")
-        unspent = (
-            scan.unspent()
-            .where(F.unix_micros("event_time") > horizon - window_of(rules))
-            .select("flag_type", "flag_value", "event_time", F.posexplode("counterpart").alias("index", "counterpart"))
+        keyed = union([carried, keyed.select(carried.columns)])
+        bursts = materialize(rule_bursts(keyed, rules, weight="weight", with_unspent=True))
+        is_unspent = F.col("copies") == 0
+        unspent = bursts.where(is_unspent & (F.unix_micros("last_seen") > horizon - window_of(rules))).select(
+            *FLAG_KEY, F.col("last_seen").alias("event_time"), F.posexplode("counterpart").alias("index", "counterpart")
         )
         # A failure weighs once, but brings along every value of its instant for the sample lists.
-        return scan.alerts(), unspent.withColumn("weight", (F.col("index") == 0).cast("long")).drop("index")
+        unspent = unspent.withColumn("weight", (F.col("index") == 0).cast("long")).drop("index")
+        return as_alerts(bursts.where(~is_unspent), rules), unspent
 
     return fold_in_order(run, "alerts", failures, step, ALERT_SCHEMA, UNSPENT_SCHEMA)
 

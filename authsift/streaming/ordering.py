@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from authsift.events import fill_blanks
 from authsift.functions.times import MINUTE, period_start
-from authsift.session import cached, run_together
+from authsift.session import materialize, run_together
 from authsift.sources.storage import VersionedTable, empty_table, exists, replace_output
 from authsift.streaming.feed import END_OF_FEED, is_end, is_punctual
 from authsift.streaming.runner import StreamRun
@@ -61,15 +61,15 @@ def fold_in_order(
     carry = VersionedTable(run.spark, run.path("carry"), carry_schema)
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            horizon = batch.agg(F.unix_micros(F.max("event_time"))).first()[0]
-            if horizon is not None:
-                finished, still_open = step(batch.where(F.col("weight") > 0), carry.read(before=batch_no), horizon)
-                run_together(
-                    run.spark,
-                    lambda: replace_output(finished, run.path(f"{table}/batch={batch_no}"), "parquet"),
-                    lambda: carry.write(still_open, batch_no),
-                )
+        released = materialize(batch)
+        horizon = released.agg(F.unix_micros(F.max("event_time"))).first()[0]
+        if horizon is not None:
+            finished, still_open = step(released.where(F.col("weight") > 0), carry.read(before=batch_no), horizon)
+            run_together(
+                run.spark,
+                lambda: replace_output(finished, run.path(f"{table}/batch={batch_no}"), "parquet"),
+                lambda: carry.write(still_open, batch_no),
+            )
 
     run.for_each_batch(table, instants, take)
     return lambda: read_batches(run, table, output_schema)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authsift.operators import set_similarity
-from authsift.operators.bursts import BurstScan, Setting, count_bursts, expand_copies
+from authsift.operators.bursts import Setting, count_bursts, expand_copies, find_bursts
 from authsift.operators.graphs import connected_components, earliest_reach
 from authsift.operators.kmeans import cluster
 from authsift.operators.prefixes import first_match
@@ -39,15 +39,15 @@ def timeline(spark, times_by_key):
 
 @pytest.mark.parametrize(("threshold", "seconds"), [(1, 10), (2, 0), (3, 10), (5, 10), (7, 15)])
 def test_bursts_and_what_they_leave_unspent(spark, either_route, times_by_key, threshold, seconds):
-    scan = BurstScan(timeline(spark, times_by_key), ["key"], Setting(threshold, seconds * 10**6))
+    scan = find_bursts(timeline(spark, times_by_key), ["key"], Setting(threshold, seconds * 10**6), with_unspent=True)
     window, bursts, unspent = timedelta(seconds=seconds), [], []
     for key, times in times_by_key.items():
         found = brute_force.bursts(times, threshold, window)
         bursts += [{"key": key, "first_seen": first, "last_seen": last} for first, last in found]
         tail = range(max(0, len(times) - threshold + 1), len(times))
         unspent += [{"key": key, "event_time": times[i]} for i in tail if brute_force.bursts(times[:i], threshold, window) == found]
-    assert_same_rows(expand_copies(scan.bursts()), bursts)
-    assert_same_rows(scan.unspent(), unspent)
+    assert_same_rows(expand_copies(scan.where("copies > 0")), bursts)
+    assert_same_rows(scan.where("copies = 0").selectExpr("key", "last_seen AS event_time"), unspent)
 
 
 def test_burst_counts_of_many_settings(spark, either_route, times_by_key):
@@ -63,7 +63,7 @@ def test_burst_counts_of_many_settings(spark, either_route, times_by_key):
 
 def test_a_mass_of_copies_is_counted_not_sorted(spark):
     copies = spark.range(123_456).select(F.lit(1).alias("key"), F.lit(at(0)).alias("event_time"))
-    bursts = BurstScan(copies, ["key"], Setting(5, 1)).bursts()
+    bursts = find_bursts(copies, ["key"], Setting(5, 1))
     assert bursts.count() <= 2
     assert expand_copies(bursts).count() == 123_456 // 5
 
