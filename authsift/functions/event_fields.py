@@ -3,6 +3,8 @@
 The expressions read the columns that ``authsift.sources.xml_records`` produces.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,20 +45,23 @@ def status_of(event_id: Column) -> Column:
 
 def with_event_fields(records: DataFrame) -> DataFrame:
     """Add the canonical fields to XML records. Only ``event_time`` can be null."""
-    event_id = F.col("event_id")
-    return (
-        records.withColumns({field: data_value(*names) for field, names in ALIASES.items()})
-        .withColumns({"event_id": F.coalesce(parse_int(F.col("id_text")), F.lit(0)), "ip": clean_ip(F.col("ip"))})
-        .withColumns(
-            {
-                "event_time": parse_time(F.col("time_text")),
-                "event_type": event_type_of(event_id),
-                "username": or_else(F.col("username"), F.col("user_element")),
-                "ip": or_else(F.col("ip"), clean_ip(F.col("ip_element"))),
-                "status": or_else(F.col("status"), status_of(event_id)),
-            }
-        )
-    )
+    return reduce(DataFrame.withColumns, _field_steps(), records)
+
+
+@cache
+def _field_steps() -> list[dict[str, Column]]:
+    event_id, ip = F.col("event_id"), F.col("ip")
+    return [
+        {field: data_value(*names) for field, names in ALIASES.items()},
+        {"event_id": F.coalesce(parse_int(F.col("id_text")), F.lit(0)), "ip": clean_ip(ip)},
+        {
+            "event_time": parse_time(F.col("time_text")),
+            "event_type": event_type_of(event_id),
+            "username": or_else(F.col("username"), F.col("user_element")),
+            "ip": or_else(ip, clean_ip(F.col("ip_element"))),
+            "status": or_else(F.col("status"), status_of(event_id)),
+        },
+    ]
 
 
 def _by_code(event_id: Column, failure: str, success: str, other: str) -> Column:

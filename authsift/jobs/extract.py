@@ -7,15 +7,15 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.session import cached, materialize, run_together
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import Files, is_log_file, read_files
-from authsift.sources.logs import parse_documents, salvage_fragments
-from authsift.sources.storage import has_foreign_files, is_finished, replace_output, replace_table
+from authsift.sources.logs import parse_documents, parse_evtx_files, salvage_fragments
+from authsift.sources.storage import has_foreign_files, is_finished, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +57,15 @@ def extract_any_files(spark: SparkSession, files: Files, rejects: str, ids: Sequ
     return set_aside(parsed, [*keep, "problem"], rejects).where("is_event").select(*ids, *EVENT_FIELDS)
 
 
+def extract_evtx_files(spark: SparkSession, logs: Files, rejects: str) -> DataFrame:
+    """The events of the ``*.evtx`` files directly in a folder, with their ``file_path``.
+
+    Damage costs only the chunk or record that it lies in, which is listed in ``rejects``.
+    """
+    parsed = materialize(parse_evtx_files(read_files(spark, logs).where(is_log_file(".evtx"))))
+    return set_aside(parsed, ["file_path", "chunk_no", "problem"], rejects).select("file_path", *EVENT_COLUMNS)
+
+
 def accept_messages(parsed: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
     """The ``columns`` of the parsed messages that are events. The others go to ``rejects`` with their text."""
     rows = materialize(parsed.select("message_id", "problem", "xml_text", *columns))
@@ -80,9 +89,7 @@ def load_extract(spark: SparkSession, extract: Files, rejects: str, columns: Seq
     """The events of a stored extract. CSV files that ``extract_events`` did not write are checked record by record."""
     if isinstance(extract, str) and is_finished(spark, extract):
         return read_written_extract(spark, extract).select(*columns)
-    parsed = parse_extract_files(read_files(spark, extract))
-    bad_file = F.when(F.col("problem").isNotNull(), F.col("file_path")).alias("file_path")
-    parsed = materialize(parsed.select(bad_file, "problem", "record", *columns))
+    parsed = materialize(parse_extract_files(read_files(spark, extract), columns))
     return set_aside(parsed, ["file_path", "problem", "record"], rejects).select(*columns)
 
 
@@ -106,11 +113,9 @@ def load_or_extract(
 
 def set_aside(rows: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
     """Store the ``columns`` of the rows that have a ``problem``, and return the other rows."""
-    amount = Observation()
-    bad = rows.where(F.col("problem").isNotNull()).select(*columns)
-    replace_output(bad.observe(amount, F.count("*").alias("rows")), rejects, "parquet")
-    if amount.get.get("rows"):
-        logger.warning("Set aside %d unreadable inputs; see %s", amount.get["rows"], rejects)
+    amount = replace_table(rows.where(F.col("problem").isNotNull()).select(*columns), rejects).count()
+    if amount:
+        logger.warning("Set aside %d unreadable inputs; see %s", amount, rejects)
     return rows.where(F.col("problem").isNull())
 
 

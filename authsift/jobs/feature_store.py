@@ -5,17 +5,31 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authsift.analytics.features import failure_rate
+from authsift.analytics.features import IP_FEATURES, failure_rate
 from authsift.events import timed_failures
 from authsift.functions.times import utc_day
-from authsift.operators.stacking import union
 from authsift.sources.storage import VersionedTable
 
 STATE_SCHEMA = (
     "kind string, ip string, username string, total_failures bigint, distinct_user_count bigint, "
     "first_seen timestamp, last_seen timestamp, last_load date"
 )
-ADDRESS, PAIR, LOAD = "address", "pair", "load"
+
+MERGE_LOAD = """
+WITH pairs AS (
+    SELECT ip, username, sum(total_failures) AS total_failures, 1L AS distinct_user_count,
+           min(first_seen) AS first_seen, max(last_seen) AS last_seen, max(last_load) AS last_load
+    FROM (SELECT ip, username, total_failures, first_seen, last_seen, last_load FROM {state} WHERE kind = 'pair'
+          UNION ALL
+          SELECT ip, username, 1, event_time, event_time, :day FROM {failures})
+    GROUP BY ip, username)
+SELECT 'pair' AS kind, * FROM pairs
+UNION ALL
+SELECT 'address', ip, NULL, sum(total_failures), count(*), min(first_seen), max(last_seen), max(last_load)
+FROM pairs GROUP BY ip
+UNION ALL
+SELECT 'load', NULL, NULL, NULL, NULL, NULL, NULL, date(day) FROM explode(split(:all_days, ',')) AS days (day)
+"""
 
 
 class FeatureStore:
@@ -32,40 +46,20 @@ class FeatureStore:
 
     def apply(self, events: DataFrame) -> None:
         """Merge the events as loads, one per whole UTC day of ``received_at``. Known loads are skipped."""
-        days = events.select(utc_day("received_at")).subtract(self._rows(LOAD).select("last_load"))
-        for (day,) in sorted(days.collect()):
+        received = F.col("received_at")
+        applied = _days(self._state.read().where("kind = 'load'").select("last_load"))
+        for day in sorted(_days(events.select(utc_day(received))) - applied):
             start = datetime.combine(day, time.min, UTC)
-            received = F.col("received_at")
-            self._merge(events.where((received >= start) & (received < start + timedelta(days=1))), day)
+            failures = timed_failures(events.where((received >= start) & (received < start + timedelta(days=1))))
+            applied.add(day)
+            days = {"day": day, "all_days": ",".join(map(str, applied))}
+            self._state.write(self._spark.sql(MERGE_LOAD, days, state=self._state.read(), failures=failures))
 
     def features(self) -> DataFrame:
         rate = failure_rate(F.col("total_failures"), F.col("first_seen"), F.col("last_seen"))
-        return self._rows(ADDRESS).select(
-            "ip", "total_failures", "distinct_user_count", rate.alias("failures_per_min"), "first_seen", "last_seen", "last_load"
-        )
+        addresses = self._state.read().where("kind = 'address'").withColumn("failures_per_min", rate)
+        return addresses.select("ip", *IP_FEATURES, "first_seen", "last_seen", "last_load")
 
-    def _merge(self, load: DataFrame, day: date) -> None:
-        totals = [
-            F.sum("total_failures").alias("total_failures"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("last_load").alias("last_load"),
-        ]
-        last_load = F.lit(day).alias("last_load")
-        arrived = timed_failures(load).select(
-            "ip",
-            "username",
-            F.lit(1).alias("total_failures"),
-            F.col("event_time").alias("first_seen"),
-            F.col("event_time").alias("last_seen"),
-            last_load,
-        )
-        state = self._state.read()
-        known_pairs, known_loads = (state.where(F.col("kind") == kind) for kind in (PAIR, LOAD))
-        pairs = union([known_pairs, arrived]).groupBy("ip", "username").agg(*totals, F.lit(PAIR).alias("kind"))
-        addresses = pairs.groupBy("ip").agg(*totals, F.count("*").alias("distinct_user_count"), F.lit(ADDRESS).alias("kind"))
-        this_load = self._spark.range(1, numPartitions=1).select(last_load, F.lit(LOAD).alias("kind"))
-        self._state.write(union([known_loads, this_load, pairs, addresses]))
 
-    def _rows(self, kind: str) -> DataFrame:
-        return self._state.read().where(F.col("kind") == kind)
+def _days(column: DataFrame) -> set[date]:
+    return {day for (day,) in column.distinct().collect()}

@@ -1,6 +1,7 @@
 """The CSV extract: events with a header line, readable by any CSV tool and loaded back unchanged."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,37 +43,43 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_written_extract(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Events that ``write_csv`` wrote to its end. Files of any size are streamed."""
     schema = ", ".join(f"{HEADER_NAMES.get(name, name)} string" for name in columns)
-    return _typed(spark.read.schema(schema).options(multiLine=True, **DIALECT).csv(path).toDF(*columns).fillna(""))
+    texts = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, **DIALECT).csv(path)
+    return texts.toDF(*columns).fillna("").withColumns(_typed_columns())
 
 
-def parse_extract_files(files: DataFrame) -> DataFrame:
-    """The records of CSV files of unknown origin, each with its ``file_path``.
+def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The ``columns`` of the records in CSV files of unknown origin.
 
-    A record without seven fields, closed quotes and an integer code has a ``problem`` and keeps its text
-    as ``record``. Spark's CSV reader would take a file that breaks off inside quotes as complete.
+    A record without seven fields, closed quotes and an integer code also has a ``problem``, its text as
+    ``record``, and its ``file_path``. Spark's CSV reader would take a file that breaks off inside quotes
+    as complete.
     """
 
     def split(record: Column) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
 
     records = F.array_remove(F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD)), "")
-    rows = files.select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
-    texts = (
-        rows.where(F.col("record_no") > 0)
-        .withColumn("texts", F.transform("fields", _unquoted))
-        .withColumns({name: F.get("texts", index) for index, name in enumerate(EVENT_COLUMNS)})
-    )
+    fields_needed = 1 + max(map(EVENT_COLUMNS.index, ["event_id", *columns]))
     last_field = F.element_at("fields", -1)
     problem = (
         F.when(last_field.startswith('"') & ~_without_escapes(last_field).contains('"'), "unclosed quotes")
         .when(F.size("fields") != len(EVENT_COLUMNS), "wrong number of fields")
         .when(F.col("event_id").isNull(), "event_id is no integer")
     )
+    is_bad = F.col("problem").isNotNull()
     return (
-        _typed(texts)
+        files.select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
+        .where("record_no > 0")
+        .withColumn("texts", F.transform(F.slice("fields", 1, fields_needed), _unquoted))
+        .withColumns({name: F.get("texts", index) for index, name in enumerate(EVENT_COLUMNS)})
+        .withColumns(_typed_columns())
         .withColumn("problem", problem)
-        .withColumn("record", F.when(F.col("problem").isNotNull(), F.array_join("fields", ",")))
-        .drop("record_no", "fields", "texts")
+        .select(
+            *columns,
+            "problem",
+            F.when(is_bad, F.array_join("fields", ",")).alias("record"),
+            F.when(is_bad, F.col("file_path")).alias("file_path"),
+        )
     )
 
 
@@ -82,15 +89,15 @@ def _without_escapes(quoted: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    closes_at_end = F.octet_length(F.substring_index(_without_escapes(field), '"', 1)) + 2 == F.octet_length(field)
+    quoted_bytes = F.octet_length(F.substring_index(_without_escapes(field), '"', 1))
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return (
         F.when(~field.startswith('"'), field)
-        .when(closes_at_end, F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')))
+        .when(quoted_bytes + 2 == F.octet_length(field), F.replace(inside, F.lit('""'), F.lit('"')))
         .otherwise(F.regexp_replace(field, r'\A"|"("?)', "$1"))
     )
 
 
-def _typed(texts: DataFrame) -> DataFrame:
-    return texts.withColumns(
-        {"event_time": parse_time(strip(F.col("event_time"))), "event_id": parse_int(F.col("event_id"))}
-    )
+@cache
+def _typed_columns() -> dict[str, Column]:
+    return {"event_time": parse_time(strip(F.col("event_time"))), "event_id": parse_int(F.col("event_id"))}

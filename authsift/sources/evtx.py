@@ -1,0 +1,163 @@
+"""Binary Windows event logs to one row of XML text per record.
+
+A file is a header and a series of self-contained 64 KiB chunks. Spark cuts the files into chunks and
+deals them out, so that one large log is decoded by many tasks. Records are in BinXml ([MS-EVEN6] 2.2.12):
+a template, stored once per chunk, and the values that fill it.
+"""
+
+import struct
+import uuid
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from html import escape
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from authsift.functions.arrays import bind
+
+FILE_HEADER_SIZE, CHUNK_SIZE, CHUNK_HEADER_SIZE, RECORD_HEADER_SIZE, TEMPLATE_HEADER_SIZE = 4096, 65536, 512, 24, 24
+CHUNK_MAGIC, RECORD_MAGIC = b"ElfChnk\0", b"**\0\0"
+FREE_SPACE_FIELD = 48
+FILETIME_EPOCH = datetime(1601, 1, 1)
+
+# BinXml tokens, and the flag of an element that has attributes.
+END, OPEN, CLOSE_START, CLOSE_EMPTY, CLOSE, TEXT, ATTRIBUTE, CDATA, CHARACTER, ENTITY = range(0x0A)
+TEMPLATE, SUBSTITUTION, OPTIONAL_SUBSTITUTION, FRAGMENT = range(0x0C, 0x10)
+HAS_MORE = 0x40
+
+# BinXml value types.
+STRING, GUID, FILETIME, SID, NESTED = 0x01, 0x0F, 0x11, 0x13, 0x21
+SIGNED, UNSIGNED, HEXADECIMAL = (0x03, 0x05, 0x07, 0x09), (0x04, 0x06, 0x08, 0x0A, 0x0D), (0x10, 0x14, 0x15)
+
+RENDERED = pa.list_(pa.struct({"xml_text": pa.string(), "problem": pa.string()}))
+
+
+def rendered_records(files: DataFrame) -> DataFrame:
+    """``file_path``, ``chunk_no`` and either the ``xml_text`` of a record or a ``problem``."""
+
+    def cut(content: Column) -> Column:
+        first = F.lit(FILE_HEADER_SIZE + 1)
+        starts = F.sequence(first, F.greatest(F.length(content), first), F.lit(CHUNK_SIZE))
+        return F.transform(starts, lambda start: F.substring(content, start, CHUNK_SIZE))
+
+    @F.arrow_udf("array<struct<xml_text: string, problem: string>>")
+    def render(chunks: pa.Array) -> pa.Array:
+        return pa.array([list(_Chunk(chunk.as_py() or b"").records()) for chunk in chunks], RENDERED)
+
+    chunks = files.select("file_path", F.posexplode(bind(F.col("content"), cut)).alias("chunk_no", "chunk"))
+    return chunks.repartition("file_path", "chunk_no").select("file_path", "chunk_no", F.inline(render("chunk")))
+
+
+class _Chunk:
+    def __init__(self, data: bytes):
+        self._data, self._at = data, 0
+        self._templates: dict[int, list[str | int]] = {}
+
+    def records(self) -> Iterator[tuple[str | None, str | None]]:
+        data = self._data
+        if not data.startswith(CHUNK_MAGIC):
+            # Logs grow in steps, so chunks that are all zeros are just not in use yet.
+            if not data or any(data):
+                yield None, "no chunk signature"
+            return
+        start, end = CHUNK_HEADER_SIZE, int.from_bytes(data[FREE_SPACE_FIELD : FREE_SPACE_FIELD + 4], "little")
+        while start < end:
+            size_field = data[start + 4 : start + 8]
+            stop = start + int.from_bytes(size_field, "little")
+            self._at = start + RECORD_HEADER_SIZE
+            if not data.startswith(RECORD_MAGIC, start) or stop <= self._at or data[stop - 4 : stop] != size_field:
+                yield None, f"records break off at byte {start}"
+                return
+            try:
+                yield "".join(self._fragment()), None
+            except (struct.error, LookupError, ValueError, TypeError, OverflowError, RecursionError) as error:
+                yield None, f"record at byte {start}: {error}"
+            start = stop
+
+    def _fragment(self, is_nested: bool = False) -> list[str | int]:
+        """XML text up to the end token, with the number of a value wherever a template leaves a gap."""
+        parts, open_tags, quote = [], [], ""
+        while (flagged := self._read("B")) != END:
+            token = flagged & ~HAS_MORE
+            if token == FRAGMENT:
+                self._at += 3
+            elif token == TEMPLATE:
+                return self._filled_template()
+            elif token == OPEN:
+                self._at += 4 if is_nested else 6
+                open_tags.append(self._name())
+                parts.append(f"<{open_tags[-1]}")
+                self._at += 4 if flagged & HAS_MORE else 0
+            elif token == ATTRIBUTE:
+                parts.append(f'{quote} {self._name()}="')
+                quote = '"'
+            elif token in (CLOSE_START, CLOSE_EMPTY):
+                parts.append(f"{quote}>" if token == CLOSE_START else f"{quote}></{open_tags.pop()}>")
+                quote = ""
+            elif token == CLOSE:
+                parts.append(f"</{open_tags.pop()}>")
+            elif token in (TEXT, CDATA):
+                parts.append(_escaped(self._text(self._read("xH" if token == TEXT else "H"))))
+            elif token in (CHARACTER, ENTITY):
+                parts.append(f"&#{self._read('H')};" if token == CHARACTER else f"&{self._name()};")
+            elif token in (SUBSTITUTION, OPTIONAL_SUBSTITUTION):
+                parts.append(self._read("Hx"))
+            else:
+                raise ValueError(f"unknown token {flagged:#x}")
+        return parts
+
+    def _filled_template(self) -> list[str]:
+        definition = self._read("5xI")
+        values_start = self._at
+        if definition == values_start:
+            values_start += TEMPLATE_HEADER_SIZE + self._read("20xI")
+        if definition not in self._templates:
+            self._at = definition + TEMPLATE_HEADER_SIZE
+            self._templates[definition] = self._fragment()
+        self._at, values = values_start, []
+        for size, kind in struct.iter_unpack("<HBx", self._read(f"{4 * self._read('I')}s")):
+            stop = self._at + size
+            is_nested = kind == NESTED and size > 0
+            values.append("".join(self._fragment(True)) if is_nested else _value(kind, self._data[self._at : stop]))
+            self._at = stop
+        return [values[part] if isinstance(part, int) else part for part in self._templates[definition]]
+
+    def _name(self) -> str:
+        """A name stands in full at its first use in a chunk; later uses point there."""
+        place = self._read("I")
+        resume, self._at = self._at, place
+        name = self._text(self._read("6xH"))
+        self._at = self._at + 2 if place == resume else resume
+        return name
+
+    def _text(self, length: int) -> str:
+        return self._read(f"{2 * length}s").decode("utf-16-le")
+
+    def _read(self, layout: str):
+        (value,) = struct.unpack_from(f"<{layout}", self._data, self._at)
+        self._at += struct.calcsize(f"<{layout}")
+        return value
+
+
+def _value(kind: int, raw: bytes) -> str:
+    """A value as XML text. Types that security events do not use come out as hexadecimal bytes."""
+    if kind == STRING or not raw:
+        return _escaped(raw.decode("utf-16-le").rstrip("\0"))
+    number = int.from_bytes(raw, "little", signed=kind in SIGNED)
+    if kind in SIGNED or kind in UNSIGNED:
+        return str(number)
+    if kind in HEXADECIMAL:
+        return hex(number)
+    if kind == FILETIME:
+        return f"{(FILETIME_EPOCH + timedelta(microseconds=number // 10)).isoformat()}Z"
+    if kind == GUID:
+        return f"{{{uuid.UUID(bytes_le=raw)}}}"
+    if kind == SID:
+        return "-".join(map(str, ["S", raw[0], int.from_bytes(raw[2:8]), *struct.unpack_from(f"<{raw[1]}I", raw, 8)]))
+    return raw.hex().upper()
+
+
+def _escaped(text: str) -> str:
+    return escape(text).replace("\r", "&#13;")

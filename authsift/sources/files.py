@@ -34,10 +34,10 @@ def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return load_table(spark, data_dir, name).withColumnsRenamed(dict.fromkeys(CONTENT_COLUMNS, "content"))
 
 
-def is_log_file() -> Column:
-    """A visible ``*.xml`` file directly in the folder. Other files of a folder are never opened."""
+def is_log_file(suffix: str = ".xml") -> Column:
+    """A visible file with that ending directly in the folder. Other files of a folder are never opened."""
     path = F.col("file_path")
-    return path.endswith(".xml") & ~path.contains("/") & ~path.startswith(".")
+    return path.endswith(suffix) & ~path.contains("/") & ~path.startswith(".")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Canonical events from XML log files, from forwarded messages and from the remains of broken files."""
+"""Canonical events from XML and binary log files, from forwarded messages and from the remains of broken files."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authsift.events import EVENT_FIELDS
+from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.functions.event_fields import with_event_fields
+from authsift.sources.evtx import rendered_records
 from authsift.sources.files import is_log_file, spread
 from authsift.sources.xml_records import document_records, malformed_documents, message_records
 
@@ -25,6 +26,14 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -
     return with_event_fields(records).withColumnRenamed("raw_event", "xml_text")
 
 
+def parse_evtx_files(files: DataFrame) -> DataFrame:
+    """One row per event of binary logs, and one with a ``problem`` per unreadable chunk or record."""
+    rendered = rendered_records(files).withColumnRenamed("problem", "damage").withColumn("xml", F.col("xml_text"))
+    records = message_records(rendered, "xml", ["file_path", "chunk_no", "damage", "xml_text"])
+    events = with_event_fields(records).withColumn("raw_event", F.col("xml_text"))
+    return events.select("file_path", "chunk_no", F.coalesce("damage", "problem").alias("problem"), *EVENT_COLUMNS)
+
+
 def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """Cut each malformed log file at its event tags and parse every ``fragment`` on its own.
 

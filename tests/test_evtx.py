@@ -1,0 +1,94 @@
+"""Binary event logs. The bytes are made up for the test, assembled by hand and then deliberately damaged."""
+
+import struct
+import uuid
+from datetime import UTC, datetime
+
+from authsift.jobs.extract import extract_evtx_files
+from tests.helpers import records, write_files
+
+FRAGMENT = b"\x0f\x01\x01\x00"
+PROVIDER = uuid.UUID("01234567-89ab-cdef-0123-456789abcdef")
+
+
+def two_record_chunk() -> bytes:
+    """The first record defines a template, with a name that is used again; the second only points to it."""
+    data, names = bytearray(b"ElfChnk".ljust(512, b"\0")), {}
+
+    def name(text: str) -> None:
+        place = names.setdefault(text, len(data) + 4)
+        data.extend(struct.pack("<I", place))
+        if place == len(data):
+            data.extend(struct.pack("<6xH", len(text)) + f"{text}\0".encode("utf-16-le"))
+
+    def start(tag: str, attribute: str | None = None, value: bytes = b"", then: bytes = b"\x02") -> None:
+        data.extend(struct.pack("<B6x", 0x41 if attribute else 0x01))
+        name(tag)
+        if attribute:
+            data.extend(bytes(4) + b"\x06")
+            name(attribute)
+        data.extend(value + then)
+
+    def gap(number: int) -> bytes:
+        return struct.pack("<BHx", 0x0E, number)
+
+    def template() -> None:
+        data.extend(bytes(24))
+        body = len(data)
+        data.extend(FRAGMENT)
+        start("Event")
+        start("System")
+        start("Provider", "Guid", gap(0), b"\x03")
+        start("EventID", then=b"\x02" + gap(1) + b"\x04")
+        start("TimeCreated", "SystemTime", gap(2), b"\x03\x04")
+        start("EventData")
+        for number, field in enumerate(["TargetUserSid", "Status", "IpAddress", "TargetUserName"], start=3):
+            literal = struct.pack("<BBH", 5, 1, len(field)) + field.encode("utf-16-le")
+            start("Data", "Name", literal, b"\x02" + gap(number) + b"\x04")
+        data.extend(b"\x04\x04\x00")
+        struct.pack_into("<I", data, body - 4, len(data) - body)
+
+    for code, account in ((4625, "r&d <ü>"), (4624, "bob\0")):
+        begin = len(data)
+        data.extend(b"**".ljust(24, b"\0") + FRAGMENT + struct.pack("<B5xI", 0x0C, 550))
+        if len(data) == 550:
+            template()
+        values = [
+            (0x0F, PROVIDER.bytes_le),
+            (0x06, struct.pack("<H", code)),
+            (0x11, struct.pack("<Q", 116_444_736_000_000_019)),
+            (0x13, bytes([1, 1, 0, 0, 0, 0, 0, 5, 18, 0, 0, 0])),
+            (0x14, struct.pack("<I", 0xC000006D)) if code == 4625 else (0x00, b""),
+            (0x01, "10.0.0.1".encode("utf-16-le")),
+            (0x01, account.encode("utf-16-le")),
+        ]
+        data.extend(struct.pack("<I", len(values)))
+        data.extend(b"".join(struct.pack("<HBx", len(raw), kind) for kind, raw in values))
+        data.extend(b"".join(raw for _, raw in values) + bytes(5))
+        for place in (begin + 4, len(data) - 4):
+            struct.pack_into("<I", data, place, len(data) - begin)
+    struct.pack_into("<I", data, 48, len(data))
+    return bytes(data)
+
+
+def test_records_become_canonical_events_and_damage_stays_local(spark, tmp_path):
+    header, used = b"ElfFile".ljust(4096, b"\0"), two_record_chunk()
+    chunk = used.ljust(65536, b"\0")
+    files = {
+        "good.evtx": header + chunk + bytes(65536),
+        "damaged.evtx": header + b"x" * 65536 + chunk + used[:-9],
+        "short.evtx": b"no log",
+        "other.xml": header + chunk,
+    }
+    events = records(extract_evtx_files(spark, write_files(tmp_path / "logs", files), f"{tmp_path}/rejected"))
+
+    good = [event for event in events if event["file_path"] == "good.evtx"]
+    assert sorted((event["event_type"], event["username"], event["ip"], event["status"]) for event in good) == [
+        ("failed_login", "r&d <ü>", "10.0.0.1", "0xc000006d"),
+        ("successful_login", "bob", "10.0.0.1", "Success"),
+    ]
+    assert {event["event_time"] for event in events} == {datetime(1970, 1, 1, microsecond=1, tzinfo=UTC)}
+    assert all(str(PROVIDER) in event["raw_event"] and ">S-1-5-18<" in event["raw_event"] for event in events)
+    assert len(events) == 2 + 3
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("problem").collect()
+    assert sorted(rejected) == [("damaged.evtx", 0), ("damaged.evtx", 2), ("short.evtx", 0)]
