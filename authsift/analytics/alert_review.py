@@ -102,7 +102,11 @@ def incidents(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
             F.timestamp_micros("end").alias("ended_at"),
             F.col("weight").alias("alerts"),
         )
-        .agg(F.count("*").alias("failures"), distinct("ip").alias("distinct_ips"), distinct("username").alias("distinct_users"))
+        .agg(
+            F.count("*").alias("failures"),
+            distinct("ip").alias("distinct_ips"),
+            distinct("username").alias("distinct_users"),
+        )
     )
 
 
@@ -157,4 +161,6 @@ def returning_attackers(events: DataFrame, rule: Rule = IP_RULE) -> DataFrame:
 
 
 def _intervals(events: DataFrame, rules: Rules, start: Column, end: Column) -> DataFrame:
-    return alert_spans(events, rules).select(*FLAG_KEY, start.alias("start"), end.alias("end"), F.col("copies").alias("weight"))
+    return alert_spans(events, rules).select(
+        *FLAG_KEY, start.alias("start"), end.alias("end"), F.col("copies").alias("weight")
+    )

@@ -103,7 +103,9 @@ def rules_vs_model(
         .agg(F.sum("copies").alias("recent_alerts"))
     )
     by_rule, by_model = F.col("recent_alerts") > 0, F.col("anomaly_flag")
-    verdict = F.when(by_rule & by_model, "both").when(by_rule, "rule_only").when(by_model, "model_only").otherwise("neither")
+    verdict = (
+        F.when(by_rule & by_model, "both").when(by_rule, "rule_only").when(by_model, "model_only").otherwise("neither")
+    )
     return (
         scored.join(alerts, "ip", "left")
         .fillna(0, "recent_alerts")

@@ -33,7 +33,9 @@ def account_features(events: DataFrame) -> DataFrame:
     return features_by(timed_failures(events).where(F.col("username") != ""), "username", variety_of="ip")
 
 
-def features_by(failures: DataFrame, *keys: Column | str, variety_of: str = "username", weight: str | None = None) -> DataFrame:
+def features_by(
+    failures: DataFrame, *keys: Column | str, variety_of: str = "username", weight: str | None = None
+) -> DataFrame:
     """The features of each group of timed failures. ``weight`` names the number of failures in a row."""
     total = F.sum(weight) if weight else F.count("*")
     return failures.groupBy(*keys).agg(

@@ -10,7 +10,6 @@ from authsift.sources.tables import SCHEMAS
 
 UNKNOWN = "Unknown"
 NOWHERE = {"country": UNKNOWN, "region": UNKNOWN, "city": UNKNOWN, "lat": 0.0, "lon": 0.0}
-PLACE_COLUMNS = [*NOWHERE, "geo_known"]
 LONGEST_ADDRESS = len("ffff:ffff:ffff:ffff:ffff:ffff:255.255.255.255")
 
 # Invented places for the three address blocks reserved for documentation.

@@ -48,7 +48,9 @@ def compromise_spread(events: DataFrame, rule: Rule = IP_RULE) -> DataFrame:
     )
     exposed = earliest_reach(contacts, seeds).join(seeds.toDF("node", "alerted_at"), "node", "left")
     return _split_node(
-        exposed.select("node", F.timestamp_micros("since").alias("exposed_at"), F.col("alerted_at").isNotNull().alias("alerted"))
+        exposed.select(
+            "node", F.timestamp_micros("since").alias("exposed_at"), F.col("alerted_at").isNotNull().alias("alerted")
+        )
     )
 
 

@@ -11,13 +11,14 @@ NO_ALERTS_ROW = ("-", "-", "-", "-", "-", "No alerts detected")
 
 def alert_rows(alerts: DataFrame) -> DataFrame:
     """One text row per alert, or a single placeholder. ``alerts`` is read twice, so it should be stored."""
+    ips, users = quoted_list(F.col("sample_ips")), quoted_list(F.col("sample_users"))
     rows = alerts.select(
         "flag_type",
         "flag_value",
         format_time("first_seen").alias("first_seen"),
         format_time("last_seen").alias("last_seen"),
         F.col("count").cast("string"),
-        F.concat(F.lit("IPs:"), quoted_list(F.col("sample_ips")), F.lit(" Users:"), quoted_list(F.col("sample_users"))).alias("samples"),
+        F.concat(F.lit("IPs:"), ips, F.lit(" Users:"), users).alias("samples"),
     )
     if alerts.isEmpty():
         return alerts.sparkSession.createDataFrame([NO_ALERTS_ROW], rows.schema)

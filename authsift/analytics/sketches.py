@@ -57,16 +57,21 @@ def heavy_hitters(events: DataFrame, share: float = 0.001) -> DataFrame:
         .agg(F.call_function("approx_top_k_accumulate", value, F.lit(tracked)).alias("sketch"), F.count("*").alias("n"))
     )
     merged = partial.groupBy("flag_type").agg(
-        F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"), F.sum("n").alias("all_failures")
+        F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
+        F.sum("n").alias("all_failures"),
     )
     return (
-        merged.select("flag_type", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(tracked))), "all_failures")
+        merged.select(
+            "flag_type", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(tracked))), "all_failures"
+        )
         .toDF("flag_type", "flag_value", "est_failures", "all_failures")
         .where(F.col("flag_value").isNotNull() & (F.col("est_failures") >= F.col("all_failures") * share * (1 - 1e-9)))
     )
 
 
-def feature_quantiles(features: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000) -> DataFrame:
+def feature_quantiles(
+    features: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of each feature, with a rank error of about 1 / ``accuracy``."""
     fractions = [percent / 100 for percent in percents]
     summary = features.agg(
@@ -74,4 +79,6 @@ def feature_quantiles(features: DataFrame, percents: Sequence[int] = (50, 90, 95
         *(F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name) for name in IP_FEATURES),
     )
     per_feature = summary.where(F.col("row_count") > 0).unpivot("row_count", IP_FEATURES, "feature", "estimate")
-    return per_feature.select("feature", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")), "row_count")
+    return per_feature.select(
+        "feature", F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate")), "row_count"
+    )

@@ -36,7 +36,9 @@ def impossible_travel(events: DataFrame, prefixes: DataFrame, min_km: float = 50
     return pairs.where((distance > min_km) & (distance > F.col("gap_seconds") * max_kmh / 3600))
 
 
-def new_country_logins(events: DataFrame, prefixes: DataFrame, settled_after: timedelta = timedelta(hours=24)) -> DataFrame:
+def new_country_logins(
+    events: DataFrame, prefixes: DataFrame, settled_after: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """An account's first login from each country that it begins to use once it is established."""
     logins = attributable(timed_successes(events))
     per_ip = logins.groupBy("username", "ip").agg(F.min("event_time").alias("first_seen"), F.count("*").alias("logins"))

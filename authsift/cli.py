@@ -72,7 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     reporting = command("report", _report, "extract", "output")
     publishing = command("dashboard", _dashboard, "extract", "output")
     command("query", _query, "data_dir", "output", choices=sorted(QUERIES))
-    streaming = command("stream", _stream, "feed", "output", choices=["extract", "alerts", "messages", "map", *EVENT_STREAMS])
+    streaming = command(
+        "stream", _stream, "feed", "output", choices=["extract", "alerts", "messages", "map", *EVENT_STREAMS]
+    )
 
     for own in (alerting, streaming):
         for name, rule in (("ip", IP_RULE), ("user", USER_RULE)):
@@ -121,7 +123,8 @@ def _anomalies(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the tables of the security report and print its key figures."""
     prefixes = _prefixes(spark, options)
-    report.write_report(spark, options.extract, prefixes, options.output, options.logs, options.rebuild).show(vertical=True)
+    figures = report.write_report(spark, options.extract, prefixes, options.output, options.logs, options.rebuild)
+    figures.show(vertical=True)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,7 +166,9 @@ def _minutes(text: str) -> timedelta:
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    return Rule("ip", options.ip_threshold, options.ip_window), Rule("username", options.user_threshold, options.user_window)
+    return Rule("ip", options.ip_threshold, options.ip_window), Rule(
+        "username", options.user_threshold, options.user_window
+    )
 
 
 def _prefixes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

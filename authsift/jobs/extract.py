@@ -49,7 +49,9 @@ def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: st
     return extract_events(spark, logs, output, rejects, UNLABELLED_COLUMNS)
 
 
-def extract_any_files(spark: SparkSession, files: Files, rejects: str, ids: Sequence[str] = ("file_path",)) -> DataFrame:
+def extract_any_files(
+    spark: SparkSession, files: Files, rejects: str, ids: Sequence[str] = ("file_path",)
+) -> DataFrame:
     """The events of all files, whatever their names, in UTF-8, UTF-16 or Latin-1, each with its file's ``ids``."""
     keep = list(dict.fromkeys([*ids, "file_path"]))
     parsed = parse_documents(read_files(spark, files), keep)
@@ -85,7 +87,9 @@ def salvage_files(spark: SparkSession, logs: Files, output: str, ids: Sequence[s
     return fragments.select(*ids, "fragment_no", "recovered", *EVENT_FIELDS)
 
 
-def load_extract(spark: SparkSession, extract: Files, rejects: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+def load_extract(
+    spark: SparkSession, extract: Files, rejects: str, columns: Sequence[str] = EVENT_COLUMNS
+) -> DataFrame:
     """The events of a stored extract. CSV files that ``extract_events`` did not write are checked record by record."""
     if isinstance(extract, str) and is_finished(spark, extract):
         return read_written_extract(spark, extract).select(*columns)

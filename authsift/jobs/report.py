@@ -23,7 +23,12 @@ from authsift.sources.storage import replace_table
 
 
 def write_report(
-    spark: SparkSession, extract: Files, prefixes: DataFrame, output: str, logs: Files | None = None, refresh: bool = False
+    spark: SparkSession,
+    extract: Files,
+    prefixes: DataFrame,
+    output: str,
+    logs: Files | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
     """Write all tables of the report, and return one row of figures counted from them."""
     with _logins(spark, logs, extract, output, refresh) as events:

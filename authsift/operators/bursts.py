@@ -148,7 +148,9 @@ def _chain_slices(heavy: DataFrame, plan: _Plan) -> dict[tuple[int, int], int]:
 
     def tabulate(block: pa.Table) -> pa.Table:
         timeline = _Timeline(block, [])
-        return pa.table({"slice_no": [timeline.block_no], "tables": [[scan.hands_on() for scan in plan.scans(timeline)]]})
+        return pa.table(
+            {"slice_no": [timeline.block_no], "tables": [[scan.hands_on() for scan in plan.scans(timeline)]]}
+        )
 
     tabulated = heavy.groupBy("block_no").applyInArrow(tabulate, "slice_no bigint, tables array<array<bigint>>")
     blocked = {}

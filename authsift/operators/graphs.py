@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     """
     layers = []
     while not layers or not edges.isEmpty():
-        both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b")))))
+        both_ways = edges.select(
+            F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b"))))
+        )
         ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(layers)), end) for end in "ab"})
         roots = ranked.orderBy("a", "b").mapInArrow(partial(_block_roots, block_size), "node string, root string")
         # This window sees one row per block that the node lies in.

@@ -22,7 +22,9 @@ def stab(probes: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFr
     """
 
     def step(at: str, phase: int, opened: Column, closed: Column) -> Column:
-        return F.struct(F.col(at).alias("at"), F.lit(phase).alias("phase"), opened.alias("opened"), closed.alias("closed"))
+        return F.struct(
+            F.col(at).alias("at"), F.lit(phase).alias("phase"), opened.alias("opened"), closed.alias("closed")
+        )
 
     def steps(points: DataFrame) -> DataFrame:
         return union([points.withColumns({"phase": F.lit(PROBE), "tie": F.hash(*probes.columns)}), ends])

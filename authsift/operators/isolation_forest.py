@@ -110,7 +110,9 @@ def score_per_group(
     shards = F.ceil(F.col("row_count") / ROWS_PER_SHARD)
     trees = _grow_trees(sized, [*groups, "row_count"], ids, features, settings.seed)
     tree_shards = trees.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-    row_shards = sized.select(*rows.columns, _point(features).alias("point"), F.pmod(F.xxhash64(*ids), shards).alias("shard"))
+    row_shards = sized.select(
+        *rows.columns, _point(features).alias("point"), F.pmod(F.xxhash64(*ids), shards).alias("shard")
+    )
 
     def score_shard(shard: pa.Table, its_trees: pa.Table) -> pa.Table:
         normality = _Forest(its_trees).normality(_matrix(shard["point"].combine_chunks()))

@@ -62,11 +62,15 @@ def _condense(points: DataFrame, axes: Sequence[str]) -> DataFrame:
     grids = distinct.withColumn("exponent", F.explode(F.sequence(F.lit(FINEST_GRID), F.lit(COARSEST_GRID))))
     sizes = grids.groupBy("exponent").agg(F.approx_count_distinct(cell(F.col("exponent"))).alias("cells"))
     exponent = min(grid.exponent for grid in sizes.collect() if grid.cells <= MAX_CELLS)
-    cells = distinct.groupBy(cell(F.lit(exponent))).agg(F.min(F.struct(*axes)).alias("point"), F.sum("count").alias("n"))
+    cells = distinct.groupBy(cell(F.lit(exponent))).agg(
+        F.min(F.struct(*axes)).alias("point"), F.sum("count").alias("n")
+    )
     return cells.select("point.*", "n")
 
 
-def _solve_grid(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _solve_grid(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and the centres of one weighted k-means++ run."""
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -76,7 +76,11 @@ class Slices:
         if not self.starts:
             return rows.withColumn("slice", F.lit(0))
         search = rows.withColumns(
-            {"point": F.when(self.is_heavy(), self._point()), "starts": self._literal(rows, self.starts), "slice": F.lit(0)}
+            {
+                "point": F.when(self.is_heavy(), self._point()),
+                "starts": self._literal(rows, self.starts),
+                "slice": F.lit(0),
+            }
         )
         # A binary search, unrolled into one projection per step so that it stays in generated code.
         for power in reversed(range(len(self.starts).bit_length())):
@@ -94,7 +98,9 @@ class Slices:
             return assigned.withColumn("is_lead_in", F.lit(False))
         leads_in = (F.col("slice") > 0) & (self._point() >= F.get(self._literal(rows, self.lead_ins), "slice"))
         roles = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
-        return assigned.withColumn("is_lead_in", F.explode(roles)).withColumn("slice", F.expr("slice + int(is_lead_in)"))
+        return assigned.withColumn("is_lead_in", F.explode(roles)).withColumn(
+            "slice", F.expr("slice + int(is_lead_in)")
+        )
 
     def _point(self) -> Column:
         return F.struct(key_hash(self.keys), *self.order)

@@ -21,7 +21,8 @@ REPAIR_ALERTS_AFTER_LATE_EVENTS = statement(
     """
     SELECT flag_type, flag_value, first_seen, last_seen,
            count(*) FILTER (stage = 'before') AS alerts_before, count(*) FILTER (stage = 'after') AS alerts_after
-    FROM (SELECT split_part(flag_type, ' ', 1) AS stage, * REPLACE (split_part(flag_type, ' ', 2) AS flag_type) FROM spans)
+    FROM (SELECT split_part(flag_type, ' ', 1) AS stage, * REPLACE (split_part(flag_type, ' ', 2) AS flag_type)
+          FROM spans)
     GROUP BY flag_type, flag_value, first_seen, last_seen
     HAVING alerts_before <> alerts_after""",
 )

@@ -47,7 +47,9 @@ def failures_per_minute(run: StreamRun, feed: DataFrame, tolerance: timedelta =
         .agg(F.sum("weight").alias("failures"), F.count("ip").alias("distinct_ips"))
         .where(F.col("failures") > 0)
     )
-    return run.append("minutes", minutes.select(F.col("window.start").alias("minute_start"), "failures", "distinct_ips"))
+    return run.append(
+        "minutes", minutes.select(F.col("window.start").alias("minute_start"), "failures", "distinct_ips")
+    )
 
 
 def live_totals(run: StreamRun, feed: DataFrame) -> Callable[[], DataFrame]:

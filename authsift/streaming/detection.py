@@ -28,7 +28,8 @@ UNSPENT_SCHEMA = "flag_type string, flag_value string, event_time timestamp, cou
 SESSION_SCHEMA = "ip string, started_at timestamp, ended_at timestamp, failures bigint, distinct_user_count bigint"
 OPEN_SESSION_SCHEMA = "ip string, start bigint, end bigint, username string, weight bigint"
 WARNING_SCHEMA = (
-    "record_id bigint, event_time timestamp, username string, ip string, recent_failures bigint, same_ip_failures bigint"
+    "record_id bigint, event_time timestamp, username string, ip string, "
+    "recent_failures bigint, same_ip_failures bigint"
 )
 RECENT_FAILURE_SCHEMA = "event_time timestamp, username string, ip string, weight bigint"
 
@@ -38,7 +39,9 @@ def bruteforce_alerts(
 ) -> Callable[[], DataFrame]:
     """The brute-force rules on a feed of events."""
     set_aside_unpunctual(run, feed, tolerance)
-    return _raise_alerts(run, clocked(feed, is_failure(), _columns("ip", "username"), tolerance), rules, F.col("weight"))
+    return _raise_alerts(
+        run, clocked(feed, is_failure(), _columns("ip", "username"), tolerance), rules, F.col("weight")
+    )
 
 
 def messages_to_alerts(
@@ -55,7 +58,9 @@ def messages_to_alerts(
         .otherwise("quarantined")
     )
     keep = ["message_id", "received_at"]
-    parsed = parse_messages(messages, keep).select(*keep, *EVENT_FIELDS, "problem", "xml_text", outcome.alias("outcome"))
+    parsed = parse_messages(messages, keep).select(
+        *keep, *EVENT_FIELDS, "problem", "xml_text", outcome.alias("outcome")
+    )
     run.append("messages", parsed, "outcome")
     if not run.interval:
         run.wait()
@@ -95,7 +100,11 @@ def attack_sessions(
 
 
 def success_after_failures(
-    run: StreamRun, feed: DataFrame, min_failures: int = 5, window: timedelta = TEN_MINUTES, tolerance: timedelta = ONE_HOUR
+    run: StreamRun,
+    feed: DataFrame,
+    min_failures: int = 5,
+    window: timedelta = TEN_MINUTES,
+    tolerance: timedelta = ONE_HOUR,
 ) -> Callable[[], DataFrame]:
     """A warning for each login that succeeds on an account with many failures in the ``window`` before."""
 

@@ -11,7 +11,9 @@ from authsift.sources.tables import SCHEMAS
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 
 
-def read_feed(spark: SparkSession, folder: str, table: str = "auth_events", max_files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str = "auth_events", max_files_per_batch: int | None = None
+) -> DataFrame:
     """A stream with the declared schema of ``auth_events`` or ``event_messages``, oldest files first."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_batch:

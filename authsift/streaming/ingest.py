@@ -30,7 +30,9 @@ def extract_events(run: StreamRun, files: DataFrame) -> Callable[[], DataFrame]:
     return lambda: read().where("is_event").select("file_path", *EVENT_COLUMNS)
 
 
-def dedupe_events(run: StreamRun, feed: DataFrame, tolerance: timedelta = timedelta(hours=72)) -> Callable[[], DataFrame]:
+def dedupe_events(
+    run: StreamRun, feed: DataFrame, tolerance: timedelta = timedelta(hours=72)
+) -> Callable[[], DataFrame]:
     """Append each distinct event as soon as it first arrives. State is a digest, kept while a copy can come."""
     set_aside_unpunctual(run, feed, tolerance)
     events = fill_blanks(feed.where(is_punctual(tolerance))).select(EVENT_COLUMNS)

@@ -45,10 +45,14 @@ class StreamRun:
 
     def append(self, table: str, stream: DataFrame, *partition_by: str) -> Callable[[], DataFrame]:
         """Append each row of the stream exactly once to a Parquet table. Returns the table's reader."""
-        self._start(table, stream.writeStream.format("parquet").option("path", self.path(table)).partitionBy(*partition_by))
+        self._start(
+            table, stream.writeStream.format("parquet").option("path", self.path(table)).partitionBy(*partition_by)
+        )
         return lambda: self.spark.read.schema(stream.schema.toDDL()).parquet(self.path(table))
 
-    def for_each_batch(self, name: str, stream: DataFrame, step: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    def for_each_batch(
+        self, name: str, stream: DataFrame, step: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
         """Call ``step`` for each batch. After a stop, the last batch may come again with the same number."""
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(step))
 

@@ -120,7 +120,9 @@ def is_log_file(path: str) -> bool:
 
 
 def folder_events(files: list[dict]) -> list[dict]:
-    return [file | event for file in files if is_log_file(file["file_path"]) for event in document_events(file["file_text"])]
+    return [
+        file | event for file in files if is_log_file(file["file_path"]) for event in document_events(file["file_text"])
+    ]
 
 
 def changed_folder(files: list[dict], changes: list[dict]) -> list[dict]:
@@ -209,7 +211,9 @@ def features(rows: list[dict], *keys: str, variety=("distinct_user_count", "user
             **dict(zip(keys, values)),
             "total_failures": len(own),
             variety[0]: len({row[variety[1]] for row in own}),
-            "failures_per_min": len(own) / max(1, (own[-1]["event_time"] - own[0]["event_time"]) / timedelta(minutes=1)),
+            "failures_per_min": len(own) / max(
+                1, (own[-1]["event_time"] - own[0]["event_time"]) / timedelta(minutes=1)
+            ),
         }
         for values, own in group(rows, *keys).items()
     ]
@@ -217,7 +221,9 @@ def features(rows: list[dict], *keys: str, variety=("distinct_user_count", "user
 
 def recent_features(events, minutes: int) -> list[dict]:
     rows = timed_failures(events)
-    return features([row for row in rows if rows[-1]["event_time"] - row["event_time"] <= timedelta(minutes=minutes)], "ip")
+    return features(
+        [row for row in rows if rows[-1]["event_time"] - row["event_time"] <= timedelta(minutes=minutes)], "ip"
+    )
 
 
 def totals(events) -> dict:
@@ -246,7 +252,9 @@ def isolation_scores(points: list[tuple], trees: int) -> dict[tuple, float]:
         axis, low, high = draw.choice(axes)
         cut = draw.uniform(low, high)
         for side in (False, True):
-            descend(*([point for point in part if (point[axis] > cut) == side] for part in (sample, visitors)), depth + 1)
+            descend(
+                *([point for point in part if (point[axis] > cut) == side] for part in (sample, visitors)), depth + 1
+            )
 
     for _ in range(trees):
         descend(draw.sample(points, size), list(lengths), 0)

@@ -33,8 +33,10 @@ ODD_EVENTS = [
     "<Event/>",
     "<Event><System/><System><EventID>4625</EventID></System></Event>",
     "<Event><System><EventID> +04624\u00a0</EventID><EventID>1</EventID></System></Event>",
-    "<Event><System><EventID>4625.0</EventID><TimeCreated SystemTime=''> 03/02/2026 07:05:09 </TimeCreated></System></Event>",
-    "<Event><System><EventID>2147483648</EventID><TimeCreated SystemTime=' '>2026-03-02 07:05:09</TimeCreated></System></Event>",
+    "<Event><System><EventID>4625.0</EventID>"
+    "<TimeCreated SystemTime=''> 03/02/2026 07:05:09 </TimeCreated></System></Event>",
+    "<Event><System><EventID>2147483648</EventID>"
+    "<TimeCreated SystemTime=' '>2026-03-02 07:05:09</TimeCreated></System></Event>",
     "<Event><System><EventID>\uff14625</EventID><Computer> a&amp;b </Computer></System></Event>",
     "<Event note='a > b'><EventData><Data Name='USERNAME'>a</Data><Data Name='AccountName'/>"
     "<TargetUserName> b </TargetUserName><TargetUserName>c</TargetUserName></EventData></Event>",
@@ -168,10 +170,12 @@ def odd_log_texts() -> dict[str, str | None]:
     few = document(logins[:3])
     return {
         **{f"part {number}+%41.xml": document(logins[number::4]) for number in range(4)},
-        "odd.xml": f"<?xml version='1.0' encoding='UTF-16'?>\r\n<Export><Events>{''.join(ODD_EVENTS)}</Events></Export>",
+        "odd.xml": "<?xml version='1.0' encoding='UTF-16'?>\r\n"
+        f"<Export><Events>{''.join(ODD_EVENTS)}</Events></Export>",
         "comment.xml": f"<Events><!-- {event_xml(logins[0])} --><?note <Event>?></Events>",
         "lone.xml": event_xml(logins[1]),
-        "entity.xml": "<!DOCTYPE a [<!ENTITY code '4625'>]><a><Event><System><EventID>&code;</EventID></System></Event>></a>",
+        "entity.xml": "<!DOCTYPE a [<!ENTITY code '4625'>]>"
+        "<a><Event><System><EventID>&code;</EventID></System></Event>></a>",
         "broken.xml": f"<Events>{event_xml(logins[2]).join(BROKEN_EVENTS)}<Event/>\n{''.join(ODD_EVENTS)}<Event\t",
         "rootless.xml": event_xml(logins[3]) * 2,
         "empty.xml": "",

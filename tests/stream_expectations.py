@@ -23,7 +23,9 @@ def distinct_events(events):
 
 
 def minutes(events):
-    rows = [row | {"minute": row["event_time"].replace(second=0, microsecond=0)} for row in timed_failures(punctual(events))]
+    rows = [
+        row | {"minute": row["event_time"].replace(second=0, microsecond=0)} for row in timed_failures(punctual(events))
+    ]
     return [
         {"minute_start": minute, "failures": len(own), "distinct_ips": len(group(own, "ip"))}
         for (minute,), own in group(rows, "minute").items()
@@ -61,7 +63,9 @@ def warnings(events):
     for row in rows:
         if row["event_type"] == "successful_login" and row["username"]:
             time = row["event_time"]
-            ips = [other["ip"] for other in failures[row["username"],] if time - TEN_MINUTES <= other["event_time"] <= time]
+            ips = [
+                other["ip"] for other in failures[row["username"],] if time - TEN_MINUTES <= other["event_time"] <= time
+            ]
             if len(ips) >= 5:
                 found[row["record_id"]] = row | {"recent_failures": len(ips), "same_ip_failures": ips.count(row["ip"])}
     return pick(found.values(), "record_id", "event_time", "username", "ip", "recent_failures", "same_ip_failures")

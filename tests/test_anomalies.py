@@ -30,7 +30,9 @@ def timed_failures(data_dir):
 
 
 def test_anomalous_ips(spark, any_dir):
-    assert_scored(anomalies.anomalous_ips(spark, any_dir), brute_force.recent_features(table(any_dir, "auth_events"), 60), 0.05)
+    assert_scored(
+        anomalies.anomalous_ips(spark, any_dir), brute_force.recent_features(table(any_dir, "auth_events"), 60), 0.05
+    )
 
 
 def test_anomalous_accounts(spark, any_dir):
@@ -82,10 +84,14 @@ def test_a_day_scores_as_it_would_alone(spark, data_dir, monkeypatch):
 
 def test_a_saved_model_scores_like_the_fitted_one(spark, any_dir):
     rows, failures = records(anomalies.score_with_saved_model(spark, any_dir)), timed_failures(any_dir)
-    training = brute_force.features([row for row in failures if row["event_day"] < failures[-1]["event_day"]], "hour_start", "ip")
+    training = brute_force.features(
+        [row for row in failures if row["event_day"] < failures[-1]["event_day"]], "hour_start", "ip"
+    )
     assert_scored([row for row in rows if row["in_training"]], training, 0.05)
     past = spark.createDataFrame(training, f"hour_start timestamp, {FEATURE_SCHEMA}")
-    unsaved = fit_and_score(past, ["hour_start", "ip"], IP_FEATURES)[0].score(hourly_ip_features(load_events(spark, any_dir)))
+    unsaved = fit_and_score(past, ["hour_start", "ip"], IP_FEATURES)[0].score(
+        hourly_ip_features(load_events(spark, any_dir))
+    )
     assert_same_rows(pick(rows, *unsaved.columns), unsaved)
 
 
@@ -98,7 +104,9 @@ def test_a_model_without_two_training_rows_scores_zero(spark, training_rows):
 
 def test_top_anomalous_ips(spark, any_dir):
     scored = records(score_ips(ip_features(load_events(spark, any_dir))))
-    flagged = sorted((row for row in scored if row.pop("anomaly_flag")), key=lambda row: (row["anomaly_score"], row["ip"]))
+    flagged = sorted(
+        (row for row in scored if row.pop("anomaly_flag")), key=lambda row: (row["anomaly_score"], row["ip"])
+    )
     expected = [row | {"rank_no": rank} for rank, row in enumerate(flagged[:100], start=1)]
     assert_same_rows(anomalies.top_anomalous_ips(spark, any_dir), expected)
 
@@ -121,7 +129,8 @@ def test_rules_vs_model_and_the_report_rows(spark, any_dir):
     )
     for row in records(compared):
         assert row["recent_alerts"] == alerts[row["ip"]]
-        assert row["verdict"] == [["neither", "model_only"], ["rule_only", "both"]][row["ip"] in alerts][row["anomaly_flag"]]
+        verdicts = ["rule_only", "both"] if row["ip"] in alerts else ["neither", "model_only"]
+        assert row["verdict"] == verdicts[row["anomaly_flag"]]
     assert_same_rows(anomalies.anomaly_report_rows(spark, any_dir), anomaly_rows(compared))
 
 
@@ -148,8 +157,11 @@ def test_the_explanation_names_the_planted_oddity(spark):
         return [login(number * pause, ip, f"user{number % users}") for number in range(failures)]
 
     usual = [row for n in range(200) for row in source(f"usual{n}", 20 + n % 9, 1 + n % 4, 60 + n % 11)]
-    odd = source("total_failures", 400, 2, 62) + source("distinct_user_count", 24, 24, 65) + source("failures_per_min", 24, 2, 1)
-    named = {row.ip: row.main_feature for row in explain_anomalies(events_frame(spark, usual + odd), window=None).collect()}
+    odd = source("total_failures", 400, 2, 62) + source("distinct_user_count", 24, 24, 65)
+    odd += source("failures_per_min", 24, 2, 1)
+    named = {
+        row.ip: row.main_feature for row in explain_anomalies(events_frame(spark, usual + odd), window=None).collect()
+    }
     assert [named[name] for name in IP_FEATURES] == IP_FEATURES
 
 
@@ -170,7 +182,9 @@ def test_attacker_clusters(spark, any_dir):
             if step < 4:
                 centres.append(draw.choice(points, p=squares.min(axis=1) / squares.min(axis=1).sum()))
             else:
-                centres = [points[squares.argmin(axis=1) == label].mean(axis=0) for label in set(squares.argmin(axis=1))]
+                centres = [
+                    points[squares.argmin(axis=1) == label].mean(axis=0) for label in set(squares.argmin(axis=1))
+                ]
         return squares.min(axis=1).sum()
 
     best = min(cost_of_plain_run(np.random.default_rng(seed)) for seed in range(10))
@@ -183,7 +197,9 @@ def test_rolling_uniques(spark, any_dir):
     assert {row["event_day"]: row["event_count"] for row in rows} == Counter(row["event_time"].date() for row in events)
     for row in rows:
         for span, days in (("day", 1), ("week", 7)):
-            exact = brute_force.totals([e for e in events if 0 <= (row["event_day"] - e["event_time"].date()).days < days])
+            exact = brute_force.totals(
+                [e for e in events if 0 <= (row["event_day"] - e["event_time"].date()).days < days]
+            )
             assert row[f"{span}_ips"] == pytest.approx(exact["unique_ips"], rel=0.03)
             assert row[f"{span}_users"] == pytest.approx(exact["unique_users"], rel=0.03)
 
@@ -198,7 +214,9 @@ def assert_heavy_hitters(found, failures):
 
 
 def test_heavy_hitters(spark, any_dir):
-    assert_heavy_hitters(reports.approx_heavy_hitters(spark, any_dir), brute_force.failures(table(any_dir, "auth_events")))
+    assert_heavy_hitters(
+        reports.approx_heavy_hitters(spark, any_dir), brute_force.failures(table(any_dir, "auth_events"))
+    )
 
 
 def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
@@ -217,4 +235,5 @@ def test_feature_quantiles(spark, any_dir):
     for row in rows:
         values = np.array([feature[row["feature"]] for feature in features])
         assert row["row_count"] == len(values)
-        assert (values < row["estimate"]).mean() - 0.001 <= row["pct"] / 100 <= (values <= row["estimate"]).mean() + 0.001
+        assert (values < row["estimate"]).mean() <= row["pct"] / 100 + 0.001
+        assert (values <= row["estimate"]).mean() >= row["pct"] / 100 - 0.001

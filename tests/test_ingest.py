@@ -46,7 +46,9 @@ def test_free_form_times_fill_only_what_the_fixed_formats_leave(spark, data_dir)
 
 def test_field_census(spark, any_dir):
     events = brute_force.message_events(table(any_dir, "event_messages"))
-    items = [{"code": event["event_id"], "name": name, "value": value} for event in events for name, value in event["data"]]
+    items = [
+        {"code": event["event_id"], "name": name, "value": value} for event in events for name, value in event["data"]
+    ]
     feeds = dict.fromkeys(["targetusername", "username", "accountname"], "username")
     feeds |= {"ipaddress": "ip", "ip": "ip", "status": "status", "result": "status"}
     expected = [
@@ -65,12 +67,16 @@ def test_field_census(spark, any_dir):
 
 def test_encoded_files(spark, any_dir):
     blobs = table(any_dir, "log_blobs")
-    expected = [blob | event for blob in blobs for event in brute_force.document_events(brute_force.decode(blob["file_bytes"]))]
+    expected = [
+        blob | event for blob in blobs for event in brute_force.document_events(brute_force.decode(blob["file_bytes"]))
+    ]
     assert_same_rows(ingest.extract_encoded_files(spark, any_dir), pick(expected, "blob_id", *FIELDS))
 
 
 def test_read_extract_csv(spark, any_dir):
-    assert_same_rows(ingest.read_extract_csv(spark, any_dir), brute_force.extract_events(table(any_dir, "extract_files")))
+    assert_same_rows(
+        ingest.read_extract_csv(spark, any_dir), brute_force.extract_events(table(any_dir, "extract_files"))
+    )
 
 
 def test_file_audit(spark, any_dir):
@@ -100,7 +106,9 @@ def test_salvage(spark, any_dir):
                 root = brute_force.message_root("".join(piece.partition("</Event>")[:2]))
                 event = brute_force.event_of(root) if root else dict.fromkeys(FIELDS)
                 expected.append(file | event | {"fragment_no": number, "recovered": root is not None})
-    assert_same_rows(ingest.salvage_broken_files(spark, any_dir), pick(expected, "file_id", "fragment_no", "recovered", *FIELDS))
+    assert_same_rows(
+        ingest.salvage_broken_files(spark, any_dir), pick(expected, "file_id", "fragment_no", "recovered", *FIELDS)
+    )
 
 
 def test_failures_by_host(spark, any_dir):
@@ -153,9 +161,14 @@ def test_collected_csv_files_are_reused_and_their_bad_records_set_aside(spark, o
     events, reused = extract.load_or_extract(spark, None, folder)
     assert reused
     assert_same_rows(events, brute_force.extract_events(files))
-    bad = {file["file_path"]: len(brute_force.csv_records(file["csv_text"])) - len(brute_force.extract_events([file])) for file in files}
+    bad = {
+        file["file_path"]: len(brute_force.csv_records(file["csv_text"])) - len(brute_force.extract_events([file]))
+        for file in files
+    }
     assert Counter(row.file_path for row in spark.read.parquet(f"{folder}-rejected").collect()) == Counter(bad)
-    assert_same_rows(extract.load_extract(spark, f"{folder}/0.csv", f"{tmp_path}/bad"), brute_force.extract_events(files[:1]))
+    assert_same_rows(
+        extract.load_extract(spark, f"{folder}/0.csv", f"{tmp_path}/bad"), brute_force.extract_events(files[:1])
+    )
 
 
 def test_an_extract_is_reused_unless_half_written_or_refreshed(spark, tmp_path):
@@ -184,4 +197,7 @@ def test_salvage_of_files_with_bad_bytes(spark, tmp_path):
     extract.salvage_files(spark, logs, f"{tmp_path}/out")
     assert [row.username for row in spark.read.parquet(f"{tmp_path}/out/recovered").collect()] == ["ann", "ann"]
     quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
-    assert sorted((row.file_path, row.fragment[:7]) for row in quarantined) == [("cut.xml", "<Event>"), ("latin.xml", "<Event>")]
+    assert sorted((row.file_path, row.fragment[:7]) for row in quarantined) == [
+        ("cut.xml", "<Event>"),
+        ("latin.xml", "<Event>"),
+    ]

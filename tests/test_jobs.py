@@ -33,7 +33,11 @@ def small_day(tmp_path):
     """Ten made-up events: one burst of five failures, three stray ones and two successes."""
     burst = [login(second, "203.0.113.10", "alice") for second in (1, 30, 60, 90, 110)]
     morning = [*burst, login(300, "198.51.100.22", "bob", 4624), login(600, "192.0.2.5", "charlie")]
-    later = [login(3605, "198.51.100.22", "dan"), login(3670, "198.51.100.22", "dan"), login(4500, "203.0.113.10", "eve", 4624)]
+    later = [
+        login(3605, "198.51.100.22", "dan"),
+        login(3670, "198.51.100.22", "dan"),
+        login(4500, "203.0.113.10", "eve", 4624),
+    ]
     return write_files(tmp_path / "logs", {"morning.xml": document(morning), "later.xml": document(later)})
 
 
@@ -61,7 +65,11 @@ def test_report_of_a_small_day_and_its_replacement_by_an_empty_one(spark, small_
     assert stored("key_figures") == [(10, 8, 3, 5, 2)]
     assert stored("failures_by_ip") == [("192.0.2.5", 1, 3), ("198.51.100.22", 2, 2), ("203.0.113.10", 5, 1)]
     assert Counter(row.failures for row in stored("failures_per_minute")) == {0: 57, 1: 3, 2: 1, 3: 1}
-    assert stored("map_points", "username", "country") == [("alice", "Exampleland"), ("charlie", "Mockistan"), ("dan", "Testonia")]
+    assert stored("map_points", "username", "country") == [
+        ("alice", "Exampleland"),
+        ("charlie", "Mockistan"),
+        ("dan", "Testonia"),
+    ]
     assert stored("anomaly_rows", "total_failures", "failures_per_min") == [("1", "1.00"), ("2", "1.85"), ("5", "2.75")]
     alert = ("2026-03-07 22:00:01+00:00", "2026-03-07 22:01:50+00:00", "5", "IPs:['203.0.113.10'] Users:['alice']")
     assert stored("alert_rows") == [("ip", "203.0.113.10", *alert), ("username", "alice", *alert)]
@@ -78,7 +86,9 @@ def test_report_of_a_small_day_and_its_replacement_by_an_empty_one(spark, small_
 def test_alerts_are_written_as_ordered_csv_and_replaced_when_there_are_none(spark, small_day, tmp_path):
     command = ["alerts", small_day, f"{tmp_path}/extract", f"{tmp_path}/alerts"]
     cli.main([*command, "--ip-threshold", "2"])
-    assert [(row["flag_value"], row["first_seen"][14:19], row["sample_users"]) for row in read_csv(tmp_path / "alerts")] == [
+    assert [
+        (row["flag_value"], row["first_seen"][14:19], row["sample_users"]) for row in read_csv(tmp_path / "alerts")
+    ] == [
         ("198.51.100.22", "00:05", '["dan"]'),
         ("203.0.113.10", "00:01", '["alice"]'),
         ("203.0.113.10", "01:00", '["alice"]'),
@@ -107,18 +117,25 @@ def test_six_quick_failures_on_six_accounts_raise_one_address_alert(spark):
 
 def test_each_rule_has_its_own_threshold_and_window(spark, odd_dir, either_route):
     windows = {"ip": timedelta(seconds=30), "username": timedelta(hours=1)}
-    rules = replace(IP_RULE, threshold=3, window=windows["ip"]), replace(USER_RULE, threshold=8, window=windows["username"])
+    rules = replace(IP_RULE, threshold=3, window=windows["ip"]), replace(
+        USER_RULE, threshold=8, window=windows["username"]
+    )
     expected = brute_force.alerts(table(odd_dir, "auth_events"), (3, 8), windows)
     assert_same_rows(detect_bruteforce(load_events(spark, odd_dir), rules), expected)
 
 
 def test_a_single_page(spark, odd_dir):
     stored = alerts.bruteforce_alerts(spark, odd_dir)
-    assert_same_rows(alert_review.page(stored, 3), alert_review.paginate(stored).where("page_no = 3").select(stored.columns))
+    assert_same_rows(
+        alert_review.page(stored, 3), alert_review.paginate(stored).where("page_no = 3").select(stored.columns)
+    )
 
 
 def test_logs_to_alerts(spark, any_dir):
-    assert_same_rows(alerts.logs_to_alerts(spark, any_dir), brute_force.alerts(brute_force.folder_events(table(any_dir, "log_files"))))
+    assert_same_rows(
+        alerts.logs_to_alerts(spark, any_dir),
+        brute_force.alerts(brute_force.folder_events(table(any_dir, "log_files"))),
+    )
 
 
 @pytest.mark.parametrize(
@@ -163,7 +180,9 @@ def test_a_refresh_replaces_the_published_anomalies(spark, small_day, tmp_path):
     command = ["dashboard", f"{tmp_path}/extract", f"{tmp_path}/board", "--logs", small_day]
     for extra, failures in (([], [1, 2, 5]), (["--refresh"], [1, 2, 2])):
         cli.main([*command, *extra])
-        assert sorted(row.total_failures for row in spark.read.parquet(f"{tmp_path}/board/anomalies").collect()) == failures
+        assert sorted(
+            row.total_failures for row in spark.read.parquet(f"{tmp_path}/board/anomalies").collect()
+        ) == failures
         assert spark.read.parquet(f"{tmp_path}/board/cards").collect() == [(10, 8, 3, 2)]
 
 
@@ -199,7 +218,9 @@ def mirrored(data_dir: str, changes: list[dict]) -> list[dict]:
 
 
 def test_merge_changed_log_files(spark, any_dir):
-    assert_same_rows(upkeep.merge_changed_log_files(spark, any_dir), mirrored(any_dir, table(any_dir, "log_file_changes")))
+    assert_same_rows(
+        upkeep.merge_changed_log_files(spark, any_dir), mirrored(any_dir, table(any_dir, "log_file_changes"))
+    )
 
 
 def test_merges_survive_a_stop_any_order_and_repeats(spark, odd_dir, tmp_path):

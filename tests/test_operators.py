@@ -45,7 +45,11 @@ def test_bursts_and_what_they_leave_unspent(spark, either_route, times_by_key, t
         found = brute_force.bursts(times, threshold, window)
         bursts += [{"key": key, "first_seen": first, "last_seen": last} for first, last in found]
         tail = range(max(0, len(times) - threshold + 1), len(times))
-        unspent += [{"key": key, "event_time": times[i]} for i in tail if brute_force.bursts(times[:i], threshold, window) == found]
+        unspent += [
+            {"key": key, "event_time": times[i]}
+            for i in tail
+            if brute_force.bursts(times[:i], threshold, window) == found
+        ]
     assert_same_rows(expand_copies(scan.where("copies > 0")), bursts)
     assert_same_rows(scan.where("copies = 0").selectExpr("key", "last_seen AS event_time"), unspent)
 
@@ -70,14 +74,18 @@ def test_a_mass_of_copies_is_counted_not_sorted(spark):
 
 def test_a_flood_within_one_second_is_sliced_evenly(spark):
     number = F.col("id")
-    rows = spark.range(900_000).select(F.when(number % 3 == 0, 0).otherwise(number % 999).alias("key"), number.alias("at"))
+    rows = spark.range(900_000).select(
+        F.when(number % 3 == 0, 0).otherwise(number % 999).alias("key"), number.alias("at")
+    )
     sizes = Slices.of(rows, ["key"], ["at"]).assign(rows).groupBy("key", "slice").count().collect()
     assert max(row["count"] for row in sizes) < 900_000 / 16
     assert all((row.slice > 0) == (row.key == 0) for row in sizes)
 
 
 def test_a_salted_join_spreads_identical_rows(spark):
-    rows = spark.range(300_000, numPartitions=32).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id"))
+    rows = spark.range(300_000, numPartitions=32).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
+    )
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         sizes = salted_join(rows, spark.range(300_000), ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in sizes) == 300_000
@@ -88,7 +96,9 @@ def test_a_salted_join_spreads_identical_rows(spark):
 def test_exact_quantile(spark, either_route, fraction):
     draw = random.Random(1)
     groups = [[3.5], [2.0] * 50, [draw.gauss(0, 9) for _ in range(501)], [float(draw.randrange(9)) for _ in range(300)]]
-    rows = spark.createDataFrame([(key, x) for key, values in enumerate(groups) for x in [*values, None]], "key int, x double")
+    rows = spark.createDataFrame(
+        [(key, x) for key, values in enumerate(groups) for x in [*values, None]], "key int, x double"
+    )
     expected = [{"key": key, "quantile": float(np.quantile(values, fraction))} for key, values in enumerate(groups)]
     assert_same_rows(exact_quantile(rows, ["key"], "x", fraction), expected)
     assert exact_quantile(rows, [], "x", fraction).first()[0] == pytest.approx(np.quantile(sum(groups, []), fraction))
@@ -102,7 +112,9 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_the_first_prefix_wins_and_an_empty_one_matches_all(spark, either_route):
-    prefixes = spark.createDataFrame([(3, "ab"), (1, "abc"), (4, "abd"), (9, ""), (5, "ab")], "list_pos long, prefix string")
+    prefixes = spark.createDataFrame(
+        [(3, "ab"), (1, "abc"), (4, "abd"), (9, ""), (5, "ab")], "list_pos long, prefix string"
+    )
     expected = {"abcd": 1, "abd": 3, "ab": 3, "a": 9, "": 9}
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     assert dict(first_match(texts, "text", prefixes).select("text", "entry.list_pos").collect()) == expected
@@ -138,7 +150,9 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
     draw = random.Random(4)
     sets = [set(draw.sample(range(18), draw.randint(2, 16))) | {100 + draw.randrange(150)} for _ in range(120)]
     sets += [set(range(500, 510))] * 9 + [set(range(500, 507))] * 6
-    members = spark.createDataFrame([(owner, item) for owner, items in enumerate(sets) for item in items], "owner int, item int")
+    members = spark.createDataFrame(
+        [(owner, item) for owner, items in enumerate(sets) for item in items], "owner int, item int"
+    )
     expected = [
         {"owner_a": a, "owner_b": b, "shared": len(x & y), "similarity": len(x & y) / len(x | y)}
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
@@ -150,8 +164,12 @@ def test_no_similar_pair_is_missed(spark, monkeypatch, threshold):
 def test_kmeans_finds_planted_clusters_however_the_rows_are_divided(spark):
     sizes, centres = [5000, 2000, 300, 9], [(0, 0), (9, 0), (0, 9), (60, 60)]
     points = np.repeat(centres, sizes, axis=0) + np.random.default_rng(5).uniform(-1, 1, (sum(sizes), 2))
-    rows = spark.createDataFrame([(name, *point) for name, point in enumerate(points.tolist())], "name int, x double, y double")
-    found, again = (sorted(cluster(part, "name", [F.col("x"), F.col("y")], 4).collect()) for part in (rows, rows.repartition(3)))
+    rows = spark.createDataFrame(
+        [(name, *point) for name, point in enumerate(points.tolist())], "name int, x double, y double"
+    )
+    found, again = (
+        sorted(cluster(part, "name", [F.col("x"), F.col("y")], 4).collect()) for part in (rows, rows.repartition(3))
+    )
     assert found == again
     assert [row.cluster_no for row in found] == np.repeat(range(4), sizes).tolist()
 

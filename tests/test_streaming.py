@@ -29,7 +29,9 @@ def logins():
     for second in range(0, 9 * 3600, 30):
         for _ in range(draw.choice([0, 1, 1, 2, 7])):
             ip = draw.choice([made_up.GATEWAY] * 6 + [f"20.0.0.{draw.randrange(20)}"] * 3 + ["", None])
-            row = made_up.login(second, ip, draw.choice(["ann"] * 5 + made_up.ODD_USERS), draw.choice([4625] * 7 + [4624, 0]))
+            row = made_up.login(
+                second, ip, draw.choice(["ann"] * 5 + made_up.ODD_USERS), draw.choice([4625] * 7 + [4624, 0])
+            )
             row["received_at"] += timedelta(seconds=draw.choice([0] * 9 + [-3601, -3600, 1800, 3600, 3601]))
             row["event_time"] = row["event_time"] if draw.random() > 0.01 else None
             rows.append(row | {"raw_event": draw.choice([made_up.event_xml(row)] * 30 + [None, "", "<Event>"])})
@@ -81,7 +83,10 @@ def test_appending_jobs_publish_early_and_never_withdraw(spark, as_if_huge, tmp_
 
 
 def test_messages_to_alerts(spark, tmp_path, logins):
-    messages = [{"message_id": row["record_id"], "received_at": row["received_at"], "xml_text": row["raw_event"]} for row in logins]
+    messages = [
+        {"message_id": row["record_id"], "received_at": row["received_at"], "xml_text": row["raw_event"]}
+        for row in logins
+    ]
     published = play(spark, tmp_path, detection.messages_to_alerts, messages, name="event_messages")
     assert_same_rows(published[-1], expect.alerts_of_messages(messages))
     stored, events = spark.read.parquet(f"{tmp_path}/job/messages"), brute_force.message_events(messages)
