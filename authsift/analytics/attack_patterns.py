@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from authsift.analytics.alerts import IP_RULE, Rule, alerts_per_key
 from authsift.analytics.geo import locate
-from authsift.events import attributable, is_failure, is_success, timed_failures, timed_logins
+from authsift.events import (
+    LOCKOUT_CODE,
+    attributable,
+    fill_blanks,
+    is_failure,
+    is_success,
+    timed,
+    timed_failures,
+    timed_logins,
+)
 from authsift.functions.times import micros, utc_day
 from authsift.operators.intervals import stab
 from authsift.operators.running import running_totals
-from authsift.operators.sessions import merge_spans
+from authsift.operators.sessions import merge_spans, within_sessions
 from authsift.operators.skew import Slices
 from authsift.session import materialize
 
@@ -143,6 +152,51 @@ def successes_after_failures(
     )
 
 
+def attack_sessions(events: DataFrame, gap: timedelta = TEN_MINUTES) -> DataFrame:
+    """Each address's failures as sessions, which end when it stays quiet for longer than ``gap``."""
+    failures = timed_failures(events).where(F.col("ip") != "").withColumn("weight", F.lit(1))
+    return summarise_sessions(session_accounts(as_spans(failures), gap))
+
+
+def as_spans(failures: DataFrame) -> DataFrame:
+    """Failures with a ``weight`` in the form of ``session_accounts``, each as a session of its own."""
+    at = F.unix_micros("event_time")
+    return failures.select("ip", at.alias("start"), at.alias("end"), "username", "weight")
+
+
+def session_accounts(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge sessions, given as one row per account, into the longest ones, in the same form."""
+    members = spans.select("ip", "username", "weight", F.col("end").alias("at"))
+    placed = within_sessions(members, merge_spans(spans, ["ip"], micros(gap)), ["ip"], micros(gap))
+    return placed.groupBy("ip", "start", "end", "username").agg(F.sum("weight").alias("weight"))
+
+
+def summarise_sessions(accounts: DataFrame) -> DataFrame:
+    session = ["ip", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at")]
+    return accounts.groupBy(session).agg(F.sum("weight").alias("failures"), F.count("*").alias("distinct_user_count"))
+
+
+def lockout_causes(events: DataFrame) -> DataFrame:
+    """Each account lockout with the last failure on the account up to then; on a tie, the largest address."""
+    is_lockout = F.col("event_id") == LOCKOUT_CODE
+    steps = (
+        fill_blanks(timed(events).where(is_lockout | is_failure()))
+        .where(F.col("username") != "")
+        .select("username", "ip", F.unix_micros("event_time").alias("at"), is_lockout.alias("locks"))
+    )
+    instants = steps.groupBy("username", "at").agg(
+        F.bool_or("locks").alias("locks"), F.max(F.when(~F.col("locks"), F.col("ip"))).alias("ip")
+    )
+    failure = F.when(F.col("ip").isNotNull(), F.struct("at", "ip"))
+    traced = running_totals(instants, Slices.of(steps, ["username"], ["at"]), cause=(F.max, failure))
+    return traced.where("locks").select(
+        "username",
+        F.timestamp_micros("at").alias("locked_at"),
+        F.timestamp_micros("cause.at").alias("last_failure"),
+        F.col("cause.ip").alias("last_failure_ip"),
+    )
+
+
 def risk_profiles(events: DataFrame, prefixes: DataFrame, rule: Rule = IP_RULE) -> DataFrame:
     """One triage row per failing address. An account is entered by a success at or after its first failure."""
     failure_time, success_time = (F.when(kind, F.col("event_time")) for kind in (is_failure(), is_success()))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Windows security event codes of a failed and of a successful logon.
+# Windows security event codes of a failed logon, a successful one and an account lockout.
 FAILURE_CODE = 4625
 SUCCESS_CODE = 4624
+LOCKOUT_CODE = 4740
 
 FAILED_LOGIN = "failed_login"
 SUCCESSFUL_LOGIN = "successful_login"

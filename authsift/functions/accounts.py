@@ -6,4 +6,6 @@ from pyspark.sql import functions as F
 
 def account_of(username: Column) -> Column:
     r"""The account behind a spelling: ``CORP\Ann`` and ``ann@corp.example`` are both ``ann``."""
-    return F.lower(F.substring_index(F.substring_index(username, "\\", -1), "@", 1))
+    name = F.substring_index(F.substring_index(username, "\\", -1), "@", 1)
+    # Under the default collation, lower() follows the JVM's locale for names that are not pure ASCII.
+    return F.lower(F.collate(name, "UNICODE")).cast("binary").cast("string")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from authsift.events import EVENT_FIELDS, is_failure
 from authsift.functions.times import utc_day
-from authsift.jobs.extract import load_extract, rejects_beside, set_aside
+from authsift.jobs.extract import load_extract, rejects_beside, report_malformed
 from authsift.operators.skew import lookup_join
-from authsift.session import cached, materialize, run_together
-from authsift.sources.files import Files, is_log_file, read_files
+from authsift.session import materialize, run_together
+from authsift.sources.files import Files, is_log_file, read_files, spread
 from authsift.sources.logs import parse_documents
 from authsift.sources.storage import VersionedTable, empty_table, replace_output
 
@@ -70,7 +70,7 @@ class FolderMirror:
         is_newer = F.col("stored").isNull() | (F.col("change.version") > F.col("stored"))
         winners = materialize(latest.join(stored, "file_path", "left").where(is_newer).select("file_path", "change.*"))
         if not winners.isEmpty():
-            self._commit(winners.where(~F.col("removed")), winners.select("file_path", "version"))
+            self._commit(spread(winners.where(~F.col("removed"))), winners.select("file_path", "version"))
 
     def events(self) -> DataFrame:
         """The events of each file's current version, with their ``file_path``."""
@@ -86,13 +86,12 @@ class FolderMirror:
 
     def _commit(self, files: DataFrame, versions: DataFrame) -> None:
         segment = self._manifest.next_version()
-        with cached(parse_documents(files).select("file_path", "problem", "is_event", *EVENT_FIELDS)) as parsed:
-            events = parsed.where("is_event").select("file_path", *EVENT_FIELDS)
-            run_together(
-                self._spark,
-                lambda: set_aside(parsed, ["file_path", "problem"], f"{self._path}/rejected/segment={segment}"),
-                lambda: replace_output(events, f"{self._path}/events/segment={segment}", "parquet"),
-            )
+        events = parse_documents(files).where("is_event").select("file_path", *EVENT_FIELDS)
+        run_together(
+            self._spark,
+            lambda: report_malformed(files, f"{self._path}/rejected/segment={segment}"),
+            lambda: replace_output(events, f"{self._path}/events/segment={segment}", "parquet"),
+        )
         entries = self._manifest.read().unionByName(versions.withColumn("segment", F.lit(segment)))
         current = entries.groupBy("file_path").agg(F.max("version").alias("version"), F.max("segment").alias("segment"))
         self._manifest.write(current, segment)

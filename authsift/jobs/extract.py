@@ -14,8 +14,9 @@ from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.session import cached, materialize, run_together
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import Files, is_log_file, read_files
-from authsift.sources.logs import parse_documents, parse_evtx_files, salvage_fragments
+from authsift.sources.logs import parse_documents, parse_evtx_files, parse_large_files, salvage_fragments
 from authsift.sources.storage import has_foreign_files, is_finished, replace_table
+from authsift.sources.xml_records import malformed_documents
 
 logger = logging.getLogger(__name__)
 
@@ -34,13 +35,12 @@ def extract_events(
 
     A malformed file gives no events. It is listed in ``rejects``, by default ``<output>-rejected``.
     """
-    parsed = parse_documents(read_files(spark, logs).where(is_log_file()), with_raw=True)
-    with cached(parsed.select("file_path", "problem", "is_event", *columns)) as rows:
-        run_together(
-            spark,
-            lambda: set_aside(rows, ["file_path", "problem"], rejects or rejects_beside(output)),
-            lambda: write_csv(rows.where("is_event").select(*columns), output),
-        )
+    files = read_files(spark, logs).where(is_log_file())
+    run_together(
+        spark,
+        lambda: report_malformed(files, rejects or rejects_beside(output)),
+        lambda: write_csv(parse_documents(files, keep=(), with_raw=True).where("is_event").select(*columns), output),
+    )
     return read_written_extract(spark, output, columns)
 
 
@@ -49,6 +49,14 @@ def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: st
     return extract_events(spark, logs, output, rejects, UNLABELLED_COLUMNS)
 
 
+def extract_large_files(spark: SparkSession, logs: str, output: str, rejects: str | None = None) -> DataFrame:
+    """Like ``extract_events`` for exports of many gigabytes: each is split, and judged event by event."""
+    with cached(parse_large_files(spark, logs)) as parsed:
+        events = set_aside(parsed, ["file_path", "problem", "raw_event"], rejects or rejects_beside(output))
+        write_csv(events.select(EVENT_COLUMNS), output)
+    return read_written_extract(spark, output)
+
+
 def extract_any_files(
     spark: SparkSession, files: Files, rejects: str, ids: Sequence[str] = ("file_path",)
 ) -> DataFrame:
@@ -115,6 +123,10 @@ def load_or_extract(
     return Extract(extract_events(spark, logs, extract, rejects).select(*columns), reused=False)
 
 
+def report_malformed(files: DataFrame, rejects: str) -> None:
+    set_aside(malformed_documents(files, ["file_path"]), ["file_path", "problem"], rejects)
+
+
 def set_aside(rows: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
     """Store the ``columns`` of the rows that have a ``problem``, and return the other rows."""
     amount = replace_table(rows.where(F.col("problem").isNotNull()).select(*columns), rejects).count()

@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from authsift.operators.skew import Slices, key_hash
+from authsift.session import shuffle_partitions
 
-COPIES_PER_ARRAY = 10_000
+COPIES_PER_ROW = 100_000
 
 
 class Setting(NamedTuple):
@@ -71,10 +72,11 @@ def find_bursts(
     types = dict(rows.dtypes)
     schema = [f"{name} {types[name]}" for name in keys] + ["first_seen bigint", "last_seen bigint"]
     schema += [f"{name} array<{types[name]}>" for name in listed] + ["copies bigint"]
-    return blocks.applyInArrow(scan_block, ", ".join(schema)).withColumns(
+    bursts = blocks.applyInArrow(scan_block, ", ".join(schema)).withColumns(
         {name: F.timestamp_micros(name) for name in ("first_seen", "last_seen")}
         | {name: F.sort_array(F.array_distinct(name)) for name in listed}
     )
+    return _spread_copies(bursts) if plan.has_crowded_instants else bursts
 
 
 def count_bursts(rows: DataFrame, keys: Sequence[str], settings: Sequence[Setting]) -> DataFrame:
@@ -94,21 +96,31 @@ def count_bursts(rows: DataFrame, keys: Sequence[str], settings: Sequence[Settin
     return per_block.groupBy(*keys, "setting_no").agg(F.sum("n").alias("bursts"))
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, in two steps so that no array grows with the number of copies."""
+def expand_copies(bursts: DataFrame) -> DataFrame:
+    return bursts.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
+def _spread_copies(bursts: DataFrame) -> DataFrame:
+    """Divide a burst with very many copies into several rows, so that several tasks expand it."""
     return (
-        rows.withColumn("copy_no", F.expr(f"explode(sequence(1, copies, {COPIES_PER_ARRAY}))"))
-        .withColumn("copy_no", F.expr(f"explode(sequence(copy_no, least(copy_no + {COPIES_PER_ARRAY - 1}, copies)))"))
-        .drop("copies", "copy_no")
+        bursts.withColumn("done", F.expr(f"explode(sequence(0, greatest(copies - 1, 0), {COPIES_PER_ROW}))"))
+        .withColumn("copies", F.expr(f"least(copies - done, {COPIES_PER_ROW})"))
+        .repartition(shuffle_partitions(bursts.sparkSession), *bursts.columns, "done")
+        .drop("done")
     )
 
 
 class _Plan(NamedTuple):
-    """What the tasks need to know. A window is a number or the name of a column of the block."""
+    """What the tasks need to know.
+
+    A setting's window is a number or the name of a column of the block. ``continued`` holds the slices
+    that are not their key's last, and ``blocked`` is keyed by slice and setting.
+    """
 
     settings: list[tuple[int, int | str]]
     continued: set[int]
     blocked: dict[tuple[int, int], int]
+    has_crowded_instants: bool
 
     def scans(self, timeline: "_Timeline") -> Iterator["_Scan"]:
         for number, (threshold, window) in enumerate(self.settings):
@@ -130,11 +142,13 @@ def _blocks(
     if slices.has_heavy_points:
         rows = rows.groupBy(*keys, *listed, "at").agg(F.sum("events").alias("events"))
 
-    plan = _Plan([], set(filter(slices.continues, range(len(slices.starts)))), {})
+    plain_settings = []
     for number, (threshold, window) in enumerate(settings):
         if isinstance(window, Column):
             rows, window = rows.withColumn(f"window_{number}", window), f"window_{number}"
-        plan.settings.append((threshold, window))
+        plain_settings.append((threshold, window))
+    continued = set(filter(slices.continues, range(len(slices.starts))))
+    plan = _Plan(plain_settings, continued, {}, slices.has_heavy_points)
     if slices.starts:
         heavy = slices.assign_with_lead_in(rows.where(slices.is_heavy())).withColumnRenamed("slice", "block_no")
         plan = plan._replace(blocked=_chain_slices(heavy.drop(*keys, *listed), plan))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from authsift.operators.running import running_totals
 from authsift.operators.skew import Slices, lookup_join
-from authsift.session import materialize
+from authsift.session import materialize, shuffle_partitions
 
 ROWS_PER_TILE = 1_000
 
@@ -91,7 +91,7 @@ def _tiled_join(divided: DataFrame, repeated: DataFrame, key: str, group_size: s
     on = [key, group_size, "tile"]
     dealt = divided.withColumn("tile", F.pmod(F.xxhash64(member), tiles))
     # A fixed number of partitions: the input is small next to the output, so it must not be coalesced.
-    dealt = dealt.repartition(int(divided.sparkSession.conf.get("spark.sql.shuffle.partitions")), *on)
+    dealt = dealt.repartition(shuffle_partitions(divided.sparkSession), *on)
     return dealt.join(repeated.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))), on).drop("tile")
 
 

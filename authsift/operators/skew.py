@@ -14,7 +14,9 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from authsift.session import shuffle_partitions
 
 MIN_SLICE_ROWS = "spark.authsift.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -75,18 +77,14 @@ class Slices:
         """Add ``slice``, which is 0 for a light key."""
         if not self.starts:
             return rows.withColumn("slice", F.lit(0))
-        search = rows.withColumns(
-            {
-                "point": F.when(self.is_heavy(), self._point()),
-                "starts": self._literal(rows, self.starts),
-                "slice": F.lit(0),
-            }
-        )
-        # A binary search, unrolled into one projection per step so that it stays in generated code.
-        for power in reversed(range(len(self.starts).bit_length())):
-            further = f"slice + {1 << power}"
-            search = search.withColumn("slice", F.expr(f"if(point >= get(starts, {further} - 1), {further}, slice)"))
-        return search.drop("point", "starts")
+        searched = rows.withColumns({"point": F.when(self.is_heavy(), self._point()), "slice": F.lit(0)})
+        # A binary search that finds one bit per projection, so that it stays in generated code.
+        found, point, point_type = F.col("slice"), F.col("point"), searched.schema["point"].dataType
+        for bit in reversed(range(len(self.starts).bit_length())):
+            pivots = _literal(self.starts[(1 << bit) - 1 :: 2 << bit], point_type)
+            is_beyond = F.when(point >= F.get(pivots, found), 1).otherwise(0)
+            searched = searched.withColumn("slice", F.shiftleft(found, 1) + is_beyond)
+        return searched.drop("point")
 
     def assign_with_lead_in(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, and repeat the end of each slice in the next one, marked ``is_lead_in``.
@@ -96,7 +94,8 @@ class Slices:
         assigned = self.assign(rows)
         if not self.starts:
             return assigned.withColumn("is_lead_in", F.lit(False))
-        leads_in = (F.col("slice") > 0) & (self._point() >= F.get(self._literal(rows, self.lead_ins), "slice"))
+        lead_ins = _literal(self.lead_ins, rows.select(self._point()).schema[0].dataType)
+        leads_in = (F.col("slice") > 0) & (self._point() >= F.get(lead_ins, "slice"))
         roles = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
         return assigned.withColumn("is_lead_in", F.explode(roles)).withColumn(
             "slice", F.expr("slice + int(is_lead_in)")
@@ -105,11 +104,6 @@ class Slices:
     def _point(self) -> Column:
         return F.struct(key_hash(self.keys), *self.order)
 
-    def _literal(self, rows: DataFrame, points: Sequence[tuple]) -> Column:
-        array_type = rows.select(F.array(self._point())).schema[0].dataType
-        names = array_type.elementType.names
-        return F.from_json(F.lit(json.dumps([dict(zip(names, point)) for point in points])), array_type)
-
 
 def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys).alias("key_hash")
@@ -146,11 +140,15 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(repeated.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def _literal(points: Sequence[tuple], point_type: StructType) -> Column:
+    as_json = json.dumps([dict(zip(point_type.names, point)) for point in points])
+    return F.from_json(F.lit(as_json), ArrayType(point_type))
+
+
 def _sample(rows: DataFrame, per_slice: int) -> tuple[Counter, int]:
     """About ``MAX_SAMPLE_ROWS`` rows at most, and how many of them stand for one slice."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = max(1, min(SLICES_PER_PARTITION * partitions, MAX_SAMPLE_ROWS // per_slice))
+    slices = max(1, min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS // per_slice))
     total = rows.count()
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
     if total <= slice_rows:

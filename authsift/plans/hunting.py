@@ -26,6 +26,16 @@ def failure_streaks_before_success(spark: SparkSession, data_dir: str) -> DataFr
     return attack_patterns.failure_streaks(load_events(spark, data_dir))
 
 
+def attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's failures as sessions that end after ten quiet minutes, over the whole history."""
+    return attack_patterns.attack_sessions(load_events(spark, data_dir))
+
+
+def lockout_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account lockout with the time and address of the failure before it."""
+    return attack_patterns.lockout_causes(load_events(spark, data_dir))
+
+
 def ip_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One triage row per failing address."""
     return attack_patterns.risk_profiles(load_events(spark, data_dir), load_prefixes(spark, data_dir))

@@ -51,6 +51,26 @@ FAILURE_STREAKS_BEFORE_SUCCESS = statement(
     HAVING failures >= 5""",
 )
 
+ATTACK_SESSIONS = statement(
+    """
+    marked AS (
+        SELECT *, event_time > lag(event_time) OVER (PARTITION BY ip ORDER BY event_time) + INTERVAL 10 MINUTES AS opens
+        FROM timed_failed WHERE ip <> '')""",
+    """
+    SELECT ip, min(event_time) AS started_at, max(event_time) AS ended_at,
+           count(*) AS failures, count(DISTINCT username) AS distinct_user_count
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ip ORDER BY event_time) AS session_no FROM marked)
+    GROUP BY ip, session_no""",
+)
+
+LOCKOUT_CAUSES = statement(
+    """
+    SELECT l.username, l.event_time AS locked_at, f.event_time AS last_failure, f.ip AS last_failure_ip
+    FROM (FROM ev WHERE event_id = 4740 AND username <> '' AND event_time IS NOT NULL) l
+    LEFT JOIN timed_failed f ON f.username = l.username AND f.event_time <= l.event_time
+    QUALIFY row_number() OVER (PARTITION BY l.username, l.event_time ORDER BY f.event_time DESC, f.ip DESC) = 1"""
+)
+
 IP_RISK_PROFILE = statement(
     ALERTS,
     PLACES,

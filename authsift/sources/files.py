@@ -4,8 +4,9 @@ Wherever a job takes a folder, it also takes such a table. Sites with millions o
 them packed in Parquet, and ``content`` may then be text as well as bytes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from authsift.sources.storage import absolute_path, is_file
 from authsift.sources.tables import load_table
@@ -29,6 +30,12 @@ def watch_files(spark: SparkSession, folder: str, max_files_per_batch: int | Non
     return _load(spark, reader, folder)
 
 
+def read_pieces(spark: SparkSession, folder: str, ending: str) -> DataFrame:
+    """UTF-8 files of any size, read by many tasks each, as one ``piece`` of text per ``ending``."""
+    pieces = spark.read.text(folder, lineSep=ending, recursiveFileLookup=True)
+    return pieces.select(_relative_path(spark, folder), F.concat("value", F.lit(ending)).alias("piece"))
+
+
 def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables whose rows are files."""
     return load_table(spark, data_dir, name).withColumnsRenamed(dict.fromkeys(CONTENT_COLUMNS, "content"))
@@ -48,13 +55,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def _load(spark: SparkSession, reader, path: str) -> DataFrame:
-    depth = absolute_path(spark, path).rstrip("/").count("/") - is_file(spark, path)
-    # Filters on a path taken from the metadata column prune the file listing.
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/", "")
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    return files.select(_relative_path(spark, path), F.col("modificationTime").alias("modified_at"), "content")
+
+
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    """Taken from the metadata column, so that filters on it prune the file listing."""
+    depth = absolute_path(spark, root).rstrip("/").count("/") - is_file(spark, root)
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.functions.event_fields import with_event_fields
 from authsift.sources.evtx import rendered_records
-from authsift.sources.files import is_log_file, spread
+from authsift.sources.files import is_log_file, read_pieces, spread
 from authsift.sources.xml_records import document_records, malformed_documents, message_records
 
 EVENT_START = r"Event[>/ \t\r\n]"
@@ -28,12 +28,26 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -
 
 def parse_evtx_files(files: DataFrame) -> DataFrame:
     """One row per event of binary logs, and one with a ``problem`` per unreadable chunk or record."""
-    rendered = rendered_records(files).withColumnRenamed("problem", "damage").withColumn("xml", F.col("xml_text"))
-    records = message_records(rendered, "xml", ["file_path", "chunk_no", "damage", "xml_text"])
-    events = with_event_fields(records).withColumn("raw_event", F.col("xml_text"))
+    rendered = rendered_records(files).withColumnRenamed("problem", "damage")
+    events = with_event_fields(
+        message_records(rendered, "xml_text", ["file_path", "chunk_no", "damage"], with_raw=True)
+    )
     return events.select("file_path", "chunk_no", F.coalesce("damage", "problem").alias("problem"), *EVENT_COLUMNS)
 
 
+def parse_large_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event, or fragment with a ``problem``, of UTF-8 exports that are too large for one task.
+
+    No task sees a whole document, so a file gets no verdict, and an event inside a comment counts.
+    """
+    pieces = read_pieces(spark, folder, "</Event>").where(is_log_file())
+    fragments = pieces.select("file_path", F.explode(_fragments("piece")).alias("fragment"))
+    # An empty element has no end tag, so whatever follows it is not part of it.
+    fragments = fragments.withColumn("fragment", F.regexp_replace("fragment", r"(?s)\A(<[^>]*/>).*", "$1"))
+    events = with_event_fields(message_records(fragments, "fragment", ["file_path"], with_raw=True))
+    return events.select("file_path", "problem", *EVENT_COLUMNS)
+
+
 def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
     """Cut each malformed log file at its event tags and parse every ``fragment`` on its own.
 
@@ -41,7 +55,7 @@ def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) ->
     """
     fragments = (
         malformed_documents(files.where(is_log_file()), keep)
-        .select(*keep, F.posexplode(F.regexp_extract_all("raw_event", F.lit(FRAGMENT), 0)))
+        .select(*keep, F.posexplode(_fragments("raw_event")))
         .select(*keep, (F.col("pos") + 1).alias("fragment_no"), F.col("col").alias("fragment"))
     )
     return with_event_fields(message_records(fragments, "fragment", [*keep, "fragment_no"])).select(
@@ -52,3 +66,7 @@ def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) ->
         "problem",
         F.col("raw_event").alias("fragment"),
     )
+
+
+def _fragments(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(FRAGMENT), 0)

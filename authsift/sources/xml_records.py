@@ -8,9 +8,9 @@ batches. It only lifts texts out of the tree; what they mean is in ``authsift.fu
 import codecs
 import gc
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from xml.etree import ElementTree
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,23 +48,26 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     A file without events has one row with ``is_event`` false. If it is undecodable or not well-formed,
     that row's ``problem`` says why.
     """
-    return _explode(files, "content", keep, lambda content: _document(content, with_raw))
+    return _explode(files, "content", keep, partial(_document, with_raw=with_raw))
 
 
-def message_records(messages: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+def message_records(messages: DataFrame, column: str, keep: Sequence[str], with_raw: bool = False) -> DataFrame:
     """Exactly one ``RECORD`` per row whose ``column`` should be a single event.
 
-    If it is not, ``problem`` says why and ``raw_event`` holds the text.
+    If it is not, ``problem`` says why and ``raw_event`` holds the text even without ``with_raw``.
     """
-    return _explode(messages, column, keep, _message)
+    return _explode(messages, column, keep, partial(_message, with_raw=with_raw))
 
 
 def malformed_documents(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One ``RECORD`` per file that has a ``problem``, with all that can be decoded of it as ``raw_event``."""
+    """One ``RECORD`` per file that has a ``problem``, with all that can be decoded of it as ``raw_event``.
+
+    This builds no trees, so it costs far less than ``document_records``, or than keeping its result.
+    """
     return _explode(files, "content", keep, _malformed)
 
 
-def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse) -> DataFrame:
+def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, records = [], []
@@ -101,20 +104,22 @@ def _document(content: str | bytes | None, with_raw: bool) -> list[tuple]:
     return records or [(None, False, None, *NO_TEXTS)]
 
 
-def _message(text: str | None) -> list[tuple]:
+def _message(text: str | None, with_raw: bool) -> list[tuple]:
     try:
         root = _parse(text or "")
     except ElementTree.ParseError as error:
         return [(str(error), False, text, *NO_TEXTS)]
     if root.tag != "Event":
         return [(f"root element is {root.tag}", False, text, *NO_TEXTS)]
-    return [(None, True, None, *_texts(root))]
+    return [(None, True, text if with_raw else None, *_texts(root))]
 
 
 def _malformed(content: str | bytes | None) -> list[tuple]:
+    checker = ElementTree.XMLParser(target=object())
     try:
-        expat.ParserCreate(namespace_separator="}").Parse(_decode(content), True)
-    except expat.ExpatError as error:
+        checker.feed(_decode(content))
+        checker.close()
+    except ElementTree.ParseError as error:
         return [(str(error), False, _decode(content), *NO_TEXTS)]
     except UnicodeError as error:
         # XML forbids NUL, so a piece with bad bytes stays unreadable instead of changing its meaning.

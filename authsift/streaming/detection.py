@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authsift.analytics.alerts import ALERT_SCHEMA, BOTH_RULES, Rules, as_alerts, rule_bursts, window_of
-from authsift.analytics.attack_patterns import TEN_MINUTES, successes_after_failures
+from authsift.analytics.attack_patterns import (
+    TEN_MINUTES,
+    as_spans,
+    session_accounts,
+    successes_after_failures,
+    summarise_sessions,
+)
 from authsift.events import EVENT_FIELDS, FLAG_KEY, by_flag, is_failure, is_success
 from authsift.functions.times import micros
-from authsift.operators.sessions import merge_spans, within_sessions
 from authsift.operators.stacking import union
 from authsift.session import materialize
 from authsift.sources.logs import parse_messages
@@ -81,18 +86,9 @@ def attack_sessions(
     """
 
     def step(failures: DataFrame, carried: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
-        at = F.unix_micros("event_time")
-        spans = union([carried, failures.select("ip", at.alias("start"), at.alias("end"), "username", "weight")])
-        members = spans.select("ip", "username", "weight", F.col("end").alias("at"))
-        placed = within_sessions(members, merge_spans(spans, ["ip"], micros(gap)), ["ip"], micros(gap))
-        accounts = materialize(placed.groupBy("ip", "start", "end", "username").agg(F.sum("weight").alias("weight")))
+        accounts = materialize(session_accounts(union([carried, as_spans(failures)]), gap))
         is_over = F.col("end") + micros(gap) <= horizon
-        sessions = (
-            accounts.where(is_over)
-            .groupBy("ip", F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at"))
-            .agg(F.sum("weight").alias("failures"), F.count("*").alias("distinct_user_count"))
-        )
-        return sessions, accounts.where(~is_over)
+        return summarise_sessions(accounts.where(is_over)), accounts.where(~is_over)
 
     set_aside_unpunctual(run, feed, tolerance)
     failures = clocked(feed, is_failure() & (F.col("ip") != ""), _columns("ip", "username"), tolerance)

@@ -144,7 +144,7 @@ def odd_logins(seed: int = 1, episodes: int = 70) -> list[dict]:
         row["event_time"] = row["event_time"] if draw.random() > 0.02 else None
         row["status"] = draw.choice([row["status"]] * 8 + ["SUCCESS", "failure"])
         row["raw_event"] = draw.choice([event_xml(row)] * 30 + ["", None, *ODD_EVENTS, *BROKEN_EVENTS])
-    rows = numbered(rows)
+    rows = numbered(rows + [row | {"event_id": 4740, "event_type": "other"} for row in rows[::40]])
     rows += draw.choices(rows, k=40) + [rows[5]] * 30
     draw.shuffle(rows)
     return rows

@@ -13,7 +13,7 @@ from authsift.sources.logs import parse_messages
 from authsift.sources.tables import load_table
 from tests import brute_force, made_up
 from tests.brute_force import FIELDS
-from tests.helpers import assert_same_rows, pick, records, table, write_files
+from tests.helpers import assert_same_rows, configured, pick, records, table, write_files
 
 
 def test_extract_events(spark, any_dir):
@@ -142,6 +142,18 @@ def test_a_real_folder_is_extracted_and_its_malformed_files_reported(spark, odd_
     assert verdicts == {"ok": 7, "no_events": 1, "malformed": 2, "skipped": 4}
 
 
+def test_a_large_export_is_split_over_tasks_with_nothing_lost_or_doubled(spark, tmp_path):
+    events = "".join(map(made_up.event_xml, made_up.odd_logins()))
+    text = f"<Events>{events}<Event/>{made_up.BROKEN_EVENTS[1]}{events}<Event /></Events>"
+    logs = write_files(tmp_path / "logs", {"large.xml": text, "archive/old.xml": text})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        stored = extract.extract_large_files(spark, logs, f"{tmp_path}/extract")
+    expected = brute_force.document_events(text.replace(made_up.BROKEN_EVENTS[1], ""))
+    assert_same_rows(stored.drop("raw_event"), pick(expected, *FIELDS))
+    assert len(stored.inputFiles()) > 10
+    assert spark.read.parquet(f"{tmp_path}/extract-rejected").count() == 1
+
+
 def test_a_rerun_on_an_empty_folder_empties_the_extract(spark, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.xml": made_up.document([made_up.login(0)]).encode("utf-16")})
     assert extract.extract_events(spark, logs, f"{tmp_path}/extract").count() == 1
