@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from authsift.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from authsift.session import build_session
 from tests import made_up
-from tests.helpers import configured
+from tests.helpers import AS_IF_HUGE, configured
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", settings)
@@ -24,8 +24,7 @@ def spark():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small inputs take the routes of large ones: keys are sliced and salted, and nothing is broadcast."""
-    with configured(spark, {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "-1"}):
+    with configured(spark, AS_IF_HUGE):
         yield
 
 

@@ -9,8 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from authsift.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
 from authsift.sources.tables import SCHEMAS, table_path
 
+# Makes small inputs take the routes of large ones: keys are sliced and salted, and no table fits a broadcast.
+AS_IF_HUGE = {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "-1"}
+
 
 @contextmanager
 def configured(spark, settings):

@@ -4,7 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from authsift.session import run_together
+from tests.helpers import AS_IF_HUGE, assert_same_rows, configured, run_sql
 
 TOPICS = ["alerts", "anomalies", "hunting", "ingest", "places", "reports", "upkeep"]
 
@@ -18,8 +19,26 @@ def queries_with_sql():
                 yield pytest.param(query, sql, id=name.lower())
 
 
+@pytest.fixture(scope="module")
+def session_as_if_huge(spark):
+    session = spark.newSession()
+    with configured(session, AS_IF_HUGE):
+        yield session
+
+
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_equals_its_sql(spark, any_dir, empty_dir, query, sql):
-    expected = run_sql(sql, any_dir)
-    assert expected or any_dir == empty_dir
-    assert_same_rows(query(spark, any_dir), expected)
+def test_query_equals_its_sql(spark, session_as_if_huge, data_dir, odd_dir, empty_dir, query, sql):
+    """On usual data, on no data, and on odd data by both routes. The four runs share the cores."""
+
+    def compare(session, folder: str) -> None:
+        expected = run_sql(sql, folder)
+        assert expected or folder == empty_dir
+        assert_same_rows(query(session, folder), expected)
+
+    run_together(
+        spark,
+        lambda: compare(spark, data_dir),
+        lambda: compare(spark, empty_dir),
+        lambda: compare(spark, odd_dir),
+        lambda: compare(session_as_if_huge, odd_dir),
+    )
