@@ -1,6 +1,6 @@
 """The counts and series behind the report's and the dashboard's figures and charts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authsift.analytics.alerts import BOTH_RULES, Rules, alerts_per_key
@@ -17,13 +17,18 @@ from authsift.sources.xml_records import message_records
 MINUTES_PER_DAY = 1440
 
 
-def event_totals(events: DataFrame) -> DataFrame:
-    """One row: events, failed logins, and the exact numbers of addresses and accounts, '' included."""
+def event_totals(events: DataFrame, ignore_blank: bool = False, approximate: bool = False) -> DataFrame:
+    """One row: events, failed logins, addresses and accounts. By default the counts are exact and '' is a value."""
+
+    def distinct(name: str) -> Column:
+        value = F.nullif(name, F.lit("")) if ignore_blank else F.col(name)
+        return F.approx_count_distinct(value, rsd=0.02) if approximate else F.count_distinct(value)
+
     return fill_blanks(events).agg(
         F.count("*").alias("total_events"),
         F.count_if(is_failure()).alias("total_failures"),
-        F.count_distinct("ip").alias("unique_ips"),
-        F.count_distinct("username").alias("unique_users"),
+        distinct("ip").alias("unique_ips"),
+        distinct("username").alias("unique_users"),
     )
 
 

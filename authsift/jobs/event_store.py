@@ -10,7 +10,7 @@ from authsift.operators.skew import lookup_join
 from authsift.session import materialize, run_together
 from authsift.sources.files import Files, is_log_file, read_files, spread
 from authsift.sources.logs import parse_documents
-from authsift.sources.storage import VersionedTable, empty_table, replace_output
+from authsift.sources.storage import VersionedTable, empty_table, replace_output, replace_partitions
 
 FILE_EVENT_SCHEMA = (
     "file_path string, event_time timestamp, event_id int, event_type string, username string, ip string, status string"
@@ -22,10 +22,7 @@ def store_by_day(spark: SparkSession, extract: Files, output: str) -> DataFrame:
     """Load CSV extracts into a table partitioned by ``event_day``, replacing only the days they hold."""
     events = load_extract(spark, extract, rejects_beside(output))
     events = events.withColumn("event_day", F.coalesce(utc_day("event_time").cast("string"), F.lit("unknown")))
-    # Rebalancing merges small days into few files and splits a large day over many tasks.
-    writer = events.hint("rebalance", "event_day").write.partitionBy("event_day")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output)
-    return spark.read.schema(events.schema).parquet(output)
+    return replace_partitions(events, output, "event_day")
 
 
 def describe_days(stored: DataFrame) -> DataFrame:

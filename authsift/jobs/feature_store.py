@@ -1,65 +1,77 @@
 """The per-address feature table, maintained from daily loads."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authsift.analytics.features import IP_FEATURES, failure_rate
 from authsift.events import timed_failures
 from authsift.functions.times import utc_day
-from authsift.sources.storage import VersionedTable
+from authsift.operators.stacking import union
+from authsift.session import materialize, run_together
+from authsift.sources.storage import VersionedTable, read_table, replace_partitions
 
-STATE_SCHEMA = (
-    "kind string, ip string, username string, total_failures bigint, distinct_user_count bigint, "
+PAIR_SCHEMA = "ip string, username string, load date"
+TABLE_SCHEMA = (
+    "ip string, applied date, total_failures bigint, distinct_user_count bigint, "
     "first_seen timestamp, last_seen timestamp, last_load date"
 )
-
-MERGE_LOAD = """
-WITH pairs AS (
-    SELECT ip, username, sum(total_failures) AS total_failures, 1L AS distinct_user_count,
-           min(first_seen) AS first_seen, max(last_seen) AS last_seen, max(last_load) AS last_load
-    FROM (SELECT ip, username, total_failures, first_seen, last_seen, last_load FROM {state} WHERE kind = 'pair'
-          UNION ALL
-          SELECT ip, username, 1, event_time, event_time, :day FROM {failures})
-    GROUP BY ip, username)
-SELECT 'pair' AS kind, * FROM pairs
-UNION ALL
-SELECT 'address', ip, NULL, sum(total_failures), count(*), min(first_seen), max(last_seen), max(last_load)
-FROM pairs GROUP BY ip
-UNION ALL
-SELECT 'load', NULL, NULL, NULL, NULL, NULL, NULL, date(day) FROM explode(split(:all_days, ',')) AS days (day)
-"""
+MERGERS = {"total_failures": F.sum, "distinct_user_count": F.sum, "first_seen": F.min, "last_seen": F.max}
 
 
 class FeatureStore:
     """Exact features over all loads so far, without reading an earlier load again.
 
-    Beside a row per address, the table has one per pair of address and account, which keeps the distinct
-    count exact, and one per applied load. All three change in a single write, so a stop loses nothing
-    and doubles nothing.
+    A load is the events of one whole UTC day of ``received_at``. It is reduced to one row of changes per
+    address, which counts only the accounts that the address had not tried before; a side table of pairs
+    tells which. One more row marks the load as ``applied``. Changes and mark enter the table in a single
+    write, so a stop loses nothing and doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._state = VersionedTable(spark, path, STATE_SCHEMA)
+        self._spark, self._path = spark, path
+        self._table = VersionedTable(spark, path, TABLE_SCHEMA)
 
     def apply(self, events: DataFrame) -> None:
-        """Merge the events as loads, one per whole UTC day of ``received_at``. Known loads are skipped."""
-        received = F.col("received_at")
-        applied = _days(self._state.read().where("kind = 'load'").select("last_load"))
-        for day in sorted(_days(events.select(utc_day(received))) - applied):
-            start = datetime.combine(day, time.min, UTC)
-            failures = timed_failures(events.where((received >= start) & (received < start + timedelta(days=1))))
-            applied.add(day)
-            days = {"day": day, "all_days": ",".join(map(str, applied))}
-            self._state.write(self._spark.sql(MERGE_LOAD, days, state=self._state.read(), failures=failures))
+        """Merge the loads among ``events`` that are not applied yet, oldest first."""
+        table = self._table.read()
+        pairs = materialize(self._pending_pairs(events, is_applied=F.col("load").isin(_days(table, "applied"))))
+        loads = _days(pairs, "load")
+        if not loads:
+            return
+        totals = [merge(name).alias(name) for name, merge in MERGERS.items()]
+        marks = pairs.select("load", F.col("load").alias("applied"))
+        changes = union([pairs, marks]).groupBy("ip", "applied", "load").agg(*totals)
+        new_pairs = pairs.where("distinct_user_count = 1").select("ip", "username", "load")
+        stored_changes, _ = run_together(
+            self._spark,
+            lambda: replace_partitions(changes, f"{self._path}/changes", "load"),
+            lambda: replace_partitions(new_pairs, f"{self._path}/pairs", "load"),
+        )
+        for load in loads:
+            of_load = stored_changes.where(F.col("load") == load).withColumnRenamed("load", "last_load")
+            rows = table.unionByName(of_load).groupBy("ip", "applied")
+            table = self._table.write(rows.agg(*totals, F.max("last_load").alias("last_load")))
 
     def features(self) -> DataFrame:
         rate = failure_rate(F.col("total_failures"), F.col("first_seen"), F.col("last_seen"))
-        addresses = self._state.read().where("kind = 'address'").withColumn("failures_per_min", rate)
+        addresses = self._table.read().where(F.col("applied").isNull()).withColumn("failures_per_min", rate)
         return addresses.select("ip", *IP_FEATURES, "first_seen", "last_seen", "last_load")
 
+    def _pending_pairs(self, events: DataFrame, is_applied: Column) -> DataFrame:
+        """One row per pending load, address and account, with ``distinct_user_count`` 1 where the pair is new."""
+        failures = timed_failures(events).withColumn("load", utc_day("received_at")).where(~is_applied)
+        pending = failures.groupBy("ip", "username", "load").agg(
+            F.count("*").alias("total_failures"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
+        known = read_table(self._spark, f"{self._path}/pairs", PAIR_SCHEMA).where(is_applied)
+        # This window sees one row per load.
+        is_new = F.row_number().over(Window.partitionBy("ip", "username").orderBy(is_applied.desc(), "load")) == 1
+        return union([pending, known]).withColumn("distinct_user_count", is_new.cast("long")).where(~is_applied)
+
 
-def _days(column: DataFrame) -> set[date]:
-    return {day for (day,) in column.distinct().collect()}
+def _days(rows: DataFrame, column: str) -> list[date]:
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())

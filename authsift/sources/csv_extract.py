@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
 from authsift.events import EVENT_COLUMNS
+from authsift.functions.arrays import bind
 from authsift.functions.text import parse_int, strip
 from authsift.functions.times import format_time, parse_time
 from authsift.sources.storage import replace_output
@@ -89,13 +90,13 @@ def _without_escapes(quoted: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    quoted_bytes = F.octet_length(F.substring_index(_without_escapes(field), '"', 1))
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(quoted_bytes + 2 == F.octet_length(field), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(F.regexp_replace(field, r'\A"|"("?)', "$1"))
-    )
+    """Text after the closing quote is kept as it stands."""
+
+    def around(closing: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), closing - 1), F.lit('""'), F.lit('"'))
+        return F.concat(inside, F.substr(field, closing + 2))
+
+    return F.when(field.startswith('"'), bind(F.instr(_without_escapes(field), '"'), around)).otherwise(field)
 
 
 @cache

@@ -61,6 +61,19 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace the partitions that ``rows`` holds, leave the others, and return the whole stored table."""
+    # Rebalancing merges small partitions into few files and splits a large one over many tasks.
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema.toDDL())
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, which is empty as long as nothing has been written to it."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
@@ -101,9 +114,7 @@ class VersionedTable:
         if not is_finished(self._spark, folder):
             replace_output(rows, folder, "parquet")
             self._written.append(folder)
-            if len(self._written) > 2:
-                file_system, location = _resolve(self._spark, self._written.pop(0))
-                file_system.delete(location, True)
+            _drop_oldest(self._spark, self._written, keep=2)
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def _folder(self, version: int) -> str:
@@ -113,19 +124,25 @@ class VersionedTable:
 class UpsertTable:
     """A Parquet table with one row per key that takes frequent, numbered batches of changes.
 
-    A batch writes only its own rows. Every ``compact_every``-th folds them into a full version.
+    A batch writes only its own rows. Every ``compact_every``-th folds them into a full version,
+    after which a long run drops the old batches that it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, compact_every: int = 20):
         self._spark, self._path, self._schema = spark, path, schema
         self._key, self._compact_every = key, compact_every
         self._full = VersionedTable(spark, f"{path}/full", schema)
+        self._written: list[str] = []
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Batches count from 0 without gaps. Repeating one changes nothing."""
-        replace_output(rows, self._changes(batch_no), "parquet")
+        folder = self._changes(batch_no)
+        if not is_finished(self._spark, folder):
+            replace_output(rows, folder, "parquet")
+            self._written.append(folder)
         if (batch_no + 1) % self._compact_every == 0:
             self._full.write(self.read(), batch_no)
+            _drop_oldest(self._spark, self._written, keep=self._compact_every)
 
     def read(self) -> DataFrame:
         batch_no = self._full.next_version()
@@ -142,6 +159,13 @@ class UpsertTable:
         return f"{self._path}/changes/{batch_no}"
 
 
+def _drop_oldest(spark: SparkSession, written: list[str], keep: int) -> None:
+    """Delete all but the newest of the folders that this run has ``written``."""
+    while len(written) > keep:
+        file_system, location = _resolve(spark, written.pop(0))
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from authsift.events import fill_blanks
 from authsift.functions.times import MINUTE, period_start
 from authsift.session import materialize, run_together
-from authsift.sources.storage import VersionedTable, empty_table, exists, replace_output
+from authsift.sources.storage import VersionedTable, read_table, replace_output
 from authsift.streaming.feed import END_OF_FEED, is_end, is_punctual
 from authsift.streaming.runner import StreamRun
 
@@ -72,11 +72,4 @@ def fold_in_order(
             )
 
     run.for_each_batch(table, instants, take)
-    return lambda: read_batches(run, table, output_schema)
-
-
-def read_batches(run: StreamRun, table: str, schema: str) -> DataFrame:
-    """A table that was written batch by batch."""
-    if not exists(run.spark, run.path(table)):
-        return empty_table(run.spark, schema)
-    return run.spark.read.schema(schema).parquet(run.path(table)).drop("batch")
+    return lambda: read_table(run.spark, run.path(table), output_schema).drop("batch")

@@ -1,13 +1,16 @@
 """XML and CSV intake, against other parsers and through real folders."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from authsift.analytics.intake import audit_files
+from authsift.events import EVENT_COLUMNS
 from authsift.jobs import extract
 from authsift.plans import ingest, reports
+from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import read_files
 from authsift.sources.logs import parse_messages
 from authsift.sources.tables import load_table
@@ -79,6 +82,31 @@ def test_read_extract_csv(spark, any_dir):
     )
 
 
+def test_any_text_survives_the_csv_extract_with_either_reader(spark, tmp_path):
+    # Made-up strings of all the characters that CSV dialects disagree about.
+    draw, pieces = random.Random(0), [*'",\\\r\n\t #a', "\r\n", '""', "NULL", "\x85", "\u2028", "\ufeff", "\U0001f600"]
+    texts = ["username", "ip", "status", "raw_event"]
+    logins = [
+        made_up.login(draw.choice([None, 0, 0.25, -1.000001]))
+        | {name: "".join(draw.choices(pieces, k=draw.randrange(5))) for name in texts}
+        for _ in range(3000)
+    ]
+    write_csv(made_up.events_frame(spark, logins).select(EVENT_COLUMNS), str(tmp_path))
+    assert_same_rows(read_written_extract(spark, str(tmp_path)), pick(logins, *EVENT_COLUMNS))
+    checked = parse_extract_files(read_files(spark, str(tmp_path))).where("problem IS NULL")
+    assert_same_rows(checked.select(EVENT_COLUMNS), pick(logins, *EVENT_COLUMNS))
+
+
+def test_garbled_csv_is_read_like_the_standard_library_does(spark):
+    # Deliberately corrupted, made-up CSV text, and one field far longer than any stack is deep.
+    draw, pieces = random.Random(1), [*'""",,a \n', "\r\n", "\n,1,,,,,", '\n,2,"x",,"",']
+    texts = ["h\n" + "".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3000)]
+    files = [{"csv_text": text} for text in [*texts, 'h\n,3,,,,,"' + 'a""\n' * 40_000 + '"']]
+    rows = spark.createDataFrame([("a.csv", file["csv_text"]) for file in files], "file_path string, content string")
+    good = parse_extract_files(rows).where("problem IS NULL").select(EVENT_COLUMNS)
+    assert_same_rows(good, brute_force.extract_events(files))
+
+
 def test_file_audit(spark, any_dir):
     def audit(file: dict) -> dict:
         events = brute_force.folder_events([file])

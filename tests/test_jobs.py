@@ -12,6 +12,7 @@ from authsift import cli
 from authsift.analytics import alert_review
 from authsift.analytics.alerts import IP_RULE, USER_RULE, detect_bruteforce
 from authsift.analytics.intake import is_late
+from authsift.analytics.summaries import event_totals
 from authsift.functions.times import utc_day
 from authsift.jobs.alert_store import AlertStore
 from authsift.jobs.event_store import FolderMirror, store_by_day
@@ -124,6 +125,13 @@ def test_each_rule_has_its_own_threshold_and_window(spark, odd_dir, either_route
     assert_same_rows(detect_bruteforce(load_events(spark, odd_dir), rules), expected)
 
 
+@pytest.mark.parametrize("approximate", [False, True])
+def test_totals_with_and_without_the_blank_value(spark, approximate):
+    events = events_frame(spark, [login(0), login(None, "", None), login(1, None, "bob", 4624)])
+    assert event_totals(events, approximate=approximate).first() == (3, 2, 2, 3)
+    assert event_totals(events, ignore_blank=True, approximate=approximate).first() == (3, 2, 1, 2)
+
+
 def test_a_single_page(spark, odd_dir):
     stored = alerts.bruteforce_alerts(spark, odd_dir)
     assert_same_rows(
