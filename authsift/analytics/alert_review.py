@@ -33,7 +33,10 @@ PAGE_SIZE = 10
 
 def paginate(alerts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All alerts with their ``row_no`` and ``page_no``: addresses before accounts, then by key and time."""
-    numbered = number_rows(materialize(alerts), ALERT_ORDER)
+    # The tie lets the sort divide a mass of identical alerts.
+    numbered = number_rows(
+        materialize(alerts.withColumn("tie", F.monotonically_increasing_id())), [*ALERT_ORDER, "tie"]
+    )
     page_no = floor_div(F.col("row_no") - 1, page_size) + 1
     return numbered.select("row_no", page_no.alias("page_no"), *alerts.columns)
 
