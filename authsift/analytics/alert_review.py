@@ -34,9 +34,8 @@ PAGE_SIZE = 10
 def paginate(alerts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All alerts with their ``row_no`` and ``page_no``: addresses before accounts, then by key and time."""
     # The tie lets the sort divide a mass of identical alerts.
-    numbered = number_rows(
-        materialize(alerts.withColumn("tie", F.monotonically_increasing_id())), [*ALERT_ORDER, "tie"]
-    )
+    stored = materialize(alerts.withColumn("tie", F.monotonically_increasing_id()))
+    numbered = number_rows(stored, [*ALERT_ORDER, "tie"])
     page_no = floor_div(F.col("row_no") - 1, page_size) + 1
     return numbered.select("row_no", page_no.alias("page_no"), *alerts.columns)
 
@@ -52,15 +51,16 @@ def sliding_counts(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     A sweep runs back in time. It picks failures up where they expire and drops them where they happened,
     so the work per instant does not grow with the number of failures in the window.
     """
-    failures = failures_by_flag(events, rules).withColumn("at", F.unix_micros("event_time"))
-    instants = failures.groupBy(*FLAG_KEY, F.col("at").alias("happened")).count()
     expires = F.col("expires")
-    steps = instants.withColumn("expires", F.explode(F.lit([False, True]))).withColumn(
-        "at", F.col("happened") + F.when(expires, window_of(rules)).otherwise(0)
-    )
+
+    def steps(rows: DataFrame) -> DataFrame:
+        at = F.col("happened") + F.when(expires, window_of(rules)).otherwise(0)
+        return rows.withColumn("expires", F.explode(F.lit([False, True]))).withColumn("at", at)
+
+    failures = failures_by_flag(events, rules).withColumn("happened", F.unix_micros("event_time"))
     swept = running_totals(
-        steps,
-        Slices.of(failures, FLAG_KEY, ["at"]),
+        steps(failures.groupBy(*FLAG_KEY, "happened").count()),
+        Slices.of(steps(failures), FLAG_KEY, ["at"]),
         then_by=["expires"],
         backwards=True,
         earlier=(F.sum, F.when(expires, F.col("count")).otherwise(-F.col("count"))),

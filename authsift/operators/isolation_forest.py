@@ -9,7 +9,7 @@ has an infinite cut and hands its rows down to the left.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -166,7 +166,8 @@ def _grow_trees(
         return pa.table([*(drawn[name][:1] for name in groups), *tree.columns], [*groups, *tree.column_names])
 
     schema = ", ".join([*(f"{name} {sized.schema[name].dataType.simpleString()}" for name in groups), TREE_SCHEMA])
-    return candidates.groupBy(*groups, "tree").applyInArrow(grow, schema)
+    tasks = min(TREES, sized.sparkSession.sparkContext.defaultParallelism)
+    return candidates.repartition(tasks, *groups, "tree").groupBy(*groups, "tree").applyInArrow(grow, schema)
 
 
 def _grow_tree(points: np.ndarray, tree_no: int, seed: int) -> pa.Table:
@@ -185,7 +186,8 @@ def _grow_tree(points: np.ndarray, tree_no: int, seed: int) -> pa.Table:
         low, high = low[nodes, chosen], high[nodes, chosen]
         varies = high > low
         feature[len(nodes) + nodes] = chosen
-        cut[len(nodes) + nodes[varies]] = random.uniform(low[varies], high[varies])
+        low, high = low[varies], high[varies]
+        cut[len(nodes) + nodes[varies]] = np.minimum(random.uniform(low, high), np.nextafter(high, low))
         splits_passed += np.isfinite(cut[node])
         node = 2 * node + (points[np.arange(count), feature[node]] > cut[node])
 
@@ -244,5 +246,5 @@ class _Forest:
         return way
 
     @staticmethod
-    def _steps(points: np.ndarray) -> Iterator[np.ndarray]:
-        return iter(np.array_split(points, len(points) // ROWS_PER_STEP + 1))
+    def _steps(points: np.ndarray) -> list[np.ndarray]:
+        return np.array_split(points, len(points) // ROWS_PER_STEP + 1)

@@ -23,7 +23,9 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 MAX_BROADCAST_BYTES = "spark.authsift.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
+# Slices land on partitions by hash, so it takes many small ones to even the partitions out.
 SLICES_PER_PARTITION = 16
+COMFORTABLE_SLICE_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 32
 MAX_SAMPLE_ROWS = 1_000_000
 
@@ -148,8 +150,9 @@ def _literal(points: Sequence[tuple], point_type: StructType) -> Column:
 def _sample(rows: DataFrame, per_slice: int) -> tuple[Counter, int]:
     """About ``MAX_SAMPLE_ROWS`` rows at most, and how many of them stand for one slice."""
     spark = rows.sparkSession
-    slices = max(1, min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SAMPLE_ROWS // per_slice))
     total = rows.count()
+    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(spark), total // COMFORTABLE_SLICE_ROWS)
+    slices = max(1, min(wanted, MAX_SAMPLE_ROWS // per_slice))
     slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
     if total <= slice_rows:
         return Counter(), per_slice
