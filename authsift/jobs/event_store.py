@@ -61,6 +61,8 @@ class FolderMirror:
         A path's latest version wins. On equal times a change beats the first load, and a higher
         ``change_id`` a lower one, so neither the order of the changes nor repeats matter.
         """
+        if self._manifest.latest_version() is None:
+            raise RuntimeError(f"Load the log folder into {self._path} before merging changes.")
         changes = changes.where(is_log_file()).withColumn("version", _version("changed_at", F.col("change_id")))
         latest = changes.groupBy("file_path").agg(F.max(F.struct("version", "removed", "content")).alias("change"))
         stored = self._manifest.read().select("file_path", F.col("version").alias("stored"))

@@ -24,7 +24,8 @@ def read_files(spark: SparkSession, source: Files) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The files of ``read_files`` as a stream. Each is taken once, so it must appear complete."""
-    reader = spark.readStream
+    # By default Spark would pass over a file whose modification time is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _load(spark, reader, folder)

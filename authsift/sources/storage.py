@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FINISHED_MARKER = "_SUCCESS"
+ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
 
 
@@ -52,7 +53,7 @@ def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> N
     """Write ``rows`` in place of an earlier result, even if there are none. Other files are never replaced."""
     if has_foreign_files(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
-    rows.write.mode("overwrite").format(file_format).options(**options).save(path)
+    rows.write.mode("overwrite").format(file_format).options(**ALWAYS_MARK, **options).save(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ def spark():
     """Its zone is far from UTC and changes to summer time within the data, which no result may notice."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -23,7 +23,7 @@ from authsift.sources.storage import VersionedTable
 from authsift.sources.tables import load_events
 from tests import brute_force
 from tests.brute_force import FIELDS
-from tests.helpers import assert_same_rows, assert_scored, pick, records, table, write_files
+from tests.helpers import assert_same_rows, assert_scored, configured, pick, records, table, write_files
 from tests.made_up import START, document, events_frame, extract_csv, login
 
 DAY = 86_400
@@ -264,6 +264,13 @@ def test_repaired_alerts_equal_a_full_run_and_stay_so(spark, odd_dir, tmp_path):
     assert_same_rows(store.alerts(), brute_force.alerts(table(odd_dir, "auth_events")))
 
 
+def test_a_version_counts_where_the_cluster_writes_no_success_markers(spark, tmp_path):
+    versioned = VersionedTable(spark, str(tmp_path), "id long")
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        versioned.write(spark.range(3))
+    assert versioned.read().count() == 3
+
+
 def test_a_run_drops_only_its_own_old_versions(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), "id long").write(spark.range(1))
     later_run = VersionedTable(spark, str(tmp_path), "id long")

@@ -7,7 +7,7 @@ import pytest
 
 from authsift.analytics.alerts import detect_bruteforce
 from authsift.plans import anomalies, places, reports
-from authsift.session import CHECKPOINT_DIR, shared_folder, work_folder
+from authsift.session import CHECKPOINT_DIR, materialize, shared_folder, work_folder
 from authsift.sources.files import is_log_file, read_files
 from authsift.sources.tables import load_events
 from tests.helpers import configured, write_files
@@ -55,8 +55,13 @@ def test_skipped_files_are_never_opened(spark, tmp_path):
         assert [row.content for row in read_files(spark, folder).where(is_log_file()).collect()] == [b"<a/>"]
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    assert work_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_DIR, None) or "")
+def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_DIR, tmp_path.as_uri())
+    assert work_folder(session, "test").startswith(tmp_path.as_uri())
+    assert materialize(session.range(3)).count() == 3
+    assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*/rdd-*"))) == 1
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

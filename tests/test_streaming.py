@@ -1,11 +1,14 @@
 """The streaming jobs, stopped after every delivery, with one batch lost before its commit."""
 
+import os
 import random
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from authsift import cli
 from authsift.analytics.anomalies import anomalous_ips
 from authsift.analytics.geo import map_points
 from authsift.sources.files import watch_files
@@ -113,13 +116,16 @@ def test_anomaly_scores_equal_those_of_a_batch_run(spark, tmp_path, logins):
     assert_same_rows(published[-1], anomalous_ips(made_up.events_frame(spark, recent)))
 
 
-def test_a_watched_folder_is_extracted_exactly_once(spark, tmp_path, odd_dir):
+@pytest.mark.parametrize("max_files", [4, None])
+def test_a_watched_folder_is_extracted_exactly_once(spark, tmp_path, odd_dir, max_files):
     texts = list(made_up.odd_log_texts().items())
-    for arriving in (texts[:6], texts[6:]):
+    for arriving, days_old in ((texts[:6], 0), (texts[6:], 400)):
         logs = write_files(tmp_path / "logs", dict(arriving))
+        for name, _ in arriving:
+            os.utime(f"{logs}/{name}", (0, time.time() - days_old * 86_400))
         lose_last_commits(tmp_path / "job")
         run = StreamRun(spark, f"{tmp_path}/job")
-        read = ingest.extract_events(run, watch_files(spark, logs, max_files_per_batch=4))
+        read = ingest.extract_events(run, watch_files(spark, logs, max_files))
         run.wait()
     expected = brute_force.folder_events(table(odd_dir, "log_files"))
     assert_same_rows(read().drop("raw_event"), pick(expected, "file_path", *FIELDS))
@@ -140,6 +146,13 @@ def test_a_job_that_keeps_watching_reports_a_feed_out_of_order(spark, tmp_path,
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_streaming_job_from_the_shell(spark, tmp_path):
+    made_up.events_frame(spark, map(made_up.login, range(3))).write.parquet(f"{tmp_path}/inbox")
+    close_feed(spark, f"{tmp_path}/inbox")
+    cli.main(["stream", "alerts", f"{tmp_path}/inbox", f"{tmp_path}/job", "--ip-threshold", "3"])
+    assert spark.read.parquet(f"{tmp_path}/job/alerts").select("flag_type", "count").collect() == [("ip", 3)]
+
+
 def test_upserts_are_the_same_before_and_after_compaction(spark, tmp_path):
     points, expected = UpsertTable(spark, str(tmp_path), "id long, batch long", "id", compact_every=2), {}
     for batch in (0, 1, 1, 2, 3, 4):
