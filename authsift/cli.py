@@ -175,8 +175,9 @@ def _minutes(text: str) -> timedelta:
 
 
 def _rules(options: argparse.Namespace) -> Rules:
-    return Rule("ip", options.ip_threshold, options.ip_window), Rule(
-        "username", options.user_threshold, options.user_window
+    return (
+        Rule("ip", options.ip_threshold, options.ip_window),
+        Rule("username", options.user_threshold, options.user_window),
     )
 
 

@@ -78,9 +78,7 @@ class FolderMirror:
             return empty_table(self._spark, FILE_EVENT_SCHEMA)
         segments = self._spark.read.schema(f"{FILE_EVENT_SCHEMA}, segment int").parquet(f"{self._path}/events")
         changed = self._manifest.read(before=count).where(F.col("segment") > 0)
-        joined = lookup_join(
-            segments, changed.select("file_path", F.col("segment").alias("current")), ["file_path"], "left"
-        )
+        joined = lookup_join(segments, changed.selectExpr("file_path", "segment AS current"), ["file_path"], "left")
         return joined.where(F.col("segment") == F.coalesce("current", F.lit(0))).drop("segment", "current")
 
     def _commit(self, files: DataFrame, versions: DataFrame) -> None:

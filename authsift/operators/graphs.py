@@ -23,7 +23,7 @@ NEVER = np.iinfo(np.int64).max
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each ``node`` of the edges ``a``, ``b`` with its ``component``, named after one of its nodes.
 
-    A pass contracts each block's components into their nodes of lowest random priority. With a node's
+    A pass shrinks each block's components into their nodes of lowest random priority. With a node's
     edges kept together, a constant share of the nodes is expected to vanish in every pass.
     """
     layers = []

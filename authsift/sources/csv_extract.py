@@ -11,6 +11,7 @@ from authsift.events import EVENT_COLUMNS
 from authsift.functions.arrays import bind
 from authsift.functions.text import parse_int, strip
 from authsift.functions.times import format_time, parse_time
+from authsift.sources.files import in_pieces
 from authsift.sources.storage import replace_output
 
 HEADER_NAMES = {"event_time": "timestamp"}
@@ -26,7 +27,8 @@ DIALECT = {
 # Atomic groups and possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 QUOTED_BODY = '"(?>[^"]*)(?:""(?>[^"]*))*+'
 FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
-RECORD = rf"\G({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+USUAL_RECORD_BYTES = 512
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,7 +61,7 @@ def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     def split(record: Column) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
 
-    records = F.array_remove(F.regexp_extract_all(F.col("content").cast("string"), F.lit(RECORD)), "")
+    records = F.array_remove(F.regexp_extract_all("content", F.lit(rf"\G{RECORD}")), "")
     fields_needed = 1 + max(map(EVENT_COLUMNS.index, ["event_id", *columns]))
     last_field = F.element_at("fields", -1)
     problem = (
@@ -69,7 +71,8 @@ def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     )
     is_bad = F.col("problem").isNotNull()
     return (
-        files.select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
+        in_pieces(files.withColumn("content", F.col("content").cast("string")), _divide)
+        .select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
         .where("record_no > 0")
         .withColumn("texts", F.transform(F.slice("fields", 1, fields_needed), _unquoted))
         .withColumns({name: F.get("texts", index) for index, name in enumerate(EVENT_COLUMNS)})
@@ -84,6 +87,13 @@ def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     )
 
 
+def _divide(files: DataFrame, piece_size: int) -> DataFrame:
+    """Cut files between records. Each piece after the first gets a header line of its own."""
+    some_records = rf"\G(?:(?:\r?\n)*+{RECORD}){{1,{piece_size // USUAL_RECORD_BYTES + 1}}}+"
+    pieces = files.select("file_path", F.posexplode(F.regexp_extract_all("content", F.lit(some_records), 0)))
+    return pieces.select("file_path", F.concat_ws("\n", F.when(F.col("pos") > 0, "header"), "col").alias("content"))
+
+
 def _without_escapes(quoted: Column) -> Column:
     """What follows the opening quote, with doubled quotes blanked. The first quote left is the closing one."""
     return F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit("  "))

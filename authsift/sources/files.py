@@ -1,19 +1,24 @@
-"""Folders of files as tables with one row per file: ``file_path``, ``modified_at`` and ``content``.
+"""Folders of files as tables with one row per file: ``file_path``, ``modified_at``, ``size`` and ``content``.
 
 Wherever a job takes a folder, it also takes such a table. Sites with millions of small exports keep
-them packed in Parquet, and ``content`` may then be text as well as bytes.
+them packed in Parquet, and ``content`` may then be text as well as bytes, and ``size`` absent.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from authsift.session import shuffle_partitions
 from authsift.sources.storage import absolute_path, is_file
 from authsift.sources.tables import load_table
 
 Files = str | DataFrame
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LARGE_FILE_BYTES = "spark.authsift.largeFileBytes"
+DEFAULT_LARGE_FILE_BYTES = 8 << 20
 CONTENT_COLUMNS = ("file_text", "file_bytes", "csv_text")
 
 
@@ -56,9 +61,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def in_pieces(files: DataFrame, divide: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Replace each large file by several rows, spread over the tasks, that together hold its records.
+
+    ``divide(large files, bytes per piece)`` does the cutting, which is far cheaper than parsing.
+    """
+    limit = int(files.sparkSession.conf.get(LARGE_FILE_BYTES, str(DEFAULT_LARGE_FILE_BYTES)))
+    size = F.col("size") if "size" in files.columns else F.coalesce(F.octet_length("content"), F.lit(0))
+    large = files.where(size > limit)
+    if files.isStreaming or not large.count():
+        return files
+    pieces = divide(large, limit // 8).repartition(shuffle_partitions(files.sparkSession))
+    return files.where(size <= limit).select(pieces.columns).unionByName(pieces)
+
+
 def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
-    return files.select(_relative_path(spark, path), F.col("modificationTime").alias("modified_at"), "content")
+    modified_at, size = F.col("modificationTime").alias("modified_at"), F.col("length").alias("size")
+    return files.select(_relative_path(spark, path), modified_at, size, "content")
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

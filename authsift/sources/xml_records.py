@@ -8,15 +8,19 @@ batches. It only lifts texts out of the tree; what they mean is in ``authsift.fu
 import codecs
 import gc
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from authsift.sources.files import in_pieces
+
 # Texts are trimmed. The Data elements are listed last to first, with their names in lower case.
 RECORD = pa.schema(
     {
@@ -32,6 +36,7 @@ RECORD = pa.schema(
         "data_values": pa.list_(pa.string()),
     }
 )
+PIECE = pa.schema({"content": pa.binary()})
 NO_TEXTS = ("", "", "", "", "", [], [])
 ROWS_PER_BATCH = 5_000
 
@@ -48,7 +53,12 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     A file without events has one row with ``is_event`` false. If it is undecodable or not well-formed,
     that row's ``problem`` says why.
     """
-    return _explode(files, "content", keep, partial(_document, with_raw=with_raw))
+
+    def divide(large: DataFrame, piece_size: int) -> DataFrame:
+        pieces = _explode(large, "content", keep, partial(_pieces, size=piece_size), PIECE)
+        return pieces.withColumn("content", F.col("content").cast(files.schema["content"].dataType))
+
+    return _explode(in_pieces(files, divide), "content", keep, partial(_document, with_raw=with_raw))
 
 
 def message_records(messages: DataFrame, column: str, keep: Sequence[str], with_raw: bool = False) -> DataFrame:
@@ -67,7 +77,9 @@ def malformed_documents(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _explode(files, "content", keep, _malformed)
 
 
-def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:
+def _explode(
+    rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]], layout: pa.Schema = RECORD
+) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, records = [], []
@@ -77,8 +89,8 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[
                 sources += [index] * len(found)
                 if len(records) >= ROWS_PER_BATCH or (records and index == len(batch) - 1):
                     kept = [batch[name].take(sources) for name in keep]
-                    parsed = pa.array(records, pa.struct(RECORD)).flatten()
-                    yield pa.record_batch(kept + parsed, names=[*keep, *RECORD.names])
+                    parsed = pa.array(records, pa.struct(layout)).flatten()
+                    yield pa.record_batch(kept + parsed, names=[*keep, *layout.names])
                     sources, records = [], []
 
     def without_cycle_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +101,7 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[
         finally:
             gc.enable()
 
-    schema = StructType([*(rows.schema[name] for name in keep), *from_arrow_schema(RECORD)])
+    schema = StructType([*(rows.schema[name] for name in keep), *from_arrow_schema(layout)])
     return rows.select(*keep, column).mapInArrow(without_cycle_collection, schema)
 
 
@@ -115,10 +127,8 @@ def _message(text: str | None, with_raw: bool) -> list[tuple]:
 
 
 def _malformed(content: str | bytes | None) -> list[tuple]:
-    checker = ElementTree.XMLParser(target=object())
     try:
-        checker.feed(_decode(content))
-        checker.close()
+        _check(_decode(content))
     except ElementTree.ParseError as error:
         return [(str(error), False, _decode(content), *NO_TEXTS)]
     except UnicodeError as error:
@@ -127,6 +137,28 @@ def _malformed(content: str | bytes | None) -> list[tuple]:
     return []
 
 
+def _pieces(content: str | bytes, size: int) -> list[tuple]:
+    """Small documents that together hold a well-formed document's events. Any other stays as it is."""
+    try:
+        text = _decode(content)
+        _check(text)
+    except (ElementTree.ParseError, UnicodeError):
+        return [(content,)]
+    pieces, reached = defaultdict(list), 0
+    for start, end in [] if _has_declarations(text) else _event_spans(text):
+        if start >= reached:
+            pieces[start // size].append(text[start:end])
+            reached = end
+    return [(f"<Events>{''.join(events)}</Events>",) for events in pieces.values()] or [(content,)]
+
+
+def _check(text: str) -> None:
+    """Parse without building a tree."""
+    parser = ElementTree.XMLParser(target=object())
+    parser.feed(text)
+    parser.close()
+
+
 def _decode(content: str | bytes | None, errors: str = "strict") -> str:
     if not isinstance(content, bytes):
         return content or ""
@@ -162,14 +194,24 @@ def _first(parent: ElementTree.Element, tag: str) -> ElementTree.Element:
 
 
 def _raw_events(text: str, events: list[ElementTree.Element]) -> list[str]:
-    """Each event as it was written. Where that could lean on declarations outside it, it is printed anew."""
-    if "<!DOCTYPE" in text or "xmlns:" in text:
+    """Each event as it was written or, where that could not stand on its own, printed anew."""
+    if _has_declarations(text):
         printed = (ElementTree.tostring(event, encoding="unicode") for event in events)
         return [with_tail[: with_tail.rindex(">") + 1] for with_tail in printed]
+    return [text[start:end] for start, end in _event_spans(text)]
+
+
+def _has_declarations(text: str) -> bool:
+    """Whether an event could lean on entities or namespace prefixes that are declared outside it."""
+    return "<!DOCTYPE" in text or "xmlns:" in text
+
+
+def _event_spans(text: str) -> list[tuple[int, int]]:
+    """Where each event of a well-formed document starts and ends, in the order of their starts."""
     spans, open_starts = [], []
     for tag in EVENT_TAG.finditer(text):
         if tag[1] == "":
             open_starts.append(tag.start())
         if tag[1] == "/" or (tag[1] == "" and tag[0].endswith("/>")):
             spans.append((open_starts.pop(), tag.end()))
-    return [text[start:end] for start, end in sorted(spans)]
+    return sorted(spans)

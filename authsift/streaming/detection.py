@@ -44,9 +44,8 @@ def bruteforce_alerts(
 ) -> Callable[[], DataFrame]:
     """The brute-force rules on a feed of events."""
     set_aside_unpunctual(run, feed, tolerance)
-    return _raise_alerts(
-        run, clocked(feed, is_failure(), _columns("ip", "username"), tolerance), rules, F.col("weight")
-    )
+    failures = clocked(feed, is_failure(), _columns("ip", "username"), tolerance)
+    return _raise_alerts(run, failures, rules, F.col("weight"))
 
 
 def messages_to_alerts(

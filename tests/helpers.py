@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from authsift.operators.skew import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
+from authsift.sources.files import LARGE_FILE_BYTES
 from authsift.sources.tables import SCHEMAS, table_path
 
-# Makes small inputs take the routes of large ones: keys are sliced and salted, and no table fits a broadcast.
-AS_IF_HUGE = {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "-1"}
+# Makes small inputs take the routes of large ones: files and keys are divided, and no table fits a broadcast.
+AS_IF_HUGE = {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "-1", LARGE_FILE_BYTES: "80"}
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from authsift.events import EVENT_COLUMNS
 from authsift.jobs import extract
 from authsift.plans import ingest, reports
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
-from authsift.sources.files import read_files
+from authsift.sources.files import LARGE_FILE_BYTES, read_files
 from authsift.sources.logs import parse_messages
 from authsift.sources.tables import load_table
 from tests import brute_force, made_up
@@ -97,7 +97,7 @@ def test_any_text_survives_the_csv_extract_with_either_reader(spark, tmp_path):
     assert_same_rows(checked.select(EVENT_COLUMNS), pick(logins, *EVENT_COLUMNS))
 
 
-def test_garbled_csv_is_read_like_the_standard_library_does(spark):
+def test_garbled_csv_is_read_like_the_standard_library_does(spark, either_route):
     # Deliberately corrupted, made-up CSV text, and one field far longer than any stack is deep.
     draw, pieces = random.Random(1), [*'""",,a \n', "\r\n", "\n,1,,,,,", '\n,2,"x",,"",']
     texts = ["h\n" + "".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(3000)]
@@ -182,6 +182,16 @@ def test_a_large_export_is_split_over_tasks_with_nothing_lost_or_doubled(spark,
     assert spark.read.parquet(f"{tmp_path}/extract-rejected").count() == 1
 
 
+def test_one_large_file_among_small_ones_is_parsed_by_many_tasks(spark, tmp_path):
+    texts = {"large.xml": made_up.document(made_up.odd_logins()), "small.xml": "<Event/>"}
+    logs = write_files(tmp_path / "logs", {name: text.encode("utf-16") for name, text in texts.items()})
+    with configured(spark, {LARGE_FILE_BYTES: "50000"}):
+        stored = extract.extract_events(spark, logs, f"{tmp_path}/extract")
+    expected = [event for text in texts.values() for event in brute_force.document_events(text)]
+    assert_same_rows(stored.drop("raw_event"), pick(expected, *FIELDS))
+    assert len(stored.inputFiles()) > 8
+
+
 def test_a_rerun_on_an_empty_folder_empties_the_extract(spark, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.xml": made_up.document([made_up.login(0)]).encode("utf-16")})
     assert extract.extract_events(spark, logs, f"{tmp_path}/extract").count() == 1
