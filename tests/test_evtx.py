@@ -4,7 +4,8 @@ import struct
 import uuid
 from datetime import UTC, datetime
 
-from authsift.jobs.extract import extract_evtx_files
+from authsift import cli
+from authsift.jobs.extract import extract_evtx_files, load_or_extract
 from tests.helpers import records, write_files
 
 FRAGMENT = b"\x0f\x01\x01\x00"
@@ -92,3 +93,11 @@ def test_records_become_canonical_events_and_damage_stays_local(spark, tmp_path)
     assert len(events) == 2 + 3
     rejected = spark.read.parquet(f"{tmp_path}/rejected").drop("problem").collect()
     assert sorted(rejected) == [("damaged.evtx", 0), ("damaged.evtx", 2), ("short.evtx", 0)]
+
+
+def test_binary_logs_become_an_extract_that_later_jobs_reuse(spark, tmp_path):
+    logs = write_files(tmp_path / "logs", {"a.evtx": b"ElfFile".ljust(4096, b"\0") + two_record_chunk()})
+    cli.main(["extract", "--kind", "evtx", logs, f"{tmp_path}/extract"])
+    events, reused = load_or_extract(spark, None, f"{tmp_path}/extract")
+    assert reused
+    assert sorted(row.event_id for row in events.collect()) == [4624, 4625]

@@ -105,6 +105,12 @@ def test_flagged_addresses_are_written_on_their_own(spark, small_day, tmp_path):
     assert len(read_csv(tmp_path / "extract")) == 10
 
 
+@pytest.mark.parametrize("command", [["parse"], ["extract"], ["extract", "--kind", "large-xml"]])
+def test_extracting_from_the_shell(spark, small_day, tmp_path, command):
+    cli.main([*command, small_day, f"{tmp_path}/out"])
+    assert Counter(row["event_id"] for row in read_csv(tmp_path / "out")) == {"4625": 8, "4624": 2}
+
+
 def test_a_named_query_from_the_shell(spark, odd_dir, tmp_path):
     cli.main(["query", "failures_by_ip", odd_dir, f"{tmp_path}/out"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), reports.failures_by_ip(spark, odd_dir))

@@ -13,7 +13,7 @@ from authsift.analytics.anomalies import anomalous_ips
 from authsift.analytics.geo import map_points
 from authsift.sources.files import watch_files
 from authsift.sources.storage import UpsertTable
-from authsift.sources.tables import load_prefixes
+from authsift.sources.tables import SCHEMAS, load_prefixes
 from authsift.streaming import dashboard, detection, ingest
 from authsift.streaming.feed import close_feed, read_feed
 from authsift.streaming.runner import StreamRun
@@ -98,6 +98,19 @@ def test_messages_to_alerts(spark, tmp_path, logins):
     assert stored.where("outcome = 'set_aside'").count() == len(events) - len(brute_force.punctual(events))
 
 
+def test_both_stages_of_the_message_job_run_side_by_side(spark, tmp_path):
+    inbox, burst = write_files(tmp_path / "inbox", {}), made_up.numbered(map(made_up.login, range(5)))
+    run = StreamRun(spark, f"{tmp_path}/job", interval=timedelta(seconds=0.2), state_partitions=1)
+    read = detection.messages_to_alerts(run, read_feed(spark, inbox, "event_messages"))
+    messages = [(row["record_id"], row["received_at"], made_up.event_xml(row)) for row in burst * 2]
+    spark.createDataFrame(messages, SCHEMAS["event_messages"]).write.mode("append").parquet(inbox)
+    close_feed(spark, inbox)
+    for query in run.queries:
+        query.processAllAvailable()
+    run.stop()
+    assert_same_rows(read(), brute_force.alerts(burst))
+
+
 def test_live_totals(spark, tmp_path, logins):
     published = play(spark, tmp_path, dashboard.live_totals, logins)
     assert published[0][0]["total_events"] == len(logins) // DELIVERIES
