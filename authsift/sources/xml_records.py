@@ -196,14 +196,22 @@ def _first(parent: ElementTree.Element, tag: str) -> ElementTree.Element:
 def _raw_events(text: str, events: list[ElementTree.Element]) -> list[str]:
     """Each event as it was written or, where that could not stand on its own, printed anew."""
     if _has_declarations(text):
-        printed = (ElementTree.tostring(event, encoding="unicode") for event in events)
-        return [with_tail[: with_tail.rindex(">") + 1] for with_tail in printed]
+        return list(map(_printed, events))
     return [text[start:end] for start, end in _event_spans(text)]
 
 
+def _printed(event: ElementTree.Element) -> str:
+    """An event that is nested too deeply to print keeps its fields but no text, and the run goes on."""
+    try:
+        with_tail = ElementTree.tostring(event, encoding="unicode")
+    except RecursionError:
+        return ""
+    return with_tail[: with_tail.rindex(">") + 1]
+
+
 def _has_declarations(text: str) -> bool:
     """Whether an event could lean on entities or namespace prefixes that are declared outside it."""
-    return "<!DOCTYPE" in text or "xmlns:" in text
+    return "<!DOCTYPE" in text or "xmlns:" in text or "<xml:" in text
 
 
 def _event_spans(text: str) -> list[tuple[int, int]]:

@@ -192,6 +192,17 @@ def test_one_large_file_among_small_ones_is_parsed_by_many_tasks(spark, tmp_path
     assert len(stored.inputFiles()) > 8
 
 
+def test_hostile_documents_do_not_stop_the_run(spark, tmp_path):
+    # Made-up files that aim at the parser: a built-in prefix, great depth, and a pointer to a local file.
+    texts = {
+        "prefix.xml": "<a><xml:Event/></a>",
+        "deep.xml": f"<Event xmlns:a='urn:a'>{'<b>' * 5000}{'</b>' * 5000}</Event>",
+        "external.xml": "<!DOCTYPE a [<!ENTITY b SYSTEM 'prefix.xml'>]><Event>&b;</Event>",
+    }
+    assert extract.extract_events(spark, write_files(tmp_path / "logs", texts), f"{tmp_path}/extract").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/extract-rejected").select("file_path").collect() == [("external.xml",)]
+
+
 def test_a_rerun_on_an_empty_folder_empties_the_extract(spark, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.xml": made_up.document([made_up.login(0)]).encode("utf-16")})
     assert extract.extract_events(spark, logs, f"{tmp_path}/extract").count() == 1
