@@ -168,7 +168,7 @@ def _decode(content: str | bytes | None, errors: str = "strict") -> str:
 
 def _parse(text: str) -> ElementTree.Element:
     root = ElementTree.fromstring(text)
-    if "xmlns" in text:
+    if "xmlns" in text or "<xml:" in text:
         for element in root.iter():
             element.tag = element.tag.rpartition("}")[2]
     return root
