@@ -26,13 +26,14 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     A pass shrinks each block's components into their nodes of lowest random priority. With a node's
     edges kept together, a constant share of the nodes is expected to vanish in every pass.
     """
-    layers = []
+    layers, node_type = [], edges.schema["a"].dataType.simpleString()
     while not layers or not edges.isEmpty():
         both_ways = edges.select(
             F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b"))))
         )
         ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(layers)), end) for end in "ab"})
-        roots = ranked.orderBy("a", "b").mapInArrow(partial(_block_roots, block_size), "node string, root string")
+        in_order = ranked.orderBy("a", "b")
+        roots = in_order.mapInArrow(partial(_block_roots, block_size), f"node {node_type}, root {node_type}")
         # This window sees one row per block that the node lies in.
         layer = materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))).distinct())
         is_chosen = F.col("root") == F.col("parent")

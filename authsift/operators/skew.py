@@ -14,7 +14,7 @@ from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from authsift.session import shuffle_partitions
 
@@ -112,8 +112,8 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of strings and fixed-width values against the broadcast limit."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    """Measure a table of strings, binary and fixed-width values against the broadcast limit."""
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(table.columns) + 1)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))

@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def delete_on_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run made deleted when the application ends."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{FINISHED_MARKER}")

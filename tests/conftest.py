@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from authsift.session import build_session
+from authsift.session import build_session, configured
 from tests import made_up
-from tests.helpers import AS_IF_HUGE, configured
+from tests.helpers import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

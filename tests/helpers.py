@@ -1,6 +1,5 @@
 """Reading results into plain Python values, and comparing them."""
 
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 import duckdb
@@ -17,21 +16,6 @@ from authsift.sources.tables import SCHEMAS, table_path
 AS_IF_HUGE = {MIN_SLICE_ROWS: "8", MAX_BROADCAST_BYTES: "-1", LARGE_FILE_BYTES: "80"}
 
 
-@contextmanager
-def configured(spark, settings):
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def records(rows) -> list[dict]:
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 

@@ -4,8 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from authsift.session import run_together
-from tests.helpers import AS_IF_HUGE, assert_same_rows, configured, run_sql
+from authsift.session import configured, run_together
+from tests.helpers import AS_IF_HUGE, assert_same_rows, run_sql
 
 TOPICS = ["alerts", "anomalies", "hunting", "ingest", "places", "reports", "upkeep"]
 

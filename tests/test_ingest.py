@@ -10,13 +10,14 @@ from authsift.analytics.intake import audit_files
 from authsift.events import EVENT_COLUMNS
 from authsift.jobs import extract
 from authsift.plans import ingest, reports
+from authsift.session import configured
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import LARGE_FILE_BYTES, read_files
 from authsift.sources.logs import parse_messages
 from authsift.sources.tables import load_table
 from tests import brute_force, made_up
 from tests.brute_force import FIELDS
-from tests.helpers import assert_same_rows, configured, pick, records, table, write_files
+from tests.helpers import assert_same_rows, pick, records, table, write_files
 
 
 def test_extract_events(spark, any_dir):

@@ -18,12 +18,13 @@ from authsift.jobs.alert_store import AlertStore
 from authsift.jobs.event_store import FolderMirror, store_by_day
 from authsift.jobs.feature_store import FeatureStore
 from authsift.plans import alerts, reports, upkeep
+from authsift.session import configured
 from authsift.sources.files import load_packed_files
 from authsift.sources.storage import VersionedTable
 from authsift.sources.tables import load_events
 from tests import brute_force
 from tests.brute_force import FIELDS
-from tests.helpers import assert_same_rows, assert_scored, configured, pick, records, table, write_files
+from tests.helpers import assert_same_rows, assert_scored, pick, records, table, write_files
 from tests.made_up import START, document, events_frame, extract_csv, login
 
 DAY = 86_400

@@ -15,8 +15,9 @@ from authsift.operators.kmeans import cluster
 from authsift.operators.prefixes import first_match
 from authsift.operators.ranking import exact_quantile, number_rows
 from authsift.operators.skew import Slices, salted_join
+from authsift.session import configured
 from tests import brute_force
-from tests.helpers import assert_same_rows, configured, records
+from tests.helpers import assert_same_rows, records
 from tests.made_up import at
 
 

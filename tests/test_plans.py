@@ -7,10 +7,10 @@ import pytest
 
 from authsift.analytics.alerts import detect_bruteforce
 from authsift.plans import anomalies, places, reports
-from authsift.session import CHECKPOINT_DIR, materialize, shared_folder, work_folder
+from authsift.session import CHECKPOINT_DIR, configured, materialize, shared_folder, work_folder
 from authsift.sources.files import is_log_file, read_files
 from authsift.sources.tables import load_events
-from tests.helpers import configured, write_files
+from tests.helpers import write_files
 
 
 @pytest.fixture
