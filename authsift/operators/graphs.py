@@ -27,15 +27,18 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     edges kept together, a constant share of the nodes is expected to vanish in every pass.
     """
     layers, node_type = [], edges.schema["a"].dataType.simpleString()
-    while not layers or not edges.isEmpty():
+    while (size := 2 * edges.count()) or not layers:
+        # Chains end at the border of a task, so a small graph takes few tasks whatever the shuffle partitions are.
+        tasks = size // block_size + 1
         both_ways = edges.select(
             F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b"))))
         )
         ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(layers)), end) for end in "ab"})
-        in_order = ranked.orderBy("a", "b")
+        in_order = ranked.orderBy("a", "b").coalesce(tasks)
         roots = in_order.mapInArrow(partial(_block_roots, block_size), f"node {node_type}, root {node_type}")
         # This window sees one row per block that the node lies in.
-        layer = materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))).distinct())
+        parents = roots.withColumn("parent", F.min("root").over(Window.partitionBy("node")))
+        layer = materialize(parents.distinct().coalesce(tasks))
         is_chosen = F.col("root") == F.col("parent")
         layers.append(layer.where(is_chosen).select("node", "parent"))
         edges = layer.where(~is_chosen).select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
