@@ -1,43 +1,48 @@
-"""Banded alignment of two token sequences."""
+"""Banded alignment of many pairs of token sequences at once."""
 
 import numpy as np
 
+from authsift.llm.arrays import expand, offsets_of
 
-def within_edits(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions turn ``a`` into ``b``, both unsigned 32-bit.
+TOKENS_AT_ONCE = 1 << 19
+
+
+def within_edits(
+    tokens: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Whether ``limits[i]`` insertions, deletions and substitutions turn sequence ``a[i]`` into sequence ``b[i]``.
 
     For each number of edits it keeps the furthest point reached on each diagonal, within the band of diagonals
-    from which the end is still in reach. The work is the length plus the square of the edits.
+    from which the end is still in reach. The work for a pair is its length plus the square of its edits.
     See Ukkonen, "Algorithms for Approximate String Matching" (1985).
     """
-    n, m = len(a), len(b)
-    if abs(m - n) > limit:
-        return False
-    a, b = np.append(a.astype(np.int64), -1), np.append(b.astype(np.int64), -2)
-    diagonals = np.arange(-limit - 1, limit + 2)
-    last_row = np.minimum(n, m - diagonals)
-    main, goal = limit + 1, limit + 1 + m - n
-    reached = np.full(len(diagonals), -1)
-    for edits in range(limit + 1):
-        low = max(main - edits, goal - (limit - edits), main - n)
-        high = min(main + edits, goal + (limit - edits), main + m) + 1
-        row = np.maximum(np.maximum(reached[low:high], reached[low + 1 : high + 1]) + 1, reached[low - 1 : high - 1])
-        row = np.minimum(row, last_row[low:high])
-        column = row + diagonals[low:high]
-        for at in np.flatnonzero(a[row] == b[column]):
-            row[at] += _common_prefix(a[row[at] :], b[column[at] :])
-        reached[low:high] = row
-        if reached[goal] == n:
-            return True
-    return False
-
-
-def _common_prefix(a: np.ndarray, b: np.ndarray) -> int:
-    """Each ends in a value that the other does not hold."""
-    size, most = 64, min(len(a), len(b))
-    while True:
-        size = min(size, most)
-        differs = a[:size] != b[:size]
-        if differs[length := differs.argmax()]:
-            return length
-        size *= 4
+    tokens, lengths = np.append(tokens, np.zeros(1, tokens.dtype)), np.diff(offsets)
+    borders = offsets_of(2 * limits + 3)
+    reached, is_close = np.full(borders[-1], -1), np.zeros(len(a), bool)
+    live, edits = np.flatnonzero(abs(lengths[a] - lengths[b]) <= limits), 0
+    while len(live):
+        n, m, spare, main = lengths[a[live]], lengths[b[live]], limits[live] - edits, borders[live] + limits[live] + 1
+        low = np.maximum(np.maximum(-edits, -n), m - n - spare)
+        pair, step = expand(np.minimum(np.minimum(edits, m), m - n + spare) - low + 1)
+        diagonal = low[pair] + step
+        cell, last_row = main[pair] + diagonal, np.minimum(n[pair], m[pair] - diagonal)
+        row = np.minimum(np.maximum(np.maximum(reached[cell], reached[cell + 1]) + 1, reached[cell - 1]), last_row)
+        in_a, in_b = offsets[a[live]][pair] + row, offsets[b[live]][pair] + row + diagonal
+        reached[cell] = row + _common_prefixes(tokens, in_a, in_b, last_row - row)
+
+        is_close[live] = reached[main + m - n] == n
+        live, edits = live[~is_close[live] & (spare > 0)], edits + 1
+    return is_close
+
+
+def _common_prefixes(tokens: np.ndarray, in_a: np.ndarray, in_b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    lengths, size = np.zeros(len(most), np.int64), 1
+    going = np.flatnonzero(tokens[in_a] == tokens[in_b])
+    while len(going):
+        size = min(4 * size, TOKENS_AT_ONCE // len(going) + 1)
+        ahead = np.minimum(lengths[going, None] + np.arange(size), most[going, None])
+        stops = (tokens[in_a[going, None] + ahead] != tokens[in_b[going, None] + ahead]) | (ahead == most[going, None])
+        has_stopped = stops.any(axis=1)
+        lengths[going] += np.where(has_stopped, stops.argmax(axis=1), size)
+        going = going[~has_stopped]
+    return lengths

@@ -11,6 +11,7 @@ a connected set of links. No candidate is lost to the size of its bucket, and no
 Every join has a stored table on one side, which lets adaptive execution split a heavy key on the other.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +32,10 @@ NO_ID = np.iinfo(np.int64).max
 TILE_WORDS = 1 << 20
 MEMBER_WORDS = 256
 SIGNATURE_BITS = 2048
+PAIRS_AT_ONCE = 512
+DOCUMENTS_PER_FILE = 10_000
+
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def near_duplicate_classes(
@@ -42,10 +47,10 @@ def near_duplicate_classes(
     ``threshold``. Case and the kind of ASCII white space are ignored. Null, empty and blank texts form one class.
     Rows that repeat share a class; a class without any id has a null ``class_id``. Other columns are ignored.
     """
-    keyed = _keyed(docs.select("doc_id", "text"))
-    nodes = _classify(keyed, threshold, hasher, tile_words)
-    names = stored(nodes.groupBy("component").agg(F.min("id").alias("class_id")), "class-names")
-    named = stored(nodes.join(names, "component").select("node", "class_id"), "classes")
+    keyed, store = _keyed(docs.select("doc_id", "text")), _store_for(docs)
+    nodes = _classify(keyed, threshold, hasher, tile_words, store)
+    names = store(nodes.groupBy("component").agg(F.min("id").alias("class_id")), "class-names")
+    named = store(nodes.join(names, "component").select("node", "class_id"), "classes")
     return keyed.join(named, "node").select("row.doc_id", F.nullif("class_id", F.lit(NO_ID)).alias("class_id"))
 
 
@@ -53,8 +58,8 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = OrderMinHash(), tile_words: int = TILE_WORDS
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the smallest id."""
-    keyed = _keyed(docs)
-    nodes = _classify(keyed, threshold, hasher, tile_words)
+    keyed, store = _keyed(docs), _store_for(docs)
+    nodes = _classify(keyed, threshold, hasher, tile_words, store)
     kept = nodes.groupBy("component").agg(F.min(F.struct("id", "node")).alias("first")).select("first.*")
     return keyed.join(kept, ["id", "node"], "semi").dropDuplicates(["id", "node"]).select("row.*")
 
@@ -67,33 +72,39 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _classify(keyed: DataFrame, threshold: float, hasher: OrderMinHash, tile_words: int) -> DataFrame:
+def _store_for(docs: DataFrame) -> Store:
+    """The many tables between the steps get as many files as the corpus calls for, not one per shuffle partition."""
+    files = max(docs.count() // DOCUMENTS_PER_FILE, 3 * docs.sparkSession.sparkContext.defaultParallelism)
+    return lambda rows, purpose: stored(rows.coalesce(files), purpose)
+
+
+def _classify(keyed: DataFrame, threshold: float, hasher: OrderMinHash, tile_words: int, store: Store) -> DataFrame:
     """Each distinct text's ``node``, its smallest ``id`` and its ``component``."""
     texts = keyed.select("id", "node", F.lower(whole_text("row.text")).alias("text"))
     sketch = column_function(partial(_sketch_texts, hasher), "n_words bigint, sketches array<bigint>")
     sketched = texts.select("id", "node", sketch("text").alias("of")).select("id", "node", "of.*")
-    nodes = stored(sketched.groupBy("node", "n_words", "sketches").agg(F.min("id").alias("id")), "sketches")
+    nodes = store(sketched.groupBy("node", "n_words", "sketches").agg(F.min("id").alias("id")), "sketches")
 
     entries = nodes.select("node", "n_words", F.explode("sketches").alias("sketch"))
     # Where a bucket comes from a common passage, its shortest text is the most like the others.
     buckets = entries.groupBy("sketch").agg(F.min(F.struct("n_words", "node")).alias("leader"), F.count("*").alias("n"))
-    members = stored(entries.join(stored(buckets.where("n > 1").drop("n"), "buckets"), "sketch"), "members")
+    members = store(entries.join(store(buckets.where("n > 1").drop("n"), "buckets"), "sketch"), "members")
 
     candidates = nodes.join(members.select("node").distinct(), "node").select("id", "node", "sketches")
     to_words = column_function(_word_codes, "binary")
     words = texts.join(candidates, ["id", "node"]).dropDuplicates(["id", "node"])
-    words = stored(words.select("node", "sketches", to_words("text").alias("words")), "words")
+    words = store(words.select("node", "sketches", to_words("text").alias("words")), "words")
 
     followers = members.where("node != leader.node")
-    links = stored(_links_to_leaders(followers, words, threshold), "links")
-    classed = _with_components(followers.drop("leader"), links)
-    links = links.union(stored(_links_in_tiles(classed, words, threshold, tile_words), "links"))
-    return _with_components(nodes.select("node", "id"), links)
+    links = store(_links_to_leaders(followers, words, threshold), "links")
+    classed = store(_with_components(followers.drop("leader"), links), "components")
+    links = links.union(store(_links_in_tiles(classed, words, threshold, tile_words, store), "links"))
+    return store(_with_components(nodes.select("node", "id"), links), "components")
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     joined = rows.join(connected_components(links), "node", "left")
-    return stored(joined.withColumn("component", F.coalesce("component", "node")), "components")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _links_to_leaders(followers: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
@@ -105,7 +116,9 @@ def _links_to_leaders(followers: DataFrame, words: DataFrame, threshold: float)
     return pairs.where(is_close("a_words", "b_words")).select("a", "b")
 
 
-def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, tile_words: int) -> DataFrame:
+def _links_in_tiles(
+    followers: DataFrame, words: DataFrame, threshold: float, tile_words: int, store: Store
+) -> DataFrame:
     """A bucket's parts are those of its smaller classes, then those of its largest, which need not meet each other."""
     classes = followers.groupBy("sketch", "component").agg(F.sum(F.col("n_words") + MEMBER_WORDS).alias("size"))
     buckets = classes.groupBy("sketch").agg(
@@ -113,7 +126,7 @@ def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, ti
         F.ceil((F.sum("size") - F.max("size")) / tile_words).alias("small_parts"),
         F.ceil(F.max("size") / tile_words).alias("large_parts"),
     )
-    members = followers.join(stored(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch").join(words, "node")
+    members = followers.join(store(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch").join(words, "node")
     members = members.selectExpr(
         "*",
         "if(component = largest, small_parts + pmod(hash(node), large_parts), pmod(hash(node), small_parts)) as part",
@@ -126,8 +139,21 @@ def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, ti
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Enough links to join all classes of the tile that hold close texts."""
     words, offsets = _flat_words(tile["words"].combine_chunks())
-    lengths, part, other = np.diff(offsets), tile["part"].to_numpy(), tile["other"].to_numpy()
-    classes = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    classes, links = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy(), []
+    for pairs in _screened_pairs(tile, words, np.diff(offsets), classes, threshold):
+        for a, b in pairs[_are_close(words, offsets, *pairs.T, threshold)]:
+            if classes[a] != classes[b]:
+                links.append((a, b))
+                classes[classes == classes[b]] = classes[a]
+    ends = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table([tile["node"].take(end) for end in ends], ["a", "b"])
+
+
+def _screened_pairs(
+    tile: pa.Table, words: np.ndarray, lengths: np.ndarray, classes: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """Batches of the members that may be close and whose ``classes`` have not been joined in the meantime."""
+    part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
     # Texts that agree in several sketches are compared only under the first of them.
     sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     earlier_sketches = sketches[:, : np.argmax(sketches[0] == tile["sketch"][0].as_py())]
@@ -136,20 +162,23 @@ def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     signatures[owners(lengths), label_occurrences(words.astype(np.uint64), lengths) % SIGNATURE_BITS] = True
     signatures = np.packbits(signatures, axis=1).view(np.uint64)
 
-    links = []
+    pairs = []
     for a in np.flatnonzero(part <= other):
         limits = _edit_limit(np.maximum(lengths, lengths[a]), threshold)
         is_partner = (part == other[a]) & ((part != part[a]) | (np.arange(len(tile)) > a))
-        partners = np.flatnonzero(is_partner & (classes != classes[a]) & (abs(lengths - lengths[a]) <= limits))
-        only_here = np.bitwise_count(signatures[a] & ~signatures[partners]).sum(axis=1, dtype=np.int64)
-        partners = partners[only_here + np.maximum(lengths[partners] - lengths[a], 0) <= limits[partners]]
-        for b in partners[(earlier_sketches[partners] != earlier_sketches[a]).all(axis=1)]:
-            texts = (words[offsets[member] : offsets[member + 1]] for member in (a, b))
-            if classes[b] != classes[a] and within_edits(*texts, limits[b]):
-                links.append((a, b))
-                classes[classes == classes[b]] = classes[a]
-    ends = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table([tile["node"].take(end) for end in ends], ["a", "b"])
+        b = np.flatnonzero(is_partner & (classes != classes[a]) & (abs(lengths - lengths[a]) <= limits))
+        b = b[_fewest_edits(signatures[a], signatures[b], lengths[b] - lengths[a]) <= limits[b]]
+        b = b[_fewest_edits(signatures[b], signatures[a], lengths[a] - lengths[b]) <= limits[b]]
+        pairs += [(a, partner) for partner in b[(earlier_sketches[b] != earlier_sketches[a]).all(axis=1)]]
+        if len(pairs) >= PAIRS_AT_ONCE:
+            yield np.array(pairs)
+            pairs = []
+    if pairs:
+        yield np.array(pairs)
+
+
+def _fewest_edits(signature: np.ndarray, other: np.ndarray, other_is_longer_by: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(signature & ~other).sum(axis=1, dtype=np.int64) + np.maximum(other_is_longer_by, 0)
 
 
 def _sketch_texts(hasher: OrderMinHash, texts: pa.Array) -> pa.Array:
@@ -170,10 +199,15 @@ def _flat_words(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _align_pairs(threshold: float, a_codes: pa.Array, b_codes: pa.Array) -> pa.Array:
-    sides = (np.split(words, offsets[1:-1]) for words, offsets in map(_flat_words, (a_codes, b_codes)))
-    return pa.array([within_edits(a, b, _edit_limit(max(len(a), len(b)), threshold)) for a, b in zip(*sides)])
+    a, b = np.arange(2 * len(a_codes)).reshape(2, -1)
+    return pa.array(_are_close(*_flat_words(pa.concat_arrays([a_codes, b_codes])), a, b, threshold))
+
+
+def _are_close(words: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    lengths = np.diff(offsets)
+    return within_edits(words, offsets, a, b, _edit_limit(np.maximum(lengths[a], lengths[b]), threshold))
 
 
-def _edit_limit(length: np.ndarray | int, threshold: float) -> np.ndarray:
+def _edit_limit(length: np.ndarray, threshold: float) -> np.ndarray:
     """The most edits at which the similarity still reaches the threshold. A tie reaches it, despite rounding."""
     return np.floor(length * (1 - threshold) + 1e-6).astype(np.int64)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from authsift.llm import queries
 from authsift.llm.alignment import within_edits
+from authsift.llm.arrays import offsets_of
 from authsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from authsift.llm.order_minhash import OrderMinHash
 from authsift.llm.words import Words
@@ -46,11 +47,16 @@ def classes_from_all_pairs(rows):
     return [{"doc_id": row[0], "class_id": min(ids[label], default=None)} for row, label in zip(rows, labels)]
 
 
+SEQUENCES = st.lists(st.integers(0, 2), max_size=30).map(lambda tokens: np.array(tokens, np.uint32))
+
+
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.integers(0, 2), max_size=30), st.lists(st.integers(0, 2), max_size=30), st.integers(0, 35))
-def test_banded_alignment_equals_the_full_table(a, b, limit):
-    a, b = np.array(a, np.uint32), np.array(b, np.uint32)
-    assert within_edits(a, b, limit) == (edit_distance(a, b) <= limit)
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES, st.integers(0, 35)), min_size=1, max_size=4))
+def test_banded_alignment_equals_the_full_table(cases):
+    left, right, limits = zip(*cases)
+    tokens, offsets = np.concatenate(left + right), offsets_of([*map(len, left + right)])
+    found = within_edits(tokens, offsets, *np.arange(2 * len(cases)).reshape(2, -1), np.array(limits))
+    assert found.tolist() == [edit_distance(a, b) <= limit for a, b, limit in cases]
 
 
 def test_sketches_notice_order_and_repetition():
