@@ -14,15 +14,15 @@ from authsift.jobs import detect, extract, report
 from authsift.operators.isolation_forest import ForestSettings
 from authsift.plans import alerts, anomalies, hunting, ingest, places, reports, upkeep
 from authsift.session import build_session
-from authsift.sources.csv_extract import write_csv
-from authsift.sources.files import watch_files
 from authsift.sources.storage import replace_table
 from authsift.sources.tables import SCHEMAS
 from authsift.streaming import dashboard, detection
 from authsift.streaming import ingest as live_ingest
-from authsift.streaming.feed import read_feed
+from authsift.streaming.feed import read_feed, watch_files
 from authsift.streaming.runner import StreamRun
 
+logger = logging.getLogger(__name__)
+
 QUERIES = {
     name: function
     for module in (ingest, alerts, reports, places, anomalies, hunting, upkeep)
@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
         return own
 
     command("parse", _parse, "logs", "output")
-    extracting = command("extract", _extract, "logs", "extract")
+    command("extract", _extract, "logs", "extract")
     command("salvage", _salvage, "logs", "output")
     alerting = command("alerts", _alerts, "logs", "extract", "output")
     scoring = command("anomalies", _anomalies, "logs", "extract", "output")
@@ -85,7 +85,6 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("--prefixes", help="Parquet table that locates addresses; by default a three-row demo list")
     for own in (reporting, publishing):
         own.add_argument("--logs", help="folder of XML exports to build a missing extract from")
-    extracting.add_argument("--kind", choices=["xml", "large-xml", "evtx"], default="xml", help="what the logs are")
     scoring.add_argument("--window", type=_minutes, default=REPORT_WINDOW, metavar="MINUTES", help="0 for all history")
     scoring.add_argument("--contamination", type=float, default=REPORT_FOREST.contamination)
     scoring.add_argument("--seed", type=int, default=REPORT_FOREST.seed)
@@ -103,14 +102,7 @@ def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the labelled events of a log folder as the CSV extract."""
-    match options.kind:
-        case "xml":
-            extract.extract_events(spark, options.logs, options.extract)
-        case "large-xml":
-            extract.extract_large_files(spark, options.logs, options.extract)
-        case "evtx":
-            events = extract.extract_evtx_files(spark, options.logs, extract.rejects_beside(options.extract))
-            write_csv(events.drop("file_path"), options.extract)
+    extract.extract_events(spark, options.logs, options.extract)
 
 
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,7 +150,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     match options.name:
         case "extract":
-            live_ingest.extract_events(run, watch_files(spark, options.feed, options.max_files))
+            live_ingest.extract_events(run, watch_files(run, options.feed, options.max_files))
         case "alerts":
             detection.bruteforce_alerts(run, feed(), _rules(options))
         case "messages":
@@ -184,4 +176,5 @@ def _rules(options: argparse.Namespace) -> Rules:
 def _prefixes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.prefixes:
         return spark.read.schema(SCHEMAS["geo_prefixes"]).parquet(options.prefixes)
+    logger.warning("Without --prefixes, only three demo networks are located; real addresses will be 'Unknown'.")
     return demo_prefixes(spark)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from authsift.events import EVENT_FIELDS, is_failure
 from authsift.functions.times import utc_day
-from authsift.jobs.extract import load_extract, rejects_beside, report_malformed
+from authsift.jobs.extract import load_extract, rejects_beside, set_aside
 from authsift.operators.skew import lookup_join
 from authsift.session import materialize, run_together
-from authsift.sources.files import Files, is_log_file, read_files, spread
+from authsift.sources.files import Files, is_log_file, read_documents, spread
 from authsift.sources.logs import parse_documents
-from authsift.sources.storage import VersionedTable, empty_table, replace_output, replace_partitions
+from authsift.sources.storage import VersionedTable, empty_table, replace_output, replace_partitions, scratch_table
 
 FILE_EVENT_SCHEMA = (
     "file_path string, event_time timestamp, event_id int, event_type string, username string, ip string, status string"
@@ -51,7 +51,7 @@ class FolderMirror:
     def load(self, logs: Files) -> None:
         """Store the folder as it is, unless that was done before."""
         if self._manifest.latest_version() is None:
-            files = read_files(self._spark, logs).where(is_log_file())
+            files = read_documents(self._spark, logs).where(is_log_file())
             files = files.withColumn("version", _version("modified_at", F.lit(None)))
             self._commit(files, files.select("file_path", "version"))
 
@@ -83,10 +83,12 @@ class FolderMirror:
 
     def _commit(self, files: DataFrame, versions: DataFrame) -> None:
         segment = self._manifest.next_version()
-        events = parse_documents(files).where("is_event").select("file_path", *EVENT_FIELDS)
+        parsed = parse_documents(files).select("file_path", "problem", "is_event", *EVENT_FIELDS)
+        parsed = scratch_table(parsed, "events")
+        events = parsed.where("is_event").select("file_path", *EVENT_FIELDS)
         run_together(
             self._spark,
-            lambda: report_malformed(files, f"{self._path}/rejected/segment={segment}"),
+            lambda: set_aside(parsed, ["file_path", "problem"], f"{self._path}/rejected/segment={segment}"),
             lambda: replace_output(events, f"{self._path}/events/segment={segment}", "parquet"),
         )
         entries = self._manifest.read().unionByName(versions.withColumn("segment", F.lit(segment)))

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
-from authsift.session import cached, materialize, run_together
+from authsift.session import materialize, run_together
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
-from authsift.sources.files import Files, is_log_file, read_files
-from authsift.sources.logs import parse_documents, parse_evtx_files, parse_large_files, salvage_fragments
-from authsift.sources.storage import has_foreign_files, is_finished, replace_table
-from authsift.sources.xml_records import malformed_documents
+from authsift.sources.files import Files, is_log_file, read_documents, read_files
+from authsift.sources.logs import parse_documents, parse_pieces, salvage_fragments
+from authsift.sources.storage import BOOKKEEPING, has_foreign_files, is_finished, replace_table, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,15 +32,11 @@ def extract_events(
 ) -> DataFrame:
     """Parse the ``*.xml`` files directly in a folder, replace the CSV extract, and return it as stored.
 
-    A malformed file gives no events. It is listed in ``rejects``, by default ``<output>-rejected``.
+    Files may have any size. A malformed one gives no events and is listed in ``rejects``, by default
+    ``<output>-rejected``.
     """
-    files = read_files(spark, logs).where(is_log_file())
-    run_together(
-        spark,
-        lambda: report_malformed(files, rejects or rejects_beside(output)),
-        lambda: write_csv(parse_documents(files, keep=(), with_raw=True).where("is_event").select(*columns), output),
-    )
-    return read_written_extract(spark, output, columns)
+    parsed = parse_documents(read_documents(spark, logs).where(is_log_file()), with_raw=True)
+    return _write_extract(parsed, "file_path", columns, output, rejects)
 
 
 def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: str | None = None) -> DataFrame:
@@ -49,12 +44,11 @@ def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: st
     return extract_events(spark, logs, output, rejects, UNLABELLED_COLUMNS)
 
 
-def extract_large_files(spark: SparkSession, logs: str, output: str, rejects: str | None = None) -> DataFrame:
-    """Like ``extract_events`` for exports of many gigabytes: each is split, and judged event by event."""
-    with cached(parse_large_files(spark, logs)) as parsed:
-        events = set_aside(parsed, ["file_path", "problem", "raw_event"], rejects or rejects_beside(output))
-        write_csv(events.select(EVENT_COLUMNS), output)
-    return read_written_extract(spark, output)
+def extract_pieces(pieces: DataFrame, output: str, rejects: str | None = None) -> DataFrame:
+    """Like ``extract_events``, for large files that are stored in pieces. Each event has its ``file_id``."""
+    return _write_extract(parse_pieces(pieces), "file_id", ["file_id", *EVENT_COLUMNS], output, rejects).withColumn(
+        "file_id", F.col("file_id").cast("bigint")
+    )
 
 
 def extract_any_files(
@@ -62,20 +56,11 @@ def extract_any_files(
 ) -> DataFrame:
     """The events of all files, whatever their names, in UTF-8, UTF-16 or Latin-1, each with its file's ``ids``."""
     keep = list(dict.fromkeys([*ids, "file_path"]))
-    parsed = parse_documents(read_files(spark, files), keep)
+    parsed = parse_documents(read_documents(spark, files), keep)
     parsed = materialize(parsed.select(*keep, "problem", "is_event", *EVENT_FIELDS))
     return set_aside(parsed, [*keep, "problem"], rejects).where("is_event").select(*ids, *EVENT_FIELDS)
 
 
-def extract_evtx_files(spark: SparkSession, logs: Files, rejects: str) -> DataFrame:
-    """The events of the ``*.evtx`` files directly in a folder, with their ``file_path``.
-
-    Damage costs only the chunk or record that it lies in, which is listed in ``rejects``.
-    """
-    parsed = materialize(parse_evtx_files(read_files(spark, logs).where(is_log_file(".evtx"))))
-    return set_aside(parsed, ["file_path", "chunk_no", "problem"], rejects).select("file_path", *EVENT_COLUMNS)
-
-
 def accept_messages(parsed: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
     """The ``columns`` of the parsed messages that are events. The others go to ``rejects`` with their text."""
     rows = materialize(parsed.select("message_id", "problem", "xml_text", *columns))
@@ -98,10 +83,11 @@ def salvage_files(spark: SparkSession, logs: Files, output: str, ids: Sequence[s
 def load_extract(
     spark: SparkSession, extract: Files, rejects: str, columns: Sequence[str] = EVENT_COLUMNS
 ) -> DataFrame:
-    """The events of a stored extract. CSV files that ``extract_events`` did not write are checked record by record."""
-    if isinstance(extract, str) and is_finished(spark, extract):
-        return read_written_extract(spark, extract).select(*columns)
-    parsed = materialize(parse_extract_files(read_files(spark, extract), columns))
+    """The events of a stored extract. Whoever wrote it, it is checked record by record."""
+    files = read_files(spark, extract)
+    if isinstance(extract, str):
+        files = files.where(~F.col("file_path").rlike(rf"(?:\A|/)(?:{BOOKKEEPING})(?:/|\z)"))
+    parsed = scratch_table(parse_extract_files(files, columns), "records")
     return set_aside(parsed, ["file_path", "problem", "record"], rejects).select(*columns)
 
 
@@ -123,10 +109,6 @@ def load_or_extract(
     return Extract(extract_events(spark, logs, extract, rejects).select(*columns), reused=False)
 
 
-def report_malformed(files: DataFrame, rejects: str) -> None:
-    set_aside(malformed_documents(files, ["file_path"]), ["file_path", "problem"], rejects)
-
-
 def set_aside(rows: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
     """Store the ``columns`` of the rows that have a ``problem``, and return the other rows."""
     amount = replace_table(rows.where(F.col("problem").isNotNull()).select(*columns), rejects).count()
@@ -139,3 +121,15 @@ def rejects_beside(output: Files) -> str:
     if not isinstance(output, str):
         raise ValueError("A table of files has no path to put the rejects beside; name one.")
     return f"{output.rstrip('/')}-rejected"
+
+
+def _write_extract(parsed: DataFrame, file: str, columns: Sequence[str], output: str, rejects: str | None) -> DataFrame:
+    """One parse gives both the events and the malformed files."""
+    spark = parsed.sparkSession
+    parsed = scratch_table(parsed.select(*dict.fromkeys([file, "problem", "is_event", *columns])), "events")
+    run_together(
+        spark,
+        lambda: set_aside(parsed, [file, "problem"], rejects or rejects_beside(output)),
+        lambda: write_csv(parsed.where("is_event").select(*columns), output),
+    )
+    return read_written_extract(spark, output, columns)

@@ -29,6 +29,7 @@ QUOTED_BODY = '"(?>[^"]*)(?:""(?>[^"]*))*+'
 FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 USUAL_RECORD_BYTES = 512
+RECORDS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -40,11 +41,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
         return F.to_json(field.name) if isinstance(field.dataType, ArrayType) else F.col(field.name)
 
     texts = rows.select([as_text(field).alias(field.name) for field in rows.schema])
-    replace_output(texts.withColumnsRenamed(HEADER_NAMES), path, "csv", **DIALECT)
+    replace_output(texts.withColumnsRenamed(HEADER_NAMES), path, "csv", maxRecordsPerFile=RECORDS_PER_FILE, **DIALECT)
 
 
 def read_written_extract(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Events that ``write_csv`` wrote to its end. Files of any size are streamed."""
+    """Events that ``write_csv`` has just written. Files of any size are streamed."""
     schema = ", ".join(f"{HEADER_NAMES.get(name, name)} string" for name in columns)
     texts = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, **DIALECT).csv(path)
     return texts.toDF(*columns).fillna("").withColumns(_typed_columns())

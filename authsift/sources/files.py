@@ -4,14 +4,18 @@ Wherever a job takes a folder, it also takes such a table. Sites with millions o
 them packed in Parquet, and ``content`` may then be text as well as bytes, and ``size`` absent.
 """
 
+import re
 from collections.abc import Callable
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from authsift.session import shuffle_partitions
-from authsift.sources.storage import absolute_path, is_file
+from authsift.sources.storage import absolute_path, is_file, walk
 from authsift.sources.tables import load_table
 
 Files = str | DataFrame
@@ -21,25 +25,62 @@ LARGE_FILE_BYTES = "spark.authsift.largeFileBytes"
 DEFAULT_LARGE_FILE_BYTES = 8 << 20
 CONTENT_COLUMNS = ("file_text", "file_bytes", "csv_text")
 
+# The names of files and folders that Spark's listing passes over.
+HIDDEN_FROM_SPARK = r"(?:\A|/)[_.]|\._COPYING_(?:/|$)"
+
 
 def read_files(spark: SparkSession, source: Files) -> DataFrame:
-    """All files below a folder, with paths relative to it. Spark lists no empty and no hidden files."""
-    return spread(source) if isinstance(source, DataFrame) else _load(spark, spark.read, source)
+    """All files below a folder, empty and hidden ones included, with paths relative to it."""
+    if isinstance(source, DataFrame):
+        return spread(source)
+    return visible_files(spark, spark.read, source).unionByName(passed_over_files(spark, source))
+
+
+def read_documents(spark: SparkSession, source: Files) -> DataFrame:
+    """Like ``read_files``, for jobs that take files of any size."""
+    files = read_files(spark, source)
+    return leave_large_in_place(files) if "location" in files.columns else files
+
+
+def leave_large_in_place(files: DataFrame) -> DataFrame:
+    """Give each file either its ``content`` or, if it is large, only the ``location`` to read ranges from."""
+    is_small = F.col("size") <= large_file_bytes(files.sparkSession)
+    small, large = files.where(is_small).drop("location"), files.where(~is_small).drop("content")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def visible_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
+    described = [F.expr("modificationTime AS modified_at"), F.expr("length AS size")]
+    files = files.select(_relative_path(spark, path), *described, F.expr("_metadata.file_path AS location"), "content")
+    return files.where((F.col("size") > 0) & ~F.col("file_path").rlike(HIDDEN_FROM_SPARK))
 
 
-def watch_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The files of ``read_files`` as a stream. Each is taken once, so it must appear complete."""
-    # By default Spark would pass over a file whose modification time is a week behind the newest.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _load(spark, reader, folder)
+def passed_over_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that Spark's readers do not list, because they are empty or by their names. Tasks open them."""
+    found = [
+        (name, status.getModificationTime(), status.getLen(), status.getPath().toUri().toString())
+        for name, status in walk(spark, path)
+        if re.search(HIDDEN_FROM_SPARK, name) or not status.getLen()
+    ]
 
+    @F.udf("binary", useArrow=False)
+    def content_at(location: str | None) -> bytes:
+        if location is None:
+            return b""
+        with open_location(location) as file:
+            return file.read()
 
-def read_pieces(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """UTF-8 files of any size, read by many tasks each, as one ``piece`` of text per ``ending``."""
-    pieces = spark.read.text(folder, lineSep=ending, recursiveFileLookup=True)
-    return pieces.select(_relative_path(spark, folder), F.concat("value", F.lit(ending)).alias("piece"))
+    files = spark.createDataFrame(found, "file_path string, modified_at bigint, size bigint, location string")
+    content = content_at(F.when(F.col("size") > 0, F.col("location")))
+    files = files.withColumns({"modified_at": F.timestamp_millis("modified_at"), "content": content})
+    return files if found else files.limit(0)
+
+
+def open_location(location: str) -> pa.NativeFile:
+    """Open a file inside a task, through Arrow's file systems: local, HDFS, S3, GCS or Azure."""
+    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="%:/@"))
+    return file_system.open_input_file(path)
 
 
 def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,10 +88,14 @@ def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return load_table(spark, data_dir, name).withColumnsRenamed(dict.fromkeys(CONTENT_COLUMNS, "content"))
 
 
-def is_log_file(suffix: str = ".xml") -> Column:
-    """A visible file with that ending directly in the folder. Other files of a folder are never opened."""
+def is_log_file() -> Column:
+    """A visible XML file directly in the folder. Other files of a folder are never opened."""
     path = F.col("file_path")
-    return path.endswith(suffix) & ~path.contains("/") & ~path.startswith(".")
+    return path.endswith(".xml") & ~path.contains("/") & ~path.startswith(".")
+
+
+def large_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_FILE_BYTES, str(DEFAULT_LARGE_FILE_BYTES)))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -66,21 +111,15 @@ def in_pieces(files: DataFrame, divide: Callable[[DataFrame, int], DataFrame]) -
 
     ``divide(large files, bytes per piece)`` does the cutting, which is far cheaper than parsing.
     """
-    limit = int(files.sparkSession.conf.get(LARGE_FILE_BYTES, str(DEFAULT_LARGE_FILE_BYTES)))
+    limit = large_file_bytes(files.sparkSession)
     size = F.col("size") if "size" in files.columns else F.coalesce(F.octet_length("content"), F.lit(0))
     large = files.where(size > limit)
-    if files.isStreaming or not large.count():
+    if not large.count():
         return files
     pieces = divide(large, limit // 8).repartition(shuffle_partitions(files.sparkSession))
     return files.where(size <= limit).select(pieces.columns).unionByName(pieces)
 
 
-def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
-    modified_at, size = F.col("modificationTime").alias("modified_at"), F.col("length").alias("size")
-    return files.select(_relative_path(spark, path), modified_at, size, "content")
-
-
 def _relative_path(spark: SparkSession, root: str) -> Column:
     """Taken from the metadata column, so that filters on it prune the file listing."""
     depth = absolute_path(spark, root).rstrip("/").count("/") - is_file(spark, root)

@@ -1,15 +1,15 @@
-"""Canonical events from XML and binary log files, from forwarded messages and from the remains of broken files."""
+"""Canonical events from XML log files, from forwarded messages and from the remains of broken files."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
+from authsift.events import EVENT_FIELDS
 from authsift.functions.event_fields import with_event_fields
-from authsift.sources.evtx import rendered_records
-from authsift.sources.files import is_log_file, read_pieces, spread
-from authsift.sources.xml_records import document_records, malformed_documents, message_records
+from authsift.sources.files import is_log_file, spread
+from authsift.sources.xml_records import chunked_records, document_records, malformed_documents, message_records
+from authsift.sources.xml_segments import join_pieces
 
 EVENT_START = r"Event[>/ \t\r\n]"
 FRAGMENT = rf"<{EVENT_START}(?:[^<]++|<(?!{EVENT_START}|/Event>))*+(?:</Event>)?"
@@ -26,26 +26,9 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -
     return with_event_fields(records).withColumnRenamed("raw_event", "xml_text")
 
 
-def parse_evtx_files(files: DataFrame) -> DataFrame:
-    """One row per event of binary logs, and one with a ``problem`` per unreadable chunk or record."""
-    rendered = rendered_records(files).withColumnRenamed("problem", "damage")
-    events = with_event_fields(
-        message_records(rendered, "xml_text", ["file_path", "chunk_no", "damage"], with_raw=True)
-    )
-    return events.select("file_path", "chunk_no", F.coalesce("damage", "problem").alias("problem"), *EVENT_COLUMNS)
-
-
-def parse_large_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per event, or fragment with a ``problem``, of UTF-8 exports that are too large for one task.
-
-    No task sees a whole document, so a file gets no verdict, and an event inside a comment counts.
-    """
-    pieces = read_pieces(spark, folder, "</Event>").where(is_log_file())
-    fragments = pieces.select("file_path", F.explode(_fragments("piece")).alias("fragment"))
-    # An empty element has no end tag, so whatever follows it is not part of it.
-    fragments = fragments.withColumn("fragment", F.regexp_replace("fragment", r"(?s)\A(<[^>]*/>).*", "$1"))
-    events = with_event_fields(message_records(fragments, "fragment", ["file_path"], with_raw=True))
-    return events.select("file_path", "problem", *EVENT_COLUMNS)
+def parse_pieces(pieces: DataFrame) -> DataFrame:
+    """Like ``parse_documents``, for files that are stored as rows of ``large_log_pieces``."""
+    return with_event_fields(chunked_records(join_pieces(pieces, ["file_id"]), ["file_id"], with_raw=True))
 
 
 def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:

@@ -1,13 +1,19 @@
 """Result tables on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authsift.session import materialize, work_folder
+
 FINISHED_MARKER = "_SUCCESS"
 ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-SPARK_OUTPUT_PREFIXES = ("part-", "_", ".")
+# The names of what a Spark write leaves beside its data, and of all that it leaves.
+BOOKKEEPING = r"_SUCCESS|_temporary|\.spark-staging-[^/]+|\.[^/]+\.crc"
+SPARK_OUTPUT = re.compile(rf"part-\d{{5,}}[-.].+|{BOOKKEEPING}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -37,10 +43,30 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def delete_on_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this run made deleted when the application ends."""
-    file_system, location = _resolve(spark, own_folder)
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, JavaObject]]:
+    """The relative path and the Hadoop status of every file below a folder."""
+    file_system, location = _resolve(spark, path)
+    folders = [("", location)]
+    for prefix, folder in folders:
+        for status in file_system.listStatus(folder):
+            entry = status.getPath()
+            if status.isDirectory():
+                folders.append((f"{prefix}{entry.getName()}/", entry))
+            else:
+                yield prefix + entry.getName(), status
+
+
+def scratch_table(rows: DataFrame, purpose: str, **options) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in shared storage, which is deleted when the application ends.
+
+    Unlike a checkpoint it is compressed, and its readers skip the columns and rows that they do not need.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark, purpose)
+    rows.write.options(**options).parquet(path)
+    file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -50,15 +76,18 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def has_foreign_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds anything but the output, finished or not, of a Spark write."""
-    if is_finished(spark, path):
-        return False
-    return any(not name.startswith(SPARK_OUTPUT_PREFIXES) for name in list_names(spark, path))
+    return not all(map(SPARK_OUTPUT.fullmatch, list_names(spark, path)))
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
-    """Write ``rows`` in place of an earlier result, even if there are none. Other files are never replaced."""
+    """Write ``rows`` in place of an earlier result, even if there are none. Other files are never replaced.
+
+    The earlier result stays until all the new rows are computed, so a job that fails leaves it in force.
+    """
     if has_foreign_files(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
+    if is_finished(rows.sparkSession, path):
+        rows = materialize(rows)
     rows.write.mode("overwrite").format(file_format).options(**ALWAYS_MARK, **options).save(path)
 
 

@@ -11,6 +11,7 @@ SCHEMAS = {
     "log_files": "file_id bigint, file_path string, modified_at timestamp, file_text string",
     "log_file_changes": "change_id bigint, file_path string, changed_at timestamp, removed boolean, file_text string",
     "log_blobs": "blob_id bigint, file_path string, file_bytes binary",
+    "large_log_pieces": "piece_id bigint, file_id bigint, piece_no int, piece_text string",
     "extract_files": "extract_id bigint, file_path string, csv_text string",
     "geo_prefixes": (
         "list_pos bigint, ip_prefix string, country string, region string, city string, lat double, lon double"

@@ -8,10 +8,10 @@ batches. It only lifts texts out of the tree; what they mean is in ``authsift.fu
 import codecs
 import gc
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from xml.etree import ElementTree
+from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from authsift.sources.files import in_pieces
+from authsift.operators.skew import lookup_join
+from authsift.operators.stacking import union
+from authsift.session import materialize, shuffle_partitions
+from authsift.sources.files import large_file_bytes, open_location
+from authsift.sources.storage import scratch_table
+from authsift.sources.xml_segments import cut_segments
 
 # Texts are trimmed. The Data elements are listed last to first, with their names in lower case.
 RECORD = pa.schema(
@@ -36,11 +41,11 @@ RECORD = pa.schema(
         "data_values": pa.list_(pa.string()),
     }
 )
-PIECE = pa.schema({"content": pa.binary()})
 NO_TEXTS = ("", "", "", "", "", [], [])
 ROWS_PER_BATCH = 5_000
+DECLARATION_BYTES = 1024
 
-BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 DECLARES_LATIN_1 = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["'](?i:iso-8859-1)["']""")
 EVENT_TAG = re.compile(
     r"""<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>|(/?)Event(?=[\s/>])(?:[^>"']+|"[^"]*"|'[^']*')*+>)""", re.DOTALL
@@ -51,14 +56,25 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     """The ``keep`` columns and a ``RECORD`` for each event, at any depth, in the files' ``content``.
 
     A file without events has one row with ``is_event`` false. If it is undecodable or not well-formed,
-    that row's ``problem`` says why.
+    that row's ``problem`` says why. Files that have a ``location`` instead are read by many tasks each.
     """
+    if "location" not in files.columns:
+        return _explode(files, "content", keep, partial(_document, with_raw=with_raw))
+    records = document_records(files.where("location IS NULL").drop("location"), keep, with_raw)
+    if (large := files.where("location IS NOT NULL")).select("location").isEmpty():
+        return records
+    return union([records, chunked_records(_read_chunks(large), [*keep, "location"], with_raw).drop("location")])
 
-    def divide(large: DataFrame, piece_size: int) -> DataFrame:
-        pieces = _explode(large, "content", keep, partial(_pieces, size=piece_size), PIECE)
-        return pieces.withColumn("content", F.col("content").cast(files.schema["content"].dataType))
 
-    return _explode(in_pieces(files, divide), "content", keep, partial(_document, with_raw=with_raw))
+def chunked_records(chunks: DataFrame, keys: Sequence[str], with_raw: bool = False) -> DataFrame:
+    """The same as ``document_records``, for files that come as a ``text`` per ``chunk_no``. ``keys`` name a file."""
+    segments, broken = cut_segments(chunks, keys)
+    parsed = _explode(segments, "content", keys, partial(_document, with_raw=with_raw))
+    records = scratch_table(union([parsed, broken]), "records")
+    verdicts = records.groupBy(*keys).agg(F.min("problem").alias("problem"), F.count_if("is_event").alias("events"))
+    barren = materialize(verdicts.where("problem IS NOT NULL OR events = 0").drop("events"))
+    events = lookup_join(records.where("is_event"), barren.select(*keys), keys, "anti")
+    return union([events, barren.withColumn("is_event", F.lit(False))])
 
 
 def message_records(messages: DataFrame, column: str, keep: Sequence[str], with_raw: bool = False) -> DataFrame:
@@ -77,9 +93,7 @@ def malformed_documents(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _explode(files, "content", keep, _malformed)
 
 
-def _explode(
-    rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]], layout: pa.Schema = RECORD
-) -> DataFrame:
+def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, records = [], []
@@ -89,8 +103,8 @@ def _explode(
                 sources += [index] * len(found)
                 if len(records) >= ROWS_PER_BATCH or (records and index == len(batch) - 1):
                     kept = [batch[name].take(sources) for name in keep]
-                    parsed = pa.array(records, pa.struct(layout)).flatten()
-                    yield pa.record_batch(kept + parsed, names=[*keep, *layout.names])
+                    parsed = pa.array(records, pa.struct(RECORD)).flatten()
+                    yield pa.record_batch(kept + parsed, names=[*keep, *RECORD.names])
                     sources, records = [], []
 
     def without_cycle_collection(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +115,7 @@ def _explode(
         finally:
             gc.enable()
 
-    schema = StructType([*(rows.schema[name] for name in keep), *from_arrow_schema(layout)])
+    schema = StructType([*(rows.schema[name] for name in keep), *from_arrow_schema(RECORD)])
     return rows.select(*keep, column).mapInArrow(without_cycle_collection, schema)
 
 
@@ -137,19 +151,26 @@ def _malformed(content: str | bytes | None) -> list[tuple]:
     return []
 
 
-def _pieces(content: str | bytes, size: int) -> list[tuple]:
-    """Small documents that together hold a well-formed document's events. Any other stays as it is."""
-    try:
-        text = _decode(content)
-        _check(text)
-    except (ElementTree.ParseError, UnicodeError):
-        return [(content,)]
-    pieces, reached = defaultdict(list), 0
-    for start, end in [] if _has_declarations(text) else _event_spans(text):
-        if start >= reached:
-            pieces[start // size].append(text[start:end])
-            reached = end
-    return [(f"<Events>{''.join(events)}</Events>",) for events in pieces.values()] or [(content,)]
+def _read_chunks(files: DataFrame) -> DataFrame:
+    size = max(large_file_bytes(files.sparkSession) // 16 * 2, 4)
+
+    @F.udf("string", useArrow=False)
+    def read_chunk(location: str, chunk_no: int) -> str | None:
+        """The characters that end in the chunk's bytes; null if there are bad ones."""
+        with open_location(location) as file:
+            start = max(chunk_no * size - 4, 0)
+            decoder = codecs.getincrementaldecoder(_encoding(file.read_at(DECLARATION_BYTES, 0)))("ignore")
+            decoder.decode(file.read_at(chunk_no * size - start, start))
+            decoder.errors = "strict"
+            try:
+                text = decoder.decode(file.read_at(size, chunk_no * size), (chunk_no + 1) * size >= file.size())
+            except UnicodeError:
+                return None
+        return text if chunk_no else text.removeprefix("\ufeff")
+
+    chunks = files.drop("content").withColumn("chunk_no", F.expr(f"explode(sequence(0, (size - 1) div {size}))"))
+    dealt = chunks.repartition(shuffle_partitions(files.sparkSession), "location", "chunk_no")
+    return dealt.withColumn("text", read_chunk("location", "chunk_no"))
 
 
 def _check(text: str) -> None:
@@ -162,8 +183,12 @@ def _check(text: str) -> None:
 def _decode(content: str | bytes | None, errors: str = "strict") -> str:
     if not isinstance(content, bytes):
         return content or ""
-    marked = (encoding for mark, encoding in BYTE_ORDER_MARKS.items() if content.startswith(mark))
-    return content.decode(next(marked, "latin-1" if DECLARES_LATIN_1.match(content) else "utf-8"), errors)
+    return content.decode(_encoding(content), errors).removeprefix("\ufeff")
+
+
+def _encoding(beginning: bytes) -> str:
+    marked = (encoding for mark, encoding in BYTE_ORDER_MARKS.items() if beginning.startswith(mark))
+    return next(marked, "latin-1" if DECLARES_LATIN_1.match(beginning) else "utf-8")
 
 
 def _parse(text: str) -> ElementTree.Element:
@@ -201,12 +226,21 @@ def _raw_events(text: str, events: list[ElementTree.Element]) -> list[str]:
 
 
 def _printed(event: ElementTree.Element) -> str:
-    """An event that is nested too deeply to print keeps its fields but no text, and the run goes on."""
-    try:
-        with_tail = ElementTree.tostring(event, encoding="unicode")
-    except RecursionError:
-        return ""
-    return with_tail[: with_tail.rindex(">") + 1]
+    """Without namespaces, and without recursion, since an event may be nested to any depth."""
+    parts, pending = [], [event]
+    while pending:
+        if isinstance(item := pending.pop(), str):
+            parts.append(item)
+            continue
+        names = sorted(item.attrib, key=lambda name: "}" not in name)
+        attributes = {name.rpartition("}")[2]: quoteattr(item.get(name)) for name in names}
+        parts += ["<", item.tag, *(f" {name}={value}" for name, value in attributes.items()), ">", _escaped(item.text)]
+        pending += [f"</{item.tag}>{'' if item is event else _escaped(item.tail)}", *reversed(item)]
+    return "".join(parts)
+
+
+def _escaped(text: str | None) -> str:
+    return escape(text or "", {"\r": "&#13;"})
 
 
 def _has_declarations(text: str) -> bool:

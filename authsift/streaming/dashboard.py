@@ -19,7 +19,7 @@ from authsift.session import materialize
 from authsift.sources.storage import UpsertTable, VersionedTable
 from authsift.streaming.detection import ONE_HOUR, RECENT_FAILURE_SCHEMA
 from authsift.streaming.feed import is_end
-from authsift.streaming.ingest import first_sightings
+from authsift.streaming.ingest import thinned
 from authsift.streaming.ordering import clocked, set_aside_unpunctual
 from authsift.streaming.runner import StreamRun
 
@@ -55,7 +55,7 @@ def failures_per_minute(run: StreamRun, feed: DataFrame, tolerance: timedelta =
 def live_totals(run: StreamRun, feed: DataFrame) -> Callable[[], DataFrame]:
     """Replace the one row of exact totals after every batch. Every row counts, however late."""
     events = fill_blanks(feed.where(~is_end()))
-    new_values = first_sightings(by_flag(events, keep_blank=True).select(FLAG_KEY), FLAG_KEY)
+    new_values = thinned(by_flag(events, keep_blank=True).select(FLAG_KEY), FLAG_KEY).dropDuplicates(FLAG_KEY)
     totals = union([events.select("event_type", "event_time"), new_values]).agg(
         F.count("event_type").alias("total_events"),
         F.count_if(is_failure()).alias("total_failures"),

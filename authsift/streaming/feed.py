@@ -4,9 +4,13 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from authsift.functions.times import elapsed, micros
+from authsift.sources.files import is_log_file, leave_large_in_place, passed_over_files, visible_files
+from authsift.sources.storage import exists, read_table
 from authsift.sources.tables import SCHEMAS
+from authsift.streaming.runner import StreamRun
 
 END_OF_FEED = datetime(9000, 1, 1, tzinfo=UTC)
 
@@ -15,10 +19,26 @@ def read_feed(
     spark: SparkSession, folder: str, table: str = "auth_events", max_files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream with the declared schema of ``auth_events`` or ``event_messages``, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, max_files_per_batch).schema(SCHEMAS[table]).parquet(folder)
+
+
+def watch_files(run: StreamRun, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The log files of ``read_documents`` as a stream. Each is taken once, so it must appear complete.
+
+    The few that Spark's listing passes over are looked for by the run, and join the stream through a table.
+    """
+    spark, noted_path = run.spark, run.path("passed_over")
+    visible = leave_large_in_place(visible_files(spark, _reader(spark, max_files_per_batch), folder))
+
+    def note_new_files() -> None:
+        found = leave_large_in_place(passed_over_files(spark, folder)).where(is_log_file())
+        new = found.join(read_table(spark, noted_path, "file_path string"), "file_path", "anti")
+        if not exists(spark, noted_path) or not new.select("file_path").isEmpty():
+            new.write.mode("append").parquet(noted_path)
+
+    run.repeat(note_new_files)
+    noted = _reader(spark).schema(visible.schema).parquet(noted_path)
+    return visible.where(is_log_file()).unionByName(noted)
 
 
 def close_feed(spark: SparkSession, folder: str) -> None:
@@ -37,3 +57,9 @@ def is_end() -> Column:
 def is_punctual(tolerance: timedelta) -> Column:
     """Whether the event has a time, and one within ``tolerance`` of its arrival, either way."""
     return F.coalesce(F.abs(elapsed("event_time", "received_at")) <= micros(tolerance), F.lit(False))
+
+
+def _reader(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    # By default Spark would pass over a file whose modification time is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader

@@ -6,28 +6,40 @@ Every job starts its queries in a ``StreamRun`` and returns a function that read
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authsift.events import EVENT_COLUMNS, fill_blanks
+from authsift.session import cached
 from authsift.sources.files import is_log_file
 from authsift.sources.logs import parse_documents
+from authsift.sources.storage import read_table, replace_output
 from authsift.streaming.feed import is_punctual
 from authsift.streaming.ordering import set_aside_unpunctual, with_watermark
 from authsift.streaming.runner import StreamRun
 
-SALTS = 32
+EXTRACT_SCHEMA = (
+    "file_path string, event_time timestamp, event_id int, event_type string, username string, ip string, "
+    "status string, raw_event string, problem string"
+)
 
 
 def extract_events(run: StreamRun, files: DataFrame) -> Callable[[], DataFrame]:
     """Append the events of each log file in a stream of files, such as ``watch_files``, exactly once.
 
-    Malformed files are reported in the same commit, in the table's partition ``is_event=false``.
+    Malformed files are reported in the same write, as rows with a ``problem``. A repeated batch replaces its rows.
     """
-    parsed = parse_documents(files.where(is_log_file()), with_raw=True)
-    rows = parsed.where(F.col("is_event") | F.col("problem").isNotNull())
-    read = run.append("extract", rows.select("file_path", *EVENT_COLUMNS, "problem", "is_event"), "is_event")
-    return lambda: read().where("is_event").select("file_path", *EVENT_COLUMNS)
+    path = run.path("extract")
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            rows = parse_documents(batch, with_raw=True).where("is_event OR problem IS NOT NULL")
+            replace_output(rows.select("file_path", *EVENT_COLUMNS, "problem"), f"{path}/batch={batch_no}", "parquet")
+
+    run.for_each_batch("extract", files.where(is_log_file()), append)
+    return lambda: read_table(run.spark, path, EXTRACT_SCHEMA).where("problem IS NULL").drop("problem", "batch")
 
 
 def dedupe_events(
@@ -37,11 +49,16 @@ def dedupe_events(
     set_aside_unpunctual(run, feed, tolerance)
     events = fill_blanks(feed.where(is_punctual(tolerance))).select(EVENT_COLUMNS)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*events.drop("event_time").columns)), 256))
-    firsts = first_sightings(with_watermark(events.withColumn("digest", digest), tolerance), ["event_time", "digest"])
+    keys = ["event_time", "digest"]
+    firsts = with_watermark(thinned(events.withColumn("digest", digest), keys), tolerance).dropDuplicates(keys)
     return run.append("events", firsts.drop("digest"))
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``dropDuplicates``, which has no partial step on streams: a salted pass thins out frequent keys first."""
-    salted = stream.withColumn("salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats within each Arrow batch. On streams ``dropDuplicates`` has no such step before its shuffle."""
+
+    def first_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+        return batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(lambda batches: map(first_rows, batches), stream.schema)

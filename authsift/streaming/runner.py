@@ -1,12 +1,14 @@
 """Starting the queries of a streaming job, and the folder that holds its tables and checkpoints."""
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from authsift.session import configured
 from authsift.sources.storage import is_local
 
 logger = logging.getLogger(__name__)
@@ -39,6 +41,8 @@ class StreamRun:
         self.spark, self.interval = spark, interval
         self._folder, self._state_partitions = folder, state_partitions
         self.queries: list[StreamingQuery] = []
+        self._chores: list[Callable[[], None]] = []
+        self._reported: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         return f"{self._folder}/{table}"
@@ -56,11 +60,22 @@ class StreamRun:
         """Call ``step`` for each batch. After a stop, the last batch may come again with the same number."""
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(step))
 
+    def repeat(self, chore: Callable[[], None]) -> None:
+        """Do ``chore`` now, and once per interval while ``wait`` runs."""
+        chore()
+        self._chores.append(chore)
+
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
+        chores_done = time.monotonic()
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+                for query in self.queries:
+                    self._report_missed_rows(query)
+                if self.interval and time.monotonic() - chores_done >= self.interval.total_seconds():
+                    chores_done = time.monotonic()
+                    for chore in self._chores:
+                        chore()
         finally:
             self.stop()
 
@@ -68,9 +83,15 @@ class StreamRun:
         while self.queries:
             query = self.queries.pop()
             query.stop()
-            operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-            if any(operator.numRowsDroppedByWatermark for operator in operators):
-                logger.error("The job in %s missed rows: its feed was not in the order of arrival.", self._folder)
+            self._report_missed_rows(query)
+
+    def _report_missed_rows(self, query: StreamingQuery) -> None:
+        for batch in query.recentProgress:
+            missed = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if missed and batch.batchId > self._reported.get(query.id, -1):
+                self._reported[query.id] = batch.batchId
+                message = "Batch %d of the job in %s missed at least %d rows: its feed was not in the order of arrival."
+                logger.error(message, batch.batchId, self._folder, missed)
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.interval:
@@ -83,16 +104,5 @@ class StreamRun:
         if self._state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         # A query copies the session's settings as it starts.
-        previous = {key: conf.get(key, None) for key in settings}
-        try:
-            self._configure(settings)
+        with configured(self.spark, settings):
             self.queries.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start())
-        finally:
-            self._configure(previous)
-
-    def _configure(self, settings: dict[str, str | None]) -> None:
-        for key, value in settings.items():
-            if value is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, value)

@@ -108,7 +108,7 @@ def event_of(element) -> dict:
 
 def document_events(text: str | None) -> list[dict]:
     document = dom(text)
-    return [event_of(element) for element in document.getElementsByTagName("Event")] if document else []
+    return [event_of(element) for element in document.getElementsByTagNameNS("*", "Event")] if document else []
 
 
 def message_events(messages: list[dict]) -> list[dict]:

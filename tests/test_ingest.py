@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -12,8 +13,9 @@ from authsift.jobs import extract
 from authsift.plans import ingest, reports
 from authsift.session import configured
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
-from authsift.sources.files import LARGE_FILE_BYTES, read_files
+from authsift.sources.files import LARGE_FILE_BYTES, read_documents, read_files
 from authsift.sources.logs import parse_messages
+from authsift.sources.storage import replace_table
 from authsift.sources.tables import load_table
 from tests import brute_force, made_up
 from tests.brute_force import FIELDS
@@ -159,38 +161,75 @@ def test_failures_by_host(spark, any_dir):
     assert_same_rows(reports.failures_by_host(spark, any_dir), expected)
 
 
-def test_a_real_folder_is_extracted_and_its_malformed_files_reported(spark, odd_dir, tmp_path, caplog):
-    logs = write_files(tmp_path / "my logs", made_up.odd_log_texts())
-    assert_same_rows(extract.extract_events(spark, logs, f"{tmp_path}/extract"), ingest.extract_events(spark, odd_dir))
-    rejected = spark.read.parquet(f"{tmp_path}/extract-rejected")
-    assert {row.file_path for row in rejected.collect()} == {"broken.xml", "rootless.xml"}
-    assert "Set aside 2" in caplog.text
+def test_a_real_folder_gives_what_its_packed_table_gives(spark, either_route, tmp_path, caplog):
+    texts = made_up.odd_log_texts() | {"_dc 1+é.xml": "<Event/>", "_cut.xml": "<Event>", "_old/a.xml": "", "0.xml": ""}
+    logs = write_files(tmp_path / "my logs", texts)
+    packed = spark.createDataFrame(list(texts.items()), "file_path string, content string")
+    events, rejects, audits = [], [], []
+    for name, source in {"packed": packed, "extract": logs}.items():
+        events.append(extract.extract_events(spark, source, f"{tmp_path}/{name}").drop("raw_event"))
+        rejects.append(sorted(row.file_path for row in spark.read.parquet(f"{tmp_path}/{name}-rejected").collect()))
+        audits.append(records(audit_files(read_documents(spark, source))))
+    assert_same_rows(*events)
+    assert_same_rows(*audits)
+    assert len(audits[0]) == len(texts)
+    malformed = sorted(name for name in texts if brute_force.is_log_file(name) and not brute_force.dom(texts[name]))
+    assert rejects == [malformed, malformed]
+    assert f"Set aside {len(malformed)}" in caplog.text
     headers = {part.read_text().partition("\n")[0] for part in (tmp_path / "extract").glob("*.csv")}
     assert headers == {"timestamp,event_id,event_type,username,ip,status,raw_event"}
-    verdicts = Counter(row.verdict for row in audit_files(read_files(spark, logs)).collect())
-    assert verdicts == {"ok": 7, "no_events": 1, "malformed": 2, "skipped": 4}
 
 
-def test_a_large_export_is_split_over_tasks_with_nothing_lost_or_doubled(spark, tmp_path):
-    events = "".join(map(made_up.event_xml, made_up.odd_logins()))
-    text = f"<Events>{events}<Event/>{made_up.BROKEN_EVENTS[1]}{events}<Event /></Events>"
-    logs = write_files(tmp_path / "logs", {"large.xml": text, "archive/old.xml": text})
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
-        stored = extract.extract_large_files(spark, logs, f"{tmp_path}/extract")
-    expected = brute_force.document_events(text.replace(made_up.BROKEN_EVENTS[1], ""))
-    assert_same_rows(stored.drop("raw_event"), pick(expected, *FIELDS))
-    assert len(stored.inputFiles()) > 10
-    assert spark.read.parquet(f"{tmp_path}/extract-rejected").count() == 1
+def events_of_pieces(pieces: list[dict]) -> list[dict]:
+    in_order = sorted(pieces, key=lambda piece: (piece["piece_no"], piece["piece_id"]))
+    return [
+        event | {"file_id": file_id}
+        for (file_id,), own in brute_force.group(in_order, "file_id").items()
+        for event in brute_force.document_events("".join(piece["piece_text"] for piece in own))
+    ]
+
 
+@pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
+def test_extract_large_files(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    rows, expected = records(ingest.extract_large_files(spark, folder)), table(folder, "large_log_pieces")
+    assert_same_rows(pick(rows, "file_id", *FIELDS), pick(events_of_pieces(expected), "file_id", *FIELDS))
+    parsed_again = [brute_force.event_of(brute_force.message_root(row["raw_event"])) for row in rows]
+    assert pick(parsed_again, *FIELDS) == pick(rows, *FIELDS)
 
-def test_one_large_file_among_small_ones_is_parsed_by_many_tasks(spark, tmp_path):
+
+def test_borders_anywhere_change_neither_events_nor_verdicts(spark, tmp_path):
+    # Made-up exports, most of them deliberately corrupted at a random place.
+    draw, event = random.Random(2), made_up.event_xml(made_up.login(0))
+    hiding = [f"<!-- {event} <![CDATA[ -<?a -->", f"<![CDATA[{event}<!--]]]>", f"<?note {event} ?>", "text &amp; more"]
+    flaws = ["", "", "", "&", "<b>", "</b>", "<!--", "--", "]]>", "</Events><Events>", "<", "\x01"]
+    prologs = ["", "<?xml version='1.0'?><!-- <a> -->", "<!DOCTYPE Events [<!ENTITY e '<b>'>]>"]
+    wrapped = [f"<Day n='>'>{event}</Day>", "<p:Event></p:Event>"]
+    pieces, malformed = [], set()
+    for file_id in range(300):
+        body = "".join(draw.choices([*made_up.ODD_EVENTS, *hiding, *wrapped], k=8))
+        text = f"{draw.choice(prologs)}<Events xmlns:p='urn:p'>{body}</Events><!-- <end> -->"
+        at, size = draw.randrange(30, len(text)), draw.randint(1, 5)
+        text = text[:at] + draw.choice(flaws) + (text[at:] if file_id % 20 else "")
+        numbers = accumulate(draw.choices([0, 1, 1, 9], k=len(text)))
+        for number, start in zip(numbers, range(0, len(text), size)):
+            piece = {"piece_id": len(pieces), "file_id": file_id, "piece_no": number}
+            pieces.append(piece | {"piece_text": text[start : start + size]})
+        malformed |= set() if brute_force.dom(text) else {file_id}
+    stored = load_table(spark, made_up.write_tables(tmp_path, large_log_pieces=pieces[::-1]), "large_log_pieces")
+    events = extract.extract_pieces(stored, f"{tmp_path}/extract").drop("raw_event")
+    assert_same_rows(events, pick(events_of_pieces(pieces), "file_id", *FIELDS))
+    assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/extract-rejected").collect()} == malformed
+
+
+def test_one_large_file_among_small_ones_is_never_read_whole(spark, tmp_path):
     texts = {"large.xml": made_up.document(made_up.odd_logins()), "small.xml": "<Event/>"}
     logs = write_files(tmp_path / "logs", {name: text.encode("utf-16") for name, text in texts.items()})
-    with configured(spark, {LARGE_FILE_BYTES: "50000"}):
+    with configured(spark, {LARGE_FILE_BYTES: "50000", "spark.sql.sources.binaryFile.maxLength": "50000"}):
         stored = extract.extract_events(spark, logs, f"{tmp_path}/extract")
     expected = [event for text in texts.values() for event in brute_force.document_events(text)]
     assert_same_rows(stored.drop("raw_event"), pick(expected, *FIELDS))
-    assert len(stored.inputFiles()) > 8
+    assert len(stored.inputFiles()) > 1
 
 
 def test_hostile_documents_do_not_stop_the_run(spark, tmp_path):
@@ -200,7 +239,8 @@ def test_hostile_documents_do_not_stop_the_run(spark, tmp_path):
         "deep.xml": f"<Event xmlns:a='urn:a'>{'<b>' * 5000}{'</b>' * 5000}</Event>",
         "external.xml": "<!DOCTYPE a [<!ENTITY b SYSTEM 'prefix.xml'>]><Event>&b;</Event>",
     }
-    assert extract.extract_events(spark, write_files(tmp_path / "logs", texts), f"{tmp_path}/extract").count() == 2
+    events = extract.extract_events(spark, write_files(tmp_path / "logs", texts), f"{tmp_path}/extract")
+    assert sorted(row.raw_event.count("</b>") for row in events.collect()) == [0, 5000]
     assert spark.read.parquet(f"{tmp_path}/extract-rejected").select("file_path").collect() == [("external.xml",)]
 
 
@@ -210,16 +250,25 @@ def test_a_rerun_on_an_empty_folder_empties_the_extract(spark, tmp_path):
     assert extract.extract_events(spark, write_files(tmp_path / "none", {}), f"{tmp_path}/extract").count() == 0
 
 
-def test_other_files_are_never_replaced(spark, tmp_path):
-    logs = write_files(tmp_path / "logs", {"a.xml": "<Event/>"})
+@pytest.mark.parametrize("names", [["a.xml"], ["notes.txt", "_SUCCESS"], [".env"], ["_notes"], ["part-list.txt"]])
+def test_other_files_are_never_replaced(spark, tmp_path, names):
+    logs = write_files(tmp_path / "logs", dict.fromkeys(names, "<Event/>"))
     with pytest.raises(FileExistsError):
-        extract.extract_events(spark, logs, logs)
-    assert (tmp_path / "logs" / "a.xml").exists()
+        write_csv(spark.range(1), logs)
+    assert (tmp_path / "logs" / names[0]).exists()
+
+
+def test_a_failed_refresh_leaves_the_published_table(spark, tmp_path):
+    replace_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="refresh failed"):
+        replace_table(spark.range(5).where("assert_true(id < 4, 'refresh failed') IS NULL"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
-def test_collected_csv_files_are_reused_and_their_bad_records_set_aside(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("marker", [{}, {"_SUCCESS": ""}])
+def test_collected_csv_files_are_reused_and_their_bad_records_set_aside(spark, odd_dir, tmp_path, marker):
     files = table(odd_dir, "extract_files")
-    folder = write_files(tmp_path / "collected", {file["file_path"]: file["csv_text"] for file in files})
+    folder = write_files(tmp_path / "collected", {file["file_path"]: file["csv_text"] for file in files} | marker)
     events, reused = extract.load_or_extract(spark, None, folder)
     assert reused
     assert_same_rows(events, brute_force.extract_events(files))

@@ -11,16 +11,15 @@ import pytest
 from authsift import cli
 from authsift.analytics.anomalies import anomalous_ips
 from authsift.analytics.geo import map_points
-from authsift.sources.files import watch_files
 from authsift.sources.storage import UpsertTable
 from authsift.sources.tables import SCHEMAS, load_prefixes
 from authsift.streaming import dashboard, detection, ingest
-from authsift.streaming.feed import close_feed, read_feed
+from authsift.streaming.feed import close_feed, read_feed, watch_files
 from authsift.streaming.runner import StreamRun
 from tests import brute_force, made_up
 from tests import stream_expectations as expect
 from tests.brute_force import FIELDS
-from tests.helpers import assert_same_rows, pick, records, table, write_files
+from tests.helpers import assert_same_rows, pick, records, write_files
 
 DELIVERIES = 3
 
@@ -43,12 +42,13 @@ def logins():
 
 
 def play(spark, folder, job, rows, *arguments, name="auth_events") -> list[list[dict]]:
-    """The job's published rows after each delivery, the last of which ends the feed."""
+    """The job's published rows after each delivery, the last of which ends the feed. Later files look older."""
     inbox, published = write_files(folder / "inbox", {}), []
     ordered = sorted(rows, key=lambda row: row["received_at"])
     for number in range(DELIVERIES):
         delivery = ordered[number * len(rows) // DELIVERIES : (number + 1) * len(rows) // DELIVERIES]
         pq.write_table(made_up.arrow_table(name, delivery), f"{inbox}/{number}.parquet")
+        os.utime(f"{inbox}/{number}.parquet", (0, time.time() - number * 30 * 86_400))
         if number == DELIVERIES - 1:
             close_feed(spark, inbox)
             lose_last_commits(folder / "job")
@@ -130,20 +130,21 @@ def test_anomaly_scores_equal_those_of_a_batch_run(spark, tmp_path, logins):
 
 
 @pytest.mark.parametrize("max_files", [4, None])
-def test_a_watched_folder_is_extracted_exactly_once(spark, tmp_path, odd_dir, max_files):
-    texts = list(made_up.odd_log_texts().items())
+def test_a_watched_folder_is_extracted_exactly_once(spark, tmp_path, max_files):
+    texts = [("_a.xml", "<Event/>"), *made_up.odd_log_texts().items(), ("_b.xml", "<Event/>"), ("0.xml", "")]
     for arriving, days_old in ((texts[:6], 0), (texts[6:], 400)):
         logs = write_files(tmp_path / "logs", dict(arriving))
         for name, _ in arriving:
             os.utime(f"{logs}/{name}", (0, time.time() - days_old * 86_400))
         lose_last_commits(tmp_path / "job")
         run = StreamRun(spark, f"{tmp_path}/job")
-        read = ingest.extract_events(run, watch_files(spark, logs, max_files))
+        read = ingest.extract_events(run, watch_files(run, logs, max_files))
         run.wait()
-    expected = brute_force.folder_events(table(odd_dir, "log_files"))
+    expected = brute_force.folder_events([{"file_path": name, "file_text": text} for name, text in texts])
     assert_same_rows(read().drop("raw_event"), pick(expected, "file_path", *FIELDS))
     reported = spark.read.parquet(f"{tmp_path}/job/extract").where("problem IS NOT NULL")
-    assert {row.file_path for row in reported.collect()} == {"broken.xml", "rootless.xml"}
+    malformed = [name for name, text in texts if brute_force.is_log_file(name) and not brute_force.dom(text)]
+    assert sorted(row.file_path for row in reported.collect()) == sorted(malformed)
 
 
 def test_a_job_that_keeps_watching_reports_a_feed_out_of_order(spark, tmp_path, caplog):
