@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authsift.session import configured, work_folder
-from authsift.sources.storage import delete_on_exit
+from authsift.session import configured
+from authsift.sources.storage import scratch_table
 from authsift.sources.tables import table_path
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -33,9 +33,5 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
     The shuffle files behind it are freed at once, and the table when the application ends.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
-    with configured(spark, {FREE_SHUFFLE_FILES: "true"}):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    delete_on_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with configured(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
+        return scratch_table(rows, purpose, **{"compression": "zstd", "parquet.block.size": 16 << 20})
