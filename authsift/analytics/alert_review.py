@@ -14,7 +14,8 @@ from authsift.analytics.alerts import (
     Rule,
     Rules,
     alert_spans,
-    failures_by_flag,
+    rule_bursts,
+    stored_failures,
     window_of,
 )
 from authsift.events import COUNTERPART, FLAG_KEY, by_flag, is_failure, timed, timed_failures, timed_successes
@@ -24,7 +25,7 @@ from authsift.operators.intervals import stab
 from authsift.operators.ranking import number_rows
 from authsift.operators.running import running_totals
 from authsift.operators.sessions import merge_spans, within_sessions
-from authsift.operators.skew import Slices
+from authsift.operators.skew import Slices, fits_broadcast
 from authsift.operators.stacking import union
 from authsift.session import materialize
 
@@ -57,7 +58,7 @@ def sliding_counts(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
         at = F.col("happened") + F.when(expires, window_of(rules)).otherwise(0)
         return rows.withColumn("expires", F.explode(F.lit([False, True]))).withColumn("at", at)
 
-    failures = failures_by_flag(events, rules).withColumn("happened", F.unix_micros("event_time"))
+    failures = stored_failures(events, rules).withColumn("happened", F.unix_micros("event_time"))
     swept = running_totals(
         steps(failures.groupBy(*FLAG_KEY, "happened").count()),
         Slices.of(steps(failures), FLAG_KEY, ["at"]),
@@ -76,12 +77,16 @@ def sliding_counts(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
 
 def evidence(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """Each failed login inside an alert, with its raw XML and the number of the key's first such alert."""
-    records = failures_by_flag(events, rules).select(*FLAG_KEY, "record_id", F.unix_micros("event_time").alias("at"))
-    alerts = materialize(_intervals(events, rules, F.unix_micros("first_seen"), F.unix_micros("last_seen")))
+    failures = stored_failures(events, rules, "record_id")
+    records = failures.select(*FLAG_KEY, "record_id", F.unix_micros("event_time").alias("at"))
+    alerts = materialize(_intervals(failures, rules, F.unix_micros("first_seen"), F.unix_micros("last_seen")))
     covered = stab(records, alerts, FLAG_KEY).where(F.col("covering") > 0).select(*FLAG_KEY, "record_id", "ended")
-    covered = covered.repartition("record_id").distinct()
-    # The raw text stays out of the sweep and is shuffled only once.
-    full_rows = timed(events).where(is_failure()).fillna("", ["username", "ip"]).dropDuplicates(["record_id"])
+    covered = materialize(covered.distinct())
+    # The raw text stays out of the sweep and is shuffled only once, for the covered failures alone if they are few.
+    full_rows = timed(events).where(is_failure()).fillna("", ["username", "ip"])
+    if fits_broadcast(wanted := covered.select("record_id")):
+        full_rows = full_rows.join(F.broadcast(wanted), "record_id", "semi")
+    full_rows = full_rows.dropDuplicates(["record_id"])
     alert_no = (F.col("ended") + 1).alias("alert_no")
     return covered.join(full_rows.hint("merge"), "record_id").select(
         "flag_type", "record_id", "flag_value", alert_no, "event_time", "username", "ip", "raw_event"
@@ -90,9 +95,10 @@ def evidence(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
 
 def incidents(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """Chains of a key's alerts that are at most the rule's window apart, with all failures in their span."""
-    alerts = _intervals(events, rules, F.unix_micros("first_seen"), F.unix_micros("last_seen"))
+    keyed = stored_failures(events, rules)
+    alerts = _intervals(keyed, rules, F.unix_micros("first_seen"), F.unix_micros("last_seen"))
     chains = merge_spans(alerts, FLAG_KEY, window_of(rules), sums=["weight"])
-    failures = failures_by_flag(events, rules).select(*FLAG_KEY, "counterpart", F.unix_micros("event_time").alias("at"))
+    failures = keyed.select(*FLAG_KEY, "counterpart", F.unix_micros("event_time").alias("at"))
 
     def distinct(flag_type: str) -> Column:
         return F.when(F.col("flag_type") == flag_type, 1).otherwise(F.count_distinct("counterpart"))
@@ -118,9 +124,9 @@ def successes_after_alerts(
 ) -> DataFrame:
     """Successful logins on an address or account shortly after an alert on it: the likely break-ins."""
     login = ["record_id", "event_time", "username", "ip"]
-    successes = by_flag(timed_successes(events).select(login)).drop("counterpart")
+    successes = by_flag(materialize(timed_successes(events).select(login))).drop("counterpart")
     last_seen = F.unix_micros("last_seen")
-    alerts = materialize(_intervals(events, rules, last_seen, last_seen + micros(within)))
+    alerts = materialize(_intervals(stored_failures(events, rules), rules, last_seen, last_seen + micros(within)))
     followers = stab(successes.withColumn("at", F.unix_micros("event_time")), alerts, FLAG_KEY)
     found = [F.timestamp_micros("latest_start").alias("alert_last_seen"), F.col("covering").alias("alerts")]
     return followers.where(F.col("covering") > 0).select("flag_type", *login, *found).distinct()
@@ -132,7 +138,7 @@ def threshold_sweep(
     """The alerts and alerted keys that each setting of each rule would have given, from a single sort."""
     grid = list(product(thresholds, window_minutes))
     settings = [Setting(threshold, minutes * MINUTE) for threshold, minutes in grid]
-    counts = count_bursts(by_flag(timed_failures(events)), FLAG_KEY, settings)
+    counts = count_bursts(stored_failures(events, BOTH_RULES), FLAG_KEY, settings)
     every_setting = events.sparkSession.range(len(grid), numPartitions=1).select(
         F.col("id").cast("int").alias("setting_no"), F.explode(F.lit(list(COUNTERPART))).alias("flag_type")
     )
@@ -163,7 +169,7 @@ def returning_attackers(events: DataFrame, rule: Rule = IP_RULE) -> DataFrame:
     return activity.select("cohort_day", "days_later", cohort_ips.alias("cohort_ips"), "active_ips", "failures")
 
 
-def _intervals(events: DataFrame, rules: Rules, start: Column, end: Column) -> DataFrame:
-    return alert_spans(events, rules).select(
+def _intervals(failures: DataFrame, rules: Rules, start: Column, end: Column) -> DataFrame:
+    return rule_bursts(failures, rules, listed=()).select(
         *FLAG_KEY, start.alias("start"), end.alias("end"), F.col("copies").alias("weight")
     )

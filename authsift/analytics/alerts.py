@@ -13,6 +13,7 @@ from authsift.functions.addresses import subnet_of
 from authsift.functions.times import micros
 from authsift.operators.bursts import Setting, count_bursts, expand_copies, find_bursts
 from authsift.operators.stacking import union
+from authsift.session import materialize
 
 ALERT_ORDER = [*FLAG_KEY, "first_seen", "last_seen"]
 ALERT_SCHEMA = (
@@ -47,17 +48,17 @@ def detect_bruteforce(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame
     The sample lists hold the distinct values of all the key's failures from ``first_seen`` through
     ``last_seen``. Failures without a time, and empty keys, raise no alert.
     """
-    return as_alerts(rule_bursts(failures_by_flag(events, rules), rules), rules)
+    return as_alerts(rule_bursts(stored_failures(events, rules), rules), rules)
 
 
 def alert_spans(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """Only the keys and times of the alerts. A row stands for ``copies`` identical ones."""
-    return rule_bursts(failures_by_flag(events, rules), rules, listed=())
+    return rule_bursts(stored_failures(events, rules), rules, listed=())
 
 
 def alerts_per_key(events: DataFrame, rules: Rules = BOTH_RULES) -> DataFrame:
     """The number of ``alerts`` of each alerted key, without building the alerts."""
-    passes = _passes(failures_by_flag(events, rules), rules)
+    passes = _passes(stored_failures(events, rules), rules)
     counts = union(count_bursts(rows, FLAG_KEY, [setting]) for rows, setting in passes)
     return counts.select(*FLAG_KEY, F.col("bursts").alias("alerts"))
 
@@ -83,6 +84,12 @@ def failures_by_flag(events: DataFrame, rules: Rules) -> DataFrame:
     return by_flag(timed_failures(events), *(rule.flag_type for rule in rules))
 
 
+def stored_failures(events: DataFrame, rules: Rules, *extra: str) -> DataFrame:
+    """``failures_by_flag`` from a narrow stored copy, so that the passes of a burst scan read ``events`` once."""
+    narrow = materialize(timed_failures(events).select("event_time", "username", "ip", *extra))
+    return by_flag(narrow, *(rule.flag_type for rule in rules))
+
+
 def rule_bursts(keyed: DataFrame, rules: Rules, listed: Sequence[str] = ("counterpart",), **options) -> DataFrame:
     """``find_bursts`` with each rule's setting, on failures that are listed by flag."""
     return union(find_bursts(rows, FLAG_KEY, setting, listed, **options) for rows, setting in _passes(keyed, rules))
@@ -122,5 +129,6 @@ def _by_flag_type(values: dict[str, int]) -> Column:
 
 
 def _alerts_on(events: DataFrame, name: str, key: Column, rule: Rule) -> DataFrame:
-    keyed = timed_failures(events).withColumn(name, key).where(F.col(name) != "")
+    keyed = timed_failures(events).select("event_time", "username", "ip", key.alias(name))
+    keyed = materialize(keyed.where(F.col(name) != ""))
     return expand_copies(find_bursts(keyed, [name], rule.setting, listed=["ip", "username"]))

@@ -12,8 +12,10 @@ from authsift.functions.event_fields import field_of
 from authsift.functions.free_form_times import parse_free_form_time
 from authsift.functions.times import SECOND, elapsed, micros, utc_day
 from authsift.operators.ranking import exact_quantile
+from authsift.operators.stacking import union
 from authsift.sources.files import is_log_file
 from authsift.sources.logs import parse_documents
+from authsift.sources.storage import scratch_table
 
 LATE_AFTER = timedelta(hours=1)
 
@@ -24,26 +26,33 @@ def is_late(late_after: timedelta = LATE_AFTER) -> Column:
 
 def dedupe(events: DataFrame) -> DataFrame:
     """One row per distinct event: its first delivery, and the number of ``copies``."""
-    first = F.min(F.struct("received_at", "record_id")).alias("first")
-    distinct = fill_blanks(events).groupBy(EVENT_COLUMNS).agg(first, F.count("*").alias("copies"))
-    return distinct.select("first.record_id", *EVENT_COLUMNS, "first.received_at", "copies")
+
+    def delivery(record_id: str) -> Column:
+        """Time and number as one value of fixed width, whose minimum needs no sort."""
+        return F.expr(f"CAST(unix_micros(received_at) AS decimal(18)) * {2**64} + {record_id}")
+
+    first = F.min(delivery("record_id")).alias("first"), F.min("received_at").alias("received_at")
+    distinct = fill_blanks(events).groupBy(EVENT_COLUMNS).agg(*first, F.count("*").alias("copies"))
+    record_id = (F.col("first") - delivery("0")).cast("bigint").alias("record_id")
+    return distinct.select(record_id, *EVENT_COLUMNS, "received_at", "copies")
 
 
 def quality_by_day(events: DataFrame) -> DataFrame:
     """Per day of arrival, the rows with flaws that blind the detectors, and the 0.95 quantile of the delay."""
-    rows = fill_blanks(events).withColumns(
-        {"received_day": utc_day("received_at"), "delay": elapsed("event_time", "received_at") / SECOND}
-    )
     ip = F.col("ip")
-    flaws = rows.groupBy("received_day").agg(
-        F.count("*").alias("event_count"),
-        F.count_if(F.col("event_time").isNull()).alias("no_time"),
-        F.count_if(F.col("event_id") == 0).alias("no_id"),
-        F.count_if(F.col("username") == "").alias("no_user"),
-        F.count_if(ip == "").alias("no_ip"),
-        F.count_if((ip != "") & ~is_valid_ip(ip)).alias("bad_ip"),
-        F.count_if(is_late()).alias("late_rows"),
-    )
+    checks = {
+        "no_time": F.col("event_time").isNull(),
+        "no_id": F.col("event_id") == 0,
+        "no_user": F.col("username") == "",
+        "no_ip": ip == "",
+        "bad_ip": (ip != "") & ~is_valid_ip(ip),
+        "late_rows": is_late(),
+    }
+    arrival = {"received_day": utc_day("received_at"), "delay": elapsed("event_time", "received_at") / SECOND}
+    rows = fill_blanks(events).withColumns(arrival | checks).select("record_id", *arrival, *checks)
+    rows = scratch_table(rows, "intake")
+    counts = [F.count_if(name).alias(name) for name in checks]
+    flaws = rows.groupBy("received_day").agg(F.count("*").alias("event_count"), *counts)
     # Counted apart, so that the shuffle by record carries the id and not all the other counters.
     records = rows.groupBy("received_day").agg(F.count_distinct("record_id").alias("records"))
     delays = exact_quantile(rows, ["received_day"], "delay", 0.95)
@@ -90,7 +99,7 @@ def recover_times(parsed: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame, ids: Sequence[str] = ("file_path",)) -> DataFrame:
     """Per file, whether it is skipped, malformed, without events or read, and what it contributed."""
-    marked = files.withColumns({"skipped": ~is_log_file(), "content": F.when(is_log_file(), F.col("content"))})
+    skipped = files.where(~is_log_file()).select(*ids, F.lit(True).alias("skipped"))
     is_event = F.col("is_event")
     verdict = (
         F.when(F.col("skipped"), "skipped")
@@ -99,7 +108,7 @@ def audit_files(files: DataFrame, ids: Sequence[str] = ("file_path",)) -> DataFr
         .otherwise("no_events")
     )
     return (
-        parse_documents(marked, [*ids, "skipped"])
+        union([parse_documents(files.where(is_log_file()), ids), skipped])
         .groupBy(*ids, verdict.alias("verdict"))
         .agg(
             F.count_if(is_event).alias("event_count"),

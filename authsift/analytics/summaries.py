@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from authsift.analytics.alerts import BOTH_RULES, Rules, alerts_per_key
 from authsift.events import FLAG_KEY, by_flag, failures, fill_blanks, is_failure, is_success, timed_failures
 from authsift.functions.event_fields import data_value
+from authsift.functions.plain_events import is_plain_event, plain_data_value, plain_element
 from authsift.functions.times import MINUTE, floor_div, period_no, utc_day
 from authsift.operators.ranking import number_rows
 from authsift.operators.skew import lookup_join
@@ -117,15 +118,27 @@ def daily_top(events: DataFrame, top: int = 10) -> DataFrame:
 
 
 def logins_by_host(events: DataFrame) -> DataFrame:
-    """Logins per target computer and logon type, two fields that only the retained raw XML has."""
-    logins = events.where(is_failure() | is_success()).select("raw_event", "ip", is_failure().alias("failed"))
-    failed = F.col("failed")
+    """Logins per target computer and logon type, two fields that only the retained raw XML has.
+
+    Events of the plain shape are read by patterns. Only the others go to the parser.
+    """
+    is_plain, failed = F.col("is_plain"), F.col("failed")
+    logins = events.where(is_failure() | is_success()).withColumn("is_plain", is_plain_event(F.col("raw_event")))
+    counted = logins.groupBy(
+        F.when(is_plain, plain_element("raw_event", "Computer")).alias("computer"),
+        F.when(is_plain, plain_data_value("raw_event", "logontype")).alias("logon_type"),
+        F.when(~is_plain, F.coalesce("raw_event", F.lit(""))).alias("odd_event"),
+        is_failure().alias("failed"),
+        F.when(is_failure() & (F.col("ip") != ""), F.col("ip")).alias("ip"),
+    )
+    counted = materialize(counted.count())
+    odd = message_records(spread(counted.where("odd_event IS NOT NULL")), "odd_event", ["ip", "failed", "count"])
     return (
-        message_records(spread(logins), "raw_event", ["ip", "failed"])
-        .groupBy("computer", data_value("logontype").alias("logon_type"))
+        union([counted.where("odd_event IS NULL"), odd.withColumn("logon_type", data_value("logontype"))])
+        .groupBy("computer", "logon_type")
         .agg(
-            F.count_if(failed).alias("failures"),
-            F.count_if(~failed).alias("successes"),
-            F.count_distinct(F.when(failed & (F.col("ip") != ""), F.col("ip"))).alias("failing_ips"),
+            F.sum(F.when(failed, F.col("count")).otherwise(0)).alias("failures"),
+            F.sum(F.when(~failed, F.col("count")).otherwise(0)).alias("successes"),
+            F.count_distinct("ip").alias("failing_ips"),
         )
     )

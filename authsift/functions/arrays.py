@@ -5,26 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FOLD_BLOCK = 256
-
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body names it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def fold_states(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Every state of a fold over ``items``: ``initial``, then the state after each item.
-
-    Appending copies the array, so states are gathered block by block to keep long folds cheap.
-    """
-
-    def add_item(states: Column, item: Column) -> Column:
-        return F.array_append(states, step(F.element_at(states, -1), item))
-
-    def add_block(states: Column, start: Column) -> Column:
-        block = F.aggregate(F.slice(items, start, FOLD_BLOCK), F.slice(states, -1, 1), add_item)
-        return F.concat(states, F.slice(block, 2, FOLD_BLOCK))
-
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(FOLD_BLOCK))
-    return F.aggregate(starts, F.array(initial), add_block)

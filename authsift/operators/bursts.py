@@ -158,7 +158,7 @@ def _blocks(
 
 
 def _chain_slices(heavy: DataFrame, plan: _Plan) -> dict[tuple[int, int], int]:
-    """Per slice and setting, how many of its first rows are blocked. The number of slices is capped."""
+    """Per slice and setting, how many of its first rows are blocked."""
 
     def tabulate(block: pa.Table) -> pa.Table:
         timeline = _Timeline(block, [])

@@ -49,4 +49,7 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, fraction:
         return F.min(F.when(F.col("up_to") > rank, F.col("value")))
 
     below, above = value_at(F.floor("target")), value_at(F.ceil("target"))
-    return ranked.groupBy(*keys).agg((below + (F.max("target") % 1) * (above - below)).alias("quantile"))
+    # The formula of ``percentile``, so that both routes agree to the last bit.
+    target = F.max("target")
+    between = (F.ceil(target) - target) * below + (target - F.floor(target)) * above
+    return ranked.groupBy(*keys).agg(F.when(below == above, below).otherwise(between).alias("quantile"))

@@ -49,8 +49,8 @@ def running_totals(
         )
     )
     combined = {name: COMBINERS[total](F.col(name), F.col("carried")[name]) for name, (total, _) in totals.items()}
-    # One row per slice of a heavy key, and the number of slices is capped.
-    return scanned.join(F.broadcast(carried), slices.group, "left").withColumns(combined).drop("slice", "carried")
+    # The scan has already brought each slice together, so only the carried totals move.
+    return scanned.join(carried, slices.group, "left").withColumns(combined).drop("slice", "carried")
 
 
 def with_previous(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:

@@ -1,18 +1,15 @@
 """Finding heavy keys and spreading their rows over many tasks.
 
 One exposed gateway or one built-in account can hold a third of all logins, and neither a window nor
-a hash partitioning ever splits a key. A sample of bounded size tells which keys exceed a task's fair
+a hash partitioning ever splits a key. A thin sample tells which keys exceed a task's fair
 share. It only steers where rows go: no result depends on it.
 """
 
 import json
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -25,9 +22,8 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
 # Slices land on partitions by hash, so it takes many small ones to even the partitions out.
 SLICES_PER_PARTITION = 16
-COMFORTABLE_SLICE_ROWS = 1_000_000
+MAX_SLICE_ROWS = 1_000_000
 SAMPLES_PER_SLICE = 32
-MAX_SAMPLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -52,16 +48,16 @@ class Slices:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lead_in: int = 0) -> "Slices":
         """Cut at quantiles of each heavy key, so that a flood within seconds divides like a steady one."""
-        sampled, step = _sample(rows.select(key_hash(keys), *order), max(SAMPLES_PER_SLICE, 8 * lead_in))
+        sample, step, shares = _sample(rows.select(key_hash(keys), *order), max(SAMPLES_PER_SLICE, 8 * lead_in))
         step = max(step, lead_in)
+        heavy_keys = sorted(_cuts(sample, order, step, lead_in).collect()) if shares > 1 else []
         starts, lead_ins = [], []
-        for hashed, of_key in groupby(sorted(sampled), itemgetter(0)):
-            points = list(of_key)
-            if len(points) > step:
-                beginning = (hashed, *[None] * len(order))
-                starts += [beginning, *points[step::step]]
-                lead_ins += [beginning, *points[step - lead_in : len(points) - lead_in : step]]
-        return cls(keys, order, starts, lead_ins, sampled.total() // step + 1, sampled.total() - len(sampled) > step)
+        for key in heavy_keys:
+            if key.starts:
+                beginning = (key.key_hash, *[None] * len(order))
+                starts += [beginning, *key.starts]
+                lead_ins += [beginning, *key.lead_ins[: len(key.starts)]]
+        return cls(keys, order, starts, lead_ins, shares, any(key.repeats > step for key in heavy_keys))
 
     @property
     def group(self) -> list[str]:
@@ -131,8 +127,8 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join that spreads each heavy key of ``rows`` and repeats its ``table`` rows to match."""
-    sampled, step = _sample(rows.select(key_hash(keys)), SAMPLES_PER_SLICE)
-    heavy = {hashed: count for (hashed,), count in sampled.items() if count > step}
+    sample, step, shares = _sample(rows.select(key_hash(keys)), SAMPLES_PER_SLICE)
+    heavy = dict(sample.groupBy("key_hash").count().where(F.col("count") > step).collect()) if shares > 1 else {}
     if not heavy:
         return rows.join(table.hint("merge"), list(keys), how)
     salts = F.when(key_hash(keys).isin(*heavy), max(heavy.values()) // step + 1).otherwise(1)
@@ -147,14 +143,25 @@ def _literal(points: Sequence[tuple], point_type: StructType) -> Column:
     return F.from_json(F.lit(as_json), ArrayType(point_type))
 
 
-def _sample(rows: DataFrame, per_slice: int) -> tuple[Counter, int]:
-    """About ``MAX_SAMPLE_ROWS`` rows at most, and how many of them stand for one slice."""
+def _sample(rows: DataFrame, per_slice: int) -> tuple[DataFrame, int, int]:
+    """A sample, how many of its rows stand for one slice, and the number of slice-sized parts in ``rows``."""
     spark = rows.sparkSession
     total = rows.count()
-    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(spark), total // COMFORTABLE_SLICE_ROWS)
-    slices = max(1, min(wanted, MAX_SAMPLE_ROWS // per_slice))
-    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
-    if total <= slice_rows:
-        return Counter(), per_slice
+    even_share = min(total // (SLICES_PER_PARTITION * shuffle_partitions(spark)), MAX_SLICE_ROWS)
+    slice_rows = max(int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS))), even_share)
     step = min(per_slice, slice_rows)
-    return Counter(map(tuple, rows.sample(step / slice_rows, seed=0).collect())), step
+    return rows.sample(step / slice_rows, seed=0), step, total // slice_rows + 1
+
+
+def _cuts(sample: DataFrame, order: Sequence[str], step: int, lead_in: int) -> DataFrame:
+    """Per heavy key, every ``step``-th of its distinct points, those ``lead_in`` before, and its repeated points."""
+
+    def every_step(name: str, shift: int) -> Column:
+        point = F.when(F.expr(f"n + {shift} > 0 AND (n + {shift}) % {step} = 0"), F.struct(*sample.columns))
+        return F.sort_array(F.collect_list(point)).alias(name)
+
+    points = sample.repartition("key_hash").groupBy(sample.columns).count()
+    numbered = points.withColumn("n", F.row_number().over(Window.partitionBy("key_hash").orderBy(*order)) - 1)
+    repeats = F.expr("sum(count - 1) repeats")
+    cuts = numbered.groupBy("key_hash").agg(every_step("starts", 0), every_step("lead_ins", lead_in), repeats)
+    return cuts.where(f"size(starts) > 0 OR repeats > {step}")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from authsift.functions.accounts import account_of
 from authsift.functions.addresses import clean_ip, is_valid_ip, subnet_of
-from authsift.functions.arrays import fold_states
 from authsift.functions.free_form_times import parse_free_form_time
 from authsift.functions.text import parse_int
 from authsift.functions.times import format_time, parse_time, utc_day
@@ -99,10 +98,3 @@ def test_subnets(spark):
 def test_accounts(spark):
     expected = {"CORP\\Ann": "ann", "a\\b\\ANN@x@y": "ann", "a@b\\C": "c", "@x": "", " RENÉ": " rené", "İ": "i̇"}
     assert evaluate(spark, account_of, expected) == expected
-
-
-def test_fold_states_across_blocks(spark):
-    sizes = spark.createDataFrame([(size,) for size in (0, 1, 256, 257, 700)], "size int")
-    states = fold_states(F.array_repeat(F.lit(2), "size"), F.lit(1), lambda state, item: state + item)
-    for row in sizes.withColumn("states", states).collect():
-        assert row.states == list(range(1, 2 * row.size + 2, 2))

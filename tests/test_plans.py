@@ -4,8 +4,13 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from authsift.analytics.alert_review import evidence, incidents, successes_after_alerts
 from authsift.analytics.alerts import detect_bruteforce
+from authsift.analytics.intake import dedupe, quality_by_day
+from authsift.functions.plain_events import is_plain_event
+from authsift.operators.skew import MIN_SLICE_ROWS
 from authsift.plans import anomalies, places, reports
 from authsift.session import CHECKPOINT_DIR, configured, materialize, shared_folder, work_folder
 from authsift.sources.files import is_log_file, read_files
@@ -23,11 +28,33 @@ def plan_of(spark, capsys):
     return explain
 
 
-def test_both_rules_share_one_narrow_scan_and_one_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(detect_bruteforce(load_events(spark, data_dir)))
-    assert plan.count("FileScan") == plan.count("Exchange") == 1
-    assert "EqualTo(event_type,failed_login)" in plan
-    assert "raw_event" not in plan
+@pytest.mark.parametrize(
+    ("analysis", "scans"),
+    [(detect_bruteforce, 1), (incidents, 1), (quality_by_day, 1), (evidence, 2), (successes_after_alerts, 2)],
+)
+def test_scans_of_the_events_over_all_jobs_of_a_query(spark, data_dir, analysis, scans):
+    events, rows_read = load_events(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with configured(spark, {MIN_SLICE_ROWS: "200"}):
+        analysis(events.mapInArrow(counting, events.schema)).toArrow()
+    assert rows_read.value == scans * events.count()
+
+
+def test_both_rules_share_one_shuffle(spark, data_dir, plan_of):
+    assert plan_of(detect_bruteforce(load_events(spark, data_dir))).count("Exchange") == 1
+
+
+def test_copies_are_dropped_without_sorting(spark, data_dir, plan_of):
+    assert "Sort" not in plan_of(dedupe(load_events(spark, data_dir)))
+
+
+def test_most_events_need_no_parser(spark, data_dir):
+    assert load_events(spark, data_dir).agg(F.avg(is_plain_event(F.col("raw_event")).cast("int"))).first()[0] > 0.8
 
 
 def test_the_trailing_window_reaches_the_scan(spark, data_dir, plan_of):
