@@ -1,24 +1,26 @@
 """k-means in few dimensions that gives the same clusters however the input is ordered or divided.
 
-MLlib's starting points depend on the partitioning, and each restart there costs many passes. Here Spark
-condenses the points to a weighted grid of bounded size, the restarts compete on that grid, and only the
-winner is refined by Lloyd passes over all rows.
+MLlib's starting points depend on the partitioning, and each restart there costs its own passes. Here every
+pass, of the k-means++ seeding and of Lloyd's iteration alike, is one aggregation that serves all restarts.
 """
 
+import json
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from authsift.session import materialize
+from authsift.session import cached, materialize
 
-MAX_CELLS = 4_000
-FINEST_GRID, COARSEST_GRID = -40, 20
 RESTARTS = 12
-MAX_PASSES = 50
+# A restart has converged when moving its centres would lower its cost by less than this share.
 MIN_GAIN = 1e-3
 
+Centres = list[list[float]]
+
 
 def cluster(rows: DataFrame, name: str, coordinates: Sequence[Column], k: int, seed: int = 42) -> DataFrame:
     """Add ``cluster_no`` and the ``distance`` to the cluster's mean.
@@ -26,87 +28,74 @@ def cluster(rows: DataFrame, name: str, coordinates: Sequence[Column], k: int, s
     Clusters are numbered from 0 by falling size, then by their smallest ``name``. There are ``k``, or one
     per distinct point if that is fewer.
     """
-    axes = [f"axis_{index}" for index in range(len(coordinates))]
-    points = materialize(rows.withColumns(dict(zip(axes, coordinates))))
-    cells = np.array(sorted(_condense(points, axes).collect()))
-    if not len(cells):
-        return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
-    random = np.random.default_rng(seed)
-    attempts = (_solve_grid(cells[:, :-1], cells[:, -1], min(k, len(cells)), random) for _ in range(RESTARTS))
-    cost, centres = min(attempts, key=lambda attempt: attempt[0])
-
-    clusters = _summarise(points, name, axes, centres)
-    for _ in range(MAX_PASSES):
-        means = np.array([found.mean for found in clusters])
-        gain = sum(found.size * np.square(centres[found.centre] - found.mean).sum() for found in clusters)
-        if gain <= MIN_GAIN * cost + 1e-12 or len(refined := _summarise(points, name, axes, means)) < len(clusters):
-            break
-        centres, clusters = means, refined
+    points = materialize(rows.withColumn("point", F.array(*coordinates).cast("array<double>")))
+    with cached(points.groupBy("point").agg(F.count("*").alias("weight"), F.min(name).alias("name"))) as distinct:
+        starts = _seed(distinct, k, seed)
+        if not starts[0]:
+            return rows.withColumns({"cluster_no": F.lit(0), "distance": F.lit(0.0)})
+        centres, clusters = _best_converged(distinct, starts)
 
     ranked = sorted(clusters, key=lambda found: (-found.size, found.name))
-    cluster_no = F.array_position(F.lit([found.centre for found in ranked]), _nearest(axes, centres)) - 1
-    distances = F.array(*(_squared_distance(axes, found.mean) for found in ranked))
-    numbered = points.withColumn("cluster_no", cluster_no.cast("int"))
-    return numbered.withColumn("distance", F.sqrt(F.get(distances, "cluster_no"))).drop(*axes)
-
-
-def _condense(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """One weighted point for each occupied cell of the finest grid that has about ``MAX_CELLS`` at most."""
-    distinct = materialize(points.groupBy(*axes).count())
-    if distinct.count() <= MAX_CELLS:
-        return distinct
-
-    def cell(exponent: Column) -> Column:
-        return F.xxhash64(*(F.floor(F.col(axis) / F.pow(2.0, exponent)) for axis in axes))
-
-    grids = distinct.withColumn("exponent", F.explode(F.sequence(F.lit(FINEST_GRID), F.lit(COARSEST_GRID))))
-    sizes = grids.groupBy("exponent").agg(F.approx_count_distinct(cell(F.col("exponent"))).alias("cells"))
-    exponent = min(grid.exponent for grid in sizes.collect() if grid.cells <= MAX_CELLS)
-    cells = distinct.groupBy(cell(F.lit(exponent))).agg(
-        F.min(F.struct(*axes)).alias("point"), F.sum("count").alias("n")
-    )
-    return cells.select("point.*", "n")
-
-
-def _solve_grid(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one weighted k-means++ run."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(cells[:, None] - centres).sum(axis=2)
-
-    centres, odds = cells[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-    nearest = distances(centres).argmin(axis=1)
-    for _ in range(MAX_PASSES):
-        members = (nearest == np.arange(k)[:, None]) * weights
-        means = members @ cells / members.sum(axis=1, keepdims=True)
-        previous, nearest = nearest, distances(means).argmin(axis=1)
-        if len(set(nearest)) < k:
-            break
-        centres = means
-        if (nearest == previous).all():
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres
-
-
-def _summarise(points: DataFrame, name: str, axes: Sequence[str], centres: np.ndarray) -> list:
-    """One row per centre that has points. Decimal sums do not depend on the order of addition."""
-    means = (F.sum(F.col(axis).cast("decimal(28,15)")).cast("double") / F.count("*") for axis in axes)
-    clusters = points.groupBy(_nearest(axes, centres).alias("centre")).agg(
-        F.count("*").alias("size"), F.min(name).alias("name"), F.array(*means).alias("mean")
-    )
-    return sorted(clusters.collect())
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
-    return F.array_position(distances, F.array_min(distances)) - 1
+    cluster_no = F.array_position(F.lit([found.centre for found in ranked]), _nearest(_distances(F.lit(centres)))) - 1
+    distance = F.sqrt(F.get(_distances(F.lit([found.mean for found in ranked])), "cluster_no"))
+    return points.withColumn("cluster_no", cluster_no.cast("int")).withColumn("distance", distance).drop("point")
+
+
+def _seed(points: DataFrame, k: int, seed: int) -> list[Centres]:
+    """Each next centre wins a race whose exponential times make its odds its weight times its squared distance."""
+    starts = [[] for _ in range(RESTARTS)]
+    for drawn in range(k):
+        uniform = (F.pmod(F.xxhash64("point", "restart", F.lit([seed, drawn])), 2**52) + 0.5) / 2**52
+        odds = F.col("weight") * F.coalesce(F.array_min("distances"), F.lit(1.0))
+        racing = _in_each_restart(points, starts).withColumn("odds", odds).where("odds > 0")
+        winners = racing.groupBy("restart").agg(F.min(F.struct(-F.log(uniform) / F.col("odds"), "point"))["point"])
+        for restart, point in winners.collect():
+            starts[restart].append(point)
+    return starts
+
+
+def _best_converged(points: DataFrame, starts: list[Centres]) -> tuple[Centres, list[Row]]:
+    """A restart also ends before a step that would leave one of its clusters empty."""
+    moving, reached = dict(enumerate(starts)), {}
+    while moving:
+        summaries, previous, moving = _summarise(points, list(moving.values())), moving, {}
+        for (restart, centres), clusters in zip(previous.items(), summaries):
+            if len(clusters) == len(centres):
+                cost, means = float(sum(found.cost for found in clusters)), [found.mean for found in clusters]
+                reached[restart] = cost, centres, clusters
+                gain = np.square(np.subtract(centres, means)).sum(axis=1) @ [found.size for found in clusters]
+                if gain > MIN_GAIN * cost + 1e-12:
+                    moving[restart] = means
+    return min(reached.values())[1:]
+
+
+def _summarise(points: DataFrame, restarts: list[Centres]) -> list[list[Row]]:
+    """Per restart, one row for each centre that has points."""
+
+    def total(value: str) -> str:
+        """Decimal sums do not depend on the order of addition."""
+        return f"sum(CAST(weight * {value} AS decimal(33, 15)))"
 
+    means = ", ".join(f"double({total(f'point[{axis}]')}) / sum(weight)" for axis in range(len(restarts[0][0])))
+    figures = "sum(weight) size", "min(name) name", f"array({means}) mean", f"{total('array_min(distances)')} cost"
+    members = _in_each_restart(points, restarts).groupBy("restart", _nearest(F.col("distances")).alias("centre"))
+    clusters = sorted(members.agg(*map(F.expr, figures)).collect())
+    return [list(of_restart) for _, of_restart in groupby(clusters, attrgetter("restart"))]
 
-def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> Column:
-    differences = [F.col(axis) - float(value) for axis, value in zip(axes, centre)]
-    return sum(difference * difference for difference in differences)
+
+def _in_each_restart(points: DataFrame, restarts: list[Centres]) -> DataFrame:
+    centres = F.posexplode(F.from_json(F.lit(json.dumps(restarts)), "array<array<array<double>>>"))
+    return points.select("*", centres.alias("restart", "centres")).withColumn("distances", _distances(F.col("centres")))
+
+
+def _distances(centres: Column) -> Column:
+    """The squared distances of the row's ``point`` from the centres."""
+
+    def squared(centre: Column) -> Column:
+        return F.aggregate(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+
+    return F.transform(centres, squared)
+
+
+def _nearest(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)) - 1
