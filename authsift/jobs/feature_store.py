@@ -1,77 +1,104 @@
 """The per-address feature table, maintained from daily loads."""
 
+import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authsift.analytics.features import IP_FEATURES, failure_rate
 from authsift.events import timed_failures
 from authsift.functions.times import utc_day
+from authsift.operators.skew import lookup_join
 from authsift.operators.stacking import union
-from authsift.session import materialize, run_together
-from authsift.sources.storage import VersionedTable, read_table, replace_partitions
+from authsift.session import materialize
+from authsift.sources.storage import UpsertTable, read_table, replace_partitions
 
+logger = logging.getLogger(__name__)
+
+PAIR = ["ip", "username"]
 PAIR_SCHEMA = "ip string, username string, load date"
 TABLE_SCHEMA = (
-    "ip string, applied date, total_failures bigint, distinct_user_count bigint, "
-    "first_seen timestamp, last_seen timestamp, last_load date"
+    "ip string, total_failures bigint, distinct_user_count bigint, first_seen timestamp, last_seen timestamp, "
+    "last_load date, applied map<date, bigint>"
 )
-MERGERS = {"total_failures": F.sum, "distinct_user_count": F.sum, "first_seen": F.min, "last_seen": F.max}
+MERGERS = {
+    "total_failures": F.sum,
+    "distinct_user_count": F.sum,
+    "first_seen": F.min,
+    "last_seen": F.max,
+    "last_load": F.max,
+}
 
 
 class FeatureStore:
     """Exact features over all loads so far, without reading an earlier load again.
 
-    A load is the events of one whole UTC day of ``received_at``. It is reduced to one row of changes per
-    address, which counts only the accounts that the address had not tried before; a side table of pairs
-    tells which. One more row marks the load as ``applied``. Changes and mark enter the table in a single
-    write, so a stop loses nothing and doubles nothing.
+    A load is the events of one whole UTC day of ``received_at``. It writes one row for each of its own
+    addresses, which counts an account only if the address had not tried it before; a side table of pairs
+    tells which. One more row, without an address, lists the ``applied`` loads and their failures. Rows and
+    list enter the table in a single write, so a stop loses nothing and doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._table = VersionedTable(spark, path, TABLE_SCHEMA)
+        self._spark, self._pairs_path = spark, f"{path}/pairs"
+        self._table = UpsertTable(spark, f"{path}/features", TABLE_SCHEMA, key="ip")
+
+    def apply(self, events: DataFrame) -> list[date]:
+        """Merge the loads among ``events`` that are not applied yet, oldest first.
 
-    def apply(self, events: DataFrame) -> None:
-        """Merge the loads among ``events`` that are not applied yet, oldest first."""
+        An applied load changes nothing. Returns, and logs, those that have grown since they were applied.
+        """
         table = self._table.read()
-        pairs = materialize(self._pending_pairs(events, is_applied=F.col("load").isin(_days(table, "applied"))))
-        loads = _days(pairs, "load")
-        if not loads:
-            return
-        totals = [merge(name).alias(name) for name, merge in MERGERS.items()]
-        marks = pairs.select("load", F.col("load").alias("applied"))
-        changes = union([pairs, marks]).groupBy("ip", "applied", "load").agg(*totals)
-        new_pairs = pairs.where("distinct_user_count = 1").select("ip", "username", "load")
-        stored_changes, _ = run_together(
-            self._spark,
-            lambda: replace_partitions(changes, f"{self._path}/changes", "load"),
-            lambda: replace_partitions(new_pairs, f"{self._path}/pairs", "load"),
-        )
-        for load in loads:
-            of_load = stored_changes.where(F.col("load") == load).withColumnRenamed("load", "last_load")
-            rows = table.unionByName(of_load).groupBy("ip", "applied")
-            table = self._table.write(rows.agg(*totals, F.max("last_load").alias("last_load")))
+        applied = next((row.applied for row in table.where(F.col("ip").isNull()).collect()), {})
+        pairs = materialize(_pairs_by_load(events))
+        sizes = dict(pairs.groupBy("load").sum("total_failures").collect())
+        if grown := sorted(load for load, size in sizes.items() if size > applied.get(load, size)):
+            logger.warning("These loads have failures that came after they were applied: %s", list(map(str, grown)))
+
+        if pending := sorted(sizes.keys() - applied.keys()):
+            pairs = self._mark_new_pairs(pairs.where(F.col("load").isin(pending)), list(applied))
+            rows = materialize(_rows_after_each_load(pairs, table))
+            for load in pending:
+                applied[load] = sizes[load]
+                listed = F.map_from_arrays(F.lit(list(applied)), F.lit(list(applied.values())).cast("array<bigint>"))
+                mark = self._spark.range(1, numPartitions=1).select(listed.alias("applied"))
+                self._table.upsert(union([rows.where(F.col("load") == load).drop("load"), mark]), len(applied) - 1)
+        return grown
 
     def features(self) -> DataFrame:
         rate = failure_rate(F.col("total_failures"), F.col("first_seen"), F.col("last_seen"))
-        addresses = self._table.read().where(F.col("applied").isNull()).withColumn("failures_per_min", rate)
+        addresses = self._table.read().where(F.col("ip").isNotNull()).withColumn("failures_per_min", rate)
         return addresses.select("ip", *IP_FEATURES, "first_seen", "last_seen", "last_load")
 
-    def _pending_pairs(self, events: DataFrame, is_applied: Column) -> DataFrame:
-        """One row per pending load, address and account, with ``distinct_user_count`` 1 where the pair is new."""
-        failures = timed_failures(events).withColumn("load", utc_day("received_at")).where(~is_applied)
-        pending = failures.groupBy("ip", "username", "load").agg(
+    def _mark_new_pairs(self, pending: DataFrame, applied: list[date]) -> DataFrame:
+        """Add ``distinct_user_count``, 1 in the load that first has the pair, and store those pairs."""
+        history = read_table(self._spark, self._pairs_path, PAIR_SCHEMA).where(F.col("load").isin(applied))
+        known = lookup_join(history.select(PAIR), pending.select(PAIR), PAIR, "semi")
+        # This window sees one row per load, after one without a load if the pair is known.
+        is_new = F.row_number().over(Window.partitionBy(PAIR).orderBy("load")) == 1
+        marked = union([pending, known]).withColumn("distinct_user_count", is_new.cast("long"))
+        marked = materialize(marked.where(F.col("load").isNotNull()))
+        replace_partitions(marked.where("distinct_user_count = 1").select(*PAIR, "load"), self._pairs_path, "load")
+        return marked
+
+
+def _pairs_by_load(events: DataFrame) -> DataFrame:
+    return (
+        timed_failures(events)
+        .groupBy(*PAIR, utc_day("received_at").alias("load"))
+        .agg(
             F.count("*").alias("total_failures"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        known = read_table(self._spark, f"{self._path}/pairs", PAIR_SCHEMA).where(is_applied)
-        # This window sees one row per load.
-        is_new = F.row_number().over(Window.partitionBy("ip", "username").orderBy(is_applied.desc(), "load")) == 1
-        return union([pending, known]).withColumn("distinct_user_count", is_new.cast("long")).where(~is_applied)
+    )
 
 
-def _days(rows: DataFrame, column: str) -> list[date]:
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+def _rows_after_each_load(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """For each load, the rows of its addresses as they stand once it is merged."""
+    totals = [merge(name).alias(name) for name, merge in MERGERS.items()]
+    changes = pairs.withColumn("last_load", F.col("load")).groupBy("ip", "load").agg(*totals)
+    stored = lookup_join(table.drop("applied"), changes.select("ip"), ["ip"], "semi")
+    so_far = Window.partitionBy("ip").orderBy("load")
+    return union([stored, changes]).withColumns({name: merge(name).over(so_far) for name, merge in MERGERS.items()})

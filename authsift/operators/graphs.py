@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authsift.operators.skew import lookup_join
+from authsift.operators.stacking import union
 from authsift.session import materialize
 
 EDGES_PER_BLOCK = 1_000_000
@@ -53,22 +54,22 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
 def earliest_reach(contacts: DataFrame, seeds: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each ``node`` that can be reached from the seeds (``node``, ``since``), and ``since`` when.
 
-    A contact ``a``, ``b`` at the time ``at`` reaches either node if the other is reached by then.
+    A contact ``a``, ``b`` at the time ``at`` reaches either node if the other is reached by then. Each pass
+    joins only the nodes that improved, and drops the contacts whose ends were both reached before them.
     """
     contacts = materialize(contacts.distinct().repartitionByRange("at", "a", "b"))
-    reached = materialize(seeds.select("node", "since"))
-    while True:
-        known = contacts
+    contacts = contacts.withColumns({"a_since": F.lit(NEVER), "b_since": F.lit(NEVER)})
+    improvements = [materialize(seeds.select("node", "since"))]
+    while not improvements[-1].isEmpty():
         for end in "ab":
-            known = lookup_join(known, reached.toDF(end, f"{end}_since"), [end], "left")
-        known = known.withColumns({name: F.coalesce(name, F.lit(NEVER)) for name in ("a_since", "b_since")})
-        still_useful = known.where(F.col("at") < F.greatest("a_since", "b_since"))
-        found = still_useful.mapInArrow(partial(_block_reach, block_size), "node string, sooner bigint")
-        merged = reached.unionByName(found, allowMissingColumns=True).groupBy("node")
-        merged = materialize(merged.agg(F.min("since").alias("since"), F.min("sooner").alias("sooner")))
-        if merged.where(F.col("sooner").isNotNull()).isEmpty():
-            return reached
-        reached = merged.select("node", F.coalesce("sooner", "since").alias("since"))
+            contacts = lookup_join(contacts, improvements[-1].toDF(end, f"{end}_sooner"), [end], "left")
+        updated = {f"{end}_since": F.coalesce(f"{end}_sooner", f"{end}_since") for end in "ab"}
+        contacts = contacts.withColumns(updated | {"is_touched": F.coalesce("a_sooner", "b_sooner").isNotNull()})
+        still_useful = contacts.where(F.col("at") < F.greatest("a_since", "b_since"))
+        contacts = materialize(still_useful.drop("a_sooner", "b_sooner"))
+        found = contacts.mapInArrow(partial(_block_reach, block_size), "node string, sooner bigint")
+        improvements.append(materialize(found.groupBy("node").agg(F.min("sooner").alias("since"))))
+    return union(improvements).groupBy("node").agg(F.min("since").alias("since"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -111,6 +112,8 @@ def _block_roots(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _block_reach(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, block_size):
+        if not block["is_touched"].to_numpy().any():
+            continue
         nodes, known, source = _numbered_nodes(block, "since")
         target, at, since = np.roll(source, len(block)), np.tile(block["at"].to_numpy(), 2), known.copy()
         while (passes := since[source] <= at).any():

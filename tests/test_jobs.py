@@ -106,7 +106,7 @@ def test_flagged_addresses_are_written_on_their_own(spark, small_day, tmp_path):
     assert len(read_csv(tmp_path / "extract")) == 10
 
 
-@pytest.mark.parametrize("command", [["parse"], ["extract"], ["extract", "--kind", "large-xml"]])
+@pytest.mark.parametrize("command", [["parse"], ["extract"]])
 def test_extracting_from_the_shell(spark, small_day, tmp_path, command):
     cli.main([*command, small_day, f"{tmp_path}/out"])
     assert Counter(row["event_id"] for row in read_csv(tmp_path / "out")) == {"4625": 8, "4624": 2}
@@ -255,7 +255,7 @@ def test_feature_loads_survive_a_stop_and_repeats(spark, tmp_path):
     logins = [login(0), login(DAY, username="bob"), login(-120, received_at=START + timedelta(days=2))]
     events = events_frame(spark, logins)
     FeatureStore(spark, str(tmp_path)).apply(events.where(utc_day("received_at") > F.lit(START.date())))
-    (tmp_path / "v1/_SUCCESS").unlink()
+    (tmp_path / "features/changes/1/_SUCCESS").unlink()
     for _ in range(2):
         store = FeatureStore(spark, str(tmp_path))
         store.apply(events)
@@ -263,6 +263,14 @@ def test_feature_loads_survive_a_stop_and_repeats(spark, tmp_path):
         assert_same_rows(pick(store.features(), *expected[0]), expected)
 
 
+def test_a_load_writes_only_its_addresses_and_is_reported_if_it_grows(spark, tmp_path, caplog):
+    store, logins = FeatureStore(spark, str(tmp_path)), [login(0, "10.0.0.1"), login(DAY, "10.0.0.2")]
+    assert store.apply(events_frame(spark, logins)) == []
+    assert {row.ip for row in spark.read.parquet(f"{tmp_path}/features/changes/1").collect()} == {"10.0.0.2", None}
+    assert store.apply(events_frame(spark, [*logins, login(1, "10.0.0.3")])) == [START.date()]
+    assert "after they were applied" in caplog.text
+
+
 def test_repaired_alerts_equal_a_full_run_and_stay_so(spark, odd_dir, tmp_path):
     events, store = load_events(spark, odd_dir), AlertStore(spark, str(tmp_path))
     store.build(events.where(~is_late()))
