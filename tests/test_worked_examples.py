@@ -180,7 +180,8 @@ def test_five_addresses_within_exactly_ten_minutes_attack_an_account(run):
     times = {"ann": [0, 1, 2, 3, 600, 601, 601, 5000], "bob": [0, 1, 2, 3, 601]}
     logins = [login(second, f"10.0.0.{n}", name) for name in times for n, second in enumerate(times[name])]
     columns = "username first_reached peak_ips peak_at total_ips"
-    assert run(hunting.distributed_account_attacks, logins + fails([4], "", "bob"), columns) == [("ann", 600, 6, 601, 8)]
+    found = run(hunting.distributed_account_attacks, logins + fails([4], "", "bob"), columns)
+    assert found == [("ann", 600, 6, 601, 8)]
 
 
 def test_slow_guessing_is_twenty_failures_on_three_days_without_an_alert(run):
