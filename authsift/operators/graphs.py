@@ -35,11 +35,12 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
             F.inline(F.array(F.struct("a", "b"), F.struct(edges.b.alias("a"), edges.a.alias("b"))))
         )
         ranked = both_ways.withColumns({f"{end}_rank": F.xxhash64(F.lit(len(layers)), end) for end in "ab"})
-        in_order = ranked.orderBy("a", "b").coalesce(tasks)
+        in_order = ranked.repartitionByRange("a", "b").coalesce(tasks).sortWithinPartitions("a", "b")
         roots = in_order.mapInArrow(partial(_block_roots, block_size), f"node {node_type}, root {node_type}")
+        roots = roots.withColumn("task", F.pmod(F.hash("node"), tasks)).repartitionById(tasks, F.col("task"))
         # This window sees one row per block that the node lies in.
-        parents = roots.withColumn("parent", F.min("root").over(Window.partitionBy("node")))
-        layer = materialize(parents.distinct().coalesce(tasks))
+        parents = roots.withColumn("parent", F.min("root").over(Window.partitionBy("task", "node")))
+        layer = materialize(parents.distinct().drop("task"))
         is_chosen = F.col("root") == F.col("parent")
         layers.append(layer.where(is_chosen).select("node", "parent"))
         edges = layer.where(~is_chosen).select(F.col("root").alias("a"), F.col("parent").alias("b")).distinct()
