@@ -11,7 +11,7 @@ a connected set of links. No candidate is lost to the size of its bucket, and no
 Every join has a stored table on one side, which lets adaptive execution split a heavy key on the other.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -33,9 +33,6 @@ TILE_WORDS = 1 << 20
 MEMBER_WORDS = 256
 SIGNATURE_BITS = 2048
 PAIRS_AT_ONCE = 512
-DOCUMENTS_PER_FILE = 10_000
-
-Store = Callable[[DataFrame, str], DataFrame]
 
 
 def near_duplicate_classes(
@@ -47,10 +44,10 @@ def near_duplicate_classes(
     ``threshold``. Case and the kind of ASCII white space are ignored. Null, empty and blank texts form one class.
     Rows that repeat share a class; a class without any id has a null ``class_id``. Other columns are ignored.
     """
-    keyed, store = _keyed(docs.select("doc_id", "text")), _store_for(docs)
-    nodes = _classify(keyed, threshold, hasher, tile_words, store)
-    names = store(nodes.groupBy("component").agg(F.min("id").alias("class_id")), "class-names")
-    named = store(nodes.join(names, "component").select("node", "class_id"), "classes")
+    keyed = _keyed(docs.select("doc_id", "text"))
+    nodes = _classify(keyed, threshold, hasher, tile_words)
+    names = stored(nodes.groupBy("component").agg(F.min("id").alias("class_id")), "class-names")
+    named = stored(nodes.join(names, "component").select("node", "class_id"), "classes")
     return keyed.join(named, "node").select("row.doc_id", F.nullif("class_id", F.lit(NO_ID)).alias("class_id"))
 
 
@@ -58,8 +55,8 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = OrderMinHash(), tile_words: int = TILE_WORDS
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the smallest id."""
-    keyed, store = _keyed(docs), _store_for(docs)
-    nodes = _classify(keyed, threshold, hasher, tile_words, store)
+    keyed = _keyed(docs)
+    nodes = _classify(keyed, threshold, hasher, tile_words)
     kept = nodes.groupBy("component").agg(F.min(F.struct("id", "node")).alias("first")).select("first.*")
     return keyed.join(kept, ["id", "node"], "semi").dropDuplicates(["id", "node"]).select("row.*")
 
@@ -72,34 +69,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _store_for(docs: DataFrame) -> Store:
-    """The many tables between the steps get as many files as the corpus calls for, not one per shuffle partition."""
-    files = max(docs.count() // DOCUMENTS_PER_FILE, 3 * docs.sparkSession.sparkContext.defaultParallelism)
-    return lambda rows, purpose: stored(rows.coalesce(files), purpose)
-
-
-def _classify(keyed: DataFrame, threshold: float, hasher: OrderMinHash, tile_words: int, store: Store) -> DataFrame:
+def _classify(keyed: DataFrame, threshold: float, hasher: OrderMinHash, tile_words: int) -> DataFrame:
     """Each distinct text's ``node``, its smallest ``id`` and its ``component``."""
     texts = keyed.select("id", "node", F.lower(whole_text("row.text")).alias("text"))
     sketch = column_function(partial(_sketch_texts, hasher), "n_words bigint, sketches array<bigint>")
     sketched = texts.select("id", "node", sketch("text").alias("of")).select("id", "node", "of.*")
-    nodes = store(sketched.groupBy("node", "n_words", "sketches").agg(F.min("id").alias("id")), "sketches")
+    nodes = stored(sketched.groupBy("node", "n_words", "sketches").agg(F.min("id").alias("id")), "sketches")
 
     entries = nodes.select("node", "n_words", F.explode("sketches").alias("sketch"))
     # Where a bucket comes from a common passage, its shortest text is the most like the others.
     buckets = entries.groupBy("sketch").agg(F.min(F.struct("n_words", "node")).alias("leader"), F.count("*").alias("n"))
-    members = store(entries.join(store(buckets.where("n > 1").drop("n"), "buckets"), "sketch"), "members")
+    members = stored(entries.join(stored(buckets.where("n > 1").drop("n"), "buckets"), "sketch"), "members")
 
     candidates = nodes.join(members.select("node").distinct(), "node").select("id", "node", "sketches")
     to_words = column_function(_word_codes, "binary")
     words = texts.join(candidates, ["id", "node"]).dropDuplicates(["id", "node"])
-    words = store(words.select("node", "sketches", to_words("text").alias("words")), "words")
+    words = stored(words.select("node", "sketches", to_words("text").alias("words")), "words")
 
     followers = members.where("node != leader.node")
-    links = store(_links_to_leaders(followers, words, threshold), "links")
-    classed = store(_with_components(followers.drop("leader"), links), "components")
-    links = links.union(store(_links_in_tiles(classed, words, threshold, tile_words, store), "links"))
-    return store(_with_components(nodes.select("node", "id"), links), "components")
+    links = stored(_links_to_leaders(followers, words, threshold), "links")
+    classed = stored(_with_components(followers.drop("leader"), links), "components")
+    links = links.union(stored(_links_in_tiles(classed, words, threshold, tile_words), "links"))
+    return stored(_with_components(nodes.select("node", "id"), links), "components")
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -116,9 +107,7 @@ def _links_to_leaders(followers: DataFrame, words: DataFrame, threshold: float)
     return pairs.where(is_close("a_words", "b_words")).select("a", "b")
 
 
-def _links_in_tiles(
-    followers: DataFrame, words: DataFrame, threshold: float, tile_words: int, store: Store
-) -> DataFrame:
+def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, tile_words: int) -> DataFrame:
     """A bucket's parts are those of its smaller classes, then those of its largest, which need not meet each other."""
     classes = followers.groupBy("sketch", "component").agg(F.sum(F.col("n_words") + MEMBER_WORDS).alias("size"))
     buckets = classes.groupBy("sketch").agg(
@@ -126,7 +115,7 @@ def _links_in_tiles(
         F.ceil((F.sum("size") - F.max("size")) / tile_words).alias("small_parts"),
         F.ceil(F.max("size") / tile_words).alias("large_parts"),
     )
-    members = followers.join(store(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch").join(words, "node")
+    members = followers.join(stored(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch").join(words, "node")
     members = members.selectExpr(
         "*",
         "if(component = largest, small_parts + pmod(hash(node), large_parts), pmod(hash(node), small_parts)) as part",
