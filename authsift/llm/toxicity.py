@@ -11,7 +11,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authsift.llm.arrays import binary_array, changes, flat_bytes, flat_code_points, owners
@@ -25,7 +25,8 @@ THRESHOLD = 0.3
 
 # A feature is used if the G statistic of its two counts reaches this. Chance does so once in 400,000 features.
 MIN_EVIDENCE = 22.0
-COPY_SHINGLE = 24
+# Texts whose lowest shingle hash agrees are taken for copies. Some only share a line, so several of them count.
+COPY_SHINGLE, COPIES_COUNTED = 24, 4
 SAMPLE_PARTS = 6
 FEATURE_RANGES = 256
 FIT_STEPS = 400
@@ -75,7 +76,8 @@ def train_toxicity(
 
     It learns from at most ``max_rows`` documents, drawn by the hash of their id, and keeps the ``max_features``
     n-grams with the most evidence. Null ids and labels are left out. An id with several labels is toxic if one
-    says so. An id with several texts counts once, and so do copies of a text. Without labels, every text scores 0.1.
+    says so. An id with several texts counts once, and a much-copied text a few times. Without any label, every
+    text scores 0.1.
     """
     if not 0 < max_features <= np.iinfo(np.int16).max:
         raise ValueError("max_features must be from 1 to 32767.")
@@ -83,9 +85,11 @@ def train_toxicity(
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     # The thousands of n-grams of one much-copied text would crowd out those that make texts toxic.
-    for identity in (F.col("doc_id"), fingerprint(shingle=COPY_SHINGLE)[0]):
-        examples = examples.withColumn("identity", identity).groupBy("identity", "toxic").agg(F.expr("max(text) text"))
+    copy_no = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id"))
+    examples = examples.withColumn("family", fingerprint(shingle=COPY_SHINGLE)[0]).withColumn("copy_no", copy_no)
+    examples = examples.where(F.col("copy_no") <= COPIES_COUNTED)
     # Each part counts into dense arrays, so their number is fixed, like the size of the sample.
     sample = stored(examples.select("toxic", _folded("text")), "toxicity").coalesce(SAMPLE_PARTS)
 
