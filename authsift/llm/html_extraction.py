@@ -9,27 +9,18 @@ the page itself calls a menu, an advert or a comment goes anyway.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authsift.llm.arrays import changes, expand, offsets_of, owners
-from authsift.llm.batches import whole_text
+from authsift.llm.batches import map_texts, whole_text
 from authsift.llm.page_blocks import CONTAINERS, HEADINGS, Element, Page
+from authsift.llm.site_repeats import COVERED, REPETITION, SHARD_BYTES, block_repetitions
 from authsift.llm.tables import stored
-from authsift.llm.words import Words
 
-# A large host is dealt evenly and at random into shards of about this size. A page weighs PAGE_BYTES at least.
-SHARD_BYTES = 4 << 20
-PAGE_BYTES = 16 << 10
-
-# A block is covered if this share of its tokens is.
-COVERED = 0.8
-# Text is part of the site's template if it is on this share of the distinct pages, and on so many at least.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
 # Without an article element, the article is the innermost container with this share of the page's own text.
 ARTICLE_SHARE = 0.75
 MOSTLY_LINKS = 0.6
@@ -40,77 +31,39 @@ HOST_PATTERN = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and the main ``text`` of its ``html``, one block per line.
 
-    A repeat is ``min_tokens`` words or a whole shorter block. Character references are decoded, and white space in
-    a block becomes one space. Null HTML, and a page without an article, give the empty text. Pages without a host
-    count as one site, and pages with the same visible text as one page. Other columns are ignored.
+    A repeat is ``min_tokens`` words or a whole shorter block, counted over all pages of the host. Character
+    references are decoded, and white space in a block becomes one space. Null HTML, and a page without an article,
+    give the empty text. Pages without a host count as one site, and pages with the same visible text as one page.
+    Other columns are ignored. ``shard_bytes`` sets a task's memory and does not change the result.
     """
-    host = F.lower(F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)).alias("host")
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html"), host)
-    weight = F.sum(F.greatest(F.octet_length("html"), F.lit(PAGE_BYTES)))
-    large_hosts = rows.groupBy("host").agg(F.ceil(weight / shard_bytes).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-    sharded = rows.join(stored(large_hosts, "hosts"), "host", "left").withColumn("shard", shard)
-    return sharded.groupBy("host", "shard").applyInArrow(
-        lambda site: _extract_site(min_tokens, site), "page_id bigint, url string, text string"
-    )
-
+    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias("text"))
+    parsed = map_texts(rows, _parse_pages, "page_id bigint, url string, text string, layout string")
+    parsed = parsed.withColumn("host", F.lower(F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)))
+    content = F.substring(F.sha2(F.concat_ws("/", "host", "text"), 256), 1, 32)
+    parsed = stored(parsed.withColumn("content", content), "pages")
 
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first ``depth`` tokens, by prefix doubling, and the rank of each position.
-
-    Suffixes that agree that far have one rank and stay in the order of their positions.
-    """
-    rank, compared = np.unique(tokens, return_inverse=True)[1], 1
-    while compared < depth:
-        step = min(compared, depth - compared)
-        pairs = rank * (len(tokens) + 1)
-        pairs[:-step] += rank[step:] + 1
-        rank, compared = np.unique(pairs, return_inverse=True)[1], compared + step
-    return np.argsort(rank * len(tokens) + np.arange(len(tokens))), rank
+    measured = parsed.join(block_repetitions(parsed, min_tokens, shard_bytes), "content")
+    measured = measured.select("page_id", "url", "text", "layout", "repetitions")
+    return map_texts(measured, _keep_main_blocks, "page_id bigint, url string, text string")
 
 
-@dataclass(frozen=True)
-class _Repetition:
-    """Whether other pages cover a block, whether the template does, and its tokens' mean of one over their pages."""
-
+class _Repetition(NamedTuple):
     is_repeated: bool
     is_template: bool
     uniqueness: float
 
 
-def _extract_site(min_tokens: int, site: pa.Table) -> pa.Table:
-    pages = [Page.parse(html) for html in site["html"].to_pylist()]
-    contents = [tuple(block.text for block in page.blocks) for page in pages]
-    distinct = list(dict.fromkeys(contents))
-    repetitions = dict(zip(distinct, _measure_repetition(distinct, min_tokens)))
-    texts = ["\n".join(_main_blocks(page, repetitions[content])) for page, content in zip(pages, contents)]
-    return site.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-
-def _measure_repetition(pages: list[tuple[str, ...]], min_tokens: int) -> list[list[_Repetition]]:
-    words = Words.of(pa.array([text for page in pages for text in page], pa.string()))
-    # Short blocks are filled up, so that they can repeat as a whole.
-    lengths = np.maximum(words.counts, min_tokens)
-    tokens, (block, place) = np.zeros(lengths.sum(), np.uint64), expand(words.counts)
-    tokens[offsets_of(lengths)[block] + place] = words.hashes()
-
-    (block, place), blocks_per_page = expand(lengths), np.array([len(page) for page in pages])
-    suffixes, rank = suffix_array(tokens, min_tokens)
-    suffixes = suffixes[(place + min_tokens <= lengths[block])[suffixes]]
-    is_new_page = changes(rank[suffixes], owners(blocks_per_page)[block[suffixes]])
-    starting_here = np.zeros(len(tokens), np.int64)
-    starting_here[suffixes] = np.bincount(rank[suffixes[is_new_page]])[rank[suffixes]]
-    sharing = starting_here.copy()
-    for back in range(1, min_tokens):
-        np.maximum(sharing[back:], starting_here[:-back], out=sharing[back:])
-
-    def per_block(values: np.ndarray) -> np.ndarray:
-        return np.bincount(block, values, len(lengths)) / lengths
-
-    is_template = per_block(sharing >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * len(pages))) >= COVERED
-    measured = list(map(_Repetition, per_block(sharing > 1) >= COVERED, is_template, per_block(1 / sharing)))
-    borders = offsets_of(blocks_per_page)
-    return [measured[start:end] for start, end in zip(borders, borders[1:])]
+def _parse_pages(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts, layouts = zip(*(Page.parse(html).saved() for html in batch["text"].to_pylist()))
+    return pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "layout": layouts})
+
+
+def _keep_main_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts = []
+    for text, layout, packed in zip(*(batch[name].to_pylist() for name in ("text", "layout", "repetitions"))):
+        repetitions = list(map(_Repetition._make, np.frombuffer(packed, REPETITION).tolist()))
+        texts.append("\n".join(_main_blocks(Page.restore(text, layout), repetitions)))
+    return pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
 def _main_blocks(page: Page, repetitions: list[_Repetition]) -> list[str]:

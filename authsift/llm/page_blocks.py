@@ -1,5 +1,6 @@
 """The visible text blocks of an HTML page, with what the markup says about each."""
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -64,6 +65,22 @@ class Page:
         reader.end_block()
         return cls(reader.elements, reader.blocks)
 
+    def saved(self) -> tuple[str, str]:
+        """The text, one block per line, and the rest as JSON. Restoring them is far cheaper than parsing again."""
+        numbers = {element: number for number, element in enumerate(self.elements)}
+        elements = [(each.tag, each.kind, numbers.get(each.parent), each.is_hidden) for each in self.elements]
+        blocks = [(numbers[block.element], block.link_share) for block in self.blocks]
+        return "\n".join(block.text for block in self.blocks), json.dumps([elements, blocks], separators=(",", ":"))
+
+    @classmethod
+    def restore(cls, text: str, layout: str) -> "Page":
+        saved_elements, saved_blocks = json.loads(layout)
+        elements = []
+        for tag, kind, parent, is_hidden in saved_elements:
+            elements.append(Element(tag, kind, None if parent is None else elements[parent], is_hidden))
+        lines = zip(text.split("\n"), saved_blocks)
+        return cls(elements, [Block(line, elements[number], link_share) for line, (number, link_share) in lines])
+
 
 class _Reader(HTMLParser):
     def __init__(self):

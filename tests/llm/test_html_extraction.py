@@ -1,7 +1,9 @@
 """Main-text extraction on made-up sites and on the sample pages."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from authsift.llm import queries
-from authsift.llm.html_extraction import PAGE_BYTES, extract_main_text, suffix_array
+from authsift.llm.html_extraction import extract_main_text
+from authsift.llm.site_repeats import REPETITION, block_repetitions, suffix_array
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -56,7 +59,7 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
     assert texts_of(spark, rows) == dict(enumerate(MARKED_UP.values()))
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 30, 30 * PAGE_BYTES])
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 50_000, 1000])
 def test_what_a_site_repeats_goes_and_reprinted_articles_stay(spark, shard_bytes):
     articles = [[f"Title {n}", prose(n, 60), prose(1000 + n, 50), "Yes."[: 1 + n % 4]] for n in range(10, 130)]
     articles += [articles[0], articles[1][1:], [prose(5000, 30_000), "The end."]]
@@ -64,6 +67,37 @@ def test_what_a_site_repeats_goes_and_reprinted_articles_stay(spark, shard_bytes
     assert texts_of(spark, rows, shard_bytes=shard_bytes) == dict(enumerate(map("\n".join, articles)))
 
 
+def test_a_passage_on_two_pages_of_a_large_site_is_found_across_shards(spark):
+    rows = [(n, f"http://a.example/{n}", f"<p>{prose(n + 2, 9)}</p><p>{STORY * (n < 2)}</p>") for n in range(60)]
+    assert texts_of(spark, rows, shard_bytes=1) == {n: prose(n + 2, 9) for n in range(60)}
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 400])
+def test_substrings_are_counted_over_the_whole_host(spark, as_if_huge, shard_bytes):
+    draw, size = random.Random(0), 3
+
+    def any_blocks():
+        return tuple(tuple(draw.choices("abcde", k=draw.randint(1, 9))) for _ in range(draw.randint(0, 4)))
+
+    def substrings(block):
+        return [block[start : start + size] for start in range(max(len(block) - size + 1, 1))]
+
+    def uniqueness(host, block):
+        counts = [pages_with[host, substring] for substring in substrings(block)]
+        return np.mean([1 / max(counts[max(at - size + 1, 0) : at + 1]) for at in range(max(len(block), size))])
+
+    pages = sorted({(draw.choice("xxxy"), any_blocks()) for _ in range(80)})
+    pages_with = Counter((host, part) for host, blocks in pages for part in set().union(*map(substrings, blocks)))
+    rows = [(host, "\n".join(map(" ".join, blocks)), str(n)) for n, (host, blocks) in enumerate(pages)]
+    with_copies = spark.createDataFrame(rows + rows[:20] * 9, "host string, text string, content string")
+    found = block_repetitions(with_copies, size, shard_bytes).collect()
+    assert len(found) == len(pages)
+    for content, packed in found:
+        host, blocks = pages[int(content)]
+        expected = [uniqueness(host, block) for block in blocks]
+        assert np.frombuffer(packed, REPETITION)["uniqueness"].tolist() == pytest.approx(expected)
+
+
 def test_sites_do_not_affect_each_other(spark):
     rows = [(n, f"http://{'ab'[n > 1]}.example/{n}", f"<p>{prose(n + 2, 9)}</p><p>{STORY}</p>") for n in range(3)]
     assert texts_of(spark, rows) == {0: prose(2, 9), 1: prose(3, 9), 2: f"{prose(4, 9)}\n{STORY}"}
