@@ -1,6 +1,7 @@
 """Result tables on any Hadoop file system."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
@@ -69,6 +70,22 @@ def scratch_table(rows: DataFrame, purpose: str, **options) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def bucketed_scratch_table(parts: list[DataFrame], purpose: str, key: str, buckets: int, **options) -> DataFrame:
+    """A ``scratch_table`` that joins on ``key`` without a shuffle. Its ``parts`` are computed one after another."""
+    spark, name = parts[0].sparkSession, f"authsift_{uuid.uuid4().hex}"
+    path = work_folder(spark, purpose)
+    parts[0].limit(0).write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path, **options)
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)
+    try:
+        for part in parts:
+            part.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        # The table is external, so its files stay, and the returned plan already knows their buckets.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/{FINISHED_MARKER}")
