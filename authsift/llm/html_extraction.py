@@ -8,18 +8,25 @@ text and the markup first locate the article. Inside it only what most of the si
 the page itself calls a menu, an advert or a comment goes anyway.
 """
 
+import string
 from collections import Counter
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authsift.llm.batches import map_texts, whole_text
+from authsift.llm.arrays import list_array
+from authsift.llm.batches import whole_text
 from authsift.llm.page_blocks import CONTAINERS, HEADINGS, Element, Page
-from authsift.llm.site_repeats import COVERED, REPETITION, SHARD_BYTES, block_repetitions
-from authsift.llm.tables import stored
+from authsift.llm.site_repeats import COVERED, WAVES, Repetition, measure_repetition, text_digests, with_site_counts
+from authsift.llm.tables import stored, stored_in_buckets
+from authsift.session import shuffle_partitions
+
+# A large host is dealt evenly into shards of about this size. A page weighs PAGE_BYTES at least.
+SHARD_BYTES = 1 << 20
+PAGE_BYTES = 1 << 10
 
 # Without an article element, the article is the innermost container with this share of the page's own text.
 ARTICLE_SHARE = 0.75
@@ -27,6 +34,11 @@ MOSTLY_LINKS = 0.6
 
 HOST_PATTERN = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
+_SHARDS = (
+    "shard string, host string, site_shards bigint, "
+    "page_ids array<bigint>, urls array<string>, texts array<string>, digests array<string>, layouts array<string>"
+)
+
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and the main ``text`` of its ``html``, one block per line.
@@ -36,37 +48,41 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int =
     give the empty text. Pages without a host count as one site, and pages with the same visible text as one page.
     Other columns are ignored. ``shard_bytes`` sets a task's memory and does not change the result.
     """
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), whole_text("html").alias("text"))
-    parsed = map_texts(rows, _parse_pages, "page_id bigint, url string, text string, layout string")
-    parsed = parsed.withColumn("host", F.lower(F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)))
-    content = F.substring(F.sha2(F.concat_ws("/", "host", "text"), 256), 1, 32)
-    parsed = stored(parsed.withColumn("content", content), "pages")
-
-    measured = parsed.join(block_repetitions(parsed, min_tokens, shard_bytes), "content")
-    measured = measured.select("page_id", "url", "text", "layout", "repetitions")
-    return map_texts(measured, _keep_main_blocks, "page_id bigint, url string, text string")
-
-
-class _Repetition(NamedTuple):
-    is_repeated: bool
-    is_template: bool
-    uniqueness: float
-
-
-def _parse_pages(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts, layouts = zip(*(Page.parse(html).saved() for html in batch["text"].to_pylist()))
-    return pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts, "layout": layouts})
-
-
-def _keep_main_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = []
-    for text, layout, packed in zip(*(batch[name].to_pylist() for name in ("text", "layout", "repetitions"))):
-        repetitions = list(map(_Repetition._make, np.frombuffer(packed, REPETITION).tolist()))
-        texts.append("\n".join(_main_blocks(Page.restore(text, layout), repetitions)))
-    return pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
-
-
-def _main_blocks(page: Page, repetitions: list[_Repetition]) -> list[str]:
+    host = F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host")
+    rows = pages.selectExpr("bigint(page_id) page_id", "string(url) url", "string(html) html").select("*", host)
+    weight = F.sum(F.greatest(F.octet_length("html"), F.lit(PAGE_BYTES)))
+    large_hosts = rows.groupBy("host").agg(F.ceil(weight / shard_bytes).alias("site_shards")).where("site_shards > 1")
+    rows = rows.join(stored(large_hosts, "hosts"), "host", "left").fillna({"site_shards": 1})
+    number = F.pmod(F.xxhash64("page_id", "url", "html"), "site_shards")
+    rows = rows.withColumn("shard", F.concat_ws("/", "host", number))
+
+    buckets = shuffle_partitions(pages.sparkSession)
+    parsed = []
+    for wave in range(WAVES):
+        dealt = rows.where(F.pmod(F.xxhash64("shard"), WAVES) == wave).repartition(buckets, "shard")
+        parsed.append(dealt.withColumn("html", whole_text("html")).groupBy("shard").applyInArrow(_parse_shard, _SHARDS))
+    shards = with_site_counts(stored_in_buckets(parsed, "pages", "shard", buckets), min_tokens)
+    return shards.mapInArrow(partial(_extract_shards, min_tokens), "page_id bigint, url string, text string")
+
+
+def _parse_shard(rows: pa.Table) -> pa.Table:
+    texts, layouts = zip(*(Page.parse(html).saved() for html in rows["html"].to_pylist()))
+    lists = {name + "s": rows[name].combine_chunks() for name in ("page_id", "url")}
+    lists |= {"texts": pa.array(texts), "digests": text_digests(texts), "layouts": pa.array(layouts)}
+    shard = {name: rows[name][:1] for name in ("shard", "host", "site_shards")}
+    return pa.table(shard | {name: list_array(values, [0, len(rows)]) for name, values in lists.items()})
+
+
+def _extract_shards(min_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard in batch.to_struct_array():
+            pages = map(Page.restore, shard["texts"].as_py(), shard["layouts"].as_py())
+            texts = ["\n".join(blocks) for blocks in map(_main_blocks, pages, measure_repetition(shard, min_tokens))]
+            yield pa.record_batch({"page_id": shard["page_ids"].values, "url": shard["urls"].values, "text": texts})
+
+
+def _main_blocks(page: Page, repetitions: list[Repetition]) -> list[str]:
     chrome = _chrome(page)
     blocks = [(block, seen) for block, seen in zip(page.blocks, repetitions) if block.element not in chrome]
     own_text = [(block.element, len(block.text) * (1 - block.link_share) * seen.uniqueness) for block, seen in blocks]

@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 # Element names of the HTML standard, by what they mean for the text.
@@ -33,7 +34,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """``kind`` is 'article', 'main', 'header', 'chrome', 'suspect' for what only looks like chrome, or ''."""
 
@@ -43,7 +44,7 @@ class Element:
     is_hidden: bool
 
 
-@dataclass(frozen=True)
+@dataclass(slots=True)
 class Block:
     text: str
     element: Element
@@ -96,9 +97,9 @@ class _Reader(HTMLParser):
             return
         if tag in BLOCKS:
             self.handle_endtag(tag if tag in CLOSED_BY_SIBLING and tag == self.current.tag else "p")
-        values = {name: value or "" for name, value in attrs}
-        kind = _kind(tag, values)
-        is_hidden = tag in INVISIBLE or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+        values = dict(attrs)
+        kind = _kind(tag, values.get("role") or "", values.get("class") or "", values.get("id") or "")
+        is_hidden = tag in INVISIBLE or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         # Chrome within a line has no block of its own that could be dropped later.
         in_listing = self._open["pre"] or self._open["code"]
         is_hidden |= tag not in BLOCKS and kind in ("chrome", "suspect") and not in_listing
@@ -133,13 +134,14 @@ class _Reader(HTMLParser):
             self._parts, self._link_chars = [], 0
 
 
-def _kind(tag: str, values: dict[str, str]) -> str:
-    role = values.get("role", "").lower()
+@lru_cache(maxsize=1024)
+def _kind(tag: str, role: str, classes: str, element_id: str) -> str:
+    role = role.lower()
     if tag in CHROME_TAGS or role in CHROME_ROLES:
         return "chrome"
     if "main" in (tag, role):
         return "main"
-    names = "" if tag in ("html", "body") else f"{values.get('class', '')} {values.get('id', '')}"
+    names = "" if tag in ("html", "body") else f"{classes} {element_id}"
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     if tag == "form" or words & CHROME_WORDS:
         return "suspect"

@@ -1,146 +1,192 @@
 """How much of each text block the other pages of its site repeat, from suffix arrays over the site's tokens.
 
-A host's distinct pages are dealt into shards of bounded size. A shard concatenates the token streams of its pages,
-and its suffix array tells on how many of them each long substring occurs. The shards of one host then add up those
-counts, divided by the substrings' 64-bit hashes. So every count covers the whole host, however large it is.
+A host's pages lie in shards of bounded size. A shard concatenates the token streams of its pages, and its suffix
+array tells on how many of them each long substring occurs. The shards of one host then add up those counts by the
+substrings' hashes. So every count covers the whole host, however large it is, and the text stays where it is.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authsift.llm.arrays import binary_array, changes, expand, flat_bytes, gram_hashes, offsets_of, owners
+from authsift.llm.arrays import (
+    binary_array,
+    changes,
+    expand,
+    first_bytes,
+    flat_bytes,
+    gram_hashes,
+    octets,
+    offsets_of,
+    owners,
+)
 from authsift.llm.tables import stored
 from authsift.llm.words import Words
 
-# A shard holds about so much text. A page and each of its blocks weigh BLOCK_BYTES more than their text.
-SHARD_BYTES = 1 << 20
-BLOCK_BYTES = 32
-# The counts are a little larger than the text, so they travel in waves that each free their shuffle files.
+# Pages and counts travel in waves, each of which frees its shuffle files before the next begins.
 WAVES = 2
+# A substring travels as so many bytes of its hash. It meets only about as many others as one shard has.
+KEY_BYTES = 6
 
 # A block is covered if this share of its tokens is.
 COVERED = 0.8
 # Text is part of the site's template if it is on this share of the distinct pages, and on so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
 
-# Whether other pages cover a block, whether the template does, and its tokens' mean of one over their pages.
-REPETITION = np.dtype([("is_repeated", "?"), ("is_template", "?"), ("uniqueness", "<f4")])
+_COUNTS = "shard string, keys binary, counts binary"
 
-_COUNTS = "shard struct<host: string, number: bigint>, keys binary, counts binary"
 
+class Repetition(NamedTuple):
+    """Whether other pages cover a block, whether the template does, and its tokens' mean of one over their pages."""
 
-def block_repetitions(pages: DataFrame, min_tokens: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """For each distinct ``content``, its ``repetitions``: one packed ``REPETITION`` per block.
+    is_repeated: bool
+    is_template: bool
+    uniqueness: float
 
-    ``pages`` has the ``host``, a ``text`` of one block per line, and a digest of both as ``content``. A repeat is
-    ``min_tokens`` words of one block, or a whole shorter block. ``shard_bytes`` does not change the result.
+
+def text_digests(texts: Iterable[str]) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_hexdigest(text.encode()) for text in texts], pa.string())
+
+
+def with_site_counts(shards: DataFrame, min_tokens: int) -> DataFrame:
+    """Add to each shard what ``measure_repetition`` must know about the rest of its site.
+
+    A row is one ``shard`` of the ``site_shards`` of a ``host``, with its pages' ``texts`` of one block per line and
+    their ``digests``. A table in buckets by ``shard`` is not shuffled.
     """
-    shards = _deal_pages(pages, shard_bytes)
-    of_large_sites = shards.where("site_shards > 1")
+    shards = shards.join(_page_census(shards).hint("shuffle_hash"), "shard")
+    divided = shards.where("site_shards > 1").select("shard", "host", "site_shards", "texts", "counted")
     totals = []
     for wave in range(WAVES):
-        offered = of_large_sites.mapInArrow(partial(_offer_counts, min_tokens, wave), f"{_COUNTS}, part bigint")
-        totals.append(stored(offered.groupBy("shard.host", "part").applyInArrow(_add_counts, _COUNTS), "site-counts"))
-    totals = reduce(DataFrame.union, totals).groupBy("shard")
-    totals = totals.agg(F.collect_list(F.struct("keys", "counts")).alias("totals"))
-    measured = shards.join(totals, "shard", "left").mapInArrow(
-        partial(_measure_shards, min_tokens), "content string, repetitions binary"
-    )
-    return stored(measured, "repetitions")
+        offers = divided.mapInArrow(partial(_offer_counts, min_tokens, wave), f"{_COUNTS}, host string, part bigint")
+        totals.append(stored(offers.groupBy("host", "part").applyInArrow(_add_counts, _COUNTS), "site-counts"))
+    by_shard = reduce(DataFrame.union, totals).repartition("shard").groupBy("shard")
+    answers = by_shard.agg(F.collect_list(F.struct("keys", "counts")).alias("totals"))
+    return shards.join(answers.hint("shuffle_hash"), "shard", "left")
+
+
+def measure_repetition(shard: pa.StructScalar, min_tokens: int) -> list[list[Repetition]]:
+    """For each block of each page of a row from ``with_site_counts``, how far the site repeats it.
+
+    A repeat is ``min_tokens`` words of one block, or a whole shorter block.
+    """
+    substrings = _Substrings(shard, min_tokens)
+    if shard["totals"].is_valid:
+        substrings.take_totals(*(_unpacked(column)[0] for column in shard["totals"].values.flatten()))
+    sharing = substrings.pages_per_token()
+    is_repeated = substrings.per_block(sharing > 1) >= COVERED
+    template_pages = max(TEMPLATE_PAGES, TEMPLATE_SHARE * shard["site_pages"].as_py())
+    is_template = substrings.per_block(sharing >= template_pages) >= COVERED
+    uniqueness = substrings.per_block(1 / sharing)
+    measured = list(map(Repetition, is_repeated.tolist(), is_template.tolist(), uniqueness.tolist()))
+    return [measured[start:end] for start, end in pairwise(offsets_of(substrings.blocks_per_page))]
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first ``depth`` tokens, by prefix doubling, and the rank of each position.
 
-    Suffixes that agree that far have one rank and stay in the order of their positions.
+    Tokens are numbers below 2 ** 31. Suffixes that agree that far have one rank and stay in the order of the text.
     """
-    rank, compared = np.unique(tokens, return_inverse=True)[1], 1
+    suffixes, rank, compared = None, tokens.astype(np.int64), 1
     while compared < depth:
         step = min(compared, depth - compared)
-        pairs = rank * (len(tokens) + 1)
+        pairs = rank * (rank.max(initial=0) + 2)
         pairs[:-step] += rank[step:] + 1
-        rank, compared = np.unique(pairs, return_inverse=True)[1], compared + step
-    return np.sort(rank << 32 | np.arange(len(tokens))) & 0xFFFFFFFF, rank
-
-
-class _Shard:
-    """The distinct substrings of some pages: their hashes as ``keys``, and in ``counts`` how many pages have each."""
-
-    def __init__(self, blocks: pa.ListArray, min_tokens: int):
-        words = Words.of(blocks.flatten())
-        self._min_tokens, self._blocks_per_page = min_tokens, pc.list_value_length(blocks).to_numpy()
+        (suffixes, rank), compared = _order_and_ranks(pairs), compared + step
+    return _order_and_ranks(rank) if suffixes is None else (suffixes, rank)
+
+
+def _order_and_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        order = np.argsort(keys, kind="stable")
+    else:
+        # The same order, several times as fast.
+        order = np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(changes(keys[order])) - 1
+    return order, ranks
+
+
+class _Substrings:
+    """The distinct substrings of a shard: their ``hashes``, and in ``counts`` how many counted pages have each."""
+
+    def __init__(self, shard: pa.StructScalar, min_tokens: int):
+        lines = pc.split_pattern(shard["texts"].values, "\n")
+        words = Words.of(lines.flatten())
+        page, counts = owners(pc.list_value_length(lines).to_numpy())[words.counts > 0], words.counts[words.counts > 0]
+        self._min_tokens, self.blocks_per_page = min_tokens, np.bincount(page, minlength=len(lines))
         # Short blocks are filled up, so that they can repeat as a whole.
-        self._lengths = np.maximum(words.counts, min_tokens)
+        self._lengths = np.maximum(counts, min_tokens)
         self._block, place = expand(self._lengths)
         tokens = np.zeros(len(place), np.uint64)
-        tokens[place < words.counts[self._block]] = words.hashes()
+        tokens[place < counts[self._block]] = words.hashes()
 
-        suffixes, rank = suffix_array(tokens, min_tokens)
+        suffixes, rank = suffix_array(pa.array(tokens).dictionary_encode().indices.to_numpy(), min_tokens)
         self._starts = suffixes[(place + min_tokens <= self._lengths[self._block])[suffixes]]
-        is_new = changes(rank[self._starts])
+        is_new, page = changes(rank[self._starts]), page[self._block[self._starts]]
         self._substring = np.cumsum(is_new) - 1
-        is_new_page = is_new | changes(owners(self._blocks_per_page)[self._block[self._starts]])
-        self.keys = gram_hashes(tokens, min_tokens)[self._starts[is_new]]
-        self.counts = np.bincount(self._substring[is_new_page]).astype(np.uint64)
+        self.hashes = gram_hashes(tokens, min_tokens)[self._starts[is_new]]
+        self.keys = self.hashes >> np.uint64(64 - 8 * KEY_BYTES)
+        is_counted = np.isin(np.arange(len(lines)), shard["counted"].values.to_numpy())
+        once_a_page = self._substring[(is_new | changes(page)) & is_counted[page]]
+        self.counts = np.bincount(once_a_page, minlength=len(self.keys)).astype(np.uint64)
 
     def take_totals(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Replace the counts of some keys by those of the whole site."""
-        order = np.argsort(self.keys)
-        self.counts[order[np.searchsorted(self.keys[order], keys)]] = counts
-
-    def repetitions(self, site_pages: int) -> pa.Array:
-        starting_here = np.zeros(len(self._block), np.uint64)
-        starting_here[self._starts] = self.counts[self._substring]
-        sharing = starting_here.copy()
-        for back in range(1, self._min_tokens):
-            np.maximum(sharing[back:], starting_here[:-back], out=sharing[back:])
-
-        def per_block(values: np.ndarray) -> np.ndarray:
-            return np.bincount(self._block, values, len(self._lengths)) / self._lengths
-
-        measured = np.empty(len(self._lengths), REPETITION)
-        measured["is_repeated"] = per_block(sharing > 1) >= COVERED
-        measured["is_template"] = per_block(sharing >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * site_pages)) >= COVERED
-        measured["uniqueness"] = per_block(1 / sharing)
-        return _packed(measured, offsets_of(self._blocks_per_page))
-
-
-def _deal_pages(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """One row per shard. Copies of a page are dropped before the shuffle."""
-    pages = pages.withColumn("blocks", F.array_remove(F.split("text", "\n"), ""))
-    size = F.octet_length("text") + BLOCK_BYTES * (F.size("blocks").cast("bigint") + 1)
-    sites = pages.select("host", "content", size.alias("size")).distinct().groupBy("host")
-    sites = sites.agg(F.count("*").alias("site_pages"), F.ceil(F.sum("size") / shard_bytes).alias("site_shards"))
-    # As one column, the key forces a new shuffle. Otherwise a large host would stay in its partition of the join.
-    shard = F.struct("host", F.pmod(F.xxhash64("content"), "site_shards").alias("number")).alias("shard")
-    shards = pages.join(stored(sites, "sites"), "host").groupBy(shard, "site_pages", "site_shards")
-    return stored(shards.agg(F.collect_set(F.struct("content", "blocks")).alias("pages")), "site-shards")
+        found = pc.index_in(self.keys, pa.array(keys)).fill_null(-1).to_numpy()
+        self.counts[found >= 0] = counts[found[found >= 0]]
+
+    def pages_per_token(self) -> np.ndarray:
+        """The highest count among the substrings that cover each token."""
+        sharing, covered = np.zeros(len(self._block), np.uint64), 1
+        sharing[self._starts] = self.counts[self._substring]
+        while step := min(covered, self._min_tokens - covered):
+            sharing[step:], covered = np.maximum(sharing[step:], sharing[:-step]), covered + step
+        return sharing
+
+    def per_block(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._block, values, len(self._lengths)) / self._lengths
+
+
+def _page_census(shards: DataFrame) -> DataFrame:
+    """Per shard, its site's number of distinct pages, and the places of its ``counted`` pages: one of all copies."""
+    pages = shards.select("host", "shard", F.posexplode("digests").alias("place", "digest"))
+    firsts = pages.groupBy("host", "digest").agg(F.min(F.struct("shard", "place")).alias("first"))
+    counted = firsts.select("host", "first.*").groupBy("host", "shard").agg(F.collect_list("place").alias("counted"))
+    counted = stored(counted, "distinct-pages")
+    sites = counted.groupBy("host").agg(F.sum(F.size("counted")).alias("site_pages"))
+    census = shards.select("host", "shard").join(counted.drop("host"), "shard", "left").join(sites, "host")
+    return stored(census.select("shard", "site_pages", F.coalesce("counted", F.array()).alias("counted")), "census")
 
 
 def _offer_counts(min_tokens: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each shard's counts of one wave, in as many parts as its site has shards."""
     for batch in batches:
-        for row, site_shards in enumerate(batch["site_shards"].to_pylist()):
-            shard = _Shard(pc.struct_field(batch["pages"][row].values, "blocks"), min_tokens)
-            part = (shard.keys % np.uint64(WAVES * site_shards)).view(np.int64)
+        for shard in batch.to_struct_array():
+            found = _Substrings(shard, min_tokens)
+            part = (found.hashes % np.uint64(WAVES * shard["site_shards"].as_py())).view(np.int64)
             own = np.flatnonzero(part % WAVES == wave)
-            own = own[np.argsort(part[own])]
+            own = own[_order_and_ranks(part[own])[0]]
             firsts = np.flatnonzero(changes(part[own]))
-            keys, counts = (_packed(values[own], np.append(firsts, len(own))) for values in (shard.keys, shard.counts))
-            sender = batch["shard"].take(np.full(len(firsts), row))
-            yield pa.record_batch({"shard": sender, "keys": keys, "counts": counts, "part": part[own[firsts]]})
+            keys, counts = (_packed(values[own], np.append(firsts, len(own))) for values in (found.keys, found.counts))
+            name, host = (pa.repeat(shard[column], len(firsts)) for column in ("shard", "host"))
+            columns = {"shard": name, "keys": keys, "counts": counts, "host": host, "part": part[own[firsts]]}
+            yield pa.record_batch(columns)
 
 
 def _add_counts(offers: pa.Table) -> pa.Table:
-    """For each shard, the site's totals of those of its keys that other shards have too."""
+    """For each shard, the site's totals of those of its keys that other shards count too."""
     (keys, offsets), (counts, _) = (_unpacked(offers[name].combine_chunks()) for name in ("keys", "counts"))
-    substring = np.unique(keys, return_inverse=True)[1]
+    substring = pa.array(keys).dictionary_encode().indices.to_numpy()
     totals = np.bincount(substring, counts).astype(np.uint64)[substring]
     shared = np.flatnonzero(totals > counts)
     borders = np.searchsorted(shared, offsets)
@@ -148,20 +194,10 @@ def _add_counts(offers: pa.Table) -> pa.Table:
     return pa.table({"shard": offers["shard"], **answers}).filter(np.diff(borders) > 0)
 
 
-def _measure_shards(min_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, site_pages in enumerate(batch["site_pages"].to_pylist()):
-            contents, blocks = batch["pages"][row].values.flatten()
-            shard, totals = _Shard(blocks, min_tokens), batch["totals"][row]
-            if totals.is_valid:
-                shard.take_totals(*(_unpacked(column)[0] for column in totals.values.flatten()))
-            yield pa.record_batch({"content": contents, "repetitions": shard.repetitions(site_pages)})
-
-
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return binary_array(values.view(np.uint8), values.itemsize * offsets)
+    return binary_array(values.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].ravel(), KEY_BYTES * offsets)
 
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
-    return data.view(np.uint64), offsets // 8
+    return first_bytes(octets(data)[:-1:KEY_BYTES], KEY_BYTES), offsets // KEY_BYTES

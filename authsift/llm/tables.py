@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from authsift.session import configured
-from authsift.sources.storage import scratch_table
+from authsift.sources.storage import bucketed_scratch_table, scratch_table
 from authsift.sources.tables import table_path
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SCRATCH_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+# Parquet would otherwise look at the size of a row group only every hundred rows.
+LARGE_ROWS = {"parquet.page.size.row.check.min": 1}
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -34,4 +37,10 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     The shuffle files behind it are freed at once, and the table when the application ends.
     """
     with configured(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
-        return scratch_table(rows, purpose, **{"compression": "zstd", "parquet.block.size": 16 << 20})
+        return scratch_table(rows, purpose, **SCRATCH_OPTIONS)
+
+
+def stored_in_buckets(parts: list[DataFrame], purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like ``stored``, for large rows that must not move again. Each part frees its shuffle files for the next."""
+    with configured(parts[0].sparkSession, {FREE_SHUFFLE_FILES: "true"}):
+        return bucketed_scratch_table(parts, purpose, key, buckets, **SCRATCH_OPTIONS, **LARGE_ROWS)

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from authsift.llm import queries
 from authsift.llm.html_extraction import extract_main_text
-from authsift.llm.site_repeats import REPETITION, block_repetitions, suffix_array
+from authsift.llm.site_repeats import measure_repetition, suffix_array, text_digests, with_site_counts
+from authsift.session import configured
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -59,7 +60,7 @@ def test_a_lone_page_is_judged_by_its_markup(spark):
     assert texts_of(spark, rows) == dict(enumerate(MARKED_UP.values()))
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 30, 50_000, 1000])
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 5000])
 def test_what_a_site_repeats_goes_and_reprinted_articles_stay(spark, shard_bytes):
     articles = [[f"Title {n}", prose(n, 60), prose(1000 + n, 50), "Yes."[: 1 + n % 4]] for n in range(10, 130)]
     articles += [articles[0], articles[1][1:], [prose(5000, 30_000), "The end."]]
@@ -72,8 +73,7 @@ def test_a_passage_on_two_pages_of_a_large_site_is_found_across_shards(spark):
     assert texts_of(spark, rows, shard_bytes=1) == {n: prose(n + 2, 9) for n in range(60)}
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 30, 400])
-def test_substrings_are_counted_over_the_whole_host(spark, as_if_huge, shard_bytes):
+def test_substrings_are_counted_once_per_distinct_page_of_the_whole_host(spark):
     draw, size = random.Random(0), 3
 
     def any_blocks():
@@ -88,14 +88,28 @@ def test_substrings_are_counted_over_the_whole_host(spark, as_if_huge, shard_byt
 
     pages = sorted({(draw.choice("xxxy"), any_blocks()) for _ in range(80)})
     pages_with = Counter((host, part) for host, blocks in pages for part in set().union(*map(substrings, blocks)))
-    rows = [(host, "\n".join(map(" ".join, blocks)), str(n)) for n, (host, blocks) in enumerate(pages)]
-    with_copies = spark.createDataFrame(rows + rows[:20] * 9, "host string, text string, content string")
-    found = block_repetitions(with_copies, size, shard_bytes).collect()
-    assert len(found) == len(pages)
-    for content, packed in found:
-        host, blocks = pages[int(content)]
-        expected = [uniqueness(host, block) for block in blocks]
-        assert np.frombuffer(packed, REPETITION)["uniqueness"].tolist() == pytest.approx(expected)
+    rows = []
+    for host, shards in {"x": 7, "y": 1}.items():
+        with_copies = ["\n".join(map(" ".join, blocks)) for site, blocks in pages + pages[::4] * 3 if site == host]
+        for number in range(shards):
+            texts = with_copies[number::shards]
+            rows.append((f"{host}/{number}", host, shards, texts, text_digests(texts).to_pylist()))
+    schema = "shard string, host string, site_shards bigint, texts array<string>, digests array<string>"
+    counted = with_site_counts(spark.createDataFrame(rows, schema), size).toArrow()
+    assert len(counted) == len(rows)
+    for shard in counted.to_struct_array():
+        for text, found in zip(shard["texts"].as_py(), measure_repetition(shard, size), strict=True):
+            expected = [uniqueness(shard["host"].as_py(), tuple(line.split())) for line in text.splitlines()]
+            assert [block.uniqueness for block in found] == pytest.approx(expected)
+
+
+def test_parsed_pages_are_not_shuffled_again(spark):
+    pages = spark.createDataFrame([unlabelled_page(n, [prose(n, 30)]) for n in range(20)], PAGES)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = extract_main_text(pages, shard_bytes=5000)._jdf.queryExecution()
+        described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", described)
+    assert shuffled and not any("texts" in columns for columns in shuffled)
 
 
 def test_sites_do_not_affect_each_other(spark):
