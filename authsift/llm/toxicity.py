@@ -3,6 +3,7 @@
 A feature is the presence of an n-gram, scaled by its naive Bayes log-count ratio: the penalty on the weights then
 trusts the n-grams that tell the classes apart on their own. See Wang and Manning, "Baselines and Bigrams" (2012).
 Presence rather than frequency keeps a few insults visible in a long text, and characters catch inflected forms.
+An n-gram stays within one word: the far more numerous ones across words mostly tell the classes apart by chance.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,12 +20,12 @@ from authsift.llm.batches import bounded_batches, column_function, whole_text
 from authsift.llm.fingerprints import fingerprint
 from authsift.llm.tables import stored
 
-GRAM_SIZES = range(3, 9)
+LONGEST_GRAM = 8
 FEATURE_BITS = 22
 THRESHOLD = 0.3
 
-# A feature is used if the G statistic of its two counts reaches this. Chance does so once in 400,000 features.
-MIN_EVIDENCE = 22.0
+# A feature is used if the G statistic of its two counts reaches this. Chance does so once in 9,000 features.
+MIN_EVIDENCE = 15.0
 # Texts whose lowest shingle hash agrees are taken for copies. Some only share a line, so several of them count.
 COPY_SHINGLE, COPIES_COUNTED = 24, 4
 SAMPLE_PARTS = 6
@@ -47,7 +48,7 @@ class Vocabulary:
     def presence(self, texts: pa.Array) -> np.ndarray:
         """Whether each text holds each feature."""
         present = np.zeros((len(texts), len(self.features)), bool)
-        for row, features in _char_grams(texts):
+        for row, features in char_grams(texts):
             column = self._columns.take(features)
             known = np.flatnonzero(column >= 0)
             present[row[known], column[known]] = True
@@ -113,23 +114,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score() < threshold)
 
 
+def char_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size from three up, the row and the hash of every n-gram of a word and its two borders.
+
+    ASCII punctuation and white space are borders. The texts must be in lower case and have a space at either end.
+    """
+    points, offsets = flat_code_points(texts)
+    is_word = (points >= 0x80) | (points - ord("a") < 26) | (points - ord("0") < 10)
+    points = np.where(is_word, points, np.uint32(ord(" ")))
+    last = np.flatnonzero(is_word)
+    row = owners(np.diff(np.searchsorted(last, offsets))).astype(np.int32)
+    hashes = _scrambled(_scrambled(points[last - 1]) + points[last])
+    for _ in range(2, LONGEST_GRAM):
+        last += 1
+        hashes = _scrambled(hashes + points[last])
+        yield row, hashes >> np.uint32(32 - FEATURE_BITS)
+        longer = np.flatnonzero(is_word[last])
+        row, last, hashes = row[longer], last[longer], hashes[longer]
+
+
 def _folded(column: str) -> Column:
     """With a space at either end, so that the first and last word have borders like any other."""
     return F.concat(F.lit(" "), F.lower(whole_text(column)), F.lit(" ")).alias(column)
 
 
-def _char_grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the row and the hash of every n-gram. ASCII punctuation and white space read as a space."""
-    points, offsets = flat_code_points(texts)
-    is_word = (points >= 0x80) | (points - ord("a") < 26) | (points - ord("0") < 10)
-    points = np.where(is_word, points, np.uint32(ord(" ")))
-    row, hashes = owners(np.diff(offsets)).astype(np.int32), np.zeros(len(points) + 1, np.uint32)
-    for size in range(1, GRAM_SIZES.stop):
-        hashes = (hashes[:-1] + points[size - 1 :]) * np.uint32(0x9E3779B1)
-        hashes ^= hashes >> np.uint32(15)
-        if size in GRAM_SIZES:
-            is_inside = row[: len(hashes)] == row[size - 1 :]
-            yield row[size - 1 :][is_inside], hashes[is_inside] >> np.uint32(32 - FEATURE_BITS)
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint32(0x9E3779B1)
+    return values ^ values >> np.uint32(15)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +148,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = np.zeros((1 << FEATURE_BITS, 2), np.int32)
     for batch in bounded_batches(batches):
         toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for row, features in _char_grams(batch["text"]):
+        for row, features in char_grams(batch["text"]):
             pairs = np.sort(features.astype(np.int64) << 32 | row)
             pairs = pairs[changes(pairs)]
             np.add.at(counts.ravel(), 2 * (pairs >> 32) + toxic[pairs & 0xFFFFFFFF], np.int32(1))

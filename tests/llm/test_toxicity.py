@@ -1,12 +1,14 @@
 """The toxicity classifier by its held-out accuracy."""
 
 import os
+import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from authsift.llm import queries
-from authsift.llm.toxicity import drop_toxic, train_toxicity
+from authsift.llm.toxicity import LONGEST_GRAM, char_grams, drop_toxic, train_toxicity
 from tests.helpers import records, table
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 
@@ -25,6 +27,16 @@ def model(spark):
     return train_toxicity(docs, spark.createDataFrame(labels, LABELS))
 
 
+def test_features_stand_one_to_one_for_the_grams_of_each_word_and_its_borders():
+    texts = [" a banana, bananas! ", "  ", " --- ", " größenwahnsinnig 日本語\ta1 ", " banana "]
+    words = [(row, f" {word} ") for row, text in enumerate(texts) for word in re.findall(r"\w+", text)]
+    for size, (rows, features) in zip(range(3, LONGEST_GRAM + 1), char_grams(pa.array(texts)), strict=True):
+        expected = [(row, word[at : at + size]) for row, word in words for at in range(len(word) - size + 1)]
+        grams = [gram for _, gram in expected]
+        assert rows.tolist() == [row for row, _ in expected]
+        assert len(set(zip(grams, features))) == len(set(grams)) == len(set(features))
+
+
 def test_an_insult_is_found_anywhere_in_a_text_and_clean_rows_stay_whole(spark, model):
     long = prose(1000, 30_000)
     toxic = [(1, f"{long} Zorgwit!"), (2, "QUAXBRAINS"), (3, f"{prose(1001, 9)},zorgwit,{prose(1002, 9)}")]
