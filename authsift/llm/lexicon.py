@@ -1,11 +1,13 @@
 """The word statistics of a whole corpus, as the vocabulary of a language model.
 
 Each word has a class, which a model predicts, and a probability within it, which comes from counting. The commonest
-words are classes of their own, and the rest are classed by shape. Words too rare for the vocabulary share what is
-left of their class and are spelled out byte by byte, so that every possible word has a probability.
+words are classes of their own, and the rest are classed by shape. The words seen once stand for the unseen ones: they
+share what is left of their class and are spelled out byte by byte, so that every possible word has a probability.
+
+Tasks hold the commonest words in memory. The rest of the vocabulary, which grows with the corpus, is a table.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -34,27 +36,37 @@ END_OF_WORD = ord(" ")
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words of a batch of texts, of which text ``i`` has ``counts[i]``."""
+    """The words of a batch of texts, of which text ``i`` has ``counts[i]``.
+
+    Those at the places ``spelled`` are not held in memory, so their ``log_in_class`` is that of an unseen word.
+    """
 
     symbols: np.ndarray
     classes: np.ndarray
     log_in_class: np.ndarray
     counts: np.ndarray
+    hashes: np.ndarray
+    spelled: np.ndarray
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes and counts of the vocabulary, commonest first; all words by shape; and the bytes of all words."""
+    """The commonest words in their order; all words and those seen once by shape; and the bytes of all words.
+
+    ``other_words`` has the hash, as ``word``, and the ``log_in_class`` of every further word seen more than once.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     shapes: np.ndarray
     shape_counts: np.ndarray
+    once_counts: np.ndarray
     byte_counts: np.ndarray
+    other_words: DataFrame | None
 
     @classmethod
     def of(cls, texts: DataFrame, max_words: int) -> "Lexicon":
-        """Count every word of the column ``text``, and keep those above a count that ``max_words`` reach at most."""
+        """Count every word of the column ``text``, and hold at most ``max_words`` of them in memory."""
         counted = map_texts(texts, _count_words, "word bigint, shape int, count bigint")
         counts = stored(counted.groupBy("word", "shape").agg(F.sum("count").alias("count")), "word-counts")
         words = counts.where("shape is not null").withColumn("level", F.floor(8 * F.log2("count")))
@@ -68,7 +80,17 @@ class Lexicon:
         in_bytes = counts.where("shape is null").toArrow()
         byte_counts = np.bincount(in_bytes["word"].to_numpy(), in_bytes["count"].to_numpy(), 256)
         vocabulary = (kept[name].to_numpy() for name in ("word", "count", "shape"))
-        return cls(*vocabulary, np.bincount(shape, total, SHAPES), byte_counts)
+        by_shape = (np.bincount(shape, weights, SHAPES) for weights in (total, total * (level == 0)))
+        lexicon = cls(*vocabulary, *by_shape, byte_counts, None)
+
+        in_shape = F.lit(lexicon.class_counts()[OWN_CLASSES:].tolist())[F.col("shape")]
+        others = words.where((F.col("count") > 1) & (F.col("level") < lowest))
+        others = others.select("word", F.log(F.col("count") / in_shape).alias("log_in_class"))
+        return replace(lexicon, other_words=others)
+
+    def in_memory(self) -> "Lexicon":
+        """The part that can be sent to tasks."""
+        return replace(self, other_words=None)
 
     def class_counts(self) -> np.ndarray:
         """Each class counts one word more than was seen, which stands for the unseen ones."""
@@ -79,7 +101,8 @@ class Lexicon:
 
     def encode(self, texts: pa.Array) -> Tokens:
         words = Words.of(texts)
-        shape, rank = _shapes(words), self._index.get_indexer(words.hashes().view(np.int64))
+        hashes = words.hashes().view(np.int64)
+        shape, rank = _shapes(words), self._index.get_indexer(hashes)
         is_known = rank >= 0
         ending_start = np.maximum(words.starts, words.ends - 3)
         ending = first_bytes(octets(words.data)[ending_start], words.ends - ending_start)
@@ -93,7 +116,7 @@ class Lexicon:
         word, place = expand((words.ends - words.starts)[rare])
         spelling = np.bincount(word, log_bytes[words.data[words.starts[rare][word] + place]], len(rare))
         log_in_class[rare] = log_unknown[shape[rare]] + spelling + log_bytes[END_OF_WORD]
-        return Tokens(symbols, classes, log_in_class, words.counts)
+        return Tokens(symbols, classes, log_in_class, words.counts, hashes, rare)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -101,10 +124,10 @@ class Lexicon:
 
     @cached_property
     def _log_probabilities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Within their class, those of the known words and of any other word of each shape; and those of bytes."""
+        """Within their class, those of the words in memory and of an unseen word of each shape; and of bytes."""
         in_shape = self.class_counts()[OWN_CLASSES:]
         known = np.where(np.arange(len(self.counts)) < OWN_CLASSES, 1.0, self.counts / in_shape[self.shapes])
-        unknown = (self.shape_counts - np.bincount(self.shapes, self.counts, SHAPES) + 1) / in_shape
+        unknown = (self.once_counts + 1) / in_shape
         return np.log(known), np.log(unknown), np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
 
 

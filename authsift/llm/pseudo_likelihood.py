@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authsift.llm.arrays import offsets_of, owners
+from authsift.llm.arrays import changes, list_array, offsets_of, owners, run_lengths
 from authsift.llm.batches import bounded_batches, column_function, whole_text
 from authsift.llm.lexicon import CLASSES, SYMBOLS, Lexicon, Tokens
+from authsift.llm.tables import stored
 
 NEIGHBOURS = (-2, -1, 1, 2)
 EMBEDDING, HIDDEN = 8, 32
@@ -29,6 +30,8 @@ LEARNING_RATE = 0.005
 # A task's minibatches double from the first size to the last: early updates are many, and later ones steady.
 FIRST_MINIBATCH, LAST_MINIBATCH = 256, 4096
 
+_SCORES = "n_words bigint, log_likelihood double, spelled array<struct<word: bigint, times: int, log_spelled: double>>"
+
 
 class WindowNetwork:
     """Embeddings of the neighbours, one rectified hidden layer and a softmax over word classes."""
@@ -80,14 +83,16 @@ def train_masked_model(docs: DataFrame, max_words: int = 250_000, steps: int = 3
     """Count all words of the column ``text`` and train on each once, averaging the tasks' networks ``steps`` times.
 
     Null is the empty text, and repeated rows count each time. The weights depend a little on how the input is
-    divided into tasks. Without any word, the network stays untrained.
+    divided into tasks. Without any word, the network stays untrained. ``max_words`` bounds the words in a task's
+    memory, from which the network takes its symbols. It does not bound the vocabulary.
     """
     texts = docs.select(whole_text())
     lexicon = Lexicon.of(texts, max_words)
     weights = WindowNetwork.untrained(lexicon.class_counts()).weights
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("text"), steps) == step)
-        copies = share.mapInArrow(partial(_train_copy, lexicon, weights), "index bigint, weight double, words bigint")
+        train = partial(_train_copy, lexicon.in_memory(), weights)
+        copies = share.mapInArrow(train, "index bigint, weight double, words bigint")
         mean = copies.groupBy("index").agg(F.expr("sum(weight * words) / sum(words) as weight")).toArrow()
         if len(mean):
             weights = mean.sort_by("index")["weight"].to_numpy().astype(np.float32)
@@ -100,8 +105,15 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     A null, empty or blank text has no words, a log-likelihood of 0 and a null perplexity. Ids are passed on as they
     are, and other columns are ignored.
     """
-    score = column_function(partial(_score_texts, model), "n_words bigint, log_likelihood double")
-    scored = docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*")
+    score = column_function(partial(_score_texts, model.lexicon.in_memory(), model.weights), _SCORES)
+    rows = docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*")
+    # Ids may repeat or be null, so rows get numbers, which storing them fixes.
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
+
+    counted = rows.select("row", F.inline("spelled")).join(model.lexicon.other_words, "word")
+    gains = counted.groupBy("row").agg(F.expr("sum(times * (log_in_class - log_spelled)) as gain"))
+    scored = rows.join(gains, "row", "left").orderBy("row")
+    scored = scored.selectExpr("doc_id", "n_words", "log_likelihood + coalesce(gain, 0) as log_likelihood")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
@@ -136,11 +148,24 @@ def _train_copy(lexicon: Lexicon, weights: np.ndarray, batches: Iterable[pa.Reco
         yield pa.record_batch(columns, ["index", "weight", "words"])
 
 
-def _score_texts(model: MaskedModel, texts: pa.Array) -> pa.Array:
-    network, tokens = WindowNetwork(model.weights), model.lexicon.encode(texts)
-    contexts, log_probabilities = _contexts(tokens), tokens.log_in_class
+def _score_texts(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    """Each text's score if the words that are not in memory were unseen, and those words."""
+    network, tokens = WindowNetwork(weights), lexicon.encode(texts)
+    contexts, log_probabilities = _contexts(tokens), tokens.log_in_class.copy()
     for start in range(0, len(contexts), LAST_MINIBATCH):
         part = slice(start, start + LAST_MINIBATCH)
         log_probabilities[part] += network.log_probabilities(contexts[part], tokens.classes[part])
     totals = np.bincount(owners(tokens.counts), log_probabilities, len(texts)).astype(float)
-    return pa.StructArray.from_arrays([tokens.counts, totals], ["n_words", "log_likelihood"])
+    columns = [tokens.counts, totals, _spelled_words(tokens)]
+    return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood", "spelled"])
+
+
+def _spelled_words(tokens: Tokens) -> pa.Array:
+    """For each text its distinct spelled words, how often it has each, and what each was given within its class."""
+    text = owners(tokens.counts)[tokens.spelled]
+    places = tokens.spelled[np.lexsort((tokens.hashes[tokens.spelled], text))]
+    is_first = changes(text, tokens.hashes[places])
+    firsts = places[is_first]
+    columns = [tokens.hashes[firsts], run_lengths(is_first).astype(np.int32), tokens.log_in_class[firsts]]
+    words = pa.StructArray.from_arrays(columns, ["word", "times", "log_spelled"])
+    return list_array(words, offsets_of(np.bincount(text[is_first], minlength=len(tokens.counts))))

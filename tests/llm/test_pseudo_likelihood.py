@@ -43,6 +43,24 @@ def test_the_lexicon_counts_every_word_and_keeps_the_commonest(spark):
     assert known == 0 > short > long
 
 
+def test_words_that_do_not_fit_in_memory_are_scored_by_their_counts(spark):
+    lexicon = Lexicon.of(spark.createDataFrame([("a " * 20 + "bcd " * 8 + "dcb " * 2,)], "text string"), max_words=1)
+    unigram = MaskedModel(lexicon, WindowNetwork.untrained(lexicon.class_counts()).weights)
+    docs = spark.createDataFrame([(1, "bcd"), (1, "dcb"), (None, "bcd dcb bcd")], DOCS)
+    common, rare = np.log(np.array([8, 2]) / (30 + CLASSES))
+    found = [row.log_likelihood for row in score_documents(docs, unigram).collect()]
+    assert found == pytest.approx([common, rare, 2 * common + rare], rel=1e-5)
+
+
+def test_scores_do_not_depend_on_how_many_words_fit_in_memory(spark, data_dir):
+    docs = load(spark, data_dir, "documents")
+    few, every = (Lexicon.of(docs.select("text").dropna(), max_words) for max_words in (4000, 10**9))
+    assert len(every.words) > 3 * len(few.words)
+    scored = (score_documents(docs, MaskedModel(lexicon, random_network().weights)) for lexicon in (few, every))
+    found, expected = ([row.log_likelihood for row in rows.collect()] for rows in scored)
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_word_is_predicted_from_either_side(spark):
     """In this made-up language, each pair of words is a random number after 'open', and the same after 'close'."""
     rng = random.Random(0)
