@@ -28,6 +28,8 @@ from authsift.llm.words import Words
 from authsift.operators.graphs import connected_components
 
 NO_ID = np.iinfo(np.int64).max
+# Scattered edits of a fifth of the words leave two texts only a fifth of their shingles in common.
+HASHER = OrderMinHash(samples=2, sketches=64, short=9)
 # Each side of a tile holds about so many words. A text counts as its own and MEMBER_WORDS more.
 TILE_WORDS = 1 << 20
 MEMBER_WORDS = 256
@@ -36,7 +38,7 @@ PAIRS_AT_ONCE = 512
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = OrderMinHash(), tile_words: int = TILE_WORDS
+    docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = HASHER, tile_words: int = TILE_WORDS
 ) -> DataFrame:
     """One row per input row: ``doc_id``, and as ``class_id`` the smallest id among the texts linked to its own.
 
@@ -52,7 +54,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = OrderMinHash(), tile_words: int = TILE_WORDS
+    docs: DataFrame, threshold: float = 0.8, hasher: OrderMinHash = HASHER, tile_words: int = TILE_WORDS
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the smallest id."""
     keyed = _keyed(docs)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from authsift.llm import queries
 from authsift.llm.alignment import within_edits
 from authsift.llm.arrays import offsets_of
-from authsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from authsift.llm.near_duplicates import HASHER, drop_near_duplicates, near_duplicate_classes
 from authsift.llm.order_minhash import OrderMinHash
 from authsift.llm.words import Words
 from tests.helpers import assert_same_rows, records, table
@@ -27,7 +27,7 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def sketches_of(texts, hasher=OrderMinHash()):
+def sketches_of(texts, hasher=HASHER):
     words = Words.of(pa.array([(text or "").lower() for text in texts]))
     return hasher.sketch(words.hashes(), words.counts)
 
@@ -68,6 +68,27 @@ def test_sketches_notice_order_and_repetition():
     assert lightly_edited > 0.7 and reordered < 0.1 and doubled < 0.25
 
 
+@pytest.mark.parametrize("edits, recall", [(20, 0.999), (30, 0.98), (40, 0.85)])
+def test_texts_with_scattered_edits_are_candidates(edits, recall):
+    rng, texts, variants = np.random.default_rng(0), [prose(seed, 200) for seed in range(500)], []
+    for text in texts:
+        places = set(rng.choice(200, edits, replace=False))
+        variants.append(" ".join(word + "x" * (at in places) for at, word in enumerate(text.split())))
+    assert (sketches_of(texts) == sketches_of(variants)).any(axis=1).mean() >= recall
+
+
+def test_short_texts_are_linked_wherever_their_one_edit_is(spark):
+    rows = []
+    for length in range(5, 10):
+        for at in range(length):
+            for replacement in ([], ["other"]):
+                words = [f"w{len(rows)}x{place}" for place in range(length)]
+                variant = words[:at] + replacement + words[at + 1 :]
+                rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(variant))]
+    expected = [{"doc_id": doc_id, "class_id": doc_id - doc_id % 2} for doc_id, _ in rows]
+    assert_same_rows(near_duplicate_classes(spark.createDataFrame(rows, DOCS)), expected)
+
+
 def test_a_sketch_does_not_depend_on_its_batch():
     texts = [text for _, text in repetitive_rows()]
     assert (sketches_of(texts) == np.vstack([sketches_of([text]) for text in texts])).all()
