@@ -4,8 +4,8 @@ The token streams of a host's pages are concatenated, and a suffix array over th
 each long substring occurs. Text covered by repeats is removed and unique runs are kept.
 
 Repetition alone would also remove an article that a site prints twice, and keep a reader's comment. So the unique
-text and the markup first locate the article. Inside it only what most of the site repeats is removed, and whatever
-the page itself calls a menu, an advert or a comment goes anyway.
+text and the markup first locate the article. Inside it goes what most of the site repeats, and what many pages
+repeat beside a longer text of their own. Whatever the page itself calls a menu, an advert or a comment goes anyway.
 """
 
 import string
@@ -101,11 +101,15 @@ def _main_blocks(page: Page, repetitions: list[Repetition]) -> list[str]:
     in_template = sum(len(block.text) for block, seen in blocks if block.element in inside and seen.is_template)
     # An article that is nearly all template is one that the site prints again and again.
     is_reprint = bool(named) and in_template >= COVERED * size
+    # Common text is a notice if the rest of the article outweighs it. Otherwise it may be the article, reprinted.
+    body = [(len(block.text), seen) for block, seen in blocks if block.element in inside and not seen.is_template]
+    has_own_text = sum(-length if seen.is_common else length for length, seen in body) > 0
     kept = []
     for block, seen in blocks:
         is_prose = block.link_share < MOSTLY_LINKS
         if block.element in inside:
-            stays = (is_reprint or not seen.is_template) and (is_prose or article.kind == "article")
+            is_boilerplate = seen.is_template or (seen.is_common and has_own_text)
+            stays = (is_reprint or not is_boilerplate) and (is_prose or article.kind == "article")
         else:
             stays = not named and not seen.is_repeated and is_prose
         if stays:

@@ -40,15 +40,18 @@ KEY_BYTES = 6
 COVERED = 0.8
 # Text is part of the site's template if it is on this share of the distinct pages, and on so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
+# A block on so many distinct pages is common, however large the site, unless it is short enough to recur by chance.
+COMMON_PAGES = 50
 
 _COUNTS = "shard string, keys binary, counts binary"
 
 
 class Repetition(NamedTuple):
-    """Whether other pages cover a block, whether the template does, and its tokens' mean of one over their pages."""
+    """Whether other pages, the template and common text cover a block, and its tokens' mean of one over their pages."""
 
     is_repeated: bool
     is_template: bool
+    is_common: bool
     uniqueness: float
 
 
@@ -85,8 +88,9 @@ def measure_repetition(shard: pa.StructScalar, min_tokens: int) -> list[list[Rep
     is_repeated = substrings.per_block(sharing > 1) >= COVERED
     template_pages = max(TEMPLATE_PAGES, TEMPLATE_SHARE * shard["site_pages"].as_py())
     is_template = substrings.per_block(sharing >= template_pages) >= COVERED
+    is_common = (substrings.per_block(sharing >= COMMON_PAGES) >= COVERED) & ~substrings.is_short
     uniqueness = substrings.per_block(1 / sharing)
-    measured = list(map(Repetition, is_repeated.tolist(), is_template.tolist(), uniqueness.tolist()))
+    measured = list(map(Repetition, *(values.tolist() for values in (is_repeated, is_template, is_common, uniqueness))))
     return [measured[start:end] for start, end in pairwise(offsets_of(substrings.blocks_per_page))]
 
 
@@ -125,7 +129,7 @@ class _Substrings:
         page, counts = owners(pc.list_value_length(lines).to_numpy())[words.counts > 0], words.counts[words.counts > 0]
         self._min_tokens, self.blocks_per_page = min_tokens, np.bincount(page, minlength=len(lines))
         # Short blocks are filled up, so that they can repeat as a whole.
-        self._lengths = np.maximum(counts, min_tokens)
+        self._lengths, self.is_short = np.maximum(counts, min_tokens), counts < min_tokens
         self._block, place = expand(self._lengths)
         tokens = np.zeros(len(place), np.uint64)
         tokens[place < counts[self._block]] = words.hashes()

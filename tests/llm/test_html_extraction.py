@@ -68,6 +68,15 @@ def test_what_a_site_repeats_goes_and_reprinted_articles_stay(spark, shard_bytes
     assert texts_of(spark, rows, shard_bytes=shard_bytes) == dict(enumerate(map("\n".join, articles)))
 
 
+def test_a_notice_in_one_section_goes_and_an_article_printed_as_often_stays(spark):
+    notice = prose(-3, 15)
+    articles = [[prose(n + 2, 40), "Yes", notice] for n in range(60)] + [[f"Title {n}", STORY] for n in range(60)]
+    articles += [[prose(n, 40)] for n in range(100, 200)]
+    rows = [(n, f"http://a.example/{n}", f"<article><p>{'<p>'.join(own)}</article>") for n, own in enumerate(articles)]
+    expected = ["\n".join(block for block in article if block != notice) for article in articles]
+    assert texts_of(spark, rows, shard_bytes=50_000) == dict(enumerate(expected))
+
+
 def test_a_passage_on_two_pages_of_a_large_site_is_found_across_shards(spark):
     rows = [(n, f"http://a.example/{n}", f"<p>{prose(n + 2, 9)}</p><p>{STORY * (n < 2)}</p>") for n in range(60)]
     assert texts_of(spark, rows, shard_bytes=1) == {n: prose(n + 2, 9) for n in range(60)}
