@@ -21,6 +21,8 @@ from authsift.session import materialize, shuffle_partitions
 from authsift.sources.storage import scratch_table
 
 PIECES_PER_CHUNK = 64
+# While a document type does not close in a file's first chunk, each pass joins so many times more leading chunks.
+JOIN_GROWTH = 4
 
 # The states in which '<' is plain text, and how to open and close each. State 0 is ordinary content.
 OPENERS, CLOSERS = ("", "<!--", "<![CDATA[", "<?continued "), ("", "-->", "]]>", "?>")
@@ -47,6 +49,7 @@ CUTS = pa.schema(
         "closing": pa.string(),
         "opening": pa.string(),
         "problem": pa.string(),
+        "joins": pa.int64(),
     }
 )
 
@@ -62,17 +65,15 @@ def cut_segments(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 
     ``keys`` name a file, and its chunks' ``text`` follows the order of ``chunk_no``. A null text is undecodable.
     """
-
-    def plan_file(outlined: pa.Table) -> pa.Table:
-        cuts = pa.Table.from_pylist(_plan_cuts(outlined.sort_by("chunk_no").to_pylist()), CUTS)
-        return pa.table(outlined[: len(cuts)].select(keys).columns + cuts.columns, [*keys, *CUTS.names])
-
-    outline = F.udf(_outline_chunk, OUTLINED, useArrow=False)
-    chunks = scratch_table(chunks.withColumn("outlined", outline("text")), "chunks")
-    schema = f"{chunks.select(*keys).schema.toDDL()}, {from_arrow_schema(CUTS).toDDL()}"
-    cuts = materialize(chunks.select(*keys, "chunk_no", "outlined.*").groupBy(*keys).applyInArrow(plan_file, schema))
-
-    halves = lookup_join(chunks.drop("outlined"), cuts.where("problem IS NULL"), [*keys, "chunk_no"]).selectExpr(
+    chunks, chunk_keys, to_join = _with_outlines(chunks, keys), [*keys, "chunk_no"], JOIN_GROWTH
+    cuts = _plan_files(chunks, keys, to_join)
+    while not (leading := cuts.select(*chunk_keys, "joins").dropna()).isEmpty():
+        joined = _concatenate(lookup_join(chunks, leading, chunk_keys), [*keys, "joins"], ["chunk_no"], "text", "text")
+        joined = _with_outlines(joined.withColumnRenamed("joins", "chunk_no"), keys)
+        chunks, to_join = chunks.join(leading, chunk_keys, "anti").unionByName(joined), to_join * JOIN_GROWTH
+        cuts = _plan_files(chunks, keys, to_join)
+
+    halves = lookup_join(chunks.drop("outlined"), cuts.where("problem IS NULL"), chunk_keys).selectExpr(
         *keys,
         "chunk_no",
         "stack(2, segment, coalesce(left(text, cut) || closing, text), segment + 1, opening || substr(text, cut + 1))"
@@ -82,6 +83,20 @@ def cut_segments(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return segments.drop("segment"), cuts.where("problem IS NOT NULL").select(*keys, "problem")
 
 
+def _with_outlines(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    outline = F.udf(_outline_chunk, OUTLINED, useArrow=False)
+    return scratch_table(chunks.select(*keys, "chunk_no", "text", outline("text").alias("outlined")), "chunks")
+
+
+def _plan_files(chunks: DataFrame, keys: Sequence[str], to_join: int) -> DataFrame:
+    def plan_file(outlined: pa.Table) -> pa.Table:
+        cuts = pa.Table.from_pylist(_plan_cuts(outlined.sort_by("chunk_no").to_pylist(), to_join), CUTS)
+        return pa.table(outlined[: len(cuts)].select(keys).columns + cuts.columns, [*keys, *CUTS.names])
+
+    schema = f"{chunks.select(*keys).schema.toDDL()}, {from_arrow_schema(CUTS).toDDL()}"
+    return materialize(chunks.select(*keys, "chunk_no", "outlined.*").groupBy(*keys).applyInArrow(plan_file, schema))
+
+
 def _concatenate(rows: DataFrame, group: list[str], order: list[str], text: str, name: str) -> DataFrame:
     joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "").alias(name)
     return rows.repartition(shuffle_partitions(rows.sparkSession), *group).groupBy(*group).agg(joined)
@@ -138,6 +153,8 @@ class _Context:
     def take(self, tag: dict) -> None:
         name = tag["name"]
         if name == "!DOCTYPE":
+            if self.doctype or self.has_root:
+                raise ValueError("misplaced document type")
             self.doctype = tag["text"]
         elif not name.startswith("/"):
             self.elements.append(_Open(name, tag["text"], self.in_event or name.rpartition(":")[2] == "Event"))
@@ -161,8 +178,11 @@ class _Context:
         return {"cut": place, "closing": f" {CLOSERS[self.state]}{end_tags}", "opening": opening}
 
 
-def _plan_cuts(chunks: list[dict]) -> list[dict]:
-    """For each chunk of a file the ``segment`` that it begins in, and at most one cut; or one ``problem``."""
+def _plan_cuts(chunks: list[dict], to_join: int) -> list[dict]:
+    """For each chunk of a file the ``segment`` that it begins in, and at most one cut; or one ``problem``.
+
+    A document type that lies across a border is not understood. Then each of ``to_join`` chunks ``joins`` the first.
+    """
     context, seam, segment, cuts = _Context(), "", 0, []
     if any(chunk["head"] is None for chunk in chunks):
         return [{"problem": "not valid in its encoding"}]
@@ -184,7 +204,9 @@ def _plan_cuts(chunks: list[dict]) -> list[dict]:
             raise ValueError("the document breaks off")
     except ValueError as error:
         cuts = [{"problem": str(error)}]
-    # A document type that lies across a border was not understood, so the file stays whole and the parser decides.
     if context.doctype == "<!DOCTYPE":
-        return [{"chunk_no": chunk["chunk_no"], "segment": 0} for chunk in chunks]
+        leading = [chunk["chunk_no"] for chunk in chunks[:to_join] if chunk["chunk_no"] is not None]
+        # With nothing left to join, the parser decides.
+        step = {"joins": leading[0]} if len(leading) > 1 else {"segment": 0}
+        return [{"chunk_no": number, **step} for number in leading]
     return cuts

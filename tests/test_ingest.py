@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate
+from xml.etree import ElementTree
 
 import pytest
 
@@ -17,6 +18,7 @@ from authsift.sources.files import LARGE_FILE_BYTES, read_documents, read_files
 from authsift.sources.logs import parse_messages
 from authsift.sources.storage import replace_table
 from authsift.sources.tables import load_table
+from authsift.sources.xml_segments import cut_segments
 from tests import brute_force, made_up
 from tests.brute_force import FIELDS
 from tests.helpers import assert_same_rows, pick, records, table, write_files
@@ -222,6 +224,17 @@ def test_borders_anywhere_change_neither_events_nor_verdicts(spark, tmp_path):
     assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/extract-rejected").collect()} == malformed
 
 
+def test_a_file_is_still_cut_if_its_document_type_lies_across_borders(spark):
+    events = "".join(f"<Event>&e;{number}</Event>" for number in range(500))
+    texts = {n: f"<!DOCTYPE Events [<!-- {'<b>' * n} --><!ENTITY e 'no'>]><Events>{events}</Events>" for n in (30, 200)}
+    rows = [(n, at, text[at : at + 100]) for n, text in texts.items() for at in range(0, len(text), 100)]
+    segments, broken = cut_segments(spark.createDataFrame(rows, "file int, chunk_no bigint, text string"), ["file"])
+    segments = segments.collect()
+    assert broken.isEmpty() and max(len(row.content) for row in segments) < len(events) / 4
+    found = [(row.file, event.text) for row in segments for event in ElementTree.fromstring(row.content)]
+    assert sorted(found) == sorted((n, f"no{number}") for n in texts for number in range(500))
+
+
 def test_one_large_file_among_small_ones_is_never_read_whole(spark, tmp_path):
     texts = {"large.xml": made_up.document(made_up.odd_logins()), "small.xml": "<Event/>"}
     logs = write_files(tmp_path / "logs", {name: text.encode("utf-16") for name, text in texts.items()})
