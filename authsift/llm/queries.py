@@ -1,14 +1,18 @@
 """Each corpus operator with its production settings, as a function of a folder of tables."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authsift.llm.batches import whole_text
+from authsift.llm.clustering import cluster_vectors
 from authsift.llm.fingerprints import fingerprint
 from authsift.llm.html_extraction import extract_main_text
 from authsift.llm.near_duplicates import near_duplicate_classes
 from authsift.llm.packing import pack_documents
 from authsift.llm.pseudo_likelihood import score_documents, train_masked_model
+from authsift.llm.quality import assess_quality
 from authsift.llm.substrings import remove_repeated_passages
 from authsift.llm.subwords import PieceModel
 from authsift.llm.suffix_array import remove_repeated_bytes
@@ -16,9 +20,13 @@ from authsift.llm.tables import load, stored
 from authsift.llm.tokenizing import ByteBpe, tokenizer_file
 from authsift.llm.top_k import quantize, top_k
 from authsift.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from authsift.llm.vectors import LARGEST_LONG, integer_vectors
+from authsift.llm.whitening import fit_whitening
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+EMBEDDING_DIMENSIONS = 64
+WHITENING_OFFSET = 1_000_000
 
 # The same result as ``nearest_neighbours`` by brute force, in DuckDB's dialect.
 NEAREST_NEIGHBOURS_SQL = """
@@ -101,6 +109,43 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), restores)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among sixteen after three rounds of k-means, with the inertia and a centroid digest."""
+    vectors = integer_vectors(load(spark, data_dir, "embeddings"))
+    centroids, inertias, members = cluster_vectors(vectors, EMBEDDING_DIMENSIONS)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return members.withColumns(
+        {
+            "cluster_inertia": _element([min(total, LARGEST_LONG) for total in inertias], "bigint", F.col("cluster")),
+            "inertia": F.lit(min(sum(inertias), LARGEST_LONG)).cast("bigint"),
+            "centroid_sha256": _element(digests, "string", F.col("cluster")),
+        }
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 32 whitened principal components, one per row, with the variance that each explains."""
+    vectors = stored(integer_vectors(load(spark, data_dir, "embeddings"), offset=WHITENING_OFFSET), "vectors")
+    whitening = fit_whitening(vectors, fill=WHITENING_OFFSET)
+    components = whitening.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened"))
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.mean.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        _element(whitening.explained.tolist(), "double", F.col("pos")).alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, its probability of being good by the rules' votes, and whether it is kept."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    documents = assess_quality(load(spark, data_dir, "documents")).documents
+    return documents.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The classifier for ``docs``, from the folder's labels without the held-out quarter."""
     return train_toxicity(docs, load(spark, data_dir, "labels").where(~_is_held_out()))
@@ -108,3 +153,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def _element(values: list, value_type: str, index: Column) -> Column:
+    return F.get(F.lit(values).cast(f"array<{value_type}>"), index)

@@ -31,13 +31,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, "4m")
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a compressed table in shared storage, which outlives the loss of an executor.
 
     The shuffle files behind it are freed at once, and the table when the application ends.
     """
     with configured(rows.sparkSession, {FREE_SHUFFLE_FILES: "true"}):
-        return scratch_table(rows, purpose, **SCRATCH_OPTIONS)
+        return scratch_table(rows, purpose, **SCRATCH_OPTIONS, **(LARGE_ROWS if large_rows else {}))
 
 
 def stored_in_buckets(parts: list[DataFrame], purpose: str, key: str, buckets: int) -> DataFrame:
