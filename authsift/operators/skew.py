@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from authsift.session import shuffle_partitions
 
@@ -108,8 +108,9 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of strings, binary and fixed-width values against the broadcast limit."""
+    """Measure a table against the broadcast limit. A nested value counts with the length of its JSON."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
+    texts += [F.to_json(own.name) for own in table.schema if isinstance(own.dataType, ArrayType | MapType | StructType)]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * (len(table.columns) + 1)
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     return size <= int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
