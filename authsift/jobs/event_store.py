@@ -8,7 +8,7 @@ from authsift.functions.times import utc_day
 from authsift.jobs.extract import load_extract, rejects_beside, set_aside
 from authsift.operators.skew import lookup_join
 from authsift.session import materialize, run_together
-from authsift.sources.files import Files, is_log_file, read_documents, spread
+from authsift.sources.files import Files, is_log_file, read_log_files, spread
 from authsift.sources.logs import parse_documents
 from authsift.sources.storage import VersionedTable, empty_table, replace_output, replace_partitions, scratch_table
 
@@ -51,8 +51,7 @@ class FolderMirror:
     def load(self, logs: Files) -> None:
         """Store the folder as it is, unless that was done before."""
         if self._manifest.latest_version() is None:
-            files = read_documents(self._spark, logs).where(is_log_file())
-            files = files.withColumn("version", _version("modified_at", F.lit(None)))
+            files = read_log_files(self._spark, logs).withColumn("version", _version("modified_at", F.lit(None)))
             self._commit(files, files.select("file_path", "version"))
 
     def merge(self, changes: DataFrame) -> None:

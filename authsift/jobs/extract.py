@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.session import materialize, run_together
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
-from authsift.sources.files import Files, is_log_file, read_documents, read_files
+from authsift.sources.files import Files, read_files, read_log_files
 from authsift.sources.logs import parse_documents, parse_pieces, salvage_fragments
-from authsift.sources.storage import BOOKKEEPING, has_foreign_files, is_finished, replace_table, scratch_table
+from authsift.sources.storage import BOOKKEEPING, has_foreign_files, is_file, is_finished, replace_table, scratch_table
 
 logger = logging.getLogger(__name__)
 
 UNLABELLED_COLUMNS = [name for name in EVENT_COLUMNS if name != "event_type"]
+BAD_RECORD_COLUMNS = ["file_path", "record_no", "problem", "record"]
 
 
 class Extract(NamedTuple):
@@ -35,7 +36,7 @@ def extract_events(
     Files may have any size. A malformed one gives no events and is listed in ``rejects``, by default
     ``<output>-rejected``.
     """
-    parsed = parse_documents(read_documents(spark, logs).where(is_log_file()), with_raw=True)
+    parsed = parse_documents(read_log_files(spark, logs), with_raw=True)
     return _write_extract(parsed, "file_path", columns, output, rejects)
 
 
@@ -56,7 +57,7 @@ def extract_any_files(
 ) -> DataFrame:
     """The events of all files, whatever their names, in UTF-8, UTF-16 or Latin-1, each with its file's ``ids``."""
     keep = list(dict.fromkeys([*ids, "file_path"]))
-    parsed = parse_documents(read_documents(spark, files), keep)
+    parsed = parse_documents(read_files(spark, files), keep)
     parsed = materialize(parsed.select(*keep, "problem", "is_event", *EVENT_FIELDS))
     return set_aside(parsed, [*keep, "problem"], rejects).where("is_event").select(*ids, *EVENT_FIELDS)
 
@@ -68,9 +69,9 @@ def accept_messages(parsed: DataFrame, columns: Sequence[str], rejects: str) ->
 
 
 def salvage_files(spark: SparkSession, logs: Files, output: str, ids: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Write the intact events of malformed files to ``recovered`` and the broken pieces to ``quarantine``."""
+    """Write the intact events of malformed files of any size to ``recovered``, and the rest to ``quarantine``."""
     keep = list(dict.fromkeys([*ids, "file_path"]))
-    fragments = materialize(salvage_fragments(read_files(spark, logs), keep))
+    fragments = materialize(salvage_fragments(read_log_files(spark, logs), keep))
     recovered = fragments.where("recovered").select(*keep, "fragment_no", *EVENT_FIELDS)
     run_together(
         spark,
@@ -83,12 +84,25 @@ def salvage_files(spark: SparkSession, logs: Files, output: str, ids: Sequence[s
 def load_extract(
     spark: SparkSession, extract: Files, rejects: str, columns: Sequence[str] = EVENT_COLUMNS
 ) -> DataFrame:
-    """The events of a stored extract. Whoever wrote it, it is checked record by record."""
-    files = read_files(spark, extract)
-    if isinstance(extract, str):
-        files = files.where(~F.col("file_path").rlike(rf"(?:\A|/)(?:{BOOKKEEPING})(?:/|\z)"))
+    """The events of a stored extract, a folder or one file. Whoever wrote it, it is checked record by record."""
+    is_bookkeeping = F.col("file_path").rlike(rf"(?:\A|/)(?:{BOOKKEEPING})(?:/|\z)")
+    files = read_files(spark, extract, ~is_bookkeeping if isinstance(extract, str) else None)
     parsed = scratch_table(parse_extract_files(files, columns), "records")
-    return set_aside(parsed, ["file_path", "problem", "record"], rejects).select(*columns)
+    return set_aside(parsed, BAD_RECORD_COLUMNS, rejects).select(*columns)
+
+
+def review_extract_file(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+    """Every record of one CSV extract of any size: its ``record_no``, whether it is ``accepted``, and then its event.
+
+    The others go to ``rejects``, by default ``<path>-rejected``, with their number, their text and what is wrong.
+    """
+    if not is_file(spark, path):
+        raise FileNotFoundError(f"{path} is no file.")
+    parsed = scratch_table(parse_extract_files(read_files(spark, path)), "records")
+    set_aside(parsed, BAD_RECORD_COLUMNS, rejects or rejects_beside(path))
+    accepted = F.col("problem").isNull()
+    event = (F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS)
+    return parsed.select("record_no", accepted.alias("accepted"), *event)
 
 
 def load_or_extract(

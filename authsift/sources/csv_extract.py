@@ -11,7 +11,8 @@ from authsift.events import EVENT_COLUMNS
 from authsift.functions.arrays import bind
 from authsift.functions.text import parse_int, strip
 from authsift.functions.times import format_time, parse_time
-from authsift.sources.files import in_pieces
+from authsift.sources.csv_ranges import record_ranges
+from authsift.sources.files import read_ranges, sort_by_size
 from authsift.sources.storage import replace_output
 
 HEADER_NAMES = {"event_time": "timestamp"}
@@ -28,7 +29,6 @@ DIALECT = {
 QUOTED_BODY = '"(?>[^"]*)(?:""(?>[^"]*))*+'
 FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
-USUAL_RECORD_BYTES = 512
 RECORDS_PER_FILE = 250_000
 
 
@@ -52,34 +52,43 @@ def read_written_extract(spark: SparkSession, path: str, columns: Sequence[str]
 
 
 def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """The ``columns`` of the records in CSV files of unknown origin.
+    """The ``record_no`` and the ``columns`` of the records in CSV files of unknown origin and any size.
 
-    A record without seven fields, closed quotes and an integer code also has a ``problem``, its text as
-    ``record``, and its ``file_path``. Spark's CSV reader would take a file that breaks off inside quotes
-    as complete.
+    Records count from 1 behind each file's header, without blank lines. One without seven fields, closed quotes and an
+    integer code also has a ``problem``, its text as ``record``, and its ``file_path``. Spark's CSV reader would take a
+    file that breaks off inside quotes as complete, and would leave each file to one task.
     """
+    whole, large = sort_by_size(files)
+    texts = whole.selectExpr("file_path", "0L AS first_no", "string(NULL) AS flaw", "content")
+    return _parse_records(texts if large is None else texts.unionByName(read_ranges(record_ranges(large))), columns)
+
+
+def _parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``content`` holds whole records, the first of which has the number ``first_no``."""
 
     def split(record: Column) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
 
-    records = F.array_remove(F.regexp_extract_all("content", F.lit(rf"\G{RECORD}")), "")
+    records = F.array_remove(F.regexp_extract_all(F.col("content").cast("string"), F.lit(rf"\G{RECORD}")), "")
     fields_needed = 1 + max(map(EVENT_COLUMNS.index, ["event_id", *columns]))
     last_field = F.element_at("fields", -1)
     problem = (
-        F.when(last_field.startswith('"') & ~_without_escapes(last_field).contains('"'), "unclosed quotes")
+        F.when(F.col("flaw").isNotNull(), F.col("flaw"))
+        .when(last_field.startswith('"') & ~_without_escapes(last_field).contains('"'), "unclosed quotes")
         .when(F.size("fields") != len(EVENT_COLUMNS), "wrong number of fields")
         .when(F.col("event_id").isNull(), "event_id is no integer")
     )
     is_bad = F.col("problem").isNotNull()
     return (
-        in_pieces(files.withColumn("content", F.col("content").cast("string")), _divide)
-        .select("file_path", F.posexplode(F.transform(records, split)).alias("record_no", "fields"))
+        texts.select("file_path", "first_no", "flaw", F.posexplode(F.transform(records, split)).alias("at", "fields"))
+        .withColumn("record_no", F.col("first_no") + F.col("at"))
         .where("record_no > 0")
         .withColumn("texts", F.transform(F.slice("fields", 1, fields_needed), _unquoted))
         .withColumns({name: F.get("texts", index) for index, name in enumerate(EVENT_COLUMNS)})
         .withColumns(_typed_columns())
         .withColumn("problem", problem)
         .select(
+            "record_no",
             *columns,
             "problem",
             F.when(is_bad, F.array_join("fields", ",")).alias("record"),
@@ -88,13 +97,6 @@ def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     )
 
 
-def _divide(files: DataFrame, piece_size: int) -> DataFrame:
-    """Cut files between records. Each piece after the first gets a header line of its own."""
-    some_records = rf"\G(?:(?:\r?\n)*+{RECORD}){{1,{piece_size // USUAL_RECORD_BYTES + 1}}}+"
-    pieces = files.select("file_path", F.posexplode(F.regexp_extract_all("content", F.lit(some_records), 0)))
-    return pieces.select("file_path", F.concat_ws("\n", F.when(F.col("pos") > 0, "header"), "col").alias("content"))
-
-
 def _without_escapes(quoted: Column) -> Column:
     """What follows the opening quote, with doubled quotes blanked. The first quote left is the closing one."""
     return F.replace(F.substr(quoted, F.lit(2)), F.lit('""'), F.lit("  "))

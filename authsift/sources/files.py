@@ -1,86 +1,105 @@
-"""Folders of files as tables with one row per file: ``file_path``, ``modified_at``, ``size`` and ``content``.
+"""Folders of files as tables with one row per file: ``file_path``, ``modified_at``, ``size`` and ``location``.
 
-Wherever a job takes a folder, it also takes such a table. Sites with millions of small exports keep
-them packed in Parquet, and ``content`` may then be text as well as bytes, and ``size`` absent.
+Wherever a job takes a folder, it also takes a table that has each file's ``content`` in place of a location. Sites with
+millions of small exports keep them packed in Parquet; the content may be text or bytes, and ``size`` absent.
 """
 
-import re
-from collections.abc import Callable
-from urllib.parse import quote
+import logging
+from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from authsift.operators.expanding import expand_rows
 from authsift.session import shuffle_partitions
-from authsift.sources.storage import absolute_path, is_file, walk
+from authsift.sources.listing import describe_entries, list_folder, single_file
+from authsift.sources.locations import Storage, location_of
+from authsift.sources.storage import absolute_path, has_match, is_file, scratch_table
 from authsift.sources.tables import load_table
 
+logger = logging.getLogger(__name__)
+
 Files = str | DataFrame
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LARGE_FILE_BYTES = "spark.authsift.largeFileBytes"
 DEFAULT_LARGE_FILE_BYTES = 8 << 20
+MAX_RECORD_BYTES = "spark.authsift.maxRecordBytes"
+DEFAULT_MAX_RECORD_BYTES = 256 << 20
+TASK_BYTES = 128 << 20
+# Opening a file takes about as long as parsing so many bytes.
+OPEN_COST_BYTES = 64 << 10
 CONTENT_COLUMNS = ("file_text", "file_bytes", "csv_text")
 
-# The names of files and folders that Spark's listing passes over.
-HIDDEN_FROM_SPARK = r"(?:\A|/)[_.]|\._COPYING_(?:/|$)"
 
+class SortedFiles(NamedTuple):
+    """``whole`` files have their ``content``. The ``large`` ones, if there are any, stay at their ``location``."""
 
-def read_files(spark: SparkSession, source: Files) -> DataFrame:
-    """All files below a folder, empty and hidden ones included, with paths relative to it."""
-    if isinstance(source, DataFrame):
-        return spread(source)
-    return visible_files(spark, spark.read, source).unionByName(passed_over_files(spark, source))
+    whole: DataFrame
+    large: DataFrame | None
 
 
-def read_documents(spark: SparkSession, source: Files) -> DataFrame:
-    """Like ``read_files``, for jobs that take files of any size."""
-    files = read_files(spark, source)
-    return leave_large_in_place(files) if "location" in files.columns else files
+def read_files(spark: SparkSession, source: Files, wanted: Column | None = None) -> DataFrame:
+    """One file, or the files below a folder, empty and hidden ones included. None of them is opened yet.
+
+    ``wanted`` tests the relative ``file_path`` of files and, with a final '/', of the subfolders to enter.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    if isinstance(source, DataFrame):
+        return spread(source).where(wanted)
+    if not (location := location_of(spark, source)):
+        return files_through_spark(spark, spark.read, source).where(wanted)
+    if is_file(spark, source):
+        return scratch_table(describe_entries(single_file(spark, location).where(wanted)), "listing")
+    return scratch_table(describe_entries(list_folder(spark, location, wanted)), "listing")
 
 
-def leave_large_in_place(files: DataFrame) -> DataFrame:
-    """Give each file either its ``content`` or, if it is large, only the ``location`` to read ranges from."""
-    is_small = F.col("size") <= large_file_bytes(files.sparkSession)
-    small, large = files.where(is_small).drop("location"), files.where(~is_small).drop("content")
-    return small.unionByName(large, allowMissingColumns=True)
+def read_log_files(spark: SparkSession, logs: Files) -> DataFrame:
+    """The XML exports of a log folder. Its subfolders are never listed."""
+    return read_files(spark, logs, is_log_file())
 
 
-def visible_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def files_through_spark(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The ``content`` of the files on a file system that tasks cannot open by themselves."""
+    if has_match(spark, path, "_*.{xml,csv}"):
+        raise OSError(f"Only Spark's readers can open {path}, and they skip its files whose name starts with '_'.")
+    logger.warning("Only Spark's readers can open %s: files are read whole, and empty ones are not seen.", path)
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
     described = [F.expr("modificationTime AS modified_at"), F.expr("length AS size")]
-    files = files.select(_relative_path(spark, path), *described, F.expr("_metadata.file_path AS location"), "content")
-    return files.where((F.col("size") > 0) & ~F.col("file_path").rlike(HIDDEN_FROM_SPARK))
+    return files.select(_relative_path(spark, path), *described, "content")
+
 
+def sort_by_size(files: DataFrame) -> SortedFiles:
+    """Load the small files, in tasks of about equal work, and leave the large ones to be read in chunks."""
+    if "location" not in files.columns:
+        return SortedFiles(files, None)
+    spark = files.sparkSession
+    is_small = F.col("size") <= large_file_bytes(spark)
+    work = F.sum(F.when(is_small, F.col("size") + OPEN_COST_BYTES))
+    small, large, work = files.agg(F.count_if(is_small), F.count_if(~is_small), work).first()
+    tasks = max((work or 0) // TASK_BYTES + 1, min(small, spark.sparkContext.defaultParallelism))
+    ranges = files.where(is_small).repartition(tasks, "location").selectExpr("*", "0L AS start", "size AS end")
+    return SortedFiles(read_ranges(ranges), files.where(~is_small) if large else None)
 
-def passed_over_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that Spark's readers do not list, because they are empty or by their names. Tasks open them."""
-    found = [
-        (name, status.getModificationTime(), status.getLen(), status.getPath().toUri().toString())
-        for name, status in walk(spark, path)
-        if re.search(HIDDEN_FROM_SPARK, name) or not status.getLen()
-    ]
 
-    @F.udf("binary", useArrow=False)
-    def content_at(location: str | None) -> bytes:
-        if location is None:
-            return b""
-        with open_location(location) as file:
-            return file.read()
+def in_chunks(files: DataFrame) -> DataFrame:
+    """Each file's row once per ``chunk_no``, dealt out to tasks, with the chunk's byte range ``start`` to ``end``."""
+    size = chunk_bytes(files.sparkSession)
+    chunks = files.where("size > 0").withColumn("chunk_no", F.expr(f"explode(sequence(0L, (size - 1) div {size}))"))
+    return dealt_out(chunks).selectExpr("*", f"chunk_no * {size} AS start", f"least(start + {size}, size) AS end")
 
-    files = spark.createDataFrame(found, "file_path string, modified_at bigint, size bigint, location string")
-    content = content_at(F.when(F.col("size") > 0, F.col("location")))
-    files = files.withColumns({"modified_at": F.timestamp_millis("modified_at"), "content": content})
-    return files if found else files.limit(0)
 
+def dealt_out(chunks: DataFrame) -> DataFrame:
+    """Spread short rows that stand for much reading. Spark would go by their own size and leave them in one task."""
+    return chunks.repartition(shuffle_partitions(chunks.sparkSession), "location", "chunk_no")
 
-def open_location(location: str) -> pa.NativeFile:
-    """Open a file inside a task, through Arrow's file systems: local, HDFS, S3, GCS or Azure."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", location), safe="%:/@"))
-    return file_system.open_input_file(path)
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Replace ``location``, ``start`` and ``end`` by the bytes that lie there, as ``content``."""
+    storage, place = Storage(), ["location", "start", "end"]
+    keep = ranges.drop(*place).columns
+    return expand_rows(ranges, lambda *where: [(storage.read(*where),)], place, "content binary", keep)
 
 
 def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,6 +117,15 @@ def large_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(LARGE_FILE_BYTES, str(DEFAULT_LARGE_FILE_BYTES)))
 
 
+def chunk_bytes(spark: SparkSession) -> int:
+    """An eighth of a large file. It is even, so that no border parts the two bytes of a UTF-16 unit."""
+    return max(large_file_bytes(spark) // 16 * 2, 4)
+
+
+def max_record_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_RECORD_BYTES, str(DEFAULT_MAX_RECORD_BYTES)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly parsing. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -106,20 +134,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def in_pieces(files: DataFrame, divide: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Replace each large file by several rows, spread over the tasks, that together hold its records.
-
-    ``divide(large files, bytes per piece)`` does the cutting, which is far cheaper than parsing.
-    """
-    limit = large_file_bytes(files.sparkSession)
-    size = F.col("size") if "size" in files.columns else F.coalesce(F.octet_length("content"), F.lit(0))
-    large = files.where(size > limit)
-    if not large.count():
-        return files
-    pieces = divide(large, limit // 8).repartition(shuffle_partitions(files.sparkSession))
-    return files.where(size <= limit).select(pieces.columns).unionByName(pieces)
-
-
 def _relative_path(spark: SparkSession, root: str) -> Column:
     """Taken from the metadata column, so that filters on it prune the file listing."""
     depth = absolute_path(spark, root).rstrip("/").count("/") - is_file(spark, root)

@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authsift.events import EVENT_FIELDS
 from authsift.functions.event_fields import with_event_fields
-from authsift.sources.files import is_log_file, spread
-from authsift.sources.xml_records import chunked_records, document_records, malformed_documents, message_records
-from authsift.sources.xml_segments import join_pieces
-
-EVENT_START = r"Event[>/ \t\r\n]"
-FRAGMENT = rf"<{EVENT_START}(?:[^<]++|<(?!{EVENT_START}|/Event>))*+(?:</Event>)?"
+from authsift.sources.files import is_log_file, sort_by_size, spread
+from authsift.sources.fragments import range_fragments, text_fragments
+from authsift.sources.xml_records import (
+    document_records,
+    malformed_documents,
+    malformed_large_files,
+    message_records,
+    segment_records,
+)
+from authsift.sources.xml_segments import cut_segments, join_pieces
 
 
 def parse_documents(files: DataFrame, keep: Sequence[str] = ("file_path",), with_raw: bool = False) -> DataFrame:
@@ -28,19 +32,19 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:
     """Like ``parse_documents``, for files that are stored as rows of ``large_log_pieces``."""
-    return with_event_fields(chunked_records(join_pieces(pieces, ["file_id"]), ["file_id"], with_raw=True))
+    segments, broken = cut_segments(join_pieces(pieces, ["file_id"]), ["file_id"])
+    return with_event_fields(segment_records(segments, broken, with_raw=True))
 
 
 def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """Cut each malformed log file at its event tags and parse every ``fragment`` on its own.
+    """Cut each malformed log file, of any size, at its event tags and parse every ``fragment`` on its own.
 
     The event fields are null unless the fragment is ``recovered``.
     """
-    fragments = (
-        malformed_documents(files.where(is_log_file()), keep)
-        .select(*keep, F.posexplode(_fragments("raw_event")))
-        .select(*keep, (F.col("pos") + 1).alias("fragment_no"), F.col("col").alias("fragment"))
-    )
+    whole, large = sort_by_size(files.where(is_log_file()))
+    fragments = text_fragments(malformed_documents(whole, keep), "raw_event", keep)
+    if large is not None:
+        fragments = fragments.unionByName(range_fragments(malformed_large_files(large), keep))
     return with_event_fields(message_records(fragments, "fragment", [*keep, "fragment_no"])).select(
         *keep,
         "fragment_no",
@@ -49,7 +53,3 @@ def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) ->
         "problem",
         F.col("raw_event").alias("fragment"),
     )
-
-
-def _fragments(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(FRAGMENT), 0)

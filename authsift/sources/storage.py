@@ -3,8 +3,8 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +44,47 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, JavaObject]]:
-    """The relative path and the Hadoop status of every file below a folder."""
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The percent-encoded URI of an existing path, on the file system that really holds it."""
     file_system, location = _resolve(spark, path)
-    folders = [("", location)]
-    for prefix, folder in folders:
-        for status in file_system.listStatus(folder):
-            entry = status.getPath()
-            if status.isDirectory():
-                folders.append((f"{prefix}{entry.getName()}/", entry))
-            else:
-                yield prefix + entry.getName(), status
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    return file_system.resolvePath(location).toUri().toString()
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name directly in ``folder`` matches a glob."""
+    file_system, location = _resolve(spark, folder)
+    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))) > 0
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file appear with all its text at once."""
+    file_system, location = _resolve(spark, path)
+    unfinished = location.suffix(".unfinished")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be created.")
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a fresh folder in ``parent``, which is removed again if the block fails."""
+    name = uuid.uuid4().hex
+    file_system, location = _resolve(spark, f"{parent}/{name}")
+    file_system.mkdirs(location)
+    try:
+        yield name
+    except Exception:
+        file_system.delete(location, True)
+        raise
 
 
 def scratch_table(rows: DataFrame, purpose: str, **options) -> DataFrame:

@@ -5,7 +5,6 @@ tell a well-formed export from a broken one. A strict parser therefore runs insi
 batches. It only lifts texts out of the tree; what they mean is in ``authsift.functions.event_fields``.
 """
 
-import codecs
 import gc
 import re
 from collections.abc import Callable, Iterator, Sequence
@@ -21,8 +20,9 @@ from pyspark.sql.types import StructType
 
 from authsift.operators.skew import lookup_join
 from authsift.operators.stacking import union
-from authsift.session import materialize, shuffle_partitions
-from authsift.sources.files import large_file_bytes, open_location
+from authsift.session import materialize
+from authsift.sources.encodings import decode, with_chunk_text
+from authsift.sources.files import in_chunks, sort_by_size
 from authsift.sources.storage import scratch_table
 from authsift.sources.xml_segments import cut_segments
 
@@ -43,10 +43,7 @@ RECORD = pa.schema(
 )
 NO_TEXTS = ("", "", "", "", "", [], [])
 ROWS_PER_BATCH = 5_000
-DECLARATION_BYTES = 1024
 
-BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
-DECLARES_LATIN_1 = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["'](?i:iso-8859-1)["']""")
 EVENT_TAG = re.compile(
     r"""<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>|(/?)Event(?=[\s/>])(?:[^>"']+|"[^"]*"|'[^']*')*+>)""", re.DOTALL
 )
@@ -56,19 +53,18 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     """The ``keep`` columns and a ``RECORD`` for each event, at any depth, in the files' ``content``.
 
     A file without events has one row with ``is_event`` false. If it is undecodable or not well-formed,
-    that row's ``problem`` says why. Files that have a ``location`` instead are read by many tasks each.
+    that row's ``problem`` says why. Large files at a ``location`` are read by many tasks each.
     """
-    if "location" not in files.columns:
-        return _explode(files, "content", keep, partial(_document, with_raw=with_raw))
-    records = document_records(files.where("location IS NULL").drop("location"), keep, with_raw)
-    if (large := files.where("location IS NOT NULL")).select("location").isEmpty():
+    whole, large = sort_by_size(files)
+    records = _explode(whole, "content", keep, partial(_document, with_raw=with_raw))
+    if large is None:
         return records
-    return union([records, chunked_records(_read_chunks(large), [*keep, "location"], with_raw).drop("location")])
+    return union([records, segment_records(*_cut_files(large, keep), with_raw).drop("location")])
 
 
-def chunked_records(chunks: DataFrame, keys: Sequence[str], with_raw: bool = False) -> DataFrame:
-    """The same as ``document_records``, for files that come as a ``text`` per ``chunk_no``. ``keys`` name a file."""
-    segments, broken = cut_segments(chunks, keys)
+def segment_records(segments: DataFrame, broken: DataFrame, with_raw: bool = False) -> DataFrame:
+    """The same as ``document_records``, for what ``cut_segments`` has made of the files."""
+    keys = segments.drop("content").columns
     parsed = _explode(segments, "content", keys, partial(_document, with_raw=with_raw))
     records = scratch_table(union([parsed, broken]), "records")
     verdicts = records.groupBy(*keys).agg(F.min("problem").alias("problem"), F.count_if("is_event").alias("events"))
@@ -93,6 +89,17 @@ def malformed_documents(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _explode(files, "content", keep, _malformed)
 
 
+def malformed_large_files(files: DataFrame) -> DataFrame:
+    """Those of the files at a ``location`` that have a problem. Each is checked by many tasks, which build no trees."""
+    segments, broken = _cut_files(files, [])
+    flawed = union([malformed_documents(segments, ["location"]), broken]).select("location").distinct()
+    return materialize(files.join(flawed, "location", "semi"))
+
+
+def _cut_files(files: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    return cut_segments(in_chunks(files), [*keep, "location"], with_chunk_text)
+
+
 def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +128,7 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[
 
 def _document(content: str | bytes | None, with_raw: bool) -> list[tuple]:
     try:
-        text = _decode(content)
+        text = decode(content)
         events = list(_parse(text).iter("Event"))
     except (ElementTree.ParseError, UnicodeError) as error:
         return [(str(error), False, None, *NO_TEXTS)]
@@ -142,37 +149,12 @@ def _message(text: str | None, with_raw: bool) -> list[tuple]:
 
 def _malformed(content: str | bytes | None) -> list[tuple]:
     try:
-        _check(_decode(content))
-    except ElementTree.ParseError as error:
-        return [(str(error), False, _decode(content), *NO_TEXTS)]
-    except UnicodeError as error:
-        # XML forbids NUL, so a piece with bad bytes stays unreadable instead of changing its meaning.
-        return [(str(error), False, _decode(content, "replace").replace("\ufffd", "\0"), *NO_TEXTS)]
+        _check(decode(content))
+    except (ElementTree.ParseError, UnicodeError) as error:
+        return [(str(error), False, decode(content, lenient=True), *NO_TEXTS)]
     return []
 
 
-def _read_chunks(files: DataFrame) -> DataFrame:
-    size = max(large_file_bytes(files.sparkSession) // 16 * 2, 4)
-
-    @F.udf("string", useArrow=False)
-    def read_chunk(location: str, chunk_no: int) -> str | None:
-        """The characters that end in the chunk's bytes; null if there are bad ones."""
-        with open_location(location) as file:
-            start = max(chunk_no * size - 4, 0)
-            decoder = codecs.getincrementaldecoder(_encoding(file.read_at(DECLARATION_BYTES, 0)))("ignore")
-            decoder.decode(file.read_at(chunk_no * size - start, start))
-            decoder.errors = "strict"
-            try:
-                text = decoder.decode(file.read_at(size, chunk_no * size), (chunk_no + 1) * size >= file.size())
-            except UnicodeError:
-                return None
-        return text if chunk_no else text.removeprefix("\ufeff")
-
-    chunks = files.drop("content").withColumn("chunk_no", F.expr(f"explode(sequence(0, (size - 1) div {size}))"))
-    dealt = chunks.repartition(shuffle_partitions(files.sparkSession), "location", "chunk_no")
-    return dealt.withColumn("text", read_chunk("location", "chunk_no"))
-
-
 def _check(text: str) -> None:
     """Parse without building a tree."""
     parser = ElementTree.XMLParser(target=object())
@@ -180,17 +162,6 @@ def _check(text: str) -> None:
     parser.close()
 
 
-def _decode(content: str | bytes | None, errors: str = "strict") -> str:
-    if not isinstance(content, bytes):
-        return content or ""
-    return content.decode(_encoding(content), errors).removeprefix("\ufeff")
-
-
-def _encoding(beginning: bytes) -> str:
-    marked = (encoding for mark, encoding in BYTE_ORDER_MARKS.items() if beginning.startswith(mark))
-    return next(marked, "latin-1" if DECLARES_LATIN_1.match(beginning) else "utf-8")
-
-
 def _parse(text: str) -> ElementTree.Element:
     root = ElementTree.fromstring(text)
     if "xmlns" in text or "<xml:" in text:

@@ -1,212 +1,77 @@
 """Cutting XML files of any size into small documents, which are all well-formed exactly if the file is.
 
-A task that holds a chunk from the middle of a file cannot know whether it begins inside a comment, or which
-elements are open. So it outlines the chunk for each state that it might begin in: the state at its end, and the tags
-that it leaves unmatched. One pass over a file's outlines, which are tiny, then gives the true context of every chunk
-and a place in it that lies outside any event. The text between two such places becomes a document of its own, with
-its context opened before it and closed after it. The strict parser judges those like any small file.
+Tasks summarize the chunks, and a prefix scan over the summaries tells each chunk what is open where it begins. The text
+between a chunk's first and last place outside any event becomes a document of its own, with that context opened before
+it and closed after it. Only the seams between such places are shuffled, and are joined into documents likewise.
+The strict parser judges them all like any small file.
 """
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from authsift.operators.skew import lookup_join
+from authsift.operators.expanding import expand_rows
+from authsift.operators.prefix_scan import prefix_scan
+from authsift.operators.running import running_totals
+from authsift.operators.skew import Slices, lookup_join
 from authsift.session import materialize, shuffle_partitions
 from authsift.sources.storage import scratch_table
+from authsift.sources.xml_outlines import START_OF_FILE, SUMMARY, merge_summaries, outermost_cuts, problem_of, summarize
 
 PIECES_PER_CHUNK = 64
-# While a document type does not close in a file's first chunk, each pass joins so many times more leading chunks.
-JOIN_GROWTH = 4
-
-# The states in which '<' is plain text, and how to open and close each. State 0 is ordinary content.
-OPENERS, CLOSERS = ("", "<!--", "<![CDATA[", "<?continued "), ("", "-->", "]]>", "?>")
-
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+"""
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_MARKUP = re.compile(
-    rf"""<(?:(!--)|(!\[CDATA\[)|(\?)
-    |Event(?=[\s>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?![!?]|/?Event[\s/>]))*+</Event\s*+>
-    |(?P<doctype>!DOCTYPE)(?:(?:{_QUOTED}|[^\[>"'])*+(?:\[(?:<!--.*?-->|{_QUOTED}|(?!<!--)[^\]"'])*+\]\s*+)?>)?
-    |(?P<name>/?[^\s<>/!]++){_ATTRIBUTES}>)""",
-    re.VERBOSE | re.DOTALL,
-)
-
-OUTLINED = (
-    "head string, tail string, "
-    "outlines array<struct<state: int, tags: array<struct<name: string, text: string, end: int>>>>"
-)
-CUTS = pa.schema(
-    {
-        "chunk_no": pa.int64(),
-        "segment": pa.int64(),
-        "cut": pa.int32(),
-        "closing": pa.string(),
-        "opening": pa.string(),
-        "problem": pa.string(),
-        "joins": pa.int64(),
-    }
-)
+CUTS = "seam_end string, seam_start string, opening string, first int, last int, closing string"
 
 
 def join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Chunks from short pieces, whose ``piece_text`` follows the order of ``piece_no``, then ``piece_id``."""
-    numbered = pieces.withColumn("chunk_no", F.floor(F.col("piece_no") / PIECES_PER_CHUNK))
-    return _concatenate(numbered, [*keys, "chunk_no"], ["piece_no", "piece_id"], "piece_text", "text")
+    """Stored chunks from short pieces, whose ``piece_text`` follows the order of ``piece_no``, then ``piece_id``."""
+    chunk_no = F.floor(F.coalesce("piece_no", F.lit(0)) / PIECES_PER_CHUNK)
+    numbered = pieces.withColumns({"chunk_no": chunk_no, "text": F.make_valid_utf8("piece_text")})
+    return scratch_table(_concatenate(numbered, [*keys, "chunk_no"], ["piece_no", "piece_id"], "text"), "chunks")
 
 
-def cut_segments(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``content`` of the small documents, and the files whose ``problem`` shows already in their outline.
+def cut_segments(
+    chunks: DataFrame, keys: Sequence[str], with_text: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """The ``content`` of the small documents, and the files whose ``problem`` shows already in their nesting.
 
     ``keys`` name a file, and its chunks' ``text`` follows the order of ``chunk_no``. A null text is undecodable.
+    The chunks are read three times. They may be mere references, to which ``with_text`` adds the text after any join.
     """
-    chunks, chunk_keys, to_join = _with_outlines(chunks, keys), [*keys, "chunk_no"], JOIN_GROWTH
-    cuts = _plan_files(chunks, keys, to_join)
-    while not (leading := cuts.select(*chunk_keys, "joins").dropna()).isEmpty():
-        joined = _concatenate(lookup_join(chunks, leading, chunk_keys), [*keys, "joins"], ["chunk_no"], "text", "text")
-        joined = _with_outlines(joined.withColumnRenamed("joins", "chunk_no"), keys)
-        chunks, to_join = chunks.join(leading, chunk_keys, "anti").unionByName(joined), to_join * JOIN_GROWTH
-        cuts = _plan_files(chunks, keys, to_join)
-
-    halves = lookup_join(chunks.drop("outlined"), cuts.where("problem IS NULL"), chunk_keys).selectExpr(
-        *keys,
-        "chunk_no",
-        "stack(2, segment, coalesce(left(text, cut) || closing, text), segment + 1, opening || substr(text, cut + 1))"
-        " AS (segment, text)",
+    chunk_keys = [*keys, "chunk_no"]
+    summaries = expand_rows(
+        with_text(chunks), lambda text: [(summarize(text),)], ["text"], f"summary {SUMMARY}", chunk_keys
     )
-    segments = _concatenate(halves.dropna(subset="text"), [*keys, "segment"], ["chunk_no"], "text", "content")
-    return segments.drop("segment"), cuts.where("problem IS NOT NULL").select(*keys, "problem")
-
-
-def _with_outlines(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    outline = F.udf(_outline_chunk, OUTLINED, useArrow=False)
-    return scratch_table(chunks.select(*keys, "chunk_no", "text", outline("text").alias("outlined")), "chunks")
-
-
-def _plan_files(chunks: DataFrame, keys: Sequence[str], to_join: int) -> DataFrame:
-    def plan_file(outlined: pa.Table) -> pa.Table:
-        cuts = pa.Table.from_pylist(_plan_cuts(outlined.sort_by("chunk_no").to_pylist(), to_join), CUTS)
-        return pa.table(outlined[: len(cuts)].select(keys).columns + cuts.columns, [*keys, *CUTS.names])
-
-    schema = f"{chunks.select(*keys).schema.toDDL()}, {from_arrow_schema(CUTS).toDDL()}"
-    return materialize(chunks.select(*keys, "chunk_no", "outlined.*").groupBy(*keys).applyInArrow(plan_file, schema))
-
-
-def _concatenate(rows: DataFrame, group: list[str], order: list[str], text: str, name: str) -> DataFrame:
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "").alias(name)
+    scanned = prefix_scan(summaries, keys, "chunk_no", merge_summaries, START_OF_FILE)
+    contexts = scratch_table(scanned.drop("summary"), "contexts")
+    files = contexts.groupBy(*keys).agg(F.max_by("after", "chunk_no").alias("whole"))
+    verdicts = expand_rows(files, lambda whole: [(problem_of(whole),)], ["whole"], "problem string", keys)
+    broken = materialize(verdicts.where("problem IS NOT NULL"))
+
+    sound = contexts.drop("after").join(broken.select(*keys), list(keys), "anti")
+    placed = with_text(lookup_join(chunks, sound, chunk_keys))
+    cuts = scratch_table(expand_rows(placed, _cut_chunk, ["before", "text"], CUTS, chunk_keys), "cuts")
+    insides = lookup_join(chunks, cuts.where("first < last").drop("seam_end", "seam_start"), chunk_keys)
+    content = F.expr("opening || substr(text, first + 1, last - first) || closing").alias("content")
+    return with_text(insides).select(*keys, content).unionByName(_join_seams(cuts, keys)), broken
+
+
+def _cut_chunk(before: dict, text: str) -> list[tuple]:
+    """A row of ``CUTS``. A chunk that cannot be cut belongs to a seam altogether."""
+    if not (cuts := outermost_cuts(before, text)):
+        return [(text, None, None, None, None, None)]
+    first, last = cuts
+    seams = text[: first.place] + first.closing, last.opening + text[last.place :]
+    return [(*seams, first.opening, first.place, last.place, last.closing)]
+
+
+def _join_seams(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cuts = cuts.selectExpr(*keys, "chunk_no", "seam_end", "seam_start", "int(seam_start IS NOT NULL) AS is_cut")
+    numbered = running_totals(cuts, Slices.of(cuts, keys, ["chunk_no"]), seam=(F.sum, "is_cut"))
+    parts = numbered.selectExpr(*keys, "chunk_no", "stack(2, seam - is_cut, seam_end, seam, seam_start) AS (seam, text)")
+    return _concatenate(parts.dropna(subset="text"), [*keys, "seam"], ["chunk_no"], "content").drop("seam")
+
+
+def _concatenate(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias(name)
     return rows.repartition(shuffle_partitions(rows.sparkSession), *group).groupBy(*group).agg(joined)
-
-
-def _outline_chunk(text: str | None) -> dict | None:
-    """Only the stretch from the first '<' to the last is outlined: no tag or closer can lie across its ends."""
-    if text is None:
-        return None
-    first, last = text.find("<"), text.rfind("<")
-    if first < 0:
-        return {"head": text, "tail": "", "outlines": []}
-    outlines = [_outline(text, state, first, last) for state in range(len(OPENERS))]
-    return {"head": text[:first], "tail": text[last:], "outlines": outlines}
-
-
-def _outline(text: str, state: int, at: int, end: int) -> dict:
-    """Plain events are skipped whole. If one is flawed inside, the parser will tell."""
-    tags = []
-    while True:
-        if state:
-            if (found := text.find(CLOSERS[state], at, end)) < 0:
-                break
-            state, at = 0, found + len(CLOSERS[state])
-        if not (markup := _MARKUP.search(text, at, end)):
-            break
-        at, name = markup.end(), markup["name"] or markup["doctype"]
-        if not name:
-            state = markup.lastindex or 0
-        elif tags and name == "/" + tags[-1]["name"]:
-            tags.pop()
-        elif not markup[0].endswith("/>"):
-            tags.append({"name": name, "text": markup[0], "end": at})
-    return {"state": state, "tags": tags}
-
-
-class _Open(NamedTuple):
-    name: str
-    start_tag: str
-    in_event: bool
-
-
-class _Context:
-    """What is open at some point of a file. Tags that cannot match raise a ``ValueError``."""
-
-    def __init__(self):
-        self.state, self.doctype, self.has_root = 0, "", False
-        self.elements: list[_Open] = []
-
-    @property
-    def in_event(self) -> bool:
-        return bool(self.elements) and self.elements[-1].in_event
-
-    def take(self, tag: dict) -> None:
-        name = tag["name"]
-        if name == "!DOCTYPE":
-            if self.doctype or self.has_root:
-                raise ValueError("misplaced document type")
-            self.doctype = tag["text"]
-        elif not name.startswith("/"):
-            self.elements.append(_Open(name, tag["text"], self.in_event or name.rpartition(":")[2] == "Event"))
-            self.has_root = True
-        elif not self.elements or self.elements.pop().name != name[1:]:
-            raise ValueError(f"mismatched tag {tag['text']}")
-
-    def read(self, text: str) -> None:
-        outline = _outline(text, self.state, 0, len(text))
-        for tag in outline["tags"]:
-            self.take(tag)
-        self.state = outline["state"]
-
-    def cut_at(self, place: int) -> dict:
-        """Nothing, unless the file may be cut here."""
-        if self.in_event or not self.has_root:
-            return {}
-        start_tags = "".join(element.start_tag for element in self.elements) or "<ended/>"
-        end_tags = "".join(f"</{element.name}>" for element in reversed(self.elements))
-        opening = self.doctype + start_tags + OPENERS[self.state]
-        return {"cut": place, "closing": f" {CLOSERS[self.state]}{end_tags}", "opening": opening}
-
-
-def _plan_cuts(chunks: list[dict], to_join: int) -> list[dict]:
-    """For each chunk of a file the ``segment`` that it begins in, and at most one cut; or one ``problem``.
-
-    A document type that lies across a border is not understood. Then each of ``to_join`` chunks ``joins`` the first.
-    """
-    context, seam, segment, cuts = _Context(), "", 0, []
-    if any(chunk["head"] is None for chunk in chunks):
-        return [{"problem": "not valid in its encoding"}]
-    try:
-        for chunk in chunks:
-            seam, cut = seam + chunk["head"], {}
-            if chunk["outlines"]:
-                context.read(seam)
-                cut, outline = context.cut_at(len(chunk["head"])), chunk["outlines"][context.state]
-                context.state = 0
-                for tag in outline["tags"]:
-                    context.take(tag)
-                    cut = cut or context.cut_at(tag["end"])
-                context.state, seam = outline["state"], chunk["tail"]
-            cuts.append({"chunk_no": chunk["chunk_no"], "segment": segment, **cut})
-            segment += bool(cut)
-        context.read(seam)
-        if context.elements or context.state:
-            raise ValueError("the document breaks off")
-    except ValueError as error:
-        cuts = [{"problem": str(error)}]
-    if context.doctype == "<!DOCTYPE":
-        leading = [chunk["chunk_no"] for chunk in chunks[:to_join] if chunk["chunk_no"] is not None]
-        # With nothing left to join, the parser decides.
-        step = {"joins": leading[0]} if len(leading) > 1 else {"segment": 0}
-        return [{"chunk_no": number, **step} for number in leading]
-    return cuts

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from authsift.functions.times import elapsed, micros
-from authsift.sources.files import is_log_file, leave_large_in_place, passed_over_files, visible_files
+from authsift.session import materialize
+from authsift.sources.files import files_through_spark, is_log_file
+from authsift.sources.listing import LISTING_SCHEMA, describe_entries, folder_entries
+from authsift.sources.locations import location_of
 from authsift.sources.storage import exists, read_table
 from authsift.sources.tables import SCHEMAS
 from authsift.streaming.runner import StreamRun
@@ -23,22 +26,24 @@ def read_feed(
 
 
 def watch_files(run: StreamRun, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The log files of ``read_documents`` as a stream. Each is taken once, so it must appear complete.
+    """``read_log_files`` as a stream. Each name is taken once, so a file must appear complete.
 
-    The few that Spark's listing passes over are looked for by the run, and join the stream through a table.
+    Once per interval, tasks list the folder and append the new names to the run's table ``arrivals``. The stream reads
+    that table, so a repeated batch has the same files, and its checkpoint holds one entry per delivery, not per file.
     """
-    spark, noted_path = run.spark, run.path("passed_over")
-    visible = leave_large_in_place(visible_files(spark, _reader(spark, max_files_per_batch), folder))
-
-    def note_new_files() -> None:
-        found = leave_large_in_place(passed_over_files(spark, folder)).where(is_log_file())
-        new = found.join(read_table(spark, noted_path, "file_path string"), "file_path", "anti")
-        if not exists(spark, noted_path) or not new.select("file_path").isEmpty():
-            new.write.mode("append").parquet(noted_path)
-
-    run.repeat(note_new_files)
-    noted = _reader(spark).schema(visible.schema).parquet(noted_path)
-    return visible.where(is_log_file()).unionByName(noted)
+    spark, arrivals = run.spark, run.path("arrivals")
+    if not (location := location_of(spark, folder)):
+        return files_through_spark(spark, _reader(spark, max_files_per_batch), folder).where(is_log_file())
+
+    def note_arrivals() -> None:
+        present = folder_entries(spark, location).where(is_log_file())
+        new = materialize(present.join(read_table(spark, arrivals, "file_path string"), "file_path", "anti"))
+        if not exists(spark, arrivals) or not new.isEmpty():
+            delivery = describe_entries(new).hint("rebalance").write.mode("append")
+            delivery.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(arrivals)
+
+    run.repeat(note_arrivals)
+    return _reader(spark, 1 if max_files_per_batch else None).schema(LISTING_SCHEMA).parquet(arrivals)
 
 
 def close_feed(spark: SparkSession, folder: str) -> None:

@@ -111,6 +111,11 @@ def document_events(text: str | None) -> list[dict]:
     return [event_of(element) for element in document.getElementsByTagNameNS("*", "Event")] if document else []
 
 
+def fragments(text: str | None) -> list[str]:
+    pieces = re.split(r"(?=<Event[>/ \t\r\n])", text or "")[1:]
+    return ["".join(piece.partition("</Event>")[:2]) for piece in pieces]
+
+
 def message_events(messages: list[dict]) -> list[dict]:
     return [row | event_of(root) for row in messages if (root := message_root(row["xml_text"]))]
 
@@ -148,12 +153,20 @@ def csv_records(text: str | None) -> list[list[str]]:
     return records[1:-1] + ([] if records[-1] == ["end"] else [[]])
 
 
+def csv_event(record: list[str]) -> dict | None:
+    if len(record) != 7 or parse_int(record[1]) is None:
+        return None
+    return dict(zip([*FIELDS, "raw_event"], [parse_time(record[0].strip()), parse_int(record[1]), *record[2:]]))
+
+
 def extract_events(files: list[dict]) -> list[dict]:
+    return [event for file in files for event in map(csv_event, csv_records(file["csv_text"])) if event]
+
+
+def reviewed_records(text: str) -> list[dict]:
     return [
-        dict(zip([*FIELDS, "raw_event"], [parse_time(record[0].strip()), parse_int(record[1]), *record[2:]]))
-        for file in files
-        for record in csv_records(file["csv_text"])
-        if len(record) == 7 and parse_int(record[1]) is not None
+        {"record_no": number, "accepted": event is not None} | (event or dict.fromkeys([*FIELDS, "raw_event"]))
+        for number, event in enumerate(map(csv_event, csv_records(text)), start=1)
     ]
 
 

@@ -67,6 +67,6 @@ def point_of(row: dict) -> tuple:
 def write_files(folder, contents: dict[str, str | bytes | None]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in contents.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content or b"")
     return str(folder)

@@ -1,7 +1,6 @@
 """XML and CSV intake, against other parsers and through real folders."""
 
 import random
-import re
 from collections import Counter
 from itertools import accumulate
 from xml.etree import ElementTree
@@ -14,7 +13,7 @@ from authsift.jobs import extract
 from authsift.plans import ingest, reports
 from authsift.session import configured
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
-from authsift.sources.files import LARGE_FILE_BYTES, read_documents, read_files
+from authsift.sources.files import LARGE_FILE_BYTES, read_files
 from authsift.sources.logs import parse_messages
 from authsift.sources.storage import replace_table
 from authsift.sources.tables import load_table
@@ -135,8 +134,8 @@ def test_salvage(spark, any_dir):
     expected = []
     for file in table(any_dir, "log_files"):
         if brute_force.is_log_file(file["file_path"]) and not brute_force.dom(file["file_text"]):
-            for number, piece in enumerate(re.split(r"(?=<Event[>/ \t\r\n])", file["file_text"] or "")[1:], start=1):
-                root = brute_force.message_root("".join(piece.partition("</Event>")[:2]))
+            for number, fragment in enumerate(brute_force.fragments(file["file_text"]), start=1):
+                root = brute_force.message_root(fragment)
                 event = brute_force.event_of(root) if root else dict.fromkeys(FIELDS)
                 expected.append(file | event | {"fragment_no": number, "recovered": root is not None})
     assert_same_rows(
@@ -171,7 +170,7 @@ def test_a_real_folder_gives_what_its_packed_table_gives(spark, either_route, tm
     for name, source in {"packed": packed, "extract": logs}.items():
         events.append(extract.extract_events(spark, source, f"{tmp_path}/{name}").drop("raw_event"))
         rejects.append(sorted(row.file_path for row in spark.read.parquet(f"{tmp_path}/{name}-rejected").collect()))
-        audits.append(records(audit_files(read_documents(spark, source))))
+        audits.append(records(audit_files(read_files(spark, source))))
     assert_same_rows(*events)
     assert_same_rows(*audits)
     assert len(audits[0]) == len(texts)
