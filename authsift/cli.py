@@ -14,6 +14,7 @@ from authsift.jobs import detect, extract, report
 from authsift.operators.isolation_forest import ForestSettings
 from authsift.plans import alerts, anomalies, hunting, ingest, places, reports, upkeep
 from authsift.session import build_session
+from authsift.sources.publishing import Publication
 from authsift.sources.storage import replace_table
 from authsift.sources.tables import SCHEMAS
 from authsift.streaming import dashboard, detection
@@ -39,7 +40,9 @@ EVENT_STREAMS = {
 }
 PATHS = {
     "logs": "folder of XML exports",
-    "extract": "folder of the CSV extract",
+    "extract": "folder of the CSV extract; to read one, also a single file",
+    "file": "one CSV extract of any size",
+    "published": "folder that a report or a dashboard was written to",
     "output": "folder to write to",
     "data_dir": "folder of the input tables",
     "feed": "folder that new files arrive in",
@@ -68,10 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("parse", _parse, "logs", "output")
     command("extract", _extract, "logs", "extract")
     command("salvage", _salvage, "logs", "output")
+    command("review", _review, "file", "output")
     alerting = command("alerts", _alerts, "logs", "extract", "output")
     scoring = command("anomalies", _anomalies, "logs", "extract", "output")
     reporting = command("report", _report, "extract", "output")
     publishing = command("dashboard", _dashboard, "extract", "output")
+    editions = command("editions", _editions, "published")
     command("query", _query, "data_dir", "output", choices=sorted(QUERIES))
     streaming = command(
         "stream", _stream, "feed", "output", choices=["extract", "alerts", "messages", "map", *EVENT_STREAMS]
@@ -90,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     scoring.add_argument("--seed", type=int, default=REPORT_FOREST.seed)
     reporting.add_argument("--rebuild", action="store_true", help="extract the logs again even if an extract exists")
     publishing.add_argument("--refresh", action="store_true", help="replace only the alerts and the anomalies")
+    editions.add_argument("--restore", type=int, metavar="NUMBER", help="put an earlier edition in force first")
     streaming.add_argument("--every", type=_minutes, metavar="MINUTES", help="keep watching instead of ending")
     streaming.add_argument("--max-files", type=int, help="most files to take in one batch")
     return parser
@@ -110,6 +116,12 @@ def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
     extract.salvage_files(spark, options.logs, options.output)
 
 
+def _review(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the numbered records of one CSV extract as Parquet, and its bad records beside them."""
+    records = extract.review_extract_file(spark, options.file, extract.rejects_beside(options.output))
+    replace_table(records, options.output)
+
+
 def _alerts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract a log folder and write its brute-force alerts as CSV."""
     detect.logs_to_alerts(spark, options.logs, options.extract, options.output, _rules(options))
@@ -136,6 +148,17 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         report.publish_dashboard(spark, options.extract, _prefixes(spark, options), options.output, options.logs)
 
 
+def _editions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the edition in force and the folders of its tables."""
+    publication = Publication(spark, options.published)
+    if options.restore is not None:
+        publication.restore(options.restore)
+    edition = publication.edition()
+    print(f"edition {edition.number}")
+    for name, folder in edition.folders.items():
+        print(f"{name}\t{edition.path}/{folder}")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query and write its result as Parquet."""
     replace_table(QUERIES[options.name](spark, options.data_dir), options.output)

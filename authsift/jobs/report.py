@@ -1,7 +1,8 @@
 """The tables behind the security report and the dashboard.
 
-Each job parses the extract once, builds its tables side by side, and replaces each as a Parquet folder
-under ``output``. With ``logs``, a missing extract is built first.
+Each job parses the extract once, builds its tables side by side, and publishes them under ``output`` as one edition,
+which ``Publication`` reads. A job that stops leaves the previous edition whole. With ``logs``, a missing extract is
+built first.
 """
 
 from contextlib import AbstractContextManager
@@ -19,7 +20,7 @@ from authsift.jobs.extract import load_or_extract
 from authsift.operators.stacking import one_row
 from authsift.session import cached, run_together
 from authsift.sources.files import Files
-from authsift.sources.storage import replace_table
+from authsift.sources.publishing import Draft, Publication
 
 
 def write_report(
@@ -31,23 +32,23 @@ def write_report(
     refresh: bool = False,
 ) -> DataFrame:
     """Write all tables of the report, and return one row of figures counted from them."""
-    with _logins(spark, logs, extract, output, refresh) as events:
+    with Publication(spark, output).draft() as draft, _logins(spark, logs, extract, draft, refresh) as events:
 
         def alerts_and_key_figures() -> DataFrame:
-            alerts = store_alerts(events, f"{output}/alerts")
+            alerts = store_alerts(events, draft.path("alerts"))
             return run_together(
                 spark,
-                lambda: replace_table(_key_figures(events, alerts), f"{output}/key_figures"),
-                lambda: replace_table(alert_rows(alerts), f"{output}/alert_rows"),
+                lambda: draft.write("key_figures", _key_figures(events, alerts)),
+                lambda: draft.write("alert_rows", alert_rows(alerts)),
             )[0]
 
         key_figures, by_ip, points, series, anomalies = run_together(
             spark,
             alerts_and_key_figures,
-            lambda: replace_table(failures_by_ip(events), f"{output}/failures_by_ip"),
-            lambda: replace_table(map_points(events, prefixes).drop("failures"), f"{output}/map_points"),
-            lambda: replace_table(failures_per_minute(events), f"{output}/failures_per_minute"),
-            lambda: replace_table(anomaly_rows(_wide_view(events)), f"{output}/anomaly_rows"),
+            lambda: draft.write("failures_by_ip", failures_by_ip(events)),
+            lambda: draft.write("map_points", map_points(events, prefixes).drop("failures")),
+            lambda: draft.write("failures_per_minute", failures_per_minute(events)),
+            lambda: draft.write("anomaly_rows", anomaly_rows(_wide_view(events))),
         )
     return one_row(
         key_figures,
@@ -62,42 +63,42 @@ def publish_dashboard(
     spark: SparkSession, extract: Files, prefixes: DataFrame, output: str, logs: Files | None = None
 ) -> DataFrame:
     """Write all tables of the dashboard, and return the one behind its histogram and map."""
-    with _logins(spark, logs, extract, output) as events:
+    with Publication(spark, output).draft() as draft, _logins(spark, logs, extract, draft) as events:
 
         def alerts_and_addresses() -> DataFrame:
-            alerts = store_alerts(events, f"{output}/alerts")
+            alerts = store_alerts(events, draft.path("alerts"))
             return run_together(
                 spark,
-                lambda: replace_table(_with_ip_alerts(map_points(events, prefixes), alerts), f"{output}/addresses"),
-                lambda: replace_table(_key_figures(events, alerts).drop("unique_users"), f"{output}/cards"),
+                lambda: draft.write("addresses", _with_ip_alerts(map_points(events, prefixes), alerts)),
+                lambda: draft.write("cards", _key_figures(events, alerts).drop("unique_users")),
             )[0]
 
         return run_together(
             spark,
             alerts_and_addresses,
-            lambda: replace_table(failures_per_minute(events), f"{output}/failures_per_minute"),
-            lambda: replace_table(_wide_view(events), f"{output}/anomalies"),
+            lambda: draft.write("failures_per_minute", failures_per_minute(events)),
+            lambda: draft.write("anomalies", _wide_view(events)),
         )[0]
 
 
 def refresh_dashboard(spark: SparkSession, extract: Files, output: str, logs: Files | None = None) -> DataFrame:
-    """Replace the dashboard's alerts and anomalies, the latter with the model's default settings.
+    """Replace the dashboard's alerts and anomalies together, the latter with the model's default settings.
 
     Returns the scored addresses, each with its number of alerts.
     """
-    with _logins(spark, logs, extract, output) as events:
+    with Publication(spark, output).draft(keep_others=True) as draft, _logins(spark, logs, extract, draft) as events:
         anomalies, alerts = run_together(
             spark,
-            lambda: replace_table(anomalous_ips(events), f"{output}/anomalies"),
-            lambda: store_alerts(events, f"{output}/alerts"),
+            lambda: draft.write("anomalies", anomalous_ips(events)),
+            lambda: store_alerts(events, draft.path("alerts")),
         )
     return _with_ip_alerts(anomalies, alerts)
 
 
 def _logins(
-    spark: SparkSession, logs: Files | None, extract: Files, output: str, refresh: bool = False
+    spark: SparkSession, logs: Files | None, extract: Files, draft: Draft, refresh: bool = False
 ) -> AbstractContextManager[DataFrame]:
-    return cached(load_or_extract(spark, logs, extract, refresh, f"{output}/rejected", LOGIN_COLUMNS).events)
+    return cached(load_or_extract(spark, logs, extract, refresh, draft.path("rejected"), LOGIN_COLUMNS).events)
 
 
 def _wide_view(events: DataFrame) -> DataFrame:
