@@ -1,9 +1,17 @@
-"""Matching texts against an ordered list of prefixes, by equi-joins on each prefix length in use.
+"""Matching texts against an ordered list of prefixes.
 
-A prefix list has the columns ``list_pos`` and ``prefix``, and any others as payload.
+A prefix list has the columns ``list_pos`` and ``prefix``, and any others as payload. The texts that start with a prefix
+are one range in byte order, and two such ranges are nested or apart. So a list flattens into disjoint ranges with one
+winning entry each, and a text is looked up once, however many lengths the prefixes have.
 """
 
-from pyspark.sql import DataFrame
+import json
+import math
+from base64 import b64encode
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authsift.operators.skew import fits_broadcast, salted_join
@@ -11,34 +19,80 @@ from authsift.operators.skew import fits_broadcast, salted_join
 
 def all_matches(rows: DataFrame, column: str, prefixes: DataFrame) -> DataFrame:
     """One row per row and distinct ``prefix`` that its ``column`` starts with, and that prefix's first ``entry``."""
-    text = F.col(column)
-    beginnings = [F.when(F.length(text) >= length, text.substr(1, length)) for length in _lengths(prefixes)]
-    return rows.withColumn("prefix", F.explode(F.array(*beginnings))).join(_first_entries(prefixes), "prefix")
+    in_use = prefixes.agg(F.collect_set(F.length("prefix"))).first()[0]
+    lengths = F.filter(F.from_json(F.lit(str(in_use)), "array<int>"), lambda length: length <= F.length(column))
+    beginnings = F.transform(lengths, lambda length: F.left(column, length))
+    first_entries = prefixes.groupBy("prefix").agg(F.min(_entry(prefixes)).alias("entry"))
+    return rows.withColumn("prefix", F.explode(beginnings)).join(first_entries, "prefix")
 
 
 def first_match(rows: DataFrame, column: str, prefixes: DataFrame) -> DataFrame:
     """Add ``entry``, a struct of the matching row with the smallest ``list_pos``, or null.
 
-    A list that fits a broadcast is probed once per length, and ``rows`` is not shuffled at all.
-    A larger list is joined to the distinct texts.
+    A list that fits a broadcast is flattened into pages of ranges. A text finds its page and then its range by
+    bisection, around a single join, and ``rows`` is not shuffled. A larger list is joined to the distinct texts.
     """
     if not fits_broadcast(prefixes):
         matches = all_matches(rows.select(column).distinct(), column, prefixes)
         return salted_join(rows, matches.groupBy(column).agg(F.min("entry").alias("entry")), [column], "left")
 
-    entries = F.broadcast(_first_entries(prefixes))
-    probed, names = rows, []
-    for length in _lengths(prefixes):
-        prefix, entry = f"prefix_{length}", f"entry_{length}"
-        probed = probed.join(entries.toDF(prefix, entry), F.substring(column, 1, length) == F.col(prefix), "left")
-        names.append(entry)
-    return probed.select(*rows.columns, F.array_min(F.array(*names)).alias("entry"))
+    pages, page_starts, page_size = _paged_ranges(prefixes)
+    sought = rows.withColumn("sought", F.col(column).cast("binary"))
+    paged = _bisect(sought, page_starts, page_size, "page_no").join(F.broadcast(pages), "page_no", "left")
+    entry = F.when(F.col("sought").isNotNull(), F.get("range_entries", "range_no"))
+    return _bisect(paged, F.col("range_starts"), page_size, "range_no").select(*rows.columns, _once(entry, "entry"))
+
+
+def disjoint_ranges(prefixes: Sequence[bytes], positions: Sequence[int]) -> dict[bytes, int | None]:
+    """In rising order, each text from which on another prefix wins, with that prefix's index, or none."""
+    ranges, around = {b"": None}, []
+
+    def leave_ranges_before(text: bytes) -> None:
+        while around and not text.startswith(prefixes[around[-1]]):
+            if stem := prefixes[around.pop()].rstrip(b"\xff"):
+                ranges[stem[:-1] + bytes([stem[-1] + 1])] = around[-1] if around else None
+
+    for prefix, position, index in sorted(zip(prefixes, positions, range(len(prefixes)))):
+        leave_ranges_before(prefix)
+        if not around or position < positions[around[-1]]:
+            around.append(index)
+            ranges[prefix] = index
+    leave_ranges_before(b"")
+    return ranges
+
+
+def _paged_ranges(prefixes: DataFrame) -> tuple[DataFrame, Column, int]:
+    """The pages, the array of their first texts, and a number that neither that array nor any page exceeds."""
+    entries = prefixes.dropna(subset=["prefix", "list_pos"])
+    entries = entries.select(F.col("prefix").cast("binary"), "list_pos", _entry(prefixes).alias("entry"))
+    # A type's name tells nothing of nulls, so this lets every field of a missing entry be null.
+    listed = entries.withColumn("entry", F.col("entry").cast(dict(entries.dtypes)["entry"])).toArrow()
+    ranges = disjoint_ranges(listed["prefix"].to_pylist(), listed["list_pos"].to_pylist())
+    starts, size = list(ranges), math.isqrt(len(ranges)) + 1
+    offsets = pa.array([*range(0, len(starts), size), len(starts)], pa.int32())
+    winners = listed["entry"].combine_chunks().take(pa.array(list(ranges.values()), pa.int64()))
+    pages = {
+        "page_no": pa.array(range(len(offsets) - 1), pa.int32()),
+        "range_starts": pa.ListArray.from_arrays(offsets, pa.array(starts, pa.binary())),
+        "range_entries": pa.ListArray.from_arrays(offsets, winners),
+    }
+    page_starts = F.lit(json.dumps([b64encode(start).decode() for start in starts[::size]]))
+    return prefixes.sparkSession.createDataFrame(pa.table(pages)), F.from_json(page_starts, "array<binary>"), size
+
+
+def _bisect(rows: DataFrame, starts: Column, size: int, name: str) -> DataFrame:
+    """Add the index of the last of ``starts`` that is not above ``sought``, a bit per projection, in generated code."""
+    found = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(size.bit_length()))):
+        rows = rows.withColumn(name, found + F.when(F.get(starts, found + step) <= F.col("sought"), step).otherwise(0))
+    return rows.withColumn(name, _once(found, name))
 
 
-def _lengths(prefixes: DataFrame) -> list[int]:
-    return sorted(prefixes.agg(F.collect_set(F.length("prefix"))).first()[0]) or [0]
+def _once(value: Column, name: str) -> Column:
+    """Behind a generator, a value is not copied into the filters on it, which would double it with every step."""
+    return F.explode(F.array(value)).alias(name)
 
 
-def _first_entries(prefixes: DataFrame) -> DataFrame:
-    payload = [name for name in prefixes.columns if name not in ("list_pos", "prefix")]
-    return prefixes.groupBy("prefix").agg(F.min(F.struct("list_pos", *payload)).alias("entry"))
+def _entry(prefixes: DataFrame) -> Column:
+    return F.struct("list_pos", *prefixes.drop("list_pos", "prefix").columns)

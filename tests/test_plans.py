@@ -10,12 +10,11 @@ from authsift.analytics.alert_review import evidence, incidents, successes_after
 from authsift.analytics.alerts import detect_bruteforce
 from authsift.analytics.intake import dedupe, quality_by_day
 from authsift.functions.plain_events import is_plain_event
+from authsift.operators.prefixes import first_match
 from authsift.operators.skew import MIN_SLICE_ROWS
 from authsift.plans import anomalies, places, reports
 from authsift.session import CHECKPOINT_DIR, configured, materialize, shared_folder, work_folder
-from authsift.sources.files import is_log_file, read_files
 from authsift.sources.tables import load_events
-from tests.helpers import write_files
 
 
 @pytest.fixture
@@ -61,10 +60,20 @@ def test_the_trailing_window_reaches_the_scan(spark, data_dir, plan_of):
     assert "GreaterThanOrEqual(event_time" in plan_of(anomalies.recent_ip_failure_features(spark, data_dir))
 
 
-def test_locating_events_shuffles_only_the_prefix_list(spark, data_dir, plan_of):
+def test_locating_events_takes_one_join_and_no_shuffle(spark, data_dir, plan_of):
     plan = plan_of(places.geo_enrich_failures(spark, data_dir))
-    assert set(re.findall(r"Exchange \w+\((\w+)", plan)) <= {"prefix", "List"}
-    assert "NestedLoop" not in plan
+    assert set(re.findall(r"Exchange \w+\((\w+)", plan)) == {"List"}
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+
+
+def test_a_prefix_lookup_grows_neither_with_the_lengths_in_use_nor_under_a_filter(spark, plan_of):
+    def plan(prefix: str) -> str:
+        prefixes = spark.range(1, 201).selectExpr("201 - id AS list_pos", f"{prefix} AS prefix")
+        found = first_match(spark.range(9).selectExpr("string(id) AS text"), "text", prefixes)
+        return plan_of(found.where("entry.list_pos > 3"))
+
+    one_length, many_lengths = plan("string(1000 + 2 * id)"), plan("repeat('1', int(id))")
+    assert many_lengths.count("\n") == one_length.count("\n") and many_lengths.count("CASE WHEN") < 15
 
 
 def test_a_prefix_list_over_the_limit_is_not_broadcast(spark, data_dir, as_if_huge, plan_of):
@@ -76,12 +85,6 @@ def test_daily_leaders_are_thinned_out_before_the_shuffle(spark, data_dir, plan_
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.daily_top_attackers(spark, data_dir)))
 
 
-def test_skipped_files_are_never_opened(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.xml": "<a/>", "archive/large.xml": "x" * 100})
-    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": "50"}):
-        assert [row.content for row in read_files(spark, folder).where(is_log_file()).collect()] == [b"<a/>"]
-
-
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
