@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authsift.operators.ranking import exact_quantile
+from authsift.operators.sampling import draw_samples
 from authsift.operators.skew import lookup_join
 from authsift.session import materialize
 
@@ -152,13 +153,9 @@ def _grow_trees(
     sized: DataFrame, groups: Sequence[str], ids: Sequence[str], features: Sequence[str], seed: int
 ) -> DataFrame:
     """One row per group and tree. A tree takes the rows with its lowest draws; twice as many are shuffled."""
-    draw = F.pmod(F.xxhash64("row_hash", "tree"), F.lit(1 << 53)) / (1 << 53)
-    candidates = (
-        sized.withColumns({"row_hash": F.xxhash64(F.lit(seed), *ids), "point": _point(features)})
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-        .where(draw * F.col("row_count") < 2 * SAMPLE_SIZE)
-        .select(*groups, "tree", draw.alias("draw"), "point")
-    )
+    hashed = sized.withColumns({"row_hash": F.xxhash64(F.lit(seed), *ids), "point": _point(features)})
+    offered = draw_samples(hashed, "row_hash", 2 * SAMPLE_SIZE / F.col("row_count"), TREES, "tree")
+    candidates = offered.select(*groups, "tree", F.xxhash64("row_hash", "tree").alias("draw"), "point")
 
     def grow(drawn: pa.Table) -> pa.Table:
         sample = drawn.sort_by("draw").slice(0, SAMPLE_SIZE)
