@@ -23,10 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from authsift.operators.cells import dense_rows
 from authsift.operators.skew import Slices, key_hash
 from authsift.session import shuffle_partitions
 
 COPIES_PER_ROW = 100_000
+# Whether ``dense_rows`` goes first. Its own pass pays where nearly all failures are scattered typing mistakes.
+DROP_SPARSE_ROWS = "spark.authsift.dropSparseRows"
 
 
 class Setting(NamedTuple):
@@ -50,7 +53,7 @@ def find_bursts(
     ``weight`` one with the number of events in a row. ``with_unspent`` adds a row with no copies for each
     of a key's last events that later ones could still complete to a burst.
     """
-    blocks, plan = _blocks(rows, keys, [setting], listed, weight)
+    blocks, plan = _blocks(rows, keys, [setting], listed, weight, needs_every_row=with_unspent)
 
     def scan_block(block: pa.Table) -> pa.Table:
         timeline = _Timeline(block, keys)
@@ -133,11 +136,15 @@ def _blocks(
     settings: Sequence[Setting],
     listed: Sequence[str] = (),
     weight: str | None = None,
+    needs_every_row: bool = False,
 ) -> tuple[GroupedData, _Plan]:
     if min(setting.threshold for setting in settings) < 1:
         raise ValueError("A threshold must be at least 1.")
     events = F.col(weight) if weight else F.lit(1)
     rows = rows.select(*keys, *listed, F.unix_micros("event_time").alias("at"), events.alias("events"))
+    if rows.sparkSession.conf.get(DROP_SPARSE_ROWS, "false").lower() == "true" and not needs_every_row:
+        widest = F.greatest(F.lit(0), *(F.lit(setting.window) for setting in settings))
+        rows = dense_rows(rows, keys, min(setting.threshold for setting in settings), widest)
     slices = Slices.of(rows, keys, ["at"], lead_in=max(setting.threshold for setting in settings) - 1)
     if slices.has_heavy_points:
         rows = rows.groupBy(*keys, *listed, "at").agg(F.sum("events").alias("events"))

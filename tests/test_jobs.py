@@ -17,9 +17,11 @@ from authsift.functions.times import utc_day
 from authsift.jobs.alert_store import AlertStore
 from authsift.jobs.event_store import FolderMirror, store_by_day
 from authsift.jobs.feature_store import FeatureStore
+from authsift.operators.bursts import DROP_SPARSE_ROWS
 from authsift.plans import alerts, reports, upkeep
 from authsift.session import configured
 from authsift.sources.files import load_packed_files
+from authsift.sources.publishing import Draft, Publication
 from authsift.sources.storage import VersionedTable
 from authsift.sources.tables import load_events
 from tests import brute_force
@@ -60,7 +62,7 @@ def ip_alerts(events) -> Counter:
 
 def test_report_of_a_small_day_and_its_replacement_by_an_empty_one(spark, small_day, tmp_path):
     def stored(name: str, *columns: str) -> list:
-        return sorted(spark.read.parquet(f"{tmp_path}/report/{name}").select(*columns or "*").collect())
+        return sorted(Publication(spark, f"{tmp_path}/report").edition().table(name).select(*columns or "*").collect())
 
     command = ["report", f"{tmp_path}/extract", f"{tmp_path}/report", "--logs"]
     cli.main([*command, small_day])
@@ -132,6 +134,12 @@ def test_each_rule_has_its_own_threshold_and_window(spark, odd_dir, either_route
     assert_same_rows(detect_bruteforce(load_events(spark, odd_dir), rules), expected)
 
 
+def test_alerts_are_the_same_without_the_sparse_failures(spark, any_dir):
+    with configured(spark, {DROP_SPARSE_ROWS: "true"}):
+        found = detect_bruteforce(load_events(spark, any_dir))
+    assert_same_rows(found, brute_force.alerts(table(any_dir, "auth_events")))
+
+
 @pytest.mark.parametrize("approximate", [False, True])
 def test_totals_with_and_without_the_blank_value(spark, approximate):
     events = events_frame(spark, [login(0), login(None, "", None), login(1, None, "bob", 4624)])
@@ -195,10 +203,28 @@ def test_a_refresh_replaces_the_published_anomalies(spark, small_day, tmp_path):
     command = ["dashboard", f"{tmp_path}/extract", f"{tmp_path}/board", "--logs", small_day]
     for extra, failures in (([], [1, 2, 5]), (["--refresh"], [1, 2, 2])):
         cli.main([*command, *extra])
-        assert sorted(
-            row.total_failures for row in spark.read.parquet(f"{tmp_path}/board/anomalies").collect()
-        ) == failures
-        assert spark.read.parquet(f"{tmp_path}/board/cards").collect() == [(10, 8, 3, 2)]
+        board = Publication(spark, f"{tmp_path}/board").edition()
+        assert sorted(row.total_failures for row in board.table("anomalies").collect()) == failures
+        assert board.table("cards").collect() == [(10, 8, 3, 2)]
+
+
+@pytest.mark.parametrize(("extra", "last_table"), [([], "cards"), (["--refresh"], "anomalies")])
+def test_a_failed_last_write_leaves_the_whole_old_dashboard(spark, small_day, tmp_path, monkeypatch, extra, last_table):
+    def published() -> dict:
+        board = Publication(spark, f"{tmp_path}/board").edition()
+        return {name: sorted(board.table(name).collect()) for name in board.folders}
+
+    def failing_write(draft, name, rows, write=Draft.write):
+        broken = spark.range(1).where("assert_true(id > 0, 'disk full') IS NULL")
+        return write(draft, name, broken if name == last_table else rows)
+
+    cli.main(["dashboard", f"{tmp_path}/extract", f"{tmp_path}/board", "--logs", small_day])
+    before = published()
+    other_day = write_files(tmp_path / "other", {"a.csv": extract_csv(map(login, range(7)))})
+    monkeypatch.setattr(Draft, "write", failing_write)
+    with pytest.raises(Exception, match="disk full"):
+        cli.main(["dashboard", f"{other_day}/a.csv", f"{tmp_path}/board", *extra])
+    assert published() == before and len(before) == 6
 
 
 def test_store_events_by_day(spark, any_dir):

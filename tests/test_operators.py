@@ -1,6 +1,8 @@
 """The general operators, against brute force, on the routes for small and for huge inputs."""
 
+import operator
 import random
+from bisect import bisect_right
 from datetime import timedelta
 from itertools import combinations, product
 
@@ -9,11 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from authsift.operators import set_similarity
-from authsift.operators.bursts import Setting, count_bursts, expand_copies, find_bursts
+from authsift.operators.bursts import DROP_SPARSE_ROWS, Setting, count_bursts, expand_copies, find_bursts
+from authsift.operators.cells import dense_rows
+from authsift.operators.expanding import expand_rows
 from authsift.operators.graphs import connected_components, earliest_reach
 from authsift.operators.kmeans import cluster
-from authsift.operators.prefixes import first_match
+from authsift.operators.prefix_scan import FAN_IN, prefix_scan
+from authsift.operators.prefixes import disjoint_ranges, first_match
 from authsift.operators.ranking import exact_quantile, number_rows
+from authsift.operators.sampling import draw_samples
 from authsift.operators.skew import Slices, salted_join
 from authsift.session import configured
 from tests import brute_force
@@ -66,6 +72,31 @@ def test_burst_counts_of_many_settings(spark, either_route, times_by_key):
     assert_same_rows(count_bursts(timeline(spark, times_by_key), ["key"], settings), expected)
 
 
+@pytest.mark.parametrize(("threshold", "seconds"), [(2, 0), (5, 10)])
+def test_dropping_sparse_rows_changes_no_burst(spark, times_by_key, threshold, seconds):
+    """Some keys run through the start of 1970, where cells change their sign."""
+    rows = timeline(spark, times_by_key)
+    early = F.timestamp_seconds(F.unix_seconds("event_time") - int(at(95).timestamp()))
+    rows = rows.union(rows.select(-1 - F.col("key"), early)).withColumn("tag", F.unix_seconds("event_time") % 7)
+    setting = Setting(threshold, seconds * 10**6)
+
+    def results() -> list:
+        scans = [find_bursts(rows, ["key"], setting, ["tag"], with_unspent=unspent) for unspent in (False, True)]
+        return list(map(records, [*scans, count_bursts(rows, ["key"], [setting, Setting(9, 30 * 10**6)])]))
+
+    expected = results()
+    with configured(spark, {DROP_SPARSE_ROWS: "true"}):
+        for found, wanted in zip(results(), expected):
+            assert_same_rows(found, wanted)
+
+
+def test_only_rows_in_dense_neighbouring_cells_go_on(spark, either_route):
+    times = {"across a border": [(9, 1), (10, 1), (19, 1)], "at once": [(50, 3)], "spread": [(9, 1), (15, 1), (20, 1)]}
+    rows = [(key, *row) for key, own in times.items() for row in [*own, (99, 2)]]
+    dense = dense_rows(spark.createDataFrame(rows, "key string, at long, events long"), ["key"], 3, F.lit(10))
+    assert sorted(dense.collect()) == [(key, *row) for key in ("across a border", "at once") for row in times[key]]
+
+
 def test_a_mass_of_copies_is_counted_not_sorted(spark):
     copies = spark.range(123_456).select(F.lit(1).alias("key"), F.lit(at(0)).alias("event_time"))
     bursts = find_bursts(copies, ["key"], Setting(5, 1))
@@ -121,6 +152,76 @@ def test_the_first_prefix_wins_and_an_empty_one_matches_all(spark, either_route)
     assert dict(first_match(texts, "text", prefixes).select("text", "entry.list_pos").collect()) == expected
 
 
+def test_disjoint_ranges_give_every_text_its_first_prefix():
+    draw = random.Random(5)
+    texts = [bytes(text) for length in range(5) for text in product(b"\x00\x01\xfe\xff", repeat=length)]
+    for _ in range(300):
+        prefixes = draw.choices(texts[:85], k=draw.randrange(25))
+        ranges = disjoint_ranges(prefixes, range(len(prefixes)))
+        starts, winners = list(ranges), list(ranges.values())
+        assert starts == sorted(starts)
+        for text in texts:
+            first = next((index for index, prefix in enumerate(prefixes) if text.startswith(prefix)), None)
+            assert winners[bisect_right(starts, text) - 1] == first
+
+
+@pytest.mark.parametrize("size", [0, 1, 400])
+def test_first_match_equals_a_walk_down_the_list(spark, either_route, size):
+    draw, letters = random.Random(size), "1.é\U0010ffff"
+    prefixes = ["".join(draw.choices(letters, k=draw.randint(3, 7))) for _ in range(size)]
+    texts = {"".join(draw.choices(letters, k=draw.randrange(9))) for _ in range(2000)} | set(prefixes)
+    expected = {text: next((at for at, own in enumerate(prefixes) if text.startswith(own)), None) for text in texts}
+    rows = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
+    found = first_match(rows, "text", spark.createDataFrame(list(enumerate(prefixes)), "list_pos long, prefix string"))
+    assert dict(found.select("text", "entry.list_pos").collect()) == expected | {None: None}
+
+
+@pytest.mark.parametrize("fan_in", ["3", "256"])
+def test_prefix_scan_keeps_the_order_through_any_number_of_levels(spark, fan_in):
+    draw = random.Random(6)
+    numbers = {key: sorted(draw.sample(range(-20, 60), size)) for key, size in enumerate([1, 2, 30, 80])}
+    rows = [(key, number, f"{number} ") for key, own in numbers.items() for number in own]
+    expected = [
+        (key, number, text, before := "".join(f"{n} " for n in numbers[key] if n < number), before + text)
+        for key, number, text in rows
+    ]
+    table = spark.createDataFrame(rows[::-1], "key int, place int, summary string")
+    with configured(spark, {FAN_IN: fan_in}):
+        assert sorted(prefix_scan(table, ["key"], "place", operator.add, "").collect()) == expected
+        assert prefix_scan(table.limit(0), ["key"], "place", operator.add, "").collect() == []
+
+
+def test_expanded_rows_stay_with_their_source_across_batches(spark):
+    def produce(number: int) -> list[tuple]:
+        return [(str(number) * 1_000_000,)] * number
+
+    rows = expand_rows(spark.range(7, numPartitions=1), produce, ["id"], "text string")
+    expected = [(number, str(number)) for number in range(7) for _ in range(number)]
+    assert rows.selectExpr("id", "right(text, 1)").collect() == expected
+
+
+@pytest.mark.parametrize("chance", [0.002, 0.3])
+def test_skip_sampling_draws_each_sample_independently(spark, chance):
+    size, samples = 30_000, 50
+    rows = spark.range(size).withColumn("lot", F.xxhash64("id"))
+    drawn = draw_samples(rows, "lot", F.lit(chance), samples, "sample").toArrow()
+    joins = np.zeros((size, samples))
+    np.add.at(joins, (drawn["id"].to_numpy(), drawn["sample"].to_numpy()), 1)
+    assert joins.max() == 1
+    assert np.abs(joins.sum(axis=0) - size * chance).max() < 4 * np.sqrt(size * chance)
+    assert joins.sum(axis=1).var() == pytest.approx(samples * chance * (1 - chance), rel=0.05)
+    assert np.abs(np.corrcoef(joins.T) - np.eye(samples)).max() < 0.07
+    again = draw_samples(rows.repartition(5), "lot", F.lit(chance), samples, "sample").toArrow()
+    assert again.sort_by([("id", "ascending"), ("sample", "ascending")]).to_pydict() == drawn.to_pydict()
+
+
+def test_skip_sampling_takes_no_step_per_sample(spark):
+    rows = spark.range(1000).withColumn("lot", F.xxhash64("id"))
+    assert draw_samples(rows, "lot", F.lit(1e-9), 2 * 10**9, "sample").count() == pytest.approx(2000, rel=0.1)
+    assert draw_samples(rows, "lot", F.lit(7.0), 3, "sample").count() == 3000
+    assert draw_samples(rows, "lot", F.lit(0.0), 3, "sample").count() == 0
+
+
 def test_components_of_a_chain_a_hub_and_islands_over_many_blocks(spark, either_route):
     chain = [f"chain {number}" for number in random.Random(2).sample(range(300), 300)]
     edges = [*zip(chain, chain[1:]), *(("hub 0", f"hub {number}") for number in range(200))]
