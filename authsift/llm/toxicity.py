@@ -8,16 +8,16 @@ An n-gram stays within one word: the far more numerous ones across words mostly
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authsift.llm.arrays import binary_array, changes, flat_bytes, flat_code_points, owners
+from authsift.llm.arrays import changes, flat_code_points, list_array, owners
 from authsift.llm.batches import bounded_batches, column_function, whole_text
-from authsift.llm.fingerprints import fingerprint
+from authsift.llm.logistic import fit_logistic, row_sums, sigmoid
 from authsift.llm.tables import stored
 
 LONGEST_GRAM = 8
@@ -26,11 +26,8 @@ THRESHOLD = 0.3
 
 # A feature is used if the G statistic of its two counts reaches this. Chance does so once in 9,000 features.
 MIN_EVIDENCE = 15.0
-# Texts whose lowest shingle hash agrees are taken for copies. Some only share a line, so several of them count.
-COPY_SHINGLE, COPIES_COUNTED = 24, 4
 SAMPLE_PARTS = 6
 FEATURE_RANGES = 256
-FIT_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -41,18 +38,20 @@ class Vocabulary:
 
     @cached_property
     def _columns(self) -> np.ndarray:
-        columns = np.full(1 << FEATURE_BITS, -1, np.int16)
+        columns = np.full(1 << FEATURE_BITS, -1, np.int32)
         columns[self.features] = np.arange(len(self.features))
         return columns
 
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        """Whether each text holds each feature."""
-        present = np.zeros((len(texts), len(self.features)), bool)
+    def presence(self, texts: pa.Array) -> pa.Array:
+        """For each text, the rising numbers of the features that it holds."""
+        pairs = []
         for row, features in char_grams(texts):
             column = self._columns.take(features)
             known = np.flatnonzero(column >= 0)
-            present[row[known], column[known]] = True
-        return present
+            pairs.append(row[known].astype(np.int64) << 32 | column[known])
+        pairs = np.sort(np.concatenate(pairs))
+        pairs = pairs[changes(pairs)]
+        return list_array(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
 @dataclass(frozen=True)
@@ -62,55 +61,55 @@ class ToxicityModel:
     bias: float
 
     def score(self, column: str = "text") -> Column:
-        """The probability that the whole text is toxic. A null or empty text gets that of the bias alone."""
+        """The probability that the whole text is toxic. A null or empty text gets that of the bias alone.
+
+        A text of any length is scored in the task that reads it, which needs some tens of bytes per character.
+        """
         return column_function(self._probabilities, "double")(_folded(column))
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        row, column = np.nonzero(self.vocabulary.presence(texts))
-        return pa.array(_sigmoid(np.bincount(row, self.weights[column], len(texts)) + self.bias))
+        present = self.vocabulary.presence(texts)
+        sums = row_sums(self.weights[present.values.to_numpy()], present.offsets.to_numpy())
+        return pa.array(sigmoid(sums + self.bias))
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 2048, penalty: float = 8.0
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 4.0) -> ToxicityModel:
     """Fit a model to the ``text`` of the documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    It learns from at most ``max_rows`` documents, drawn by the hash of their id, and keeps the ``max_features``
-    n-grams with the most evidence. Null ids and labels are left out. An id with several labels is toxic if one
-    says so. An id with several texts counts once, and a much-copied text a few times. Without any label, every
-    text scores 0.1.
+    It learns from at most ``max_rows`` documents, drawn by the hash of their id, and uses every n-gram that has
+    evidence. Copies of one text share the weight of a single document, each with its own label. Null ids and labels
+    are left out, and a null text is empty. An id with several labels is toxic if one says so, and one with several
+    texts counts once. Other columns are ignored. Without any label, every text scores 0.1.
     """
-    if not 0 < max_features <= np.iinfo(np.int16).max:
-        raise ValueError("max_features must be from 1 to 32767.")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     present = known.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    # The thousands of n-grams of one much-copied text would crowd out those that make texts toxic.
-    copy_no = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id"))
-    examples = examples.withColumn("family", fingerprint(shingle=COPY_SHINGLE)[0]).withColumn("copy_no", copy_no)
-    examples = examples.where(F.col("copy_no") <= COPIES_COUNTED)
+    distinct = examples.groupBy(_folded("text")).agg(F.avg(F.col("toxic").cast("double")).alias("toxic"))
     # Each part counts into dense arrays, so their number is fixed, like the size of the sample.
-    sample = stored(examples.select("toxic", _folded("text")), "toxicity").coalesce(SAMPLE_PARTS)
+    sample = stored(distinct, "toxicity").coalesce(SAMPLE_PARTS)
 
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    sizes = np.array([sizes.get(False, 0), sizes.get(True, 0)])
+    sizes = np.array([size or 0 for size in sample.selectExpr("sum(1 - toxic)", "sum(toxic)").first()], float)
     counts = sample.mapInArrow(_count_features, "first int, counts binary")
     rated = counts.groupBy("first").applyInArrow(
-        lambda parts: _rate_features(sizes, parts), "feature bigint, ratio double, evidence double"
+        lambda parts: _rate_features(sizes, parts), "feature bigint, ratio double"
     )
-    chosen = rated.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+    chosen = rated.toArrow().sort_by("feature")
     vocabulary, ratios = Vocabulary(chosen["feature"].to_numpy()), chosen["ratio"].to_numpy()
 
-    bits = column_function(partial(_presence_bits, vocabulary), "binary")("text").alias("bits")
-    patterns = sample.groupBy(bits).agg(F.count("*").alias("rows"), F.count_if("toxic").alias("toxic"))
-    weights, bias = _fit_logistic(patterns.toArrow().sort_by("bits"), ratios, penalty)
-    return ToxicityModel(vocabulary, weights * ratios, bias)
+    present = column_function(vocabulary.presence, "array<int>")("text").alias("present")
+    rows = sample.select(F.xxhash64("text").alias("order"), present, "toxic").toArrow().sort_by("order")
+    weights, bias = fit_logistic(rows["present"].combine_chunks(), rows["toxic"].to_numpy(), ratios, penalty)
+    return ToxicityModel(vocabulary, weights, bias)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below the threshold."""
+    """The rows, with all their columns, whose ``text`` scores below the threshold; one that ties with it goes.
+
+    Each row is judged by its text alone, so repeated rows share their fate, null texts are judged as empty ones, and an
+    empty table stays empty.
+    """
     return docs.where(model.score() < threshold)
 
 
@@ -145,64 +144,31 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many clean and toxic texts each feature occurs, as one row per range of features."""
-    counts = np.zeros((1 << FEATURE_BITS, 2), np.int32)
+    # A feature's two counts are the parts of one complex number, so that one addition serves both.
+    counts = np.zeros(1 << FEATURE_BITS, np.complex64)
     for batch in bounded_batches(batches):
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+        toxic = batch["toxic"].to_numpy()
+        shares = (1 - toxic + 1j * toxic).astype(np.complex64)
         for row, features in char_grams(batch["text"]):
             pairs = np.sort(features.astype(np.int64) << 32 | row)
             pairs = pairs[changes(pairs)]
-            np.add.at(counts.ravel(), 2 * (pairs >> 32) + toxic[pairs & 0xFFFFFFFF], np.int32(1))
+            np.add.at(counts, pairs >> 32, shares[pairs & 0xFFFFFFFF])
     for number, part in enumerate(np.split(counts, FEATURE_RANGES)):
         yield pa.record_batch({"first": pa.array([number * len(part)], pa.int32()), "counts": [part.tobytes()]})
 
 
 def _rate_features(sizes: np.ndarray, parts: pa.Table) -> pa.Table:
     """The log-count ratio of each feature of a range that has enough evidence."""
-    counts = sum(np.frombuffer(part.as_buffer(), np.int32) for part in parts["counts"]).reshape(-1, 2)
+    counts = sum(np.frombuffer(part.as_buffer(), np.float32) for part in parts["counts"]).reshape(-1, 2)
     feature = np.flatnonzero(counts[:, 0] + counts[:, 1] > 2)
     having = np.minimum(counts[feature], sizes).T.astype(float)
     lacking = sizes[:, None] - having
 
     def information(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         total = np.maximum(clean + toxic, 1)
-        return sum(count * np.log(np.maximum(count, 1) / total) for count in (clean, toxic))
+        return sum(count * np.log(np.where(count > 0, count, 1) / total) for count in (clean, toxic))
 
     evidence = 2 * (information(*having) + information(*lacking) - information(*sizes))
     clean, toxic = (having + 1) / (sizes[:, None] + 2)
-    rated = {"feature": parts["first"][0].as_py() + feature, "ratio": np.log(toxic / clean), "evidence": evidence}
+    rated = {"feature": parts["first"][0].as_py() + feature, "ratio": np.log(toxic / clean)}
     return pa.table(rated).filter(evidence >= MIN_EVIDENCE)
-
-
-def _presence_bits(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    bits = np.packbits(vocabulary.presence(texts), axis=1)
-    return binary_array(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
-
-
-def _fit_logistic(patterns: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Penalised logistic regression on the scaled features, by accelerated gradient descent."""
-    bits = flat_bytes(patterns["bits"].combine_chunks())[0].reshape(len(patterns), (len(ratios) + 7) // 8)
-    row, column = np.nonzero(np.unpackbits(bits, axis=1))
-    rows, toxic = patterns["rows"].to_numpy(), patterns["toxic"].to_numpy()
-    # The bias is one more feature, which every pattern has. It is drawn only gently towards odds of one to nine.
-    row, column = np.append(row, np.arange(len(rows))), np.append(column, np.full(len(rows), len(ratios)))
-    value = np.append(ratios, 1.0)[column]
-    penalties, prior = np.append(np.full(len(ratios), penalty), 0.1), np.append(np.zeros(len(ratios)), -np.log(9))
-
-    def margins(weights: np.ndarray, values: np.ndarray = value) -> np.ndarray:
-        return np.bincount(row, values * weights[column], len(rows))
-
-    def sums(per_row: np.ndarray, values: np.ndarray = value) -> np.ndarray:
-        return np.bincount(column, values * per_row[row], len(prior))
-
-    # Row sums of the largest possible Hessian give each weight a step that cannot overshoot.
-    steps = 1 / (sums(rows / 4 * margins(np.ones(len(prior)), np.abs(value)), np.abs(value)) + penalties)
-    weights = ahead = prior
-    for done in range(FIT_STEPS):
-        gradient = sums(rows * _sigmoid(margins(ahead)) - toxic) + penalties * (ahead - prior)
-        weights, previous = ahead - steps * gradient, weights
-        ahead = weights + done / (done + 3) * (weights - previous)
-    return weights[:-1], float(weights[-1])
-
-
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))

@@ -4,11 +4,12 @@ import os
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from authsift.llm import queries
-from authsift.llm.toxicity import LONGEST_GRAM, char_grams, drop_toxic, train_toxicity
+from authsift.llm.toxicity import LONGEST_GRAM, MIN_EVIDENCE, char_grams, drop_toxic, train_toxicity
 from tests.helpers import records, table
 from tests.llm.corpus import DOCS, prose, with_clashing_columns
 
@@ -37,6 +38,45 @@ def test_features_stand_one_to_one_for_the_grams_of_each_word_and_its_borders():
         assert len(set(zip(grams, features))) == len(set(grams)) == len(set(features))
 
 
+def test_scores_equal_those_of_a_dense_model_on_unhashed_grams(spark):
+    """Ratios, evidence, the fit by Newton's method and the scores are all restated. Some labels are wrong."""
+    texts = [f"{prose(n, 6)} {INSULTS[n % 2] * (n % 3 == 0)}" for n in range(240)]
+    toxic = np.array([(n % 3 == 0) != (n % 17 == 0) for n in range(240)])
+    words = [[f" {word} " for word in text.split()] for text in texts]
+    sizes = range(3, LONGEST_GRAM + 1)
+    grams = [{word[at : at + n] for word in own for n in sizes for at in range(len(word) - n + 1)} for own in words]
+    columns = []
+    for gram in set().union(*grams):
+        has = np.array([gram in own for own in grams])
+        seen = np.histogram2d(has, toxic, 2, [[0, 1], [0, 1]])[0]
+        by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / len(texts)
+        if 2 * (seen[seen > 0] * np.log(seen[seen > 0] / by_chance[seen > 0])).sum() >= MIN_EVIDENCE:
+            in_clean, in_toxic = (seen[1] + 1) / (seen.sum(axis=0) + 2)
+            columns.append(has * np.log(in_toxic / in_clean))
+    x, penalties = np.column_stack([*columns, np.ones(len(texts))]), np.diag([4.0] * len(columns) + [0.1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(60):
+        scores = 1 / (1 + 9 * np.exp(-x @ weights))
+        hessian = x.T * (scores * (1 - scores)) @ x + penalties
+        weights -= np.linalg.solve(hessian, x.T @ (scores - toxic) + penalties @ weights) / 2
+
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 100)), DOCS)
+    labels = spark.createDataFrame(list(enumerate(map(int, [*toxic, *[toxic[0]] * 100]))), LABELS)
+    found = [score for (score,) in docs.select(train_toxicity(docs, labels).score()).collect()]
+    assert found[: len(texts)] == pytest.approx(scores, abs=1e-3)
+
+
+def test_a_shared_footer_costs_no_labels_and_no_count_cuts_the_features(spark):
+    insults = [np.base_repr(36**9 + 7**17 * n % 36**9, 36).lower() for n in range(100)]
+    footer = prose(7, 400)
+    rows = [(n, f"{prose(n + 10, 5)} {insults[n // 4 % 100] * (n % 4 == 0)} {footer}") for n in range(4400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = train_toxicity(docs, spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(4000)], LABELS))
+    assert len(model.vocabulary.features) > 4000
+    kept = drop_toxic(docs.where("doc_id >= 4000"), model).collect()
+    assert [row.doc_id for row in kept] == [n for n in range(4000, 4400) if n % 4]
+
+
 def test_an_insult_is_found_anywhere_in_a_text_and_clean_rows_stay_whole(spark, model):
     long = prose(1000, 30_000)
     toxic = [(1, f"{long} Zorgwit!"), (2, "QUAXBRAINS"), (3, f"{prose(1001, 9)},zorgwit,{prose(1002, 9)}")]
