@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ HASH_BITS = 48
 def fingerprint(column: str = "text", shingle: int = 12, scale: int = 16) -> Column:
     """The sorted distinct hashes of the text's shingles of ``shingle`` characters that lie in the lowest 1/``scale``.
 
-    A text that keeps no hash, as a short one may, gets a single negative hash of all of it instead. So no
-    fingerprint is empty, and such a text is like itself and unlike any other. Null is the empty text.
+    A short text may keep none, and a null or empty one never does. A text of any length is sketched in the task that
+    reads it, which needs some tens of bytes per character.
     """
     return column_function(partial(_sketch, shingle, scale), "array<bigint>")(whole_text(column))
 
@@ -35,13 +34,16 @@ def merge(first: Column, second: Column) -> Column:
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` holds, however much larger it is."""
-    return _common(part, whole) / F.size(part)
+    """The estimated share of the shingles of ``part`` that ``whole`` holds, however much larger it is.
+
+    An empty fingerprint is contained in any, like the empty set. Its size tells how much evidence an estimate has.
+    """
+    return _share(_common(part, whole), F.size(part))
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity of the two texts' shingles."""
-    return _common(first, second) / (F.size(first) + F.size(second) - _common(first, second))
+    """The estimated Jaccard similarity of the two texts' shingles. Two empty fingerprints are equal, which gives 1."""
+    return _share(_common(first, second), F.size(first) + F.size(second) - _common(first, second))
 
 
 def as_text(hashes: Column) -> Column:
@@ -59,9 +61,13 @@ def containment_in(fingerprints: DataFrame, merged: DataFrame) -> DataFrame:
 
     The rows of one id are pooled.
     """
-    hashes = fingerprints.select("doc_id", F.explode("fingerprint").alias("hash"))
+    hashes = fingerprints.select("doc_id", F.explode_outer("fingerprint").alias("hash"))
     found = hashes.join(merged.select("hash", F.lit(1).alias("found")), "hash", "left")
-    return found.groupBy("doc_id").agg((F.count("found") / F.count("*")).alias("containment"))
+    return found.groupBy("doc_id").agg(_share(F.count("found"), F.count("hash")).alias("containment"))
+
+
+def _share(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(1.0))
 
 
 def _common(first: Column, second: Column) -> Column:
@@ -76,10 +82,6 @@ def _sketch(shingle: int, scale: int, texts: pa.Array) -> pa.Array:
     fits = at + shingle <= offsets[row + 1]
     row, hashes = row[fits], hashes[at[fits]]
 
-    bare = np.flatnonzero(np.bincount(row, minlength=len(texts)) == 0)
-    whole = [~(xxhash.xxh3_64_intdigest(text.encode()) >> 1) for text in texts.take(bare).to_pylist()]
-    row, hashes = np.append(row, bare), np.append(hashes, np.array(whole, np.int64))
-
     order = np.argsort(hashes)
     order = order[np.argsort(row[order].astype(np.min_scalar_type(len(texts))), kind="stable")]
     order = order[changes(row[order], hashes[order])]

@@ -17,14 +17,27 @@ def test_a_fingerprint_is_every_hash_below_the_threshold(spark):
     docs = with_clashing_columns(spark.createDataFrame(repetitive_rows(), DOCS))
     rows = records(docs.select("text", fingerprint(scale=1).alias("all"), fingerprint().alias("kept")))
     for row in rows:
-        assert len(row["all"]) == max(1, len(shingles(row["text"] or "")))
-        if low := [value for value in row["all"] if 0 <= value < 2**HASH_BITS // 16]:
-            assert row["kept"] == sorted(low)
-        else:
-            assert len(row["kept"]) == 1 and row["kept"][0] < 0
+        assert len(row["all"]) == len(shingles(row["text"] or ""))
+        assert row["kept"] == sorted(value for value in row["all"] if value < 2**HASH_BITS // 16)
     assert len({(row["text"] or "", *row["kept"]) for row in rows}) == len({row["text"] or "" for row in rows})
 
 
+def test_without_a_threshold_the_measures_are_those_of_the_shingle_sets(spark):
+    texts = [text or "" for _, text in repetitive_rows()]
+    pairs = spark.createDataFrame(list(zip(texts, texts[1:])), ["a", "b"])
+    of_a, of_b = (fingerprint(name, scale=1) for name in "ab")
+    for a, b, alike, contained in pairs.select("a", "b", likeness(of_a, of_b), containment(of_a, of_b)).collect():
+        a, b = shingles(a), shingles(b)
+        assert (alike, contained) == (len(a & b) / len(a | b) if a | b else 1, len(a & b) / len(a) if a else 1)
+
+
+def test_every_excerpt_is_contained_in_its_source_however_short(spark):
+    source = prose(1, 200)
+    pairs = spark.createDataFrame([(source[at : at + 40], source) for at in range(300)], ["part", "whole"])
+    found = pairs.select(containment(fingerprint("part"), fingerprint("whole")), F.size(fingerprint("part"))).collect()
+    assert {share for share, _ in found} == {1} and min(size for _, size in found) == 0
+
+
 def test_estimates_hold_between_very_unequal_texts(spark):
     note, other = prose(1, 400), prose(2, 400)
     book, half_known = f"{prose(3, 40_000)} {note}", f"{note} {other}"
@@ -49,10 +62,13 @@ def test_texts_are_found_in_the_merge_of_a_corpus(spark):
     corpus = sketched([(n, prose(n, 300)) for n in range(20)] + [(20, "tiny")])
     probes = sketched([(1, prose(7, 100)), (2, prose(99, 100)), (3, "tiny"), (None, None)])
     found = dict(containment_in(probes, merge_all(corpus)).collect())
-    assert found == pytest.approx({1: 1, 2: 0, 3: 1, None: 0}, abs=0.1)
-    assert {share for _, share in containment_in(probes, merge_all(sketched([]))).collect()} == {0}
+    assert found == pytest.approx({1: 1, 2: 0, 3: 1, None: 1}, abs=0.1)
+    assert dict(containment_in(probes, merge_all(sketched([]))).collect()) == {1: 0, 2: 0, 3: 1, None: 1}
 
 
 def test_the_query_fingerprints_every_document(spark, data_dir):
     found = records(queries.document_fingerprints(spark, data_dir))
-    assert len(found) == len(table(data_dir, "documents")) and all(row["fingerprint"] for row in found)
+    sizes = {row["doc_id"]: len(shingles(row["text"])) for row in table(data_dir, "documents")}
+    assert sorted(row["doc_id"] for row in found) == sorted(sizes)
+    assert all(row["fingerprint"] for row in found if sizes[row["doc_id"]] > 200)
+    assert sum(len(row["fingerprint"]) for row in found) == pytest.approx(sum(sizes.values()) / 16, rel=0.05)
