@@ -29,7 +29,7 @@ from authsift.operators.graphs import connected_components
 
 NO_ID = np.iinfo(np.int64).max
 # Scattered edits of a fifth of the words leave two texts only a fifth of their shingles in common.
-HASHER = OrderMinHash(samples=2, sketches=64, short=9)
+HASHER = OrderMinHash(samples=2, sketches=96)
 # Each side of a tile holds about so many words. A text counts as its own and MEMBER_WORDS more.
 TILE_WORDS = 1 << 20
 MEMBER_WORDS = 256
@@ -44,7 +44,8 @@ def near_duplicate_classes(
 
     Candidates are linked if their similarity, one less the word edits per word of the longer text, reaches
     ``threshold``. Case and the kind of ASCII white space are ignored. Null, empty and blank texts form one class.
-    Rows that repeat share a class; a class without any id has a null ``class_id``. Other columns are ignored.
+    Rows that repeat share a class; a class without any id has a null ``class_id``. Other columns are ignored, and
+    an empty table has no classes. A text of any length is sketched and aligned whole, within one task.
     """
     keyed = _keyed(docs.select("doc_id", "text"))
     nodes = _classify(keyed, threshold, hasher, tile_words)

@@ -21,25 +21,21 @@ class OrderMinHash:
     One sketch of two texts agrees with about the share of their common shingles to the power of ``samples``.
     By default some sketch agrees for all but one in ten billion pairs at a share of 0.8, and for 98 % at 0.5.
 
-    One edit can change every shingle of a short text. So in texts of up to ``short`` words, the last ``2 * short``
-    sketches are others, of which one is sure to agree if two such texts are one edit apart.
+    Shingles also reach over both ends of a text, so that every word lies in equally many. Otherwise one edit in the
+    middle of a short text would change them all.
     """
 
     shingle: int = 5
     samples: int = 3
     sketches: int = 32
-    short: int = 0
 
     def sketch(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """One row of hashed sketches per text. A text shorter than a shingle is one shingle."""
-        padded_counts = np.maximum(counts, self.shingle)
-        padded, begins = np.zeros(padded_counts.sum(), np.uint64), offsets_of(padded_counts)
+        """One row of hashed sketches per text. Texts without words all get the same."""
+        shingle_counts = np.maximum(counts, 1) + self.shingle - 1
+        padded = np.zeros(shingle_counts.sum(), np.uint64)
         row, place = expand(counts)
-        padded[begins[row] + place] = words
-
-        shingle_counts = padded_counts - self.shingle + 1
-        row, place = expand(shingle_counts)
-        shingles = label_occurrences(gram_hashes(padded, self.shingle)[begins[row] + place], shingle_counts)
+        padded[offsets_of(shingle_counts)[row] + self.shingle - 1 + place] = words
+        shingles = label_occurrences(gram_hashes(padded, self.shingle), shingle_counts)
 
         # The upper half of a key orders the shingles anew for each sketch, and the lower half is the position.
         upper, positions = shingles << _HALF, np.arange(len(shingles), dtype=np.uint64)
@@ -55,17 +51,6 @@ class OrderMinHash:
         hashed = seeds
         for in_text_order in np.sort(sampled, axis=0):
             hashed = mix(hashed + shingles[in_text_order])
-        for length in range(1, self.short + 1):
-            rows = np.flatnonzero(counts == length)
-            texts = padded[begins[rows, None] + np.arange(length)]
-            # A gap stands in place of a word, or between words. A sketch is the text around it and its place.
-            for size in range(length, min(length + 1, self.short) + 1):
-                for gap in range(size):
-                    around = np.delete(texts, gap, axis=1) if size == length else texts
-                    column = -1 - 2 * gap - size % 2
-                    hashed[rows, column] = seeds[column]
-                    for word in around.T:
-                        hashed[rows, column] = mix(hashed[rows, column] + word)
         return hashed.view(np.int64)
 
 

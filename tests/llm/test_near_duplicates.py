@@ -68,7 +68,7 @@ def test_sketches_notice_order_and_repetition():
     assert lightly_edited > 0.7 and reordered < 0.1 and doubled < 0.25
 
 
-@pytest.mark.parametrize("edits, recall", [(20, 0.999), (30, 0.98), (40, 0.85)])
+@pytest.mark.parametrize("edits, recall", [(20, 0.999), (30, 0.99), (40, 0.95)])
 def test_texts_with_scattered_edits_are_candidates(edits, recall):
     rng, texts, variants = np.random.default_rng(0), [prose(seed, 200) for seed in range(500)], []
     for text in texts:
@@ -77,6 +77,25 @@ def test_texts_with_scattered_edits_are_candidates(edits, recall):
     assert (sketches_of(texts) == sketches_of(variants)).any(axis=1).mean() >= recall
 
 
+def test_recall_at_the_threshold_holds_at_every_length(spark):
+    """The truth is the edit distance of all pairs of about one length. No sketch takes part in it."""
+    rng, rows, close = np.random.default_rng(1), [], defaultdict(list)
+    for length in (5, 9, 10, 15, 30, 50, 200):
+        texts = []
+        for _ in range(400):
+            variant = list(original := rng.integers(10**6, size=length))
+            for at in sorted(rng.choice(length, length // 5, replace=False), reverse=True):
+                variant[at : at + 1] = [[], [-1], [variant[at], -1]][rng.integers(3)]
+            texts += [original, np.array(variant)]
+        for (a, words_a), (b, words_b) in combinations(enumerate(map(set, texts)), 2):
+            limit = max(len(texts[a]), len(texts[b])) // 5
+            if len(words_a - words_b) <= limit and edit_distance(texts[a], texts[b]) <= limit:
+                close[length].append((len(rows) + a, len(rows) + b))
+        rows += enumerate((" ".join(map(str, text)) for text in texts), len(rows))
+    class_of = dict(near_duplicate_classes(spark.createDataFrame(rows, DOCS)).collect())
+    assert min(np.mean([class_of[a] == class_of[b] for a, b in pairs]) for pairs in close.values()) >= 0.9
+
+
 def test_short_texts_are_linked_wherever_their_one_edit_is(spark):
     rows = []
     for length in range(5, 10):
