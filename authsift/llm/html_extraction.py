@@ -4,8 +4,9 @@ The token streams of a host's pages are concatenated, and a suffix array over th
 each long substring occurs. Text covered by repeats is removed and unique runs are kept.
 
 Repetition alone would also remove an article that a site prints twice, and keep a reader's comment. So the unique
-text and the markup first locate the article. Inside it goes what most of the site repeats, and what many pages
-repeat beside a longer text of their own. Whatever the page itself calls a menu, an advert or a comment goes anyway.
+text and the markup first locate the article. Inside it goes what most of the site repeats; less repetition is enough
+only in an element whose name hints at boilerplate. What the page plainly calls a menu, an advert or a comment goes
+even if it is unique.
 """
 
 import string
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from authsift.llm.arrays import list_array
 from authsift.llm.batches import whole_text
-from authsift.llm.page_blocks import CONTAINERS, HEADINGS, Element, Page
+from authsift.llm.page_blocks import CONTAINERS, HEADINGS, Block, Element, Page
 from authsift.llm.site_repeats import COVERED, WAVES, Repetition, measure_repetition, text_digests, with_site_counts
 from authsift.llm.tables import stored, stored_in_buckets
 from authsift.session import shuffle_partitions
@@ -46,7 +47,8 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int =
     A repeat is ``min_tokens`` words or a whole shorter block, counted over all pages of the host. Character
     references are decoded, and white space in a block becomes one space. Null HTML, and a page without an article,
     give the empty text. Pages without a host count as one site, and pages with the same visible text as one page.
-    Other columns are ignored. ``shard_bytes`` sets a task's memory and does not change the result.
+    Other columns are ignored, and an empty table gives no rows. A page of any length is parsed whole, in one task;
+    beyond that, ``shard_bytes`` sets a task's memory and does not change the result.
     """
     host = F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host")
@@ -78,59 +80,83 @@ def _extract_shards(min_tokens: int, batches: Iterable[pa.RecordBatch]) -> Itera
     for batch in batches:
         for shard in batch.to_struct_array():
             pages = map(Page.restore, shard["texts"].as_py(), shard["layouts"].as_py())
-            texts = ["\n".join(blocks) for blocks in map(_main_blocks, pages, measure_repetition(shard, min_tokens))]
+            texts = list(map(partial(_main_text, min_tokens), pages, measure_repetition(shard, min_tokens)))
             yield pa.record_batch({"page_id": shard["page_ids"].values, "url": shard["urls"].values, "text": texts})
 
 
-def _main_blocks(page: Page, repetitions: list[Repetition]) -> list[str]:
+def _main_text(min_tokens: int, page: Page, repetitions: list[Repetition]) -> str:
     chrome = _chrome(page)
     blocks = [(block, seen) for block, seen in zip(page.blocks, repetitions) if block.element not in chrome]
+    articles = _articles(page, blocks)
+    is_marked = any(article.marks_article for article in articles)
+    may_be_links = all(article.kind == "article" for article in articles)
+    inside = _subtrees(page, articles)
+    suspects = _subtrees(page, {element for element in inside - articles if element.kind == "suspect"})
+
+    within = [(len(block.text), block, seen) for block, seen in blocks if block.element in inside]
+    nearly_all = COVERED * sum(length for length, _, _ in within)
+    # An article that is nearly all template is one that the site prints again and again.
+    is_reprint = is_marked and sum(length * seen.by_template.share for length, _, seen in within) >= nearly_all
+    # A name that nearly all of the article shares hints at nothing.
+    if sum(length for length, block, _ in within if block.element in suspects) >= nearly_all:
+        suspects = set()
+
+    kept = []
+    for block, seen in blocks:
+        is_prose = block.link_share < MOSTLY_LINKS
+        if block.element in inside and block.element not in suspects:
+            if is_prose or may_be_links:
+                kept.append(block.text if is_reprint else seen.by_template.unique_runs(block.text, min_tokens))
+        elif is_prose and (block.element in inside or not is_marked):
+            kept.append(seen.by_others.unique_runs(block.text, min_tokens))
+    return "\n".join(filter(None, kept))
+
+
+def _articles(page: Page, blocks: list[tuple[Block, Repetition]]) -> set[Element]:
+    """The elements around the text that the site repeats least. There are none if it lies loose in the page."""
     own_text = [(block.element, len(block.text) * (1 - block.link_share) * seen.uniqueness) for block, seen in blocks]
     weights, counts = _subtree_sums(page, own_text), _subtree_sums(page, [(block.element, 1) for block, _ in blocks])
-
-    named = [element for element in page.elements if element.kind in ("article", "main") and counts[element]]
-    if named:
-        article = max(named, key=lambda element: weights[element] * (4 if element.kind == "article" else 1))
-    else:
+    marked = [element for element in page.elements if element.marks_article and counts[element]]
+    if not marked:
         enough = ARTICLE_SHARE * weights[page.elements[0]]
         containers = [element for element in page.elements if element.tag in CONTAINERS and counts[element] > 1]
-        article = next((element for element in reversed(containers) if weights[element] >= enough), None)
-    inside = _subtrees(page, {article} if article and article.tag not in ("html", "body") else set())
+        found = next((element for element in reversed(containers) if weights[element] >= enough), None)
+        return {found} if found and found.tag not in ("html", "body") else set()
+    if len(marked) == 1:
+        return set(marked)
 
-    size = sum(len(block.text) for block, _ in blocks if block.element in inside)
-    in_template = sum(len(block.text) for block, seen in blocks if block.element in inside and seen.is_template)
-    # An article that is nearly all template is one that the site prints again and again.
-    is_reprint = bool(named) and in_template >= COVERED * size
-    # Common text is a notice if the rest of the article outweighs it. Otherwise it may be the article, reprinted.
-    body = [(len(block.text), seen) for block, seen in blocks if block.element in inside and not seen.is_template]
-    has_own_text = sum(-length if seen.is_common else length for length, seen in body) > 0
-    kept = []
-    for block, seen in blocks:
-        is_prose = block.link_share < MOSTLY_LINKS
-        if block.element in inside:
-            is_boilerplate = seen.is_template or (seen.is_common and has_own_text)
-            stays = (is_reprint or not is_boilerplate) and (is_prose or article.kind == "article")
-        else:
-            stays = not named and not seen.is_repeated and is_prose
-        if stays:
-            kept.append(block.text)
-    return kept
+    best = max(marked, key=lambda element: weights[element] * (4 if element.kind == "article" else 1))
+    sizes = _subtree_sums(page, [(block.element, len(block.text)) for block, _ in blocks])
+    in_main = _subtrees(page, {element for element in marked if element.kind == "main"})
+
+    def is_peer(other: Element) -> bool:
+        """An article beside the best one, unless it is a teaser: far more of it is links or stands on other pages."""
+        is_beside = other.kind == "article" and (other.parent is best.parent or {other, best} <= in_main)
+        return is_beside and 2 * weights[other] / sizes[other] >= weights[best] / sizes[best]
+
+    return {best, *filter(is_peer, marked)}
 
 
 def _chrome(page: Page) -> set[Element]:
     """The elements that the markup sets apart from the article."""
-    sizes = _subtree_sums(page, [(block.element, len(block.text)) for block in page.blocks])
-    titles = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag in ("h1", "main")])
-    in_article = _subtrees(page, {element for element in page.elements if element.kind in ("article", "main")})
+
+    def of_kind(*kinds: str) -> set[Element]:
+        return {element for element in page.elements if element.kind in kinds}
+
+    headers = _subtrees(page, of_kind("header"))
+    in_article = _subtrees(page, of_kind("article", "main")) if headers else set()
     headings = _subtrees(page, {element for element in in_article if element.tag in HEADINGS})
+    return _subtrees(page, of_kind("chrome") | _without_wrappers(page, of_kind("named"))) | headers - headings
 
-    def marked(kind: str) -> set[Element]:
-        """A form or a class such as 'has-sidebar' may wrap the article itself: its title and most of the text."""
-        found = [element for element in page.elements if element.kind == kind]
-        wrappers = {element for element in found if titles[element] and 2 * sizes[element] > sizes[page.elements[0]]}
-        return _subtrees(page, set(found) - (wrappers if kind == "suspect" else set()))
 
-    return marked("chrome") | marked("suspect") | marked("header") - headings
+def _without_wrappers(page: Page, named: set[Element]) -> set[Element]:
+    """A form, or an element with a misleading name, may wrap the article itself: most of the text, and its title."""
+    sizes = _subtree_sums(page, [(block.element, len(block.text)) for block in page.blocks])
+    if not (large := {element for element in named if 2 * sizes[element] > sizes[page.elements[0]]}):
+        return named
+    titles = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag in ("h1", "main")])
+    articles = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag == "article"])
+    return named - {element for element in large if titles[element] or articles[element] == articles[None] == 1}
 
 
 def _subtree_sums(page: Page, values: list[tuple[Element, float]]) -> Counter:

@@ -29,6 +29,15 @@ CHROME_WORDS = set(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# In a name such as 'comment-list', the last word only tells the shape. In 'has-sidebar', the first tells a property.
+SHAPE_WORDS = set(
+    "area articles bar block bottom box buttons container form item left links list panel posts right section slot "
+    "stories thread top unit wrap wrapper".split()
+)
+PROPERTY_WORDS = set("category has is no show tag topic with without".split())
+ADVERT_WORDS = set("ad ads advert advertisement adverts sponsored".split())
+# The elements that a name can turn into a box of its own beside the text.
+BOXES = (CONTAINERS | {"dl", "ol", "ul"}) - {"td"}
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -36,13 +45,21 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``kind`` is 'article', 'main', 'header', 'chrome', 'suspect' for what only looks like chrome, or ''."""
+    """``kind`` is 'article', 'main', 'header' or 'chrome' by the standard's elements and roles.
+
+    A form, or a box whose name says that it is chrome, is 'named'. Any other element with such a word in its name is
+    only 'suspect'. The rest have the kind ''.
+    """
 
     tag: str
     kind: str
     parent: "Element | None"
     is_hidden: bool
 
+    @property
+    def marks_article(self) -> bool:
+        return self.tag == "article" or self.kind in ("article", "main")
+
 
 @dataclass(slots=True)
 class Block:
@@ -101,8 +118,7 @@ class _Reader(HTMLParser):
         kind = _kind(tag, values.get("role") or "", values.get("class") or "", values.get("id") or "")
         is_hidden = tag in INVISIBLE or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         # Chrome within a line has no block of its own that could be dropped later.
-        in_listing = self._open["pre"] or self._open["code"]
-        is_hidden |= tag not in BLOCKS and kind in ("chrome", "suspect") and not in_listing
+        is_hidden |= tag not in BLOCKS and kind in ("chrome", "named")
         self.current = Element(tag, kind, self.current, is_hidden or self.current.is_hidden)
         self.elements.append(self.current)
         self._open[tag] += 1
@@ -141,10 +157,20 @@ def _kind(tag: str, role: str, classes: str, element_id: str) -> str:
         return "chrome"
     if "main" in (tag, role):
         return "main"
-    names = "" if tag in ("html", "body") else f"{classes} {element_id}"
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if tag == "form" or words & CHROME_WORDS:
-        return "suspect"
-    if tag == "header" or "header" in words:
+    names = [] if tag in ("html", "body") else f"{classes} {element_id}".split()
+    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    nouns = set(map(_noun, words))
+    if tag == "form" or nouns & (CHROME_WORDS if tag in BOXES else ADVERT_WORDS):
+        return "named"
+    if tag == "header" or (tag in BOXES and "header" in nouns):
         return "header"
-    return "article" if "article" in (tag, role) else ""
+    if "article" in (tag, role):
+        return "article"
+    return "suspect" if any(CHROME_WORDS.intersection(name) for name in words) else ""
+
+
+def _noun(words: list[str]) -> str | None:
+    """What a name calls its element: 'top-ad-box' an advert, but 'share-price' a price and 'has-sidebar' nothing."""
+    if words and words[0] in PROPERTY_WORDS:
+        return None
+    return next((word for word in reversed(words) if word not in SHAPE_WORDS), None)

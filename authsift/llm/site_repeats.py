@@ -7,7 +7,8 @@ substrings' hashes. So every count covers the whole host, however large it is, a
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -40,18 +41,34 @@ KEY_BYTES = 6
 COVERED = 0.8
 # Text is part of the site's template if it is on this share of the distinct pages, and on so many at least.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
-# A block on so many distinct pages is common, however large the site, unless it is short enough to recur by chance.
-COMMON_PAGES = 50
 
 _COUNTS = "shard string, keys binary, counts binary"
 
 
+class Cover(NamedTuple):
+    """The ``share`` of a block's words that repeats cover, and whether they cover each, if only some."""
+
+    share: float
+    words: np.ndarray | None
+
+    @property
+    def is_covered(self) -> bool:
+        return self.share >= COVERED
+
+    def unique_runs(self, text: str, min_tokens: int) -> str:
+        """The block without its covered words. In a covered block, a short run is only a date or a name filled in."""
+        if self.words is None:
+            return "" if self.share else text
+        grouped = groupby(zip(self.words, text.split(" ")), itemgetter(0))
+        runs = [[word for _, word in run] for is_repeat, run in grouped if not is_repeat]
+        return " ".join(" ".join(run) for run in runs if len(run) >= min_tokens or not self.is_covered)
+
+
 class Repetition(NamedTuple):
-    """Whether other pages, the template and common text cover a block, and its tokens' mean of one over their pages."""
+    """What other pages repeat of a block, what its site's template does, and its words' mean of 1 / their pages."""
 
-    is_repeated: bool
-    is_template: bool
-    is_common: bool
+    by_others: Cover
+    by_template: Cover
     uniqueness: float
 
 
@@ -85,12 +102,9 @@ def measure_repetition(shard: pa.StructScalar, min_tokens: int) -> list[list[Rep
     if shard["totals"].is_valid:
         substrings.take_totals(*(_unpacked(column)[0] for column in shard["totals"].values.flatten()))
     sharing = substrings.pages_per_token()
-    is_repeated = substrings.per_block(sharing > 1) >= COVERED
     template_pages = max(TEMPLATE_PAGES, TEMPLATE_SHARE * shard["site_pages"].as_py())
-    is_template = substrings.per_block(sharing >= template_pages) >= COVERED
-    is_common = (substrings.per_block(sharing >= COMMON_PAGES) >= COVERED) & ~substrings.is_short
-    uniqueness = substrings.per_block(1 / sharing)
-    measured = list(map(Repetition, *(values.tolist() for values in (is_repeated, is_template, is_common, uniqueness))))
+    covers = substrings.covers(sharing > 1), substrings.covers(sharing >= template_pages)
+    measured = list(map(Repetition, *covers, substrings.per_block(1 / sharing).tolist()))
     return [measured[start:end] for start, end in pairwise(offsets_of(substrings.blocks_per_page))]
 
 
@@ -160,6 +174,13 @@ class _Substrings:
     def per_block(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self._block, values, len(self._lengths)) / self._lengths
 
+    def covers(self, is_repeat: np.ndarray) -> list[Cover]:
+        shares, offsets, plain = self.per_block(is_repeat), offsets_of(self._lengths), (Cover(0, None), Cover(1, None))
+        covers = [plain[is_whole] for is_whole in (shares == 1).tolist()]
+        for block in np.flatnonzero(shares % 1):
+            covers[block] = Cover(shares[block], is_repeat[offsets[block] : offsets[block + 1]])
+        return covers
+
 
 def _page_census(shards: DataFrame) -> DataFrame:
     """Per shard, its site's number of distinct pages, and the places of its ``counted`` pages: one of all copies."""

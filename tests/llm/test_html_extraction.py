@@ -1,6 +1,7 @@
 """Main-text extraction on made-up sites and on the sample pages."""
 
 import html
+import os
 import random
 import re
 from collections import Counter
@@ -29,6 +30,14 @@ MARKED_UP = {
     f"<article><p>short</p></article><div id=readerComments><article><p>{STORY}</p></article></div>": "short",
     f"<form><div class='has-sidebar'><h1>T</h1><p>{STORY}</p><div class=sidebar>Also</div></div>": f"T\n{STORY}",
     "<article><p>seen<span hidden>not</span><p style='display: none'>not<li>a<li>b</article>": "seen\na\nb",
+    "<article class='post category-social'><h2>T</h2><p>text</article>": "T\ntext",
+    "<h1>Site</h1><div class='content has-sidebar'><article class='post tag-ads'><h2>T</h2><p>text": "T\ntext",
+    f"<h1>Site</h1><article class='notice'><h2>T</h2><p>{STORY}</article>": f"T\n{STORY}",
+    "<p>It closed at <span class='share-price'>42 USD</span><i class=ad>Buy</i> today.": "It closed at 42 USD today.",
+    "<article><p>one<section id='related-work'>two</section><ol class='comment-list'><li>First!": "one\ntwo",
+    "<article><table><tr class='header'><th>Year<tr><td>2026</table></article>": "Year\n2026",
+    f"<main><div><article>{STORY}</article></div><article>second</article><p>Page 2</main>": f"{STORY}\nsecond",
+    f"<main><article>{STORY}</article><article><a href=x>Another story</a></article></main>": STORY,
     "</div></p><![odd]><p>stray <i>tags</div> stay": "stray tags\nstay",
     "<div>" * 5000 + "deep": "deep",
     "plain text": "plain text",
@@ -68,13 +77,51 @@ def test_what_a_site_repeats_goes_and_reprinted_articles_stay(spark, shard_bytes
     assert texts_of(spark, rows, shard_bytes=shard_bytes) == dict(enumerate(map("\n".join, articles)))
 
 
+def in_articles(articles: list[list[str]]) -> list[tuple]:
+    return [(n, f"http://a.example/{n}", f"<article><p>{'<p>'.join(own)}</article>") for n, own in enumerate(articles)]
+
+
 def test_a_notice_in_one_section_goes_and_an_article_printed_as_often_stays(spark):
-    notice = prose(-3, 15)
-    articles = [[prose(n + 2, 40), "Yes", notice] for n in range(60)] + [[f"Title {n}", STORY] for n in range(60)]
+    notice = f"<p class='share-this-story'>{prose(-3, 15)}"
+    articles = [[prose(n + 2, 40), "Yes", notice] for n in range(10, 70)] + [[f"Title {n}", STORY] for n in range(60)]
     articles += [[prose(n, 40)] for n in range(100, 200)]
-    rows = [(n, f"http://a.example/{n}", f"<article><p>{'<p>'.join(own)}</article>") for n, own in enumerate(articles)]
     expected = ["\n".join(block for block in article if block != notice) for article in articles]
-    assert texts_of(spark, rows, shard_bytes=50_000) == dict(enumerate(expected))
+    assert texts_of(spark, in_articles(articles), shard_bytes=50_000) == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("quoting", [49, 500])
+def test_a_quoted_paragraph_stays_however_large_the_site(spark, quoting):
+    articles = [[prose(n + 2, 100), *[STORY] * (n < quoting)] for n in range(4 * quoting)]
+    assert texts_of(spark, in_articles(articles)) == dict(enumerate(map("\n".join, articles)))
+
+
+def test_unique_runs_in_repeated_blocks_stay(spark):
+    own = [[prose(n, 9), prose(100 + n, 60)] for n in range(10, 20)]
+    articles = [[f"{STORY} {run} {prose(2, 20)}", f"{text} {prose(3, 8)}"] for run, text in own]
+    assert texts_of(spark, in_articles(articles)) == dict(enumerate(map("\n".join, own)))
+
+
+def test_repeats_alone_clean_the_sample_pages_once_every_element_is_a_plain_div(spark):
+    """As the only page of its site, the same page keeps that boilerplate."""
+
+    def text_of(markup: str) -> str:
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+    rows, footers, articles = [], {}, {}
+    for page in table(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "pages"):
+        footer, article = (re.search(f"<{tag}>(.*)</{tag}>", page["html"], re.S)[1] for tag in ("footer", "article"))
+        footers[page["page_id"]] = page["url"].split("/")[2].lower(), text_of(footer)
+        articles[page["page_id"]] = Counter(text_of(article).split())
+        plain = re.sub(r"<(/?)(?:nav|ul|li|div|article|h1|footer)\b[^>]*>", r"<\1div>", page["html"])
+        rows.append((page["page_id"], page["url"], plain))
+    pages_with = Counter(footers.values())
+    repeated = {page_id: footer[1] for page_id, footer in footers.items() if pages_with[footer] > 1}
+    together = texts_of(spark, rows)
+    alone = texts_of(spark, [(n, f"http://site{n}.example/", page) for n, _, page in rows if n in repeated])
+    assert len(repeated) > 100
+    assert all(footer not in together[n] and footer in alone[n] for n, footer in repeated.items())
+    lost = sum((words - Counter(together[page_id].split())).total() for page_id, words in articles.items())
+    assert lost < 0.005 * sum(map(Counter.total, articles.values()))
 
 
 def test_a_passage_on_two_pages_of_a_large_site_is_found_across_shards(spark):
