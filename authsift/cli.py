@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from authsift.analytics.alerts import IP_RULE, USER_RULE, Rule, Rules
 from authsift.analytics.anomalies import REPORT_FOREST, REPORT_WINDOW
 from authsift.analytics.geo import demo_prefixes
+from authsift.analytics.intake import audit_files
 from authsift.jobs import detect, extract, report
 from authsift.operators.isolation_forest import ForestSettings
 from authsift.plans import alerts, anomalies, hunting, ingest, places, reports, upkeep
 from authsift.session import build_session
+from authsift.sources.files import read_files
 from authsift.sources.publishing import Publication
 from authsift.sources.storage import replace_table
 from authsift.sources.tables import SCHEMAS
@@ -71,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("parse", _parse, "logs", "output")
     command("extract", _extract, "logs", "extract")
     command("salvage", _salvage, "logs", "output")
+    command("audit", _audit, "logs", "output")
     command("review", _review, "file", "output")
     alerting = command("alerts", _alerts, "logs", "extract", "output")
     scoring = command("anomalies", _anomalies, "logs", "extract", "output")
@@ -116,6 +119,11 @@ def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
     extract.salvage_files(spark, options.logs, options.output)
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write what becomes of each file below a log folder: skipped, malformed, without events or read."""
+    replace_table(audit_files(read_files(spark, options.logs)), options.output)
+
+
 def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the numbered records of one CSV extract as Parquet, and its bad records beside them."""
     records = extract.review_extract_file(spark, options.file, extract.rejects_beside(options.output))

@@ -14,8 +14,16 @@ from authsift.events import EVENT_COLUMNS, EVENT_FIELDS
 from authsift.session import materialize, run_together
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import Files, read_files, read_log_files
-from authsift.sources.logs import parse_documents, parse_pieces, salvage_fragments
-from authsift.sources.storage import BOOKKEEPING, has_foreign_files, is_file, is_finished, replace_table, scratch_table
+from authsift.sources.logs import parse_documents, parse_pieces, salvage_fragments, salvage_piece_fragments
+from authsift.sources.storage import (
+    BOOKKEEPING,
+    has_foreign_files,
+    is_file,
+    is_finished,
+    replace_table,
+    scratch_scope,
+    scratch_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -36,8 +44,9 @@ def extract_events(
     Files may have any size. A malformed one gives no events and is listed in ``rejects``, by default
     ``<output>-rejected``.
     """
-    parsed = parse_documents(read_log_files(spark, logs), with_raw=True)
-    return _write_extract(parsed, "file_path", columns, output, rejects)
+    with scratch_scope(spark):
+        parsed = parse_documents(read_log_files(spark, logs), with_raw=True)
+        return _write_extract(parsed, "file_path", columns, output, rejects)
 
 
 def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: str | None = None) -> DataFrame:
@@ -47,9 +56,9 @@ def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: st
 
 def extract_pieces(pieces: DataFrame, output: str, rejects: str | None = None) -> DataFrame:
     """Like ``extract_events``, for large files that are stored in pieces. Each event has its ``file_id``."""
-    return _write_extract(parse_pieces(pieces), "file_id", ["file_id", *EVENT_COLUMNS], output, rejects).withColumn(
-        "file_id", F.col("file_id").cast("bigint")
-    )
+    with scratch_scope(pieces.sparkSession):
+        stored = _write_extract(parse_pieces(pieces), "file_id", ["file_id", *EVENT_COLUMNS], output, rejects)
+    return stored.withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def extract_any_files(
@@ -71,14 +80,14 @@ def accept_messages(parsed: DataFrame, columns: Sequence[str], rejects: str) ->
 def salvage_files(spark: SparkSession, logs: Files, output: str, ids: Sequence[str] = ("file_path",)) -> DataFrame:
     """Write the intact events of malformed files of any size to ``recovered``, and the rest to ``quarantine``."""
     keep = list(dict.fromkeys([*ids, "file_path"]))
-    fragments = materialize(salvage_fragments(read_log_files(spark, logs), keep))
-    recovered = fragments.where("recovered").select(*keep, "fragment_no", *EVENT_FIELDS)
-    run_together(
-        spark,
-        lambda: replace_table(recovered, f"{output}/recovered"),
-        lambda: set_aside(fragments, [*keep, "fragment_no", "problem", "fragment"], f"{output}/quarantine"),
-    )
-    return fragments.select(*ids, "fragment_no", "recovered", *EVENT_FIELDS)
+    with scratch_scope(spark):
+        return _write_salvage(salvage_fragments(read_log_files(spark, logs), keep), keep, ids, output)
+
+
+def salvage_pieces(pieces: DataFrame, output: str) -> DataFrame:
+    """Like ``salvage_files``, for large files that are stored in pieces. Each fragment has its ``file_id``."""
+    with scratch_scope(pieces.sparkSession):
+        return _write_salvage(salvage_piece_fragments(pieces), ["file_id"], ["file_id"], output)
 
 
 def load_extract(
@@ -137,6 +146,17 @@ def rejects_beside(output: Files) -> str:
     return f"{output.rstrip('/')}-rejected"
 
 
+def _write_salvage(fragments: DataFrame, keep: Sequence[str], ids: Sequence[str], output: str) -> DataFrame:
+    fragments = materialize(fragments)
+    recovered = fragments.where("recovered").select(*keep, "fragment_no", *EVENT_FIELDS)
+    run_together(
+        fragments.sparkSession,
+        lambda: replace_table(recovered, f"{output}/recovered"),
+        lambda: set_aside(fragments, [*keep, "fragment_no", "problem", "fragment"], f"{output}/quarantine"),
+    )
+    return fragments.select(*ids, "fragment_no", "recovered", *EVENT_FIELDS)
+
+
 def _write_extract(parsed: DataFrame, file: str, columns: Sequence[str], output: str, rejects: str | None) -> DataFrame:
     """One parse gives both the events and the malformed files."""
     spark = parsed.sparkSession

@@ -5,7 +5,8 @@ which ``Publication`` reads. A job that stops leaves the previous edition whole.
 built first.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from authsift.operators.stacking import one_row
 from authsift.session import cached, run_together
 from authsift.sources.files import Files
 from authsift.sources.publishing import Draft, Publication
+from authsift.sources.storage import scratch_scope
 
 
 def write_report(
@@ -95,10 +97,14 @@ def refresh_dashboard(spark: SparkSession, extract: Files, output: str, logs: Fi
     return _with_ip_alerts(anomalies, alerts)
 
 
+@contextmanager
 def _logins(
     spark: SparkSession, logs: Files | None, extract: Files, draft: Draft, refresh: bool = False
-) -> AbstractContextManager[DataFrame]:
-    return cached(load_or_extract(spark, logs, extract, refresh, draft.path("rejected"), LOGIN_COLUMNS).events)
+) -> Iterator[DataFrame]:
+    with scratch_scope(spark):
+        loaded = load_or_extract(spark, logs, extract, refresh, draft.path("rejected"), LOGIN_COLUMNS)
+        with cached(loaded.events) as events:
+            yield events
 
 
 def _wide_view(events: DataFrame) -> DataFrame:

@@ -3,10 +3,6 @@
 import codecs
 import re
 
-from pyspark.sql import DataFrame
-
-from authsift.operators.expanding import expand_rows
-from authsift.sources.files import dealt_out
 from authsift.sources.locations import Storage
 
 DECLARATION_BYTES = 1024
@@ -22,31 +18,18 @@ def decode(content: str | bytes | None, lenient: bool = False) -> str:
     """
     if not isinstance(content, bytes):
         return content or ""
-    return content.decode(_encoding(content), _errors(lenient)).removeprefix("﻿")
+    return content.decode(_encoding(content), _errors(lenient)).removeprefix("\ufeff")
 
 
-def decode_range(storage: Storage, location: str, start: int, end: int, size: int, lenient: bool = False) -> str:
-    """The characters that end in a range of a file of ``size`` bytes. Ranges that cover it give ``decode``'s text."""
+def decode_range(storage: Storage, location: str, start: int, end: int, size: int) -> str:
+    """The characters that end in a range of a file of ``size`` bytes. Bad bytes become NUL."""
     encoding = _encoding(storage.read(location, 0, min(size, DECLARATION_BYTES)))
     decoder, lead_in = codecs.getincrementaldecoder(encoding)("ignore"), min(start, LONGEST_CHARACTER)
     content = storage.read(location, start - lead_in, end)
     decoder.decode(content[:lead_in])
-    decoder.errors = _errors(lenient)
+    decoder.errors = _errors(lenient=True)
     text = decoder.decode(content[lead_in:], final=end == size)
-    return text if start else text.removeprefix("﻿")
-
-
-def with_chunk_text(chunks: DataFrame) -> DataFrame:
-    """Add the ``text`` of rows from ``in_chunks``, which is null if they hold bad bytes."""
-    storage = Storage()
-
-    def read(*place) -> list[tuple]:
-        try:
-            return [(decode_range(storage, *place),)]
-        except UnicodeError:
-            return [(None,)]
-
-    return expand_rows(dealt_out(chunks), read, ["location", "start", "end", "size"], "text string")
+    return text if start else text.removeprefix("\ufeff")
 
 
 def _encoding(beginning: bytes) -> str:

@@ -4,24 +4,36 @@ A fragment starts at an event's start tag. It ends behind the next end tag of an
 the next start or at the end of the file. Fragments are numbered from 1 in each file.
 """
 
-import operator
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authsift.operators.expanding import expand_rows
-from authsift.operators.prefix_scan import prefix_scan
-from authsift.sources.encodings import decode_range
-from authsift.sources.files import chunk_bytes, dealt_out, in_chunks, max_record_bytes
-from authsift.sources.locations import Storage
+from authsift.sources.chunks import Chunks, joined_text
+from authsift.sources.files import max_record_bytes
 
 EVENT_START = r"Event[>/ \t\r\n]"
 END_TAG = "</Event>"
 FRAGMENT = rf"<{EVENT_START}(?:[^<]++|<(?!{EVENT_START}|/Event>))*+(?:{END_TAG})?"
-FIRST_LOOK_AHEAD = 4096
+MARGIN = len(END_TAG) - 1
+TALLY = "struct<head: string, tail: string, length: bigint, starts: bigint, last_tag: bigint, is_open: boolean>"
+
+_TAG = re.compile(f"<{EVENT_START}|{END_TAG}")
+
+
+class Tally(NamedTuple):
+    """A text's two ends, its ``starts`` of fragments, where its ``last_tag`` begins, and whether that opens one."""
+
+    head: str
+    tail: str
+    length: int
+    starts: int
+    last_tag: int | None
+    is_open: bool
 
 
 def text_fragments(files: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
@@ -30,48 +42,57 @@ def text_fragments(files: DataFrame, column: str, keep: Sequence[str]) -> DataFr
     return fragments.select(*keep, (F.col("pos") + 1).alias("fragment_no"), F.col("col").alias("fragment"))
 
 
-def range_fragments(files: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The same for files at a ``location``, each read by many tasks. The text is never shuffled.
+def chunk_fragments(chunks: Chunks) -> DataFrame:
+    """The same for files in chunks, each of which is cut by its own task.
 
-    A fragment belongs to the chunk that it starts in, whose task reads on as far as the fragment reaches. A first pass
-    counts the starts in each chunk, and their prefix sums give the numbers.
+    A prefix scan tells a chunk how many fragments start before it, and whether one is open. Only the fragments that
+    lie across borders are shuffled, to be stitched. One that is too long for a task keeps only its beginning.
+    """
+    keys, longest = chunks.keys, max_record_bytes(chunks.rows.sparkSession)
+    placed = chunks.texts(chunks.scan(tally, TALLY, merge_tallies, tally("")).drop("after"))
+    schema = "fragment_no int, text string, excess int, is_whole boolean"
+    parts = expand_rows(placed, partial(_cut_chunk, longest), ["before", "text"], schema, [*keys, "chunk_no"])
+    torn = parts.where("NOT is_whole").groupBy(*keys, "fragment_no")
+    stitched = torn.agg(joined_text("chunk_no").alias("text"), F.max("excess").alias("excess"))
+    return (
+        stitched.unionByName(parts.where("is_whole").select(stitched.columns))
+        .withColumn("fragment", F.expr("left(text, length(text) - excess)"))
+        .drop("text", "excess")
+    )
+
+
+def tally(text: str) -> dict:
+    tags = [(tag.start(), tag[0] != END_TAG) for tag in _TAG.finditer(text)] or [(None, False)]
+    return Tally(text[:MARGIN], text[-MARGIN:], len(text), sum(opens for _, opens in tags), *tags[-1])._asdict()
+
+
+def merge_tallies(first: dict, second: dict) -> dict:
+    left, right = Tally(**first), Tally(**second)
+    starts, last = left.starts + right.starts, (left.last_tag, left.is_open)
+    for tag in _TAG.finditer(left.tail + right.head):
+        if tag.start() < len(left.tail) < tag.end():
+            last = left.length - len(left.tail) + tag.start(), tag[0] != END_TAG
+            starts += last[1]
+    if right.last_tag is not None:
+        last = left.length + right.last_tag, right.is_open
+    ends = (left.head + right.head)[:MARGIN], (left.tail + right.tail)[-MARGIN:]
+    return Tally(*ends, left.length + right.length, starts, *last)._asdict()
+
+
+def _cut_chunk(longest: int, context: dict, own_text: str) -> Iterator[tuple]:
+    """The parts of fragments in a chunk. A tag belongs to the chunk that it ends in.
+
+    If it starts a fragment, the chunk before has given its first characters to the previous one, as ``excess``.
     """
-    cutter = _Cutter(chunk_bytes(files.sparkSession), max_record_bytes(files.sparkSession))
-    place = ["location", "size", "chunk_no"]
-    counted = expand_rows(in_chunks(files), cutter.count, place, "summary bigint", [*keep, *place])
-    numbered = prefix_scan(counted, [*keep, "location", "size"], "chunk_no", operator.add, 0).where("summary > 0")
-    return expand_rows(dealt_out(numbered), cutter.cut, [*place, "before"], "fragment_no int, fragment string", keep)
-
-
-@dataclass(frozen=True)
-class _Cutter:
-    """A fragment that reaches more than ``longest`` bytes beyond its chunk keeps only its beginning."""
-
-    chunk: int
-    longest: int
-    storage: Storage = field(default_factory=Storage)
-
-    def count(self, location: str, size: int, chunk_no: int) -> list[tuple]:
-        return [(len(self._starts(self._growing_texts(location, size, chunk_no))[1]),)]
-
-    def cut(self, location: str, size: int, chunk_no: int, before: int) -> Iterator[tuple]:
-        texts, pattern = self._growing_texts(location, size, chunk_no), re.compile(FRAGMENT)
-        text, starts = self._starts(texts)
-        for number, start in enumerate(starts, before + 1):
-            while (found := pattern.match(text, start)).end() == len(text) and (longer := next(texts, None)):
-                text = longer
-            yield number, found[0]
-
-    @staticmethod
-    def _starts(texts: Iterator[str]) -> tuple[str, list[int]]:
-        own = next(texts)
-        text = next(texts, own)
-        return text, [found.start() for found in re.finditer(f"<{EVENT_START}", text) if found.start() < len(own)]
-
-    def _growing_texts(self, location: str, size: int, chunk_no: int) -> Iterator[str]:
-        """The chunk's own text, then that text with ever more of what follows it."""
-        text, start, end = "", chunk_no * self.chunk, min((chunk_no + 1) * self.chunk, size)
-        step, limit = FIRST_LOOK_AHEAD, min(end + max(self.longest, FIRST_LOOK_AHEAD), size)
-        while start < end:
-            yield (text := text + decode_range(self.storage, location, start, end, size, lenient=True))
-            start, end, step = end, min(end + step, limit), 4 * step
+    before = Tally(**context)
+    text, border, number = before.tail + own_text, len(before.tail), before.starts
+    begin = border if before.is_open and before.length - before.last_tag <= longest else None
+    for tag in _TAG.finditer(text):
+        if tag.end() > border:
+            opens = tag[0] != END_TAG
+            end = tag.start() if opens else tag.end()
+            if begin is not None:
+                yield number, text[begin:end], max(begin - end, 0), number > before.starts
+            number, begin = number + opens, end if opens else None
+    if begin is not None:
+        yield number, text[begin:], 0, False

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from authsift.events import EVENT_FIELDS
 from authsift.functions.event_fields import with_event_fields
+from authsift.sources.chunks import Chunks
 from authsift.sources.files import is_log_file, sort_by_size, spread
-from authsift.sources.fragments import range_fragments, text_fragments
+from authsift.sources.fragments import chunk_fragments, text_fragments
 from authsift.sources.xml_records import (
+    chunked_records,
     document_records,
+    malformed_chunks,
     malformed_documents,
-    malformed_large_files,
     message_records,
-    segment_records,
 )
-from authsift.sources.xml_segments import cut_segments, join_pieces
 
 
 def parse_documents(files: DataFrame, keep: Sequence[str] = ("file_path",), with_raw: bool = False) -> DataFrame:
@@ -32,8 +32,7 @@ def parse_messages(messages: DataFrame, keep: Sequence[str] = ("message_id",)) -
 
 def parse_pieces(pieces: DataFrame) -> DataFrame:
     """Like ``parse_documents``, for files that are stored as rows of ``large_log_pieces``."""
-    segments, broken = cut_segments(join_pieces(pieces, ["file_id"]), ["file_id"])
-    return with_event_fields(segment_records(segments, broken, with_raw=True))
+    return with_event_fields(chunked_records(Chunks.of_pieces(pieces), with_raw=True))
 
 
 def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) -> DataFrame:
@@ -44,7 +43,17 @@ def salvage_fragments(files: DataFrame, keep: Sequence[str] = ("file_path",)) ->
     whole, large = sort_by_size(files.where(is_log_file()))
     fragments = text_fragments(malformed_documents(whole, keep), "raw_event", keep)
     if large is not None:
-        fragments = fragments.unionByName(range_fragments(malformed_large_files(large), keep))
+        of_large = chunk_fragments(malformed_chunks(Chunks.of_files(large, keep)))
+        fragments = fragments.unionByName(of_large.drop("location"))
+    return _parse_fragments(fragments, keep)
+
+
+def salvage_piece_fragments(pieces: DataFrame) -> DataFrame:
+    """Like ``salvage_fragments``, for files that are stored as rows of ``large_log_pieces``."""
+    return _parse_fragments(chunk_fragments(malformed_chunks(Chunks.of_pieces(pieces))), ["file_id"])
+
+
+def _parse_fragments(fragments: DataFrame, keep: Sequence[str]) -> DataFrame:
     return with_event_fields(message_records(fragments, "fragment", [*keep, "fragment_no"])).select(
         *keep,
         "fragment_no",

@@ -110,7 +110,8 @@ class Publication:
         """
         if keep_editions < 1:
             raise ValueError("The edition in force must be kept.")
-        used = {folder for number in self.numbers()[-keep_editions:] for folder in self.edition(number).folders.values()}
+        kept = map(self.edition, self.numbers()[-keep_editions:])
+        used = {folder for edition in kept for folder in edition.folders.values()}
         drafts = [f"tables/{name}" for name in list_names(self._spark, f"{self._path}/tables")]
         stored = {f"{draft}/{name}" for draft in drafts for name in list_names(self._spark, f"{self._path}/{draft}")}
         return sorted(f"{self._path}/{folder}" for folder in stored - used)

@@ -15,6 +15,8 @@ ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # The names of what a Spark write leaves beside its data, and of all that it leaves.
 BOOKKEEPING = r"_SUCCESS|_temporary|\.spark-staging-[^/]+|\.[^/]+\.crc"
 SPARK_OUTPUT = re.compile(rf"part-\d{{5,}}[-.].+|{BOOKKEEPING}")
+# A local property of the thread, which the threads of ``run_together`` inherit.
+SCRATCH_FOLDER = "authsift.scratchFolder"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,10 +40,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in one of the library's own folders. The JVM sends all names at once."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return [own.rpartition("/")[2] for own in joined.split("\0") if own]
 
 
 def resolved_uri(spark: SparkSession, path: str) -> str:
@@ -88,18 +93,35 @@ def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 def scratch_table(rows: DataFrame, purpose: str, **options) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in shared storage, which is deleted when the application ends.
+    """Compute ``rows`` once into a Parquet table in shared storage.
 
-    Unlike a checkpoint it is compressed, and its readers skip the columns and rows that they do not need.
+    It is deleted at the end of the ``scratch_scope`` around the call, or else when the application ends. Unlike a
+    checkpoint it is compressed, and its readers skip the columns and rows that they do not need.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+    scope = spark.sparkContext.getLocalProperty(SCRATCH_FOLDER)
+    path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else work_folder(spark, purpose)
     rows.write.options(**options).parquet(path)
-    file_system, location = _resolve(spark, path)
+    file_system, location = _resolve(spark, scope or path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch tables that the block makes as soon as it ends. Its results must be stored elsewhere."""
+    context, folder = spark.sparkContext, work_folder(spark, "scratch")
+    outer = context.getLocalProperty(SCRATCH_FOLDER)
+    context.setLocalProperty(SCRATCH_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_FOLDER, outer)
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def bucketed_scratch_table(parts: list[DataFrame], purpose: str, key: str, buckets: int, **options) -> DataFrame:
     """A ``scratch_table`` that joins on ``key`` without a shuffle. Its ``parts`` are computed one after another."""
     spark, name = parts[0].sparkSession, f"authsift_{uuid.uuid4().hex}"
@@ -122,8 +144,8 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def has_foreign_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds anything but the output, finished or not, of a Spark write."""
-    return not all(map(SPARK_OUTPUT.fullmatch, list_names(spark, path)))
+    """Whether ``path`` is a file, or holds anything but the output, finished or not, of a Spark write."""
+    return is_file(spark, path) or not all(map(SPARK_OUTPUT.fullmatch, list_names(spark, path)))
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:

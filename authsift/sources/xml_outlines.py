@@ -164,10 +164,10 @@ class Cut(NamedTuple):
 START_OF_FILE = {"head": "", "tail": "", "outlines": [vars(Outline.entering(CONTENT))]}
 
 
-def summarize(text: str | None) -> dict:
-    """The ``SUMMARY`` of a chunk. A very short one is all head, and a null one could not be decoded."""
-    if text is None:
-        return _summary("", [Outline(CONTENT, problem="not valid in its encoding")] * len(STATES), "")
+def summarize(text: str) -> dict:
+    """The ``SUMMARY`` of a chunk. A very short one is all head."""
+    if "\0" in text:
+        return _summary("", [Outline(CONTENT, problem="NUL or bytes that are not in its encoding")] * len(STATES), "")
     first, last = _first_border(text, MARGIN), _last_border(text)
     if first is None:
         return _summary(text, [], "")
@@ -257,7 +257,7 @@ def _outlines(summary: dict) -> list[Outline]:
 
 
 def _abridged(tag: str) -> str:
-    if len(tag) <= LONGEST_TAG:
+    if len(tag) <= LONGEST_TAG and ABRIDGED not in tag:
         return tag
     return tag[: 2 * LONGEST_NAME] + ABRIDGED + "<" * ("<" in tag[1:]) + tag[-2:]
 

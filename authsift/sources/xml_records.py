@@ -21,8 +21,9 @@ from pyspark.sql.types import StructType
 from authsift.operators.skew import lookup_join
 from authsift.operators.stacking import union
 from authsift.session import materialize
-from authsift.sources.encodings import decode, with_chunk_text
-from authsift.sources.files import in_chunks, sort_by_size
+from authsift.sources.chunks import Chunks
+from authsift.sources.encodings import decode
+from authsift.sources.files import sort_by_size
 from authsift.sources.storage import scratch_table
 from authsift.sources.xml_segments import cut_segments
 
@@ -59,12 +60,12 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     records = _explode(whole, "content", keep, partial(_document, with_raw=with_raw))
     if large is None:
         return records
-    return union([records, segment_records(*_cut_files(large, keep), with_raw).drop("location")])
+    return union([records, chunked_records(Chunks.of_files(large, keep), with_raw).drop("location")])
 
 
-def segment_records(segments: DataFrame, broken: DataFrame, with_raw: bool = False) -> DataFrame:
-    """The same as ``document_records``, for what ``cut_segments`` has made of the files."""
-    keys = segments.drop("content").columns
+def chunked_records(chunks: Chunks, with_raw: bool = False) -> DataFrame:
+    """The same as ``document_records``, for files in chunks."""
+    (segments, broken), keys = cut_segments(chunks), chunks.keys
     parsed = _explode(segments, "content", keys, partial(_document, with_raw=with_raw))
     records = scratch_table(union([parsed, broken]), "records")
     verdicts = records.groupBy(*keys).agg(F.min("problem").alias("problem"), F.count_if("is_event").alias("events"))
@@ -89,15 +90,11 @@ def malformed_documents(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     return _explode(files, "content", keep, _malformed)
 
 
-def malformed_large_files(files: DataFrame) -> DataFrame:
-    """Those of the files at a ``location`` that have a problem. Each is checked by many tasks, which build no trees."""
-    segments, broken = _cut_files(files, [])
-    flawed = union([malformed_documents(segments, ["location"]), broken]).select("location").distinct()
-    return materialize(files.join(flawed, "location", "semi"))
-
-
-def _cut_files(files: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    return cut_segments(in_chunks(files), [*keep, "location"], with_chunk_text)
+def malformed_chunks(chunks: Chunks) -> Chunks:
+    """The chunks of the files that have a problem. Each file is checked by many tasks, which build no trees."""
+    segments, broken = cut_segments(chunks)
+    flawed = union([malformed_documents(segments, chunks.keys), broken]).select(chunks.keys).distinct()
+    return chunks.only(materialize(flawed))
 
 
 def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:

@@ -6,54 +6,34 @@ it and closed after it. Only the seams between such places are shuffled, and are
 The strict parser judges them all like any small file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authsift.operators.expanding import expand_rows
-from authsift.operators.prefix_scan import prefix_scan
 from authsift.operators.running import running_totals
 from authsift.operators.skew import Slices, lookup_join
-from authsift.session import materialize, shuffle_partitions
+from authsift.session import materialize
+from authsift.sources.chunks import Chunks, concatenate
 from authsift.sources.storage import scratch_table
 from authsift.sources.xml_outlines import START_OF_FILE, SUMMARY, merge_summaries, outermost_cuts, problem_of, summarize
 
-PIECES_PER_CHUNK = 64
 CUTS = "seam_end string, seam_start string, opening string, first int, last int, closing string"
 
 
-def join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored chunks from short pieces, whose ``piece_text`` follows the order of ``piece_no``, then ``piece_id``."""
-    chunk_no = F.floor(F.coalesce("piece_no", F.lit(0)) / PIECES_PER_CHUNK)
-    numbered = pieces.withColumns({"chunk_no": chunk_no, "text": F.make_valid_utf8("piece_text")})
-    return scratch_table(_concatenate(numbered, [*keys, "chunk_no"], ["piece_no", "piece_id"], "text"), "chunks")
-
-
-def cut_segments(
-    chunks: DataFrame, keys: Sequence[str], with_text: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> tuple[DataFrame, DataFrame]:
-    """The ``content`` of the small documents, and the files whose ``problem`` shows already in their nesting.
-
-    ``keys`` name a file, and its chunks' ``text`` follows the order of ``chunk_no``. A null text is undecodable.
-    The chunks are read three times. They may be mere references, to which ``with_text`` adds the text after any join.
-    """
-    chunk_keys = [*keys, "chunk_no"]
-    summaries = expand_rows(
-        with_text(chunks), lambda text: [(summarize(text),)], ["text"], f"summary {SUMMARY}", chunk_keys
-    )
-    scanned = prefix_scan(summaries, keys, "chunk_no", merge_summaries, START_OF_FILE)
-    contexts = scratch_table(scanned.drop("summary"), "contexts")
+def cut_segments(chunks: Chunks) -> tuple[DataFrame, DataFrame]:
+    """The ``content`` of the small documents, and the files whose ``problem`` shows already in their nesting."""
+    keys, contexts = chunks.keys, chunks.scan(summarize, SUMMARY, merge_summaries, START_OF_FILE)
     files = contexts.groupBy(*keys).agg(F.max_by("after", "chunk_no").alias("whole"))
     verdicts = expand_rows(files, lambda whole: [(problem_of(whole),)], ["whole"], "problem string", keys)
     broken = materialize(verdicts.where("problem IS NOT NULL"))
 
-    sound = contexts.drop("after").join(broken.select(*keys), list(keys), "anti")
-    placed = with_text(lookup_join(chunks, sound, chunk_keys))
-    cuts = scratch_table(expand_rows(placed, _cut_chunk, ["before", "text"], CUTS, chunk_keys), "cuts")
-    insides = lookup_join(chunks, cuts.where("first < last").drop("seam_end", "seam_start"), chunk_keys)
-    content = F.expr("opening || substr(text, first + 1, last - first) || closing").alias("content")
-    return with_text(insides).select(*keys, content).unionByName(_join_seams(cuts, keys)), broken
+    placed = chunks.texts(lookup_join(contexts.drop("after"), broken.select(keys), keys, "anti"))
+    cuts = scratch_table(expand_rows(placed, _cut_chunk, ["before", "text"], CUTS, [*keys, "chunk_no"]), "cuts")
+    insides = chunks.texts(cuts.where("first < last").drop("seam_end", "seam_start"))
+    insides = insides.selectExpr(*keys, "opening || substr(text, first + 1, last - first) || closing AS text")
+    return insides.unionByName(_join_seams(cuts, keys)).withColumnRenamed("text", "content"), broken
 
 
 def _cut_chunk(before: dict, text: str) -> list[tuple]:
@@ -68,10 +48,6 @@ def _cut_chunk(before: dict, text: str) -> list[tuple]:
 def _join_seams(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = cuts.selectExpr(*keys, "chunk_no", "seam_end", "seam_start", "int(seam_start IS NOT NULL) AS is_cut")
     numbered = running_totals(cuts, Slices.of(cuts, keys, ["chunk_no"]), seam=(F.sum, "is_cut"))
-    parts = numbered.selectExpr(*keys, "chunk_no", "stack(2, seam - is_cut, seam_end, seam, seam_start) AS (seam, text)")
-    return _concatenate(parts.dropna(subset="text"), [*keys, "seam"], ["chunk_no"], "content").drop("seam")
-
-
-def _concatenate(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "").alias(name)
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *group).groupBy(*group).agg(joined)
+    both_sides = "stack(2, seam - is_cut, seam_end, seam, seam_start) AS (seam, text)"
+    parts = numbered.selectExpr(*keys, "chunk_no", both_sides).dropna(subset="text")
+    return concatenate(parts, [*keys, "seam"], "chunk_no").drop("seam")

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from authsift.functions.times import elapsed, micros
-from authsift.session import materialize
 from authsift.sources.files import files_through_spark, is_log_file
 from authsift.sources.listing import LISTING_SCHEMA, describe_entries, folder_entries
 from authsift.sources.locations import location_of
-from authsift.sources.storage import exists, read_table
+from authsift.sources.storage import exists, read_table, scratch_scope, scratch_table
 from authsift.sources.tables import SCHEMAS
 from authsift.streaming.runner import StreamRun
 
@@ -35,9 +34,11 @@ def watch_files(run: StreamRun, folder: str, max_files_per_batch: int | None = N
     if not (location := location_of(spark, folder)):
         return files_through_spark(spark, _reader(spark, max_files_per_batch), folder).where(is_log_file())
 
+    @scratch_scope(spark)
     def note_arrivals() -> None:
         present = folder_entries(spark, location).where(is_log_file())
-        new = materialize(present.join(read_table(spark, arrivals, "file_path string"), "file_path", "anti"))
+        noted = read_table(spark, arrivals, "file_path string").hint("merge")
+        new = scratch_table(present.join(noted, "file_path", "anti"), "new-files")
         if not exists(spark, arrivals) or not new.isEmpty():
             delivery = describe_entries(new).hint("rebalance").write.mode("append")
             delivery.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(arrivals)

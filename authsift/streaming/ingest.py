@@ -15,7 +15,7 @@ from authsift.events import EVENT_COLUMNS, fill_blanks
 from authsift.session import cached
 from authsift.sources.files import is_log_file
 from authsift.sources.logs import parse_documents
-from authsift.sources.storage import read_table, replace_output
+from authsift.sources.storage import read_table, replace_output, scratch_scope
 from authsift.streaming.feed import is_punctual
 from authsift.streaming.ordering import set_aside_unpunctual, with_watermark
 from authsift.streaming.runner import StreamRun
@@ -34,7 +34,7 @@ def extract_events(run: StreamRun, files: DataFrame) -> Callable[[], DataFrame]:
     path = run.path("extract")
 
     def append(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(run.spark):
             rows = parse_documents(batch, with_raw=True).where("is_event OR problem IS NOT NULL")
             replace_output(rows.select("file_path", *EVENT_COLUMNS, "problem"), f"{path}/batch={batch_no}", "parquet")
 

@@ -12,6 +12,7 @@ from authsift.events import EVENT_COLUMNS
 from authsift.jobs import extract
 from authsift.plans import ingest, reports
 from authsift.session import configured
+from authsift.sources.chunks import Chunks
 from authsift.sources.csv_extract import parse_extract_files, read_written_extract, write_csv
 from authsift.sources.files import LARGE_FILE_BYTES, read_files
 from authsift.sources.logs import parse_messages
@@ -130,17 +131,27 @@ def test_file_audit(spark, any_dir):
     assert_same_rows(ingest.log_file_audit(spark, any_dir), map(audit, table(any_dir, "log_files")))
 
 
-def test_salvage(spark, any_dir):
+def salvaged(texts: dict[int, str | None]) -> list[dict]:
     expected = []
-    for file in table(any_dir, "log_files"):
-        if brute_force.is_log_file(file["file_path"]) and not brute_force.dom(file["file_text"]):
-            for number, fragment in enumerate(brute_force.fragments(file["file_text"]), start=1):
-                root = brute_force.message_root(fragment)
-                event = brute_force.event_of(root) if root else dict.fromkeys(FIELDS)
-                expected.append(file | event | {"fragment_no": number, "recovered": root is not None})
-    assert_same_rows(
-        ingest.salvage_broken_files(spark, any_dir), pick(expected, "file_id", "fragment_no", "recovered", *FIELDS)
-    )
+    for file_id, text in texts.items():
+        for number, fragment in enumerate([] if brute_force.dom(text) else brute_force.fragments(text), start=1):
+            root = brute_force.message_root(fragment)
+            event = brute_force.event_of(root) if root else dict.fromkeys(FIELDS)
+            expected.append(event | {"file_id": file_id, "fragment_no": number, "recovered": root is not None})
+    return pick(expected, "file_id", "fragment_no", "recovered", *FIELDS)
+
+
+def test_salvage(spark, any_dir):
+    files = [file for file in table(any_dir, "log_files") if brute_force.is_log_file(file["file_path"])]
+    expected = salvaged({file["file_id"]: file["file_text"] for file in files})
+    assert_same_rows(ingest.salvage_broken_files(spark, any_dir), expected)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
+def test_salvage_large_files(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    expected = salvaged(texts_of_pieces(table(folder, "large_log_pieces")))
+    assert_same_rows(ingest.salvage_large_files(spark, folder), expected)
 
 
 def test_failures_by_host(spark, any_dir):
@@ -181,13 +192,14 @@ def test_a_real_folder_gives_what_its_packed_table_gives(spark, either_route, tm
     assert headers == {"timestamp,event_id,event_type,username,ip,status,raw_event"}
 
 
+def texts_of_pieces(pieces: list[dict]) -> dict[int, str]:
+    files = brute_force.group(sorted(pieces, key=lambda piece: (piece["piece_no"], piece["piece_id"])), "file_id")
+    return {file_id: "".join(piece["piece_text"] for piece in own) for (file_id,), own in files.items()}
+
+
 def events_of_pieces(pieces: list[dict]) -> list[dict]:
-    in_order = sorted(pieces, key=lambda piece: (piece["piece_no"], piece["piece_id"]))
-    return [
-        event | {"file_id": file_id}
-        for (file_id,), own in brute_force.group(in_order, "file_id").items()
-        for event in brute_force.document_events("".join(piece["piece_text"] for piece in own))
-    ]
+    texts = texts_of_pieces(pieces)
+    return [event | {"file_id": file_id} for file_id in texts for event in brute_force.document_events(texts[file_id])]
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
@@ -227,7 +239,8 @@ def test_a_file_is_still_cut_if_its_document_type_lies_across_borders(spark):
     events = "".join(f"<Event>&e;{number}</Event>" for number in range(500))
     texts = {n: f"<!DOCTYPE Events [<!-- {'<b>' * n} --><!ENTITY e 'no'>]><Events>{events}</Events>" for n in (30, 200)}
     rows = [(n, at, text[at : at + 100]) for n, text in texts.items() for at in range(0, len(text), 100)]
-    segments, broken = cut_segments(spark.createDataFrame(rows, "file int, chunk_no bigint, text string"), ["file"])
+    chunks = Chunks(spark.createDataFrame(rows, "file int, chunk_no bigint, text string"), ["file"])
+    segments, broken = cut_segments(chunks)
     segments = segments.collect()
     assert broken.isEmpty() and max(len(row.content) for row in segments) < len(events) / 4
     found = [(row.file, event.text) for row in segments for event in ElementTree.fromstring(row.content)]

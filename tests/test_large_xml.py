@@ -8,11 +8,13 @@ from xml.etree import ElementTree
 import pytest
 
 from authsift.jobs import extract
+from authsift.jobs.event_store import FolderMirror
 from authsift.operators.prefix_scan import FAN_IN
 from authsift.session import configured
 from authsift.sources import xml_outlines
+from authsift.sources.chunks import Chunks
 from authsift.sources.files import LARGE_FILE_BYTES, MAX_RECORD_BYTES, read_files
-from authsift.sources.fragments import range_fragments
+from authsift.sources.fragments import chunk_fragments
 from authsift.sources.xml_outlines import START_OF_FILE, merge_summaries, outermost_cuts, problem_of, summarize
 from authsift.sources.xml_segments import cut_segments
 from tests import brute_force, made_up
@@ -113,7 +115,7 @@ def test_neither_summaries_nor_segments_grow_with_a_stretch_without_markup(name,
     chunks = in_chunks(text, 50_000)
     segments = segments_of(chunks, random.Random(0))
     assert events_in(segments) == [b"<Event />"] and max(map(len, segments)) < 110_000
-    assert len(json.dumps(reduce(merge_summaries, map(summarize, chunks[1:])))) < 4 * xml_outlines.LONGEST_TAG
+    assert len(json.dumps(reduce(merge_summaries, map(summarize, chunks[1:])))) < 3000
 
 
 def test_endless_nesting_is_reported_instead_of_gathered():
@@ -123,19 +125,28 @@ def test_endless_nesting_is_reported_instead_of_gathered():
 
 def test_no_task_gets_a_file_whose_document_type_never_closes(spark):
     body = f"<Events>{EVENT * 200}</Events>"
-    prologs = ["<!DOCTYPE Events [", "<!DOCTYPE Events [<!ENTITY e 'open", "<!DOCTYPE Events [<!-- ", "<!DOCTYPE Events "]
-    rows = [(file, *chunk) for file, prolog in enumerate(prologs) for chunk in enumerate(in_chunks(prolog + body, 1000))]
+    texts = [f"<!DOCTYPE Events {rest}{body}" for rest in ("", "[", "[<!ENTITY e 'open", "[<!-- ")]
+    rows = [(file, *chunk) for file, text in enumerate(texts) for chunk in enumerate(in_chunks(text, 1000))]
+    chunks = Chunks(spark.createDataFrame(rows, "file int, chunk_no bigint, text string"), ["file"])
     with configured(spark, {FAN_IN: "4"}):
-        segments, broken = cut_segments(spark.createDataFrame(rows, "file int, chunk_no bigint, text string"), ["file"])
+        segments, broken = cut_segments(chunks)
     segments = segments.collect()
     assert max(len(row.content) for row in segments) < 2000
     refused = {row.file for row in segments if events_in([row.content]) is None}
-    assert refused | {row.file for row in broken.collect()} == set(range(len(prologs)))
+    assert refused | {row.file for row in broken.collect()} == set(range(len(texts)))
+
+
+def test_a_mirror_loads_large_files(spark, tmp_path):
+    mirror = FolderMirror(spark, f"{tmp_path}/mirror")
+    with configured(spark, {LARGE_FILE_BYTES: "3000"}):
+        mirror.load(write_files(tmp_path / "logs", {"large.xml": f"<a>{EVENT * 50}</a>", "small.xml": EVENT}))
+    assert dict(mirror.events().groupBy("file_path").count().collect()) == {"large.xml": 50, "small.xml": 1}
 
 
 def test_large_files_are_salvaged_like_small_ones_and_healthy_ones_stop_nothing(spark, tmp_path):
     draw, healthy = random.Random(3), made_up.document(made_up.odd_logins(episodes=3))
-    pieces = [*made_up.ODD_EVENTS, *made_up.BROKEN_EVENTS, "<Event", "<Events>", f"<Event>{'é😀�' * 3000}</Event>"]
+    wide = "é😀\ufffd" * 3000
+    pieces = [*made_up.ODD_EVENTS, *made_up.BROKEN_EVENTS, "<Event", "<Events>", f"<Event>{wide}</Event>"]
     broken = "".join(draw.choices(pieces, k=150))
     texts = {
         "healthy.xml": healthy,
@@ -156,13 +167,14 @@ def test_large_files_are_salvaged_like_small_ones_and_healthy_ones_stop_nothing(
     assert sum(row["file_path"] == "broken.xml" for row in fragments) == len(brute_force.fragments(broken))
 
 
-def test_fragments_across_every_border(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["32", "240"])
+def test_fragments_across_every_border(spark, tmp_path, limit):
     draw = random.Random(4)
     pieces = ["<Event>", "<Event/", "<Event\n", "</Event>", "<Event", "<Events>", "<", "</Even", "é", "😀"]
     texts = {f"{number}.xml": "".join(draw.choices(pieces, k=30)) for number in range(40)}
     files = read_files(spark, write_files(tmp_path, texts))
-    with configured(spark, {LARGE_FILE_BYTES: "32"}):
-        found = range_fragments(files, ["file_path"]).collect()
+    with configured(spark, {LARGE_FILE_BYTES: limit, FAN_IN: "8"}):
+        found = chunk_fragments(Chunks.of_files(files, ["file_path"])).drop("location").collect()
     expected = [(name, *own) for name, text in texts.items() for own in enumerate(brute_force.fragments(text), 1)]
     assert sorted(found) == sorted(expected)
 

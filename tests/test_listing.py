@@ -7,6 +7,7 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
+from authsift import cli
 from authsift.jobs.extract import extract_events
 from authsift.sources import files, listing
 from authsift.sources.files import read_files, read_log_files, sort_by_size
@@ -46,6 +47,12 @@ def test_every_file_is_listed_whatever_its_name_size_or_depth(spark, folder):
     assert (found["a.xml"]["size"], found["a.xml"]["modified_at"]) == (8, datetime(1970, 1, 2, 0, 0, 0, 250_000, UTC))
 
 
+def test_auditing_a_folder_from_the_shell(spark, folder, tmp_path):
+    cli.main(["audit", folder, f"{tmp_path}/audit"])
+    expected = dict.fromkeys(NAMES, "skipped") | dict.fromkeys(LOG_NAMES, "ok") | {"0.xml": "malformed"}
+    assert dict(spark.read.parquet(f"{tmp_path}/audit").select("file_path", "verdict").collect()) == expected
+
+
 def test_unwanted_folders_are_left_out_at_any_depth(spark, folder):
     found = read_files(spark, folder, ~F.col("file_path").endswith("_i/"))
     assert sorted(row.file_path for row in found.collect()) == sorted(NAMES[:-1])

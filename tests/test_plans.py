@@ -13,7 +13,8 @@ from authsift.functions.plain_events import is_plain_event
 from authsift.operators.prefixes import first_match
 from authsift.operators.skew import MIN_SLICE_ROWS
 from authsift.plans import anomalies, places, reports
-from authsift.session import CHECKPOINT_DIR, configured, materialize, shared_folder, work_folder
+from authsift.session import CHECKPOINT_DIR, configured, materialize, run_together, shared_folder, work_folder
+from authsift.sources.storage import exists, scratch_scope, scratch_table
 from authsift.sources.tables import load_events
 
 
@@ -94,6 +95,19 @@ def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*/rdd-*"))) == 1
 
 
+def test_a_scope_frees_its_own_scratch_tables_from_any_thread_and_no_others(spark):
+    def make() -> str:
+        return scratch_table(spark.range(1), "test").inputFiles()[0]
+
+    before = make()
+    with scratch_scope(spark):
+        outer = make()
+        with scratch_scope(spark):
+            inner = run_together(spark, make, make)
+        assert exists(spark, outer) and not any(exists(spark, file) for file in inner)
+    assert exists(spark, before) and not exists(spark, outer)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
