@@ -1,8 +1,9 @@
 """The word statistics of a whole corpus, as the vocabulary of a language model.
 
-Each word has a class, which a model predicts, and a probability within it, which comes from counting. The commonest
-words are classes of their own, and the rest are classed by shape. The words seen once stand for the unseen ones: they
-share what is left of their class and are spelled out byte by byte, so that every possible word has a probability.
+Each word has a class and, within it, a branch; a model predicts both. The commonest words are classes of their own,
+and the rest are classed by shape. The commonest words of a shape are branches of their own, and the rest are dealt to
+branches by hash, within which counts tell them apart. The words seen once stand for the unseen ones: they share what
+is left of their branch and are spelled out byte by byte, so that every possible word has a probability.
 
 Tasks hold the commonest words in memory. The rest of the vocabulary, which grows with the corpus, is a table.
 """
@@ -27,6 +28,10 @@ LAST_KINDS = (b"aeiouy", b"bcdfghjklmnpqrstvwxz", bytes(range(0x80, 0x100)), b".
 SHAPES = (len(FIRST_KINDS) + 1) * (len(LAST_KINDS) + 1)
 OWN_CLASSES = 40
 CLASSES = OWN_CLASSES + SHAPES
+# Branches are numbered through all shapes. A word that is a class of its own has none.
+OWN_BRANCHES = HASHED_BRANCHES = 32
+BRANCHES = OWN_BRANCHES + HASHED_BRANCHES
+NO_BRANCH = -1
 
 # As context, a common word is itself and any other a hash of its shape and ending. The last symbol is "no word".
 OWN_SYMBOLS = ENDING_SYMBOLS = 2048
@@ -38,12 +43,13 @@ END_OF_WORD = ord(" ")
 class Tokens:
     """The words of a batch of texts, of which text ``i`` has ``counts[i]``.
 
-    Those at the places ``spelled`` are not held in memory, so their ``log_in_class`` is that of an unseen word.
+    Those at the places ``spelled`` are not held in memory, so their ``log_in_branch`` is that of an unseen word.
     """
 
     symbols: np.ndarray
     classes: np.ndarray
-    log_in_class: np.ndarray
+    branches: np.ndarray
+    log_in_branch: np.ndarray
     counts: np.ndarray
     hashes: np.ndarray
     spelled: np.ndarray
@@ -51,15 +57,15 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words in their order; all words and those seen once by shape; and the bytes of all words.
+    """The commonest words in their order; all words and those seen once by hashed branch; all words' bytes.
 
-    ``other_words`` has the hash, as ``word``, and the ``log_in_class`` of every further word seen more than once.
+    ``other_words`` has the hash, as ``word``, and the ``log_in_branch`` of every further word seen more than once.
     """
 
     words: np.ndarray
     counts: np.ndarray
     shapes: np.ndarray
-    shape_counts: np.ndarray
+    hashed_counts: np.ndarray
     once_counts: np.ndarray
     byte_counts: np.ndarray
     other_words: DataFrame | None
@@ -69,10 +75,11 @@ class Lexicon:
         """Count every word of the column ``text``, and hold at most ``max_words`` of them in memory."""
         counted = map_texts(texts, _count_words, "word bigint, shape int, count bigint")
         counts = stored(counted.groupBy("word", "shape").agg(F.sum("count").alias("count")), "word-counts")
-        words = counts.where("shape is not null").withColumn("level", F.floor(8 * F.log2("count")))
+        hashed = F.col("shape") * BRANCHES + OWN_BRANCHES + F.pmod("word", HASHED_BRANCHES)
+        words = counts.where("shape is not null").withColumns({"level": F.floor(8 * F.log2("count")), "branch": hashed})
 
-        levels = words.groupBy("level", "shape").agg(F.count("*").alias("words"), F.sum("count").alias("count"))
-        level, shape, distinct, total = (column.to_numpy() for column in levels.toArrow().columns)
+        levels = words.groupBy("level", "branch").agg(F.count("*").alias("words"), F.sum("count").alias("count"))
+        level, branch, distinct, total = (column.to_numpy() for column in levels.toArrow().columns)
         from_level_up = np.cumsum(np.bincount(level, distinct)[::-1])[::-1]
         lowest = max(1, int(np.count_nonzero(from_level_up > max_words)))
         kept = words.where(F.col("level") >= lowest).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
@@ -80,12 +87,12 @@ class Lexicon:
         in_bytes = counts.where("shape is null").toArrow()
         byte_counts = np.bincount(in_bytes["word"].to_numpy(), in_bytes["count"].to_numpy(), 256)
         vocabulary = (kept[name].to_numpy() for name in ("word", "count", "shape"))
-        by_shape = (np.bincount(shape, weights, SHAPES) for weights in (total, total * (level == 0)))
-        lexicon = cls(*vocabulary, *by_shape, byte_counts, None)
+        by_branch = (np.bincount(branch, weights, SHAPES * BRANCHES) for weights in (total, total * (level == 0)))
+        lexicon = cls(*vocabulary, *by_branch, byte_counts, None)
 
-        in_shape = F.lit(lexicon.class_counts()[OWN_CLASSES:].tolist())[F.col("shape")]
+        in_branch = F.from_json(F.lit(str(lexicon.branch_counts().tolist())), "array<double>")[F.col("branch")]
         others = words.where((F.col("count") > 1) & (F.col("level") < lowest))
-        others = others.select("word", F.log(F.col("count") / in_shape).alias("log_in_class"))
+        others = others.select("word", F.log(F.col("count") / in_branch).alias("log_in_branch"))
         return replace(lexicon, other_words=others)
 
     def in_memory(self) -> "Lexicon":
@@ -93,11 +100,16 @@ class Lexicon:
         return replace(self, other_words=None)
 
     def class_counts(self) -> np.ndarray:
-        """Each class counts one word more than was seen, which stands for the unseen ones."""
         own = np.zeros(OWN_CLASSES)
         own[: len(self.counts)] = self.counts[:OWN_CLASSES]
-        others = self.shape_counts - np.bincount(self.shapes[:OWN_CLASSES], self.counts[:OWN_CLASSES], SHAPES)
-        return np.append(own, others) + 1
+        return np.append(own + 1, self.branch_counts().reshape(SHAPES, BRANCHES).sum(axis=1))
+
+    def branch_counts(self) -> np.ndarray:
+        """Each class counts one word more than was seen, which stands for the unseen ones. Its branches share it."""
+        counts, has_branch = self.hashed_counts + 1 / BRANCHES, self._branches != NO_BRANCH
+        np.subtract.at(counts, _hashed_branches(self.shapes, self.words), self.counts)
+        np.add.at(counts, self._branches[has_branch], self.counts[has_branch])
+        return counts
 
     def encode(self, texts: pa.Array) -> Tokens:
         words = Words.of(texts)
@@ -109,28 +121,44 @@ class Lexicon:
         ending = (mix(ending * np.uint64(SHAPES) + shape) % np.uint64(ENDING_SYMBOLS)).view(np.int64)
         symbols = np.where(is_known & (rank < OWN_SYMBOLS), rank, OWN_SYMBOLS + ending)
         classes = np.where(is_known & (rank < OWN_CLASSES), rank, OWN_CLASSES + shape)
+        branches = _hashed_branches(shape, hashes)
+        branches[is_known] = self._branches[rank[is_known]]
 
         log_known, log_unknown, log_bytes = self._log_probabilities
-        log_in_class, rare = np.empty(len(rank)), np.flatnonzero(~is_known)
-        log_in_class[is_known] = log_known[rank[is_known]]
+        log_in_branch, rare = np.empty(len(rank)), np.flatnonzero(~is_known)
+        log_in_branch[is_known] = log_known[rank[is_known]]
         word, place = expand((words.ends - words.starts)[rare])
         spelling = np.bincount(word, log_bytes[words.data[words.starts[rare][word] + place]], len(rare))
-        log_in_class[rare] = log_unknown[shape[rare]] + spelling + log_bytes[END_OF_WORD]
-        return Tokens(symbols, classes, log_in_class, words.counts, hashes, rare)
+        log_in_branch[rare] = log_unknown[branches[rare]] + spelling + log_bytes[END_OF_WORD]
+        return Tokens(symbols, classes, branches, log_in_branch, words.counts, hashes, rare)
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.words)
 
+    @cached_property
+    def _branches(self) -> np.ndarray:
+        """Those of the words in memory."""
+        branches = _hashed_branches(self.shapes, self.words)
+        branches[:OWN_CLASSES] = NO_BRANCH
+        for shape in range(SHAPES):
+            own = OWN_CLASSES + np.flatnonzero(self.shapes[OWN_CLASSES:OWN_SYMBOLS] == shape)[:OWN_BRANCHES]
+            branches[own] = shape * BRANCHES + np.arange(len(own))
+        return branches
+
     @cached_property
     def _log_probabilities(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Within their class, those of the words in memory and of an unseen word of each shape; and of bytes."""
-        in_shape = self.class_counts()[OWN_CLASSES:]
-        known = np.where(np.arange(len(self.counts)) < OWN_CLASSES, 1.0, self.counts / in_shape[self.shapes])
-        unknown = (self.once_counts + 1) / in_shape
+        """Within their branch, those of the words in memory and of an unseen word in each branch; and of bytes."""
+        in_branch = self.branch_counts()
+        known = np.where(self._branches == NO_BRANCH, 1.0, self.counts / in_branch[self._branches])
+        unknown = (self.once_counts + 1 / BRANCHES) / in_branch
         return np.log(known), np.log(unknown), np.log((self.byte_counts + 1) / (self.byte_counts + 1).sum())
 
 
+def _hashed_branches(shapes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return shapes.astype(np.int64) * BRANCHES + OWN_BRANCHES + hashes % HASHED_BRANCHES
+
+
 def _kind_table(kinds: tuple[bytes, ...]) -> np.ndarray:
     table = np.full(256, len(kinds), np.uint8)
     for number, members in enumerate(kinds):

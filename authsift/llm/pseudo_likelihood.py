@@ -3,14 +3,14 @@
 A small network sees the words on both sides of a gap and predicts the word in it. A document's score is the sum of
 the log-probabilities of its words, each masked in turn. See Salazar et al., "Masked Language Model Scoring" (2020).
 
-The model learns from every word of the corpus, once. Training goes in steps: each task improves a copy of the
-network on its share of the step's documents, and Spark averages the copies.
+The model learns from every word of the corpus, once. Training goes in steps: the step's documents are dealt to shards
+by hash, each shard improves a copy of the network, and Spark averages the copies.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import prod
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,60 +19,19 @@ from pyspark.sql import functions as F
 
 from authsift.llm.arrays import changes, list_array, offsets_of, owners, run_lengths
 from authsift.llm.batches import bounded_batches, column_function, whole_text
-from authsift.llm.lexicon import CLASSES, SYMBOLS, Lexicon, Tokens
+from authsift.llm.lexicon import SYMBOLS, Lexicon, Tokens
 from authsift.llm.tables import stored
-
-NEIGHBOURS = (-2, -1, 1, 2)
-EMBEDDING, HIDDEN = 8, 32
-LAYERS = (SYMBOLS, EMBEDDING), (HIDDEN, len(NEIGHBOURS) * EMBEDDING), (HIDDEN, 1), (CLASSES, HIDDEN), (CLASSES, 1)
+from authsift.llm.window_network import NEIGHBOURS, WindowNetwork
 
 LEARNING_RATE = 0.005
 # A task's minibatches double from the first size to the last: early updates are many, and later ones steady.
 FIRST_MINIBATCH, LAST_MINIBATCH = 256, 4096
+# Both the number of shards and their size grow with the square root of the corpus, from one shard of this size on.
+FIRST_SHARD_WORDS = 100_000
 
 _SCORES = "n_words bigint, log_likelihood double, spelled array<struct<word: bigint, times: int, log_spelled: double>>"
 
 
-class WindowNetwork:
-    """Embeddings of the neighbours, one rectified hidden layer and a softmax over word classes."""
-
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
-        parts = np.split(self.weights, offsets_of([prod(shape) for shape in LAYERS])[1:-1])
-        self.embeddings, self.hidden, self.hidden_bias, self.output, self.output_bias = map(np.reshape, parts, LAYERS)
-
-    @classmethod
-    def untrained(cls, class_counts: np.ndarray) -> "WindowNetwork":
-        """It starts out as the unigram model."""
-        network = cls(np.random.default_rng(0).normal(0, 0.2, sum(map(prod, LAYERS))))
-        network.output[:], network.output_bias[:, 0] = 0, np.log(class_counts / class_counts.sum())
-        return network
-
-    def log_probabilities(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        *_, logits = self._forward(contexts)
-        return logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
-
-    def gradient(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """That of the mean negative log-probability, in the order of ``weights``."""
-        inputs, active, logits = self._forward(contexts)
-        at_output = np.exp(logits, out=logits)
-        at_output *= 1 / (len(classes) * at_output.sum(axis=0))
-        at_output[classes, np.arange(len(classes))] -= 1 / len(classes)
-        at_hidden = (self.output.T @ at_output) * (active > 0)
-        at_inputs = (at_hidden.T @ self.hidden).reshape(-1, EMBEDDING)
-        embeddings = np.column_stack([np.bincount(contexts.ravel(), column, SYMBOLS) for column in at_inputs.T])
-        parts = embeddings, at_hidden @ inputs, at_hidden.sum(axis=1), at_output @ active.T, at_output.sum(axis=1)
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
-
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        active = np.maximum(self.hidden @ inputs.T + self.hidden_bias, 0)
-        logits = self.output @ active
-        logits += self.output_bias
-        logits -= logits.max(axis=0)
-        return inputs, active, logits
-
-
 @dataclass(frozen=True)
 class MaskedModel:
     lexicon: Lexicon
@@ -80,20 +39,23 @@ class MaskedModel:
 
 
 def train_masked_model(docs: DataFrame, max_words: int = 250_000, steps: int = 3) -> MaskedModel:
-    """Count all words of the column ``text`` and train on each once, averaging the tasks' networks ``steps`` times.
+    """Count all words of the column ``text`` and train on each once, averaging the shards' networks ``steps`` times.
 
-    Null is the empty text, and repeated rows count each time. The weights depend a little on how the input is
-    divided into tasks. Without any word, the network stays untrained. ``max_words`` bounds the words in a task's
-    memory, from which the network takes its symbols. It does not bound the vocabulary.
+    The model depends only on the rows' ``doc_id`` and ``text``, not on how they are ordered or divided. Null is the
+    empty text, and repeated rows count each time. Without any word, the network stays untrained. ``max_words`` bounds
+    the words in a task's memory, from which the network takes its symbols. It does not bound the vocabulary.
     """
-    texts = docs.select(whole_text())
-    lexicon = Lexicon.of(texts, max_words)
-    weights = WindowNetwork.untrained(lexicon.class_counts()).weights
+    lexicon = Lexicon.of(docs.select(whole_text()), max_words)
+    weights = WindowNetwork.untrained(lexicon).weights
+    shards = max(isqrt(int(lexicon.hashed_counts.sum()) // (steps * FIRST_SHARD_WORDS)), 1)
+    texts = docs.select(whole_text(), F.xxhash64("doc_id", "text").alias("lot"))
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), steps) == step)
+        dealt = texts.where(F.pmod("lot", steps) == step).repartitionById(shards, F.pmod(F.hash("lot"), shards))
         train = partial(_train_copy, lexicon.in_memory(), weights)
-        copies = share.mapInArrow(train, "index bigint, weight double, words bigint")
-        mean = copies.groupBy("index").agg(F.expr("sum(weight * words) / sum(words) as weight")).toArrow()
+        copies = dealt.sortWithinPartitions("lot").mapInArrow(train, "index bigint, weight double, words bigint")
+        # Decimal sums do not depend on the order of addition.
+        weighted = F.expr("double(sum(CAST(weight * words AS decimal(28, 9)))) / sum(words) AS weight")
+        mean = stored(copies.groupBy("index").agg(weighted), "weights").toArrow()
         if len(mean):
             weights = mean.sort_by("index")["weight"].to_numpy().astype(np.float32)
     return MaskedModel(lexicon, weights)
@@ -103,7 +65,7 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``log_likelihood`` and ``perplexity`` per word.
 
     A null, empty or blank text has no words, a log-likelihood of 0 and a null perplexity. Ids are passed on as they
-    are, and other columns are ignored.
+    are, and other columns are ignored. A text of any length is scored whole, in the task that reads it.
     """
     score = column_function(partial(_score_texts, model.lexicon.in_memory(), model.weights), _SCORES)
     rows = docs.select("doc_id", score(whole_text()).alias("score")).select("doc_id", "score.*")
@@ -111,8 +73,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     counted = rows.select("row", F.inline("spelled")).join(model.lexicon.other_words, "word")
-    gains = counted.groupBy("row").agg(F.expr("sum(times * (log_in_class - log_spelled)) as gain"))
-    scored = rows.join(gains, "row", "left").orderBy("row")
+    gains = counted.groupBy("row").agg(F.expr("sum(times * (log_in_branch - log_spelled)) as gain"))
+    scored = rows.join(gains, "row", "left")
     scored = scored.selectExpr("doc_id", "n_words", "log_likelihood + coalesce(gain, 0) as log_likelihood")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
@@ -134,9 +96,9 @@ def _train_copy(lexicon: Lexicon, weights: np.ndarray, batches: Iterable[pa.Reco
         tokens = lexicon.encode(batch["text"])
         contexts, minibatches = _contexts(tokens), -(-len(tokens.classes) // size)
         for number in range(minibatches):
-            drawn = np.arange(number, len(contexts), minibatches)
+            drawn = slice(number, None, minibatches)
             # The tiny constant keeps the averages of unused weights from decaying into slow subnormal numbers.
-            gradient = network.gradient(contexts.take(drawn, axis=0), tokens.classes[drawn]) + 1e-12
+            gradient = network.gradient(contexts[drawn], tokens.classes[drawn], tokens.branches[drawn]) + 1e-12
             updates += 1
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
@@ -151,21 +113,22 @@ def _train_copy(lexicon: Lexicon, weights: np.ndarray, batches: Iterable[pa.Reco
 def _score_texts(lexicon: Lexicon, weights: np.ndarray, texts: pa.Array) -> pa.Array:
     """Each text's score if the words that are not in memory were unseen, and those words."""
     network, tokens = WindowNetwork(weights), lexicon.encode(texts)
-    contexts, log_probabilities = _contexts(tokens), tokens.log_in_class.copy()
+    contexts, log_probabilities = _contexts(tokens), tokens.log_in_branch.copy()
     for start in range(0, len(contexts), LAST_MINIBATCH):
         part = slice(start, start + LAST_MINIBATCH)
-        log_probabilities[part] += network.log_probabilities(contexts[part], tokens.classes[part])
+        targets = tokens.classes[part], tokens.branches[part]
+        log_probabilities[part] += network.log_probabilities(contexts[part], *targets)
     totals = np.bincount(owners(tokens.counts), log_probabilities, len(texts)).astype(float)
     columns = [tokens.counts, totals, _spelled_words(tokens)]
     return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood", "spelled"])
 
 
 def _spelled_words(tokens: Tokens) -> pa.Array:
-    """For each text its distinct spelled words, how often it has each, and what each was given within its class."""
+    """For each text its distinct spelled words, how often it has each, and what each was given within its branch."""
     text = owners(tokens.counts)[tokens.spelled]
     places = tokens.spelled[np.lexsort((tokens.hashes[tokens.spelled], text))]
     is_first = changes(text, tokens.hashes[places])
     firsts = places[is_first]
-    columns = [tokens.hashes[firsts], run_lengths(is_first).astype(np.int32), tokens.log_in_class[firsts]]
+    columns = [tokens.hashes[firsts], run_lengths(is_first).astype(np.int32), tokens.log_in_branch[firsts]]
     words = pa.StructArray.from_arrays(columns, ["word", "times", "log_spelled"])
     return list_array(words, offsets_of(np.bincount(text[is_first], minlength=len(tokens.counts))))

@@ -1,54 +1,65 @@
 """The masked language model by its gradient, its probabilities and held-out texts."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from authsift.llm import queries
-from authsift.llm.lexicon import CLASSES, SYMBOLS, Lexicon
-from authsift.llm.pseudo_likelihood import MaskedModel, WindowNetwork, score_documents, train_masked_model
+from authsift.llm.lexicon import BRANCHES, CLASSES, NO_BRANCH, OWN_CLASSES, SHAPES, SYMBOLS, Lexicon
+from authsift.llm.pseudo_likelihood import MaskedModel, score_documents, train_masked_model
 from authsift.llm.tables import load
+from authsift.llm.window_network import WEIGHTS, WindowNetwork
 from tests.helpers import records, table
 from tests.llm.corpus import DOCS, repetitive_rows, with_clashing_columns
 
 
 def random_network():
-    size = len(WindowNetwork.untrained(np.ones(CLASSES)).weights)
-    return WindowNetwork(np.random.default_rng(1).normal(0, 0.3, size))
+    return WindowNetwork(np.random.default_rng(1).normal(0, 0.3, WEIGHTS))
+
+
+def all_targets() -> np.ndarray:
+    """Every pair of a class and a branch, as two rows."""
+    own = [(number, NO_BRANCH) for number in range(OWN_CLASSES)]
+    return np.array(own + [(OWN_CLASSES + branch // BRANCHES, branch) for branch in range(SHAPES * BRANCHES)]).T
+
+
+def scores_by_id(docs, model) -> dict:
+    return dict(score_documents(docs, model).select("doc_id", "log_likelihood").collect())
 
 
 def test_the_probabilities_of_a_gap_add_up_to_one():
-    contexts = np.tile([3, 1, 4, SYMBOLS - 1], (CLASSES, 1))
-    assert np.exp(random_network().log_probabilities(contexts, np.arange(CLASSES))).sum() == pytest.approx(1, 1e-5)
+    contexts = np.tile([3, 1, 4, SYMBOLS - 1], (all_targets().shape[1], 1))
+    assert np.exp(random_network().log_probabilities(contexts, *all_targets())).sum() == pytest.approx(1, 1e-5)
 
 
 def test_the_gradient_matches_finite_differences():
     rng, network = np.random.default_rng(2), random_network()
-    contexts, classes = rng.integers(0, 20, (50, 4)), rng.integers(0, CLASSES, 50)
-    gradient = network.gradient(contexts, classes)
+    words = rng.integers(0, 20, (50, 4)), *all_targets()[:, rng.integers(0, 300, 50)]
+    gradient = network.gradient(*words)
     for _ in range(5):
         step = 2e-3 * gradient * rng.integers(0, 2, len(gradient)) / np.linalg.norm(gradient)
         before, after = (WindowNetwork(network.weights + move) for move in (-step, step))
-        change = (before.log_probabilities(contexts, classes) - after.log_probabilities(contexts, classes)).mean()
+        change = (before.log_probabilities(*words) - after.log_probabilities(*words)).mean()
         assert change == pytest.approx(2 * gradient @ step, rel=0.03)
 
 
 def test_the_lexicon_counts_every_word_and_keeps_the_commonest(spark):
     texts = spark.createDataFrame([("a a a a b b b",), ("a b c c Rare",)], "text string")
     lexicon = Lexicon.of(texts, max_words=2)
-    assert lexicon.counts.tolist() == [5, 4] and lexicon.shape_counts.sum() == 12
-    known, short, long = lexicon.encode(pa.array(["a c cccccc"])).log_in_class
+    assert lexicon.counts.tolist() == [5, 4] and lexicon.hashed_counts.sum() == 12
+    known, short, long = lexicon.encode(pa.array(["a c cccccc"])).log_in_branch
     assert known == 0 > short > long
 
 
 def test_words_that_do_not_fit_in_memory_are_scored_by_their_counts(spark):
     lexicon = Lexicon.of(spark.createDataFrame([("a " * 20 + "bcd " * 8 + "dcb " * 2,)], "text string"), max_words=1)
-    unigram = MaskedModel(lexicon, WindowNetwork.untrained(lexicon.class_counts()).weights)
+    unigram = MaskedModel(lexicon, WindowNetwork.untrained(lexicon).weights)
     docs = spark.createDataFrame([(1, "bcd"), (1, "dcb"), (None, "bcd dcb bcd")], DOCS)
     common, rare = np.log(np.array([8, 2]) / (30 + CLASSES))
-    found = [row.log_likelihood for row in score_documents(docs, unigram).collect()]
+    found = sorted((row.log_likelihood for row in score_documents(docs, unigram).collect()), reverse=True)
     assert found == pytest.approx([common, rare, 2 * common + rare], rel=1e-5)
 
 
@@ -56,8 +67,7 @@ def test_scores_do_not_depend_on_how_many_words_fit_in_memory(spark, data_dir):
     docs = load(spark, data_dir, "documents")
     few, every = (Lexicon.of(docs.select("text").dropna(), max_words) for max_words in (4000, 10**9))
     assert len(every.words) > 3 * len(few.words)
-    scored = (score_documents(docs, MaskedModel(lexicon, random_network().weights)) for lexicon in (few, every))
-    found, expected = ([row.log_likelihood for row in rows.collect()] for rows in scored)
+    found, expected = (scores_by_id(docs, MaskedModel(lexicon, random_network().weights)) for lexicon in (few, every))
     assert found == pytest.approx(expected, rel=1e-9)
 
 
@@ -72,11 +82,22 @@ def test_a_word_is_predicted_from_either_side(spark):
     assert fluent.perplexity < 1.5 and garbled.perplexity > 20
 
 
+def test_context_tells_apart_words_of_one_shape_outside_the_commonest(spark):
+    rng, phrases = random.Random(0), ["purr cat", "levy tax", *[f"filler{n}" for n in range(OWN_CLASSES)] * 2]
+    docs = spark.createDataFrame([(n, " ".join(rng.choices(phrases, k=400))) for n in range(400)], DOCS)
+    model = train_masked_model(docs)
+    (shared_class,) = set(model.lexicon.encode(pa.array(["cat tax"])).classes)
+    probes = spark.createDataFrame(enumerate(["purr cat", "purr tax", "levy tax", "levy cat"]), DOCS)
+    scores = scores_by_id(probes, model)
+    assert shared_class >= OWN_CLASSES and scores[0] > scores[1] + 3 and scores[2] > scores[3] + 3
+
+
 @pytest.mark.parametrize("rows", [repetitive_rows(), [(1, None)], []], ids=["odd", "wordless", "empty"])
 def test_every_row_gets_a_score(spark, rows):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
     scored = records(score_documents(docs, train_masked_model(docs)))
-    assert [(row["doc_id"], row["n_words"]) for row in scored] == [(n, len((text or "").split())) for n, text in rows]
+    expected = Counter((doc_id, len((text or "").split())) for doc_id, text in rows)
+    assert Counter((row["doc_id"], row["n_words"]) for row in scored) == expected
     for row in scored:
         if row["n_words"]:
             assert -np.inf < row["log_likelihood"] < 0
@@ -87,13 +108,33 @@ def test_every_row_gets_a_score(spark, rows):
 def test_context_beats_the_unigram_model_on_held_out_documents(spark, data_dir):
     docs = load(spark, data_dir, "documents")
     model = train_masked_model(docs.where("doc_id % 5 > 0"))
-    unigram = MaskedModel(model.lexicon, WindowNetwork.untrained(model.lexicon.class_counts()).weights)
+    unigram = MaskedModel(model.lexicon, WindowNetwork.untrained(model.lexicon).weights)
     totals = "sum(log_likelihood) / sum(n_words)"
     held_out = docs.where("doc_id % 5 = 0")
     trained, untrained = (score_documents(held_out, one).selectExpr(totals).first()[0] for one in (model, unigram))
     assert trained > untrained + 0.4
 
 
-def test_the_query_scores_every_document(spark, data_dir):
-    scored = records(queries.pseudo_likelihoods(spark, data_dir))
-    assert sorted(row["doc_id"] for row in scored) == sorted(row["doc_id"] for row in table(data_dir, "documents"))
+def test_the_query_equals_scoring_word_by_word_with_a_model_from_other_partitions(spark, data_dir):
+    model = train_masked_model(load(spark, data_dir, "documents").repartition(8))
+    network, documents = WindowNetwork(model.weights), table(data_dir, "documents")
+
+    def log_softmax(logits: np.ndarray) -> np.ndarray:
+        return logits - np.logaddexp.reduce(logits.astype(float))
+
+    def score(text: str) -> float:
+        tokens = model.lexicon.encode(pa.array([text]))
+        symbols, total = [SYMBOLS - 1] * 2 + tokens.symbols.tolist() + [SYMBOLS - 1] * 2, tokens.log_in_branch.sum()
+        for at, (word_class, branch) in enumerate(zip(tokens.classes, tokens.branches)):
+            around = network.embeddings[symbols[at : at + 2] + symbols[at + 3 : at + 5]].ravel()
+            hidden = np.maximum(network.hidden @ around + network.hidden_bias[:, 0], 0)
+            total += log_softmax(network.output[0] @ hidden + network.output_bias[0, :, 0])[word_class]
+            if branch != NO_BRANCH:
+                node = 1 + branch // BRANCHES
+                total += log_softmax(network.output[node] @ hidden + network.output_bias[node, :, 0])[branch % BRANCHES]
+        return total
+
+    found = dict(queries.pseudo_likelihoods(spark, data_dir).select("doc_id", "log_likelihood").collect())
+    assert sorted(found) == sorted(row["doc_id"] for row in documents)
+    for row in documents[::10]:
+        assert found[row["doc_id"]] == pytest.approx(score(row["text"]), rel=1e-5)
