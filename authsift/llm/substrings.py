@@ -32,7 +32,7 @@ def remove_repeated_passages(
     in ``doc_id`` and ``text`` are one document, and each gets its result. A null id is an id like any other.
 
     ``waves`` trades scratch disk for passes over the input, and ``block_weight`` sets a task's memory. Neither
-    changes the result.
+    changes the result. A text of any length is cut whole, in the task that reads it. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -64,7 +64,10 @@ class PieceModel:
         self.unknown_score = min(score for _, score in self.pieces.values()) - UNKNOWN_PENALTY
 
     def encode(self, column: str = "text") -> Column:
-        """The ids of the whole text after one added space. A null or empty text has none."""
+        """The ids of the whole text after one added space. A null or empty text has none.
+
+        Each row is encoded on its own. Its text and ids must fit the task; the search itself holds only a window.
+        """
         # Unmarked, Spark would encode again inside each further function of the ids, such as ``decode``.
         return column_function(self._encode_texts, "array<int>").asNondeterministic()(whole_text(column))
 

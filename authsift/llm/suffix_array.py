@@ -34,7 +34,7 @@ def remove_repeated_bytes(
     document, and each gets its result. Other columns are ignored.
 
     ``waves`` trades scratch disk for passes over the input, and ``block_weight`` sets a task's memory. Neither
-    changes the result.
+    changes the result. A text of any length is cut whole, in the task that reads it. An empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more.")

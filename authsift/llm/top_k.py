@@ -43,6 +43,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int =
 
     Both tables are as from ``quantize``. Ties go to the smaller id, and a query never finds its own id. A shorter
     vector counts as filled up with zeros. Scores are exact; beyond 64 bits they count as the nearest that fits.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     spark = vectors.sparkSession
     shards = max(-(-vectors.count() // shard_rows), spark.sparkContext.defaultParallelism)

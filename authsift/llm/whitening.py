@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from authsift.llm.arrays import list_array
 from authsift.llm.spectral import leading_eigenpairs, rounding_level

@@ -13,7 +13,7 @@ from tests.helpers import records
 from tests.llm.corpus import edited, prose, with_clashing_columns
 
 PASSAGE = prose(900, 60)
-CLEAN = {n: f"{prose(n, 60)}\n\n{prose(1000 + n, 60)}" for n in range(200)} | {200: None, None: prose(901, 2000)}
+CLEAN = {n: f"{prose(n, 60)}\n\n{prose(1000 + n, 60)}" for n in range(200)} | {200: None, None: prose(901, 60_000)}
 # The insult is made up for the test.
 TOXIC = {n: f"{prose(n, 50)} zorgwit {prose(1000 + n, 50)}" for n in range(300, 340)}
 COPIES = {400: CLEAN[0], 401: edited(CLEAN[1], 2, 1), 402: ""}
