@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: no toxic texts, no copies, no repeated passages."""
+"""From raw documents to packed training sequences: no toxic texts, no copies, no repeated passages.
+
+Every stage takes texts of any length whole, reads a null text as empty, and returns no rows for an empty table.
+Extra columns, whatever their names, pass through all stages but the last.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +17,10 @@ from authsift.llm.toxicity import drop_toxic
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's ``labels`` rejects."""
+    """Drop the documents that a classifier trained on the folder's ``labels`` rejects.
+
+    A score at the threshold is a rejection. Repeated rows share their fate, and a row without an id is judged too.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -31,7 +38,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, in pieces, each with its place in a sequence of 1024 tokens."""
+    """The token ids of every document, in pieces, each with its place in a sequence of 1024 tokens.
+
+    An empty text is the end token alone. Repeated rows are all packed, and pieces of one length are interchangeable.
+    """
     return pack_documents(docs, ByteBpe(tokenizer_file(BYTE_BPE_FILE)))
 
 
