@@ -43,7 +43,8 @@ def pack_documents(docs: DataFrame, tokenizer: ByteBpe, capacity: int = 1024, en
     Only longer documents are cut, into full pieces after a first one that may be shorter. Returns one row per
     piece: ``doc_id``, ``piece``, its ``start`` in the document, ``length``, ``ids`` as little-endian unsigned 32-bit
     numbers, their ``ids_crc32``, ``sequence_id`` and ``offset``. A null text is empty, so it is ``end_id`` alone.
-    Every row is packed, also one that repeats or has no id. Other columns are ignored.
+    Every row is packed, also one that repeats or has no id. Other columns are ignored, and an empty table gives no
+    pieces. A text of any length is tokenized whole, in the task that reads it.
     """
     cut = partial(_cut_pieces, tokenizer, capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
@@ -116,7 +117,8 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = plan_slots(dict(parts.groupBy("length").sum("count").collect()), capacity)
 
     numbered = salted.withColumn("number", F.row_number().over(Window.partitionBy("length", "salt").orderBy(*identity)))
-    ranked = numbered.join(parts.select("length", "salt", "before"), ["length", "salt"])
+    # The pieces already lie sorted by these keys, and a broadcast would grow with the number of salts.
+    ranked = numbered.join(parts.select("length", "salt", "before").hint("merge"), ["length", "salt"])
     table = np.array(sorted(slots), np.int64).reshape(-1, len(Slots._fields))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
