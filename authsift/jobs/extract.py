@@ -96,8 +96,7 @@ def load_extract(
     """The events of a stored extract, a folder or one file. Whoever wrote it, it is checked record by record."""
     is_bookkeeping = F.col("file_path").rlike(rf"(?:\A|/)(?:{BOOKKEEPING})(?:/|\z)")
     files = read_files(spark, extract, ~is_bookkeeping if isinstance(extract, str) else None)
-    parsed = scratch_table(parse_extract_files(files, columns), "records")
-    return set_aside(parsed, BAD_RECORD_COLUMNS, rejects).select(*columns)
+    return set_aside(parse_extract_files(files, columns), BAD_RECORD_COLUMNS, rejects).select(*columns)
 
 
 def review_extract_file(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
@@ -107,7 +106,7 @@ def review_extract_file(spark: SparkSession, path: str, rejects: str | None = No
     """
     if not is_file(spark, path):
         raise FileNotFoundError(f"{path} is no file.")
-    parsed = scratch_table(parse_extract_files(read_files(spark, path)), "records")
+    parsed = parse_extract_files(read_files(spark, path))
     set_aside(parsed, BAD_RECORD_COLUMNS, rejects or rejects_beside(path))
     accepted = F.col("problem").isNull()
     event = (F.when(accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS)

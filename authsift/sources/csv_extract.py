@@ -11,9 +11,10 @@ from authsift.events import EVENT_COLUMNS
 from authsift.functions.arrays import bind
 from authsift.functions.text import parse_int, strip
 from authsift.functions.times import format_time, parse_time
-from authsift.sources.csv_ranges import record_ranges
-from authsift.sources.files import read_ranges, sort_by_size
-from authsift.sources.storage import replace_output
+from authsift.operators.stacking import union
+from authsift.sources.csv_ranges import record_pieces, record_ranges
+from authsift.sources.files import large_file_bytes, read_ranges, sort_by_size
+from authsift.sources.storage import replace_output, scratch_table
 
 HEADER_NAMES = {"event_time": "timestamp"}
 
@@ -30,6 +31,7 @@ QUOTED_BODY = '"(?>[^"]*)(?:""(?>[^"]*))*+'
 FIELD = rf'(?:{QUOTED_BODY}"?+)?+(?>[^,\r\n]*)(?:\r(?!\n)(?>[^,\r\n]*))*+'
 RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 RECORDS_PER_FILE = 250_000
+DEFERRED = "deferred"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -52,15 +54,33 @@ def read_written_extract(spark: SparkSession, path: str, columns: Sequence[str]
 
 
 def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """The ``record_no`` and the ``columns`` of the records in CSV files of unknown origin and any size.
+    """The ``record_no`` and the ``columns`` of the records in CSV files of unknown origin and any size, stored.
 
     Records count from 1 behind each file's header, without blank lines. One without seven fields, closed quotes and an
     integer code also has a ``problem``, its text as ``record``, and its ``file_path``. Spark's CSV reader would take a
     file that breaks off inside quotes as complete, and would leave each file to one task.
     """
     whole, large = sort_by_size(files)
-    texts = whole.selectExpr("file_path", "0L AS first_no", "string(NULL) AS flaw", "content")
-    return _parse_records(texts if large is None else texts.unionByName(read_ranges(record_ranges(large))), columns)
+    if "location" not in files.columns:
+        return _parse_packed(whole, columns)
+    texts = [whole.selectExpr("file_path", "0L AS first_no", "string(NULL) AS flaw", "content")]
+    return _parse_records(union(texts if large is None else [*texts, read_ranges(record_ranges(large))]), columns)
+
+
+def _parse_packed(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A large row only leaves a mark in the first pass, so a table without any is read once."""
+    is_large = F.octet_length("content") > large_file_bytes(files.sparkSession)
+    marked = files.select(
+        "file_path",
+        F.when(is_large, 1).otherwise(0).cast("bigint").alias("first_no"),
+        F.when(is_large, DEFERRED).alias("flaw"),
+        F.when(is_large, DEFERRED).otherwise(F.col("content").cast("string")).alias("content"),
+    )
+    parsed, is_mark = _parse_records(marked, columns), F.col("problem").eqNullSafe(DEFERRED)
+    if parsed.where(is_mark).count() == 0:
+        return parsed
+    pieces = record_pieces(files.where(is_large)).withColumn("flaw", F.lit(None).cast("string"))
+    return parsed.where(~is_mark).unionByName(_parse_records(pieces, columns))
 
 
 def _parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +99,7 @@ def _parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.col("event_id").isNull(), "event_id is no integer")
     )
     is_bad = F.col("problem").isNotNull()
-    return (
+    parsed = (
         texts.select("file_path", "first_no", "flaw", F.posexplode(F.transform(records, split)).alias("at", "fields"))
         .withColumn("record_no", F.col("first_no") + F.col("at"))
         .where("record_no > 0")
@@ -95,6 +115,7 @@ def _parse_records(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.when(is_bad, F.col("file_path")).alias("file_path"),
         )
     )
+    return scratch_table(parsed, "records")
 
 
 def _without_escapes(quoted: Column) -> Column:

@@ -6,6 +6,7 @@ its true state and the number of records before it. Tasks then read whole record
 shuffled. See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019), for the two passes.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from authsift.operators.expanding import expand_rows
 from authsift.operators.prefix_scan import prefix_scan
+from authsift.session import shuffle_partitions
 from authsift.sources.files import chunk_bytes, dealt_out, in_chunks, max_record_bytes
 from authsift.sources.locations import Storage
 
@@ -70,18 +72,31 @@ def record_ranges(files: DataFrame) -> DataFrame:
     return dealt_out(closed).select(*keys, F.inline(ranges))
 
 
+def record_pieces(files: DataFrame) -> DataFrame:
+    """The ``content`` of large packed files in pieces of whole records, each with its ``first_no``, dealt out to tasks.
+
+    The task that reads such a row holds all of it anyway, so it cuts from the start and always knows its state.
+    """
+    chunk = chunk_bytes(files.sparkSession)
+
+    def cut(content: bytes) -> Iterator[tuple]:
+        start, first_no, length = 0, 0, chunk
+        while start < len(content):
+            found = _outline(LINE_START, content[start : start + length], start, start + length >= len(content))
+            if found.last_end is None:
+                length *= 2
+            else:
+                yield first_no, content[start : found.last_end]
+                start, first_no, length = found.last_end, first_no + found.records, chunk
+
+    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
+    pieces = expand_rows(as_bytes, cut, ["content"], "first_no bigint, content binary", ["file_path"])
+    return pieces.repartition(shuffle_partitions(files.sparkSession), "file_path", "first_no")
+
+
 def outline_chunk(chunk: bytes, start: int = 0, is_last: bool = False) -> list[Outline]:
     """One outline for each state that the chunk at byte ``start`` may begin in. A file's end ends a record too."""
-    outlines = []
-    for lead_in in LEAD_INS:
-        data = np.frombuffer(b"\n" + lead_in + chunk, np.uint8)
-        breaks, is_quoted = _unquoted_breaks(data)
-        lengths = np.diff(breaks) - 1
-        records = np.count_nonzero(lengths > (data[breaks[1:] - 1] == CR))
-        ends = (breaks[1:] + start - len(lead_in)).tolist() + [start + len(chunk)] * is_last or [None]
-        state = QUOTED if is_quoted else _unquoted_state(data[breaks[-1] + 1 :])
-        outlines.append(Outline(state, int(records), ends[0], ends[-1]))
-    return outlines
+    return [_outline(state, chunk, start, is_last) for state in range(len(LEAD_INS))]
 
 
 def merge_outlines(left: list[dict], right: list[dict]) -> list[dict]:
@@ -96,6 +111,14 @@ def merge_outlines(left: list[dict], right: list[dict]) -> list[dict]:
     return list(map(follow, left))
 
 
+def _outline(state: int, chunk: bytes, start: int, is_last: bool) -> Outline:
+    data = np.frombuffer(b"\n" + LEAD_INS[state] + chunk, np.uint8)
+    breaks, is_quoted = _unquoted_breaks(data)
+    records = np.count_nonzero(np.diff(breaks) - 1 > (data[breaks[1:] - 1] == CR))
+    ends = (breaks[1:] + start - len(LEAD_INS[state])).tolist() + [start + len(chunk)] * is_last or [None]
+    return Outline(QUOTED if is_quoted else _unquoted_state(data[breaks[-1] + 1 :]), int(records), ends[0], ends[-1])
+
+
 def _unquoted_breaks(data: np.ndarray) -> tuple[np.ndarray, bool]:
     """The line breaks outside quotes in a text that starts with one, and whether it ends inside quotes.
 

@@ -54,6 +54,8 @@ def test_borders_anywhere_change_neither_rows_nor_rejects(spark, tmp_path):
     whole = records(parse_extract_files(files))
     with configured(spark, {LARGE_FILE_BYTES: "48"}):
         assert_same_rows(parse_extract_files(files), whole)
+        packed = spark.createDataFrame(list(texts.items()), "file_path string, content binary")
+        assert_same_rows(parse_extract_files(packed), whole)
     assert len({row["problem"] for row in whole}) == 4
 
 
