@@ -6,7 +6,8 @@ a connected set of links. No candidate is lost to the size of its bucket, and no
 1. Exact copies become one node, named by the digest of their text.
 2. Each member of a bucket is aligned with the bucket's leader. That settles a group of near copies in linear time.
 3. A bucket that still holds several classes is cut into tiles of bounded size. There, exact lower bounds on the
-   edit distance screen the members of different classes, and the few that pass are aligned.
+   edit distance screen the members of different classes by short signatures. Only those that pass fetch their words
+   and are aligned.
 
 Every join has a stored table on one side, which lets adaptive execution split a heavy key on the other.
 """
@@ -31,10 +32,11 @@ NO_ID = np.iinfo(np.int64).max
 # Scattered edits of a fifth of the words leave two texts only a fifth of their shingles in common.
 HASHER = OrderMinHash(samples=2, sketches=96)
 # Each side of a tile holds about so many words. A text counts as its own and MEMBER_WORDS more.
-TILE_WORDS = 1 << 20
+TILE_WORDS = 1 << 19
 MEMBER_WORDS = 256
 SIGNATURE_BITS = 2048
 PAIRS_AT_ONCE = 512
+SCREENED_AT_ONCE = 1 << 14
 
 
 def near_duplicate_classes(
@@ -85,9 +87,9 @@ def _classify(keyed: DataFrame, threshold: float, hasher: OrderMinHash, tile_wor
     members = stored(entries.join(stored(buckets.where("n > 1").drop("n"), "buckets"), "sketch"), "members")
 
     candidates = nodes.join(members.select("node").distinct(), "node").select("id", "node", "sketches")
-    to_words = column_function(_word_codes, "binary")
+    describe = column_function(_words_and_signatures, "words binary, signature binary")
     words = texts.join(candidates, ["id", "node"]).dropDuplicates(["id", "node"])
-    words = stored(words.select("node", "sketches", to_words("text").alias("words")), "words")
+    words = stored(words.withColumn("of", describe("text")).select("node", "sketches", "of.*"), "words")
 
     followers = members.where("node != leader.node")
     links = stored(_links_to_leaders(followers, words, threshold), "links")
@@ -118,21 +120,34 @@ def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, ti
         F.ceil((F.sum("size") - F.max("size")) / tile_words).alias("small_parts"),
         F.ceil(F.max("size") / tile_words).alias("large_parts"),
     )
-    members = followers.join(stored(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch").join(words, "node")
-    members = members.selectExpr(
+    members = followers.join(stored(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch")
+    members = members.join(words.select("node", "signature"), "node").selectExpr(
         "*",
         "if(component = largest, small_parts + pmod(hash(node), large_parts), pmod(hash(node), small_parts)) as part",
         "explode(sequence(0, small_parts + if(component = largest, 0, large_parts) - 1)) as other",
-    ).select("sketch", "part", "other", "node", "component", "sketches", "words")
-    tiles = members.groupBy("sketch", F.least("part", "other"), F.greatest("part", "other"))
-    return tiles.applyInArrow(lambda tile: _link_tile(threshold, tile), "a binary, b binary")
+    )
+    members = members.select("sketch", "part", "other", "node", "component", "n_words", "signature")
+    tile = "sketch", F.least("part", "other"), F.greatest("part", "other")
+    schema = members.drop("signature").schema.simpleString()
+    hopeful = members.groupBy(*tile).applyInArrow(lambda rows: _hopeful_members(threshold, rows), schema)
+    hopeful = stored(hopeful, "hopeful-members").join(words, "node")
+    return hopeful.groupBy(*tile).applyInArrow(lambda rows: _link_tile(threshold, rows), "a binary, b binary")
+
+
+def _hopeful_members(threshold: float, tile: pa.Table) -> pa.Table:
+    """The members that may be close to one of another class."""
+    has_partner = np.zeros(len(tile), bool)
+    for a, b in _screened_pairs(tile, _class_numbers(tile), threshold):
+        has_partner[a] = has_partner[b] = True
+    return tile.drop_columns("signature").filter(has_partner)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """Enough links to join all classes of the tile that hold close texts."""
     words, offsets = _flat_words(tile["words"].combine_chunks())
-    classes, links = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy(), []
-    for pairs in _screened_pairs(tile, words, np.diff(offsets), classes, threshold):
+    classes, links = _class_numbers(tile), []
+    for pairs in _first_meetings(tile, _screened_pairs(tile, classes, threshold)):
+        pairs = pairs[classes[pairs[:, 0]] != classes[pairs[:, 1]]]
         for a, b in pairs[_are_close(words, offsets, *pairs.T, threshold)]:
             if classes[a] != classes[b]:
                 links.append((a, b))
@@ -141,36 +156,39 @@ def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table([tile["node"].take(end) for end in ends], ["a", "b"])
 
 
-def _screened_pairs(
-    tile: pa.Table, words: np.ndarray, lengths: np.ndarray, classes: np.ndarray, threshold: float
-) -> Iterator[np.ndarray]:
-    """Batches of the members that may be close and whose ``classes`` have not been joined in the meantime."""
-    part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
-    # Texts that agree in several sketches are compared only under the first of them.
-    sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    earlier_sketches = sketches[:, : np.argmax(sketches[0] == tile["sketch"][0].as_py())]
-    # A bit that only one signature has stands for a word that the other text lacks, and so for an edit.
-    signatures = np.zeros((len(tile), SIGNATURE_BITS), bool)
-    signatures[owners(lengths), label_occurrences(words.astype(np.uint64), lengths) % SIGNATURE_BITS] = True
-    signatures = np.packbits(signatures, axis=1).view(np.uint64)
-
-    pairs = []
-    for a in np.flatnonzero(part <= other):
-        limits = _edit_limit(np.maximum(lengths, lengths[a]), threshold)
-        is_partner = (part == other[a]) & ((part != part[a]) | (np.arange(len(tile)) > a))
-        b = np.flatnonzero(is_partner & (classes != classes[a]) & (abs(lengths - lengths[a]) <= limits))
-        b = b[_fewest_edits(signatures[a], signatures[b], lengths[b] - lengths[a]) <= limits[b]]
-        b = b[_fewest_edits(signatures[b], signatures[a], lengths[a] - lengths[b]) <= limits[b]]
-        pairs += [(a, partner) for partner in b[(earlier_sketches[b] != earlier_sketches[a]).all(axis=1)]]
-        if len(pairs) >= PAIRS_AT_ONCE:
-            yield np.array(pairs)
-            pairs = []
-    if pairs:
-        yield np.array(pairs)
+def _class_numbers(tile: pa.Table) -> np.ndarray:
+    return tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
 
 
-def _fewest_edits(signature: np.ndarray, other: np.ndarray, other_is_longer_by: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(signature & ~other).sum(axis=1, dtype=np.int64) + np.maximum(other_is_longer_by, 0)
+def _screened_pairs(tile: pa.Table, classes: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the members that may be close and whose ``classes`` have not been joined in the meantime."""
+    part, other, lengths = (tile[name].to_numpy() for name in ("part", "other", "n_words"))
+    signatures = flat_bytes(tile["signature"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
+    # A bit that only one signature has stands for a word that the other text lacks, and so for an edit.
+    without_bit = lengths - np.bitwise_count(signatures).sum(axis=1, dtype=np.int64)
+    firsts, seconds = np.flatnonzero(part <= other), np.flatnonzero(part >= other)
+    for block in np.array_split(firsts, len(firsts) * len(seconds) // SCREENED_AT_ONCE + 1):
+        longer = np.maximum.outer(lengths[block], lengths[seconds])
+        needed = longer - _edit_limit(longer, threshold)
+        is_open = (classes[block, None] != classes[seconds]) & ((block[:, None] < seconds) | (part[0] != other[0]))
+        row, column = np.nonzero(is_open & (np.minimum.outer(lengths[block], lengths[seconds]) >= needed))
+        a, b = block[row], seconds[column]
+        shared_bits = np.bitwise_count(signatures[a] & signatures[b]).sum(axis=1, dtype=np.int64)
+        passes = shared_bits + np.minimum(without_bit[a], without_bit[b]) >= needed[row, column]
+        yield a[passes], b[passes]
+
+
+def _first_meetings(tile: pa.Table, screened: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Texts that agree in several sketches are compared only under the first of them."""
+    sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    earlier, pairs = sketches[:, : np.argmax(sketches[0] == tile["sketch"][0].as_py())], np.empty((0, 2), np.int64)
+    for a, b in screened:
+        pairs = np.vstack((pairs, np.column_stack((a, b))[(earlier[a] != earlier[b]).all(axis=1)]))
+        while len(pairs) >= PAIRS_AT_ONCE:
+            yield pairs[:PAIRS_AT_ONCE]
+            pairs = pairs[PAIRS_AT_ONCE:]
+    if len(pairs):
+        yield pairs
 
 
 def _sketch_texts(hasher: OrderMinHash, texts: pa.Array) -> pa.Array:
@@ -180,9 +198,14 @@ def _sketch_texts(hasher: OrderMinHash, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts, lists], ["n_words", "sketches"])
 
 
-def _word_codes(texts: pa.Array) -> pa.Array:
+def _words_and_signatures(texts: pa.Array) -> pa.Array:
+    """A code for each word, and a signature with one bit for each occurrence of a word."""
     words = Words.of(texts)
-    return binary_array(words.hashes().astype(np.uint32).view(np.uint8), 4 * words.offsets)
+    codes, bits = words.hashes().astype(np.uint32), np.zeros((len(texts), SIGNATURE_BITS), bool)
+    bits[owners(words.counts), label_occurrences(codes.astype(np.uint64), words.counts) % SIGNATURE_BITS] = True
+    signatures = binary_array(np.packbits(bits), np.arange(len(texts) + 1) * SIGNATURE_BITS // 8)
+    columns = [binary_array(codes.view(np.uint8), 4 * words.offsets), signatures]
+    return pa.StructArray.from_arrays(columns, ["words", "signature"])
 
 
 def _flat_words(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
