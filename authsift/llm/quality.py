@@ -110,11 +110,22 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: fl
     any length is measured whole, in the task that reads it. Repeated rows and rows without an id are judged and
     counted like any other, other columns are ignored, and an empty table gives no rows and the initial model.
     """
-    votes = F.array(*(rule.vote() for rule in rules))
-    voted = stored(measure_texts(docs), "text-measures").withColumn("votes", votes)
+    voted = _with_votes(stored(measure_texts(docs), "text-measures"), rules)
     model = fit_label_model(voted, len(rules))
-    judged = voted.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILED)})
-    return Assessment(judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)), model)
+    return Assessment(_with_verdicts(voted, model, threshold), model)
+
+
+def drop_low_quality(
+    docs: DataFrame, model: LabelModel, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, that ``assess_quality`` would keep under a model of the same ``rules``.
+
+    Each row is judged by its text alone and nothing is shuffled, so a fitted model also serves new tables and streams.
+    """
+    measured = measure_texts(docs.select(F.struct("*").alias("row"), "text"), keep="row")
+    # Behind a generator, the counts are not computed again for every mention in the filter.
+    counted_once = measured.select(F.inline(F.array(F.struct("*"))))
+    return _with_verdicts(_with_votes(counted_once, rules), model, threshold).where("kept").select("row.*")
 
 
 def fit_label_model(voted: DataFrame, n_rules: int, tolerance: float = 1e-4, max_steps: int = 100) -> LabelModel:
@@ -128,6 +139,15 @@ def fit_label_model(voted: DataFrame, n_rules: int, tolerance: float = 1e-4, max
     return model
 
 
+def _with_votes(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return measured.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
+
+
+def _with_verdicts(voted: DataFrame, model: LabelModel, threshold: float) -> DataFrame:
+    judged = voted.withColumns({"quality": model.posterior(), "base_failed": F.expr(BASE_FAILED)})
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
 def _improve(model: LabelModel, patterns: DataFrame) -> LabelModel:
     """One step: share each pattern's documents between good and bad, and see how each rule voted on either share."""
     shared = patterns.withColumn("good", F.col("count") * model.posterior()).selectExpr(

@@ -19,13 +19,13 @@ STOP_WORDS = (
 ).split()
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts of each row's whole ``text``, where null reads as empty.
+def measure_texts(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep`` and the counts of each row's whole ``text``, where null reads as empty.
 
     Words are runs of anything but ASCII white space, and lines count only if they hold a word.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    split = docs.select("doc_id", whole_text()).withColumns(
+    split = docs.select(keep, whole_text()).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+"), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]")),
@@ -46,7 +46,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_capitals": _characters(text, r"\p{Lu}"),
         "n_mark_runs": F.regexp_count(text, F.lit(r"[\p{Punct}&&[^\"'().,]]{2,}")),
     }
-    return split.select("doc_id", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return split.select(keep, *(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
 def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
