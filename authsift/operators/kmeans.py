@@ -36,8 +36,8 @@ def cluster(rows: DataFrame, name: str, coordinates: Sequence[Column], k: int, s
         centres, clusters = _best_converged(distinct, starts)
 
     ranked = sorted(clusters, key=lambda found: (-found.size, found.name))
-    cluster_no = F.array_position(F.lit([found.centre for found in ranked]), _nearest(_distances(F.lit(centres)))) - 1
-    distance = F.sqrt(F.get(_distances(F.lit([found.mean for found in ranked])), "cluster_no"))
+    cluster_no = F.array_position(F.lit([found.centre for found in ranked]), _nearest(_distances(centres))) - 1
+    distance = F.sqrt(F.get(_distances([found.mean for found in ranked]), "cluster_no"))
     return points.withColumn("cluster_no", cluster_no.cast("int")).withColumn("distance", distance).drop("point")
 
 
@@ -85,16 +85,22 @@ def _summarise(points: DataFrame, restarts: list[Centres]) -> list[list[Row]]:
 
 def _in_each_restart(points: DataFrame, restarts: list[Centres]) -> DataFrame:
     centres = F.posexplode(F.from_json(F.lit(json.dumps(restarts)), "array<array<array<double>>>"))
-    return points.select("*", centres.alias("restart", "centres")).withColumn("distances", _distances(F.col("centres")))
+    distances = _distances(restarts[0], "centres[{centre}][{axis}]")
+    return points.select("*", centres.alias("restart", "centres")).withColumn("distances", distances)
 
 
-def _distances(centres: Column) -> Column:
-    """The squared distances of the row's ``point`` from the centres."""
+def _distances(centres: Centres, coordinate: str = "{value!r}D") -> Column:
+    """The squared distances of the row's ``point`` from the centres, as plain arithmetic that Spark compiles.
 
-    def squared(centre: Column) -> Column:
-        return F.aggregate(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+    ``coordinate`` is the SQL for one ``value`` of them, or for what stands at its place in a column of their shape.
+    """
+
+    def square(centre: int, axis: int, value: float) -> str:
+        difference = f"(point[{axis}] - ({coordinate.format(centre=centre, axis=axis, value=value)}))"
+        return f"{difference} * {difference}"
 
-    return F.transform(centres, squared)
+    sums = (" + ".join(square(number, *own) for own in enumerate(centre)) for number, centre in enumerate(centres))
+    return F.expr(f"array({', '.join(sums)})").cast("array<double>")
 
 
 def _nearest(distances: Column) -> Column:
