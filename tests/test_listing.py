@@ -64,7 +64,7 @@ def test_skipped_folders_are_never_listed_and_skipped_files_never_opened(spark,
         read_files(spark, folder)
 
 
-def test_the_driver_makes_no_call_per_file(spark, tmp_path, monkeypatch):
+def test_listing_takes_no_call_into_the_jvm_per_file(spark, tmp_path, monkeypatch):
     folder = write_files(tmp_path, {f"{number}.xml": "" for number in range(5000)})
     client, calls = spark.sparkContext._gateway._gateway_client, []
     send = client.send_command
