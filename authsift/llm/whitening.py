@@ -1,7 +1,7 @@
 """Whitening of embeddings: their leading principal components, each scaled to unit variance.
 
 Spark sums the vectors exactly, and then their centred products. Only the covariance matrix, whose size depends on the
-dimension alone, reaches the driver, where ``authsift.llm.spectral`` splits it into components. These are broadcast,
+dimension alone, reaches Spark's driver, where ``authsift.llm.spectral`` splits it into components. These are broadcast,
 and every vector is whitened in the task that reads it.
 """
 
