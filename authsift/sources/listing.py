@@ -1,4 +1,4 @@
-"""Folder listings that are made by tasks and stay a table, so that no file's name ever reaches the driver.
+"""Folder listings that are made by tasks and stay a table, so that no file's name ever reaches Spark's driver.
 
 Spark's own listing gathers every name there, descends into all subfolders, and passes over files that are empty or
 whose name starts with an underscore.
