@@ -121,25 +121,26 @@ def _links_in_tiles(followers: DataFrame, words: DataFrame, threshold: float, ti
         F.ceil(F.max("size") / tile_words).alias("large_parts"),
     )
     members = followers.join(stored(buckets.where("small_parts > 0"), "mixed-buckets"), "sketch")
-    members = members.join(words.select("node", "signature"), "node").selectExpr(
+    earlier = F.expr("slice(sketches, 1, int(array_position(sketches, sketch)) - 1) as earlier_sketches")
+    members = members.join(words.drop("words"), "node").selectExpr(
         "*",
         "if(component = largest, small_parts + pmod(hash(node), large_parts), pmod(hash(node), small_parts)) as part",
         "explode(sequence(0, small_parts + if(component = largest, 0, large_parts) - 1)) as other",
     )
-    members = members.select("sketch", "part", "other", "node", "component", "n_words", "signature")
-    tile = "sketch", F.least("part", "other"), F.greatest("part", "other")
-    schema = members.drop("signature").schema.simpleString()
-    hopeful = members.groupBy(*tile).applyInArrow(lambda rows: _hopeful_members(threshold, rows), schema)
-    hopeful = stored(hopeful, "hopeful-members").join(words, "node")
+    place = ["sketch", "part", "other", "node", "component", "n_words"]
+    tile, schema = ["sketch", F.least("part", "other"), F.greatest("part", "other")], members.select(place).schema
+    screened = members.select(*place, "signature", earlier).groupBy(*tile)
+    hopeful = stored(screened.applyInArrow(lambda rows: _hopeful_members(threshold, rows), schema), "hopeful-members")
+    hopeful = hopeful.join(words, "node").select(*place, "signature", earlier, "words")
     return hopeful.groupBy(*tile).applyInArrow(lambda rows: _link_tile(threshold, rows), "a binary, b binary")
 
 
 def _hopeful_members(threshold: float, tile: pa.Table) -> pa.Table:
-    """The members that may be close to one of another class."""
+    """The members that may be close to one of another class, which they meet here for the first time."""
     has_partner = np.zeros(len(tile), bool)
-    for a, b in _screened_pairs(tile, _class_numbers(tile), threshold):
-        has_partner[a] = has_partner[b] = True
-    return tile.drop_columns("signature").filter(has_partner)
+    for pairs in _first_meetings(tile, _screened_pairs(tile, _class_numbers(tile), threshold)):
+        has_partner[pairs] = True
+    return tile.drop_columns(["signature", "earlier_sketches"]).filter(has_partner)
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> pa.Table:
@@ -180,8 +181,8 @@ def _screened_pairs(tile: pa.Table, classes: np.ndarray, threshold: float) -> It
 
 def _first_meetings(tile: pa.Table, screened: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
     """Texts that agree in several sketches are compared only under the first of them."""
-    sketches = tile["sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    earlier, pairs = sketches[:, : np.argmax(sketches[0] == tile["sketch"][0].as_py())], np.empty((0, 2), np.int64)
+    earlier = tile["earlier_sketches"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    pairs = np.empty((0, 2), np.int64)
     for a, b in screened:
         pairs = np.vstack((pairs, np.column_stack((a, b))[(earlier[a] != earlier[b]).all(axis=1)]))
         while len(pairs) >= PAIRS_AT_ONCE:
