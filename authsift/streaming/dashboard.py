@@ -13,6 +13,7 @@ from authsift.analytics.anomalies import DEFAULT_FOREST, DEFAULT_WINDOW, score_i
 from authsift.analytics.features import features_by, window_start
 from authsift.analytics.geo import first_attempts, locate
 from authsift.events import FLAG_KEY, by_flag, fill_blanks, is_failure, timed_failures
+from authsift.functions.times import MINUTE, period_start
 from authsift.operators.isolation_forest import ForestSettings
 from authsift.operators.stacking import union
 from authsift.session import materialize
@@ -20,7 +21,7 @@ from authsift.sources.storage import UpsertTable, VersionedTable
 from authsift.streaming.detection import ONE_HOUR, RECENT_FAILURE_SCHEMA
 from authsift.streaming.feed import is_end
 from authsift.streaming.ingest import thinned
-from authsift.streaming.ordering import clocked, set_aside_unpunctual
+from authsift.streaming.ordering import clocked, keep_missed, set_aside_unpunctual
 from authsift.streaming.runner import StreamRun
 
 TOTALS_SCHEMA = (
@@ -39,6 +40,7 @@ ANOMALY_SCHEMA = (
 def failures_per_minute(run: StreamRun, feed: DataFrame, tolerance: timedelta = ONE_HOUR) -> Callable[[], DataFrame]:
     """Append each minute's failures and exact number of addresses once the minute is final."""
     set_aside_unpunctual(run, feed, tolerance)
+    keep_missed(run, "minutes", feed, tolerance, due=period_start("event_time", MINUTE) + F.expr("INTERVAL 1 MINUTE"))
     minutes = (
         clocked(feed, is_failure(), {"ip": F.col("ip")}, tolerance)
         .groupBy(F.window("event_time", "1 minute"), "ip")

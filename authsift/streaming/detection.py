@@ -2,6 +2,7 @@
 
 Every job starts its queries in a ``StreamRun`` and returns a function that reads its result so far.
 Rows without a time, or further than ``tolerance`` from their arrival, go to a side table.
+So do those that a feed out of order brings too late, which ``StreamRun.missed`` returns.
 """
 
 from collections.abc import Callable, Mapping
@@ -24,7 +25,7 @@ from authsift.operators.stacking import union
 from authsift.session import materialize
 from authsift.sources.logs import parse_messages
 from authsift.streaming.feed import is_end, is_punctual
-from authsift.streaming.ordering import clocked, fold_in_order, set_aside_unpunctual
+from authsift.streaming.ordering import clocked, fold_in_order, keep_missed, set_aside_unpunctual
 from authsift.streaming.runner import StreamRun
 
 ONE_HOUR = timedelta(hours=1)
@@ -44,6 +45,7 @@ def bruteforce_alerts(
 ) -> Callable[[], DataFrame]:
     """The brute-force rules on a feed of events."""
     set_aside_unpunctual(run, feed, tolerance)
+    keep_missed(run, "alerts", feed, tolerance)
     failures = clocked(feed, is_failure(), _columns("ip", "username"), tolerance)
     return _raise_alerts(run, failures, rules, F.col("weight"))
 
@@ -71,6 +73,7 @@ def messages_to_alerts(
 
     stored = run.spark.readStream.schema(parsed.schema).parquet(run.path("messages"))
     accepted = stored.where(F.col("outcome") == "accepted")
+    keep_missed(run, "alerts", accepted.drop("outcome"), tolerance)
     # Redeliveries agree in all three columns, so they merge into one row, which then weighs 1.
     failures = clocked(accepted, is_failure(), _columns("message_id", "ip", "username"), tolerance)
     return _raise_alerts(run, failures, rules, F.lit(1))
@@ -90,6 +93,7 @@ def attack_sessions(
         return summarise_sessions(accounts.where(is_over)), accounts.where(~is_over)
 
     set_aside_unpunctual(run, feed, tolerance)
+    keep_missed(run, "sessions", feed, tolerance)
     failures = clocked(feed, is_failure() & (F.col("ip") != ""), _columns("ip", "username"), tolerance)
     return fold_in_order(run, "sessions", failures, step, SESSION_SCHEMA, OPEN_SESSION_SCHEMA)
 
@@ -111,6 +115,7 @@ def success_after_failures(
         return successes_after_failures(successes, failures, min_failures, window), still_recent
 
     set_aside_unpunctual(run, feed, tolerance)
+    keep_missed(run, "warnings", feed, tolerance)
     columns = {**_columns("ip", "username"), "record_id": F.when(is_success(), F.col("record_id"))}
     logins = clocked(feed, (is_failure() | is_success()) & (F.col("username") != ""), columns, tolerance)
     return fold_in_order(run, "warnings", logins, step, WARNING_SCHEMA, RECENT_FAILURE_SCHEMA)

@@ -17,7 +17,7 @@ from authsift.sources.files import is_log_file
 from authsift.sources.logs import parse_documents
 from authsift.sources.storage import read_table, replace_output, scratch_scope
 from authsift.streaming.feed import is_punctual
-from authsift.streaming.ordering import set_aside_unpunctual, with_watermark
+from authsift.streaming.ordering import keep_missed, set_aside_unpunctual, with_watermark
 from authsift.streaming.runner import StreamRun
 
 EXTRACT_SCHEMA = (
@@ -47,6 +47,7 @@ def dedupe_events(
 ) -> Callable[[], DataFrame]:
     """Append each distinct event as soon as it first arrives. State is a digest, kept while a copy can come."""
     set_aside_unpunctual(run, feed, tolerance)
+    keep_missed(run, "events", feed, tolerance)
     events = fill_blanks(feed.where(is_punctual(tolerance))).select(EVENT_COLUMNS)
     digest = F.unhex(F.sha2(F.to_json(F.struct(*events.drop("event_time").columns)), 256))
     keys = ["event_time", "digest"]

@@ -25,6 +25,11 @@ def set_aside_unpunctual(run: StreamRun, feed: DataFrame, tolerance: timedelta)
     run.append("set_aside", feed.where(~is_punctual(tolerance) & ~is_end()))
 
 
+def keep_missed(run: StreamRun, table: str, feed: DataFrame, tolerance: timedelta, due: Column | None = None) -> None:
+    """Store the punctual rows that came too late for ``table``: after the watermark reached ``due``, or their time."""
+    run.keep_missed(table, feed, F.when(is_punctual(tolerance), F.col("event_time") if due is None else due))
+
+
 def with_watermark(rows: DataFrame, tolerance: timedelta) -> DataFrame:
     """One event may be early by the tolerance and the next late by it, so the delay is twice that."""
     delay = 2 * tolerance + timedelta(minutes=1)

@@ -5,11 +5,12 @@ import time
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from authsift.session import configured
 from authsift.sources.storage import is_local
+from authsift.streaming.missed import MissedRows
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +43,9 @@ class StreamRun:
         self._folder, self._state_partitions = folder, state_partitions
         self.queries: list[StreamingQuery] = []
         self._chores: list[Callable[[], None]] = []
-        self._reported: dict[str, int] = {}
+        self._names: dict[str, str] = {}
+        self._examined: dict[str, int] = {}
+        self._missed: dict[str, MissedRows] = {}
 
     def path(self, table: str) -> str:
         return f"{self._folder}/{table}"
@@ -60,6 +63,16 @@ class StreamRun:
         """Call ``step`` for each batch. After a stop, the last batch may come again with the same number."""
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(step))
 
+    def keep_missed(self, name: str, feed: DataFrame, due: Column) -> None:
+        """Store the rows of ``feed`` that the query ``name``, which is yet to start, drops as behind its watermark."""
+        missed = MissedRows(self.spark, self._checkpoint(name), self.path(f"missed/{name}"), feed.schema.toDDL(), due)
+        missed.catch_up()
+        self._missed[name] = missed
+
+    def missed(self, name: str) -> DataFrame:
+        """The rows of the feed that the table ``name`` does not account for, from this run and earlier ones."""
+        return self._missed[name].read()
+
     def repeat(self, chore: Callable[[], None]) -> None:
         """Do ``chore`` now, and once per interval while ``wait`` runs."""
         chore()
@@ -80,18 +93,29 @@ class StreamRun:
             self.stop()
 
     def stop(self) -> None:
-        while self.queries:
-            query = self.queries.pop()
+        queries, self.queries = self.queries, []
+        for query in reversed(queries):
             query.stop()
+        for query in queries:
             self._report_missed_rows(query)
+        for name in self._missed.keys() & self._examined.keys():
+            self._missed[name].mark_examined(self._examined[name])
 
     def _report_missed_rows(self, query: StreamingQuery) -> None:
+        name = self._names[query.id]
         for batch in query.recentProgress:
-            missed = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
-            if missed and batch.batchId > self._reported.get(query.id, -1):
-                self._reported[query.id] = batch.batchId
+            # An idle query reports under the number of a batch that it has not run yet.
+            if "addBatch" not in batch.durationMs or batch.batchId <= self._examined.get(name, -1):
+                continue
+            if missed := sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
                 message = "Batch %d of the job in %s missed at least %d rows: its feed was not in the order of arrival."
                 logger.error(message, batch.batchId, self._folder, missed)
+                if name in self._missed:
+                    self._missed[name].store(batch.batchId)
+            self._examined[name] = batch.batchId
+
+    def _checkpoint(self, name: str) -> str:
+        return self.path(f"checkpoints/{name}")
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self.interval:
@@ -105,4 +129,6 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self._state_partitions)
         # A query copies the session's settings as it starts.
         with configured(self.spark, settings):
-            self.queries.append(writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start())
+            query = writer.option("checkpointLocation", self._checkpoint(name)).start()
+        self.queries.append(query)
+        self._names[query.id] = name
