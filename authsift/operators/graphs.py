@@ -19,6 +19,8 @@ from authsift.session import materialize
 
 EDGES_PER_BLOCK = 1_000_000
 NEVER = np.iinfo(np.int64).max
+# Most searches end within so many passes, and shortcuts would only cost them time.
+PLAIN_PASSES = 3
 
 
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -56,21 +58,66 @@ def earliest_reach(contacts: DataFrame, seeds: DataFrame, block_size: int = EDGE
     """Each ``node`` that can be reached from the seeds (``node``, ``since``), and ``since`` when.
 
     A contact ``a``, ``b`` at the time ``at`` reaches either node if the other is reached by then. Each pass
-    joins only the nodes that improved, and drops the contacts whose ends were both reached before them.
+    joins only the nodes that improved, and drops the contacts that can no longer reach anything: those whose
+    ends were both reached before them, and those before every improvement.
+
+    A search that goes on also follows one shortcut per node, which spans twice as many contacts in every pass. So a
+    chain of first contacts takes passes in the logarithm of its length, however many blocks it crosses. Any other
+    chain still advances by a block in each pass at least. Shortcuts never change the result.
     """
     contacts = materialize(contacts.distinct().repartitionByRange("at", "a", "b"))
     contacts = contacts.withColumns({"a_since": F.lit(NEVER), "b_since": F.lit(NEVER)})
-    improvements = [materialize(seeds.select("node", "since"))]
-    while not improvements[-1].isEmpty():
+    improvements, shortcuts = [materialize(seeds.select("node", "since"))], None
+    while (soonest := improvements[-1].agg(F.min("since")).first()[0]) is not None:
         for end in "ab":
             contacts = lookup_join(contacts, improvements[-1].toDF(end, f"{end}_sooner"), [end], "left")
         updated = {f"{end}_since": F.coalesce(f"{end}_sooner", f"{end}_since") for end in "ab"}
         contacts = contacts.withColumns(updated | {"is_touched": F.coalesce("a_sooner", "b_sooner").isNotNull()})
-        still_useful = contacts.where(F.col("at") < F.greatest("a_since", "b_since"))
+        still_useful = contacts.where((F.col("at") >= soonest) & (F.col("at") < F.greatest("a_since", "b_since")))
         contacts = materialize(still_useful.drop("a_sooner", "b_sooner"))
-        found = contacts.mapInArrow(partial(_block_reach, block_size), "node string, sooner bigint")
-        improvements.append(materialize(found.groupBy("node").agg(F.min("sooner").alias("since"))))
-    return union(improvements).groupBy("node").agg(F.min("since").alias("since"))
+        found = contacts.mapInArrow(partial(_block_reach, block_size), "node string, since bigint")
+        if len(improvements) > PLAIN_PASSES:
+            shortcuts = materialize(_first_contacts(contacts) if shortcuts is None else _doubled(shortcuts))
+            leaps = materialize(_follow(shortcuts, materialize(_earliest(improvements))))
+            # Shortcuts that have outgrown their chains start anew, from the contacts that are left.
+            found, shortcuts = union([found, leaps]), None if leaps.isEmpty() else shortcuts
+        improvements.append(materialize(_earliest([found])))
+    return _earliest(improvements)
+
+
+def _earliest(findings: list[DataFrame]) -> DataFrame:
+    return union(findings).groupBy("node").agg(F.min("since").alias("since"))
+
+
+def _first_contacts(contacts: DataFrame) -> DataFrame:
+    """Each node's first useful contact as a shortcut: if ``origin`` is reached ``by`` then, so is ``node`` ``at``.
+
+    An origin that is unreached and has no other partner, such as a user's own desk, has nothing to pass on.
+    """
+    arcs = contacts.selectExpr(
+        "at", "stack(2, a, b, a_since, b_since, b, a, b_since, a_since) AS (origin, node, origin_since, since)"
+    )
+    can_pass_on = (F.min("origin_since") < NEVER) | (F.min(F.xxhash64("node")) < F.max(F.xxhash64("node")))
+    relays = arcs.groupBy("origin").agg(can_pass_on.alias("can_pass_on")).where("can_pass_on")
+    useful = lookup_join(arcs.where(F.col("at") < F.col("since")), materialize(relays), ["origin"], "inner")
+    firsts = useful.groupBy("node").agg(F.min(F.struct("at", "origin")).alias("first"))
+    return firsts.select("node", "first.origin", F.col("first.at").alias("by"), "first.at")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut extended backwards by that of its origin, if this arrives in time."""
+    joined = lookup_join(shortcuts, shortcuts.toDF("origin", "further", "further_by", "arrival"), ["origin"], "left")
+    return joined.selectExpr(
+        "node", "if(arrival <= `by`, further, origin) AS origin", "if(arrival <= `by`, further_by, `by`) AS `by`", "at"
+    )
+
+
+def _follow(shortcuts: DataFrame, reached: DataFrame) -> DataFrame:
+    """The nodes that a shortcut reaches sooner than is known."""
+    usable = lookup_join(shortcuts, reached.toDF("origin", "origin_since"), ["origin"], "inner")
+    usable = usable.where(F.col("origin_since") <= F.col("by"))
+    sooner = lookup_join(usable, reached, ["node"], "left").where(F.col("at") < F.coalesce("since", F.lit(NEVER)))
+    return sooner.select("node", F.col("at").alias("since"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -122,4 +169,4 @@ def _block_reach(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             is_open = at < since[target]
             source, target, at = source[is_open], target[is_open], at[is_open]
         sooner = since < known
-        yield pa.record_batch({"node": nodes.filter(sooner), "sooner": since[sooner]})
+        yield pa.record_batch({"node": nodes.filter(sooner), "since": since[sooner]})
