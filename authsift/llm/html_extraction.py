@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from authsift.llm.arrays import list_array
 from authsift.llm.batches import whole_text
 from authsift.llm.page_blocks import CONTAINERS, HEADINGS, Block, Element, Page
-from authsift.llm.site_repeats import COVERED, WAVES, Repetition, measure_repetition, text_digests, with_site_counts
+from authsift.llm.site_repeats import (
+    COVERED,
+    WAVES,
+    Repetition,
+    find_repeats,
+    measure_repetition,
+    text_digests,
+    with_site_counts,
+)
 from authsift.llm.tables import stored, stored_in_buckets
 from authsift.session import shuffle_partitions
 
@@ -36,7 +44,7 @@ MOSTLY_LINKS = 0.6
 HOST_PATTERN = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _SHARDS = (
-    "shard string, host string, site_shards bigint, "
+    "shard string, host string, site_shards bigint, links array<bigint>, link_runs array<bigint>, "
     "page_ids array<bigint>, urls array<string>, texts array<string>, digests array<string>, layouts array<string>"
 )
 
@@ -63,17 +71,19 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int =
     parsed = []
     for wave in range(WAVES):
         dealt = rows.where(F.pmod(F.xxhash64("shard"), WAVES) == wave).repartition(buckets, "shard")
-        parsed.append(dealt.withColumn("html", whole_text("html")).groupBy("shard").applyInArrow(_parse_shard, _SHARDS))
+        by_shard = dealt.withColumn("html", whole_text("html")).groupBy("shard")
+        parsed.append(by_shard.applyInArrow(lambda shard: _parse_shard(shard, min_tokens), _SHARDS))
     shards = with_site_counts(stored_in_buckets(parsed, "pages", "shard", buckets), min_tokens)
     return shards.mapInArrow(partial(_extract_shards, min_tokens), "page_id bigint, url string, text string")
 
 
-def _parse_shard(rows: pa.Table) -> pa.Table:
+def _parse_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
     texts, layouts = zip(*(Page.parse(html).saved() for html in rows["html"].to_pylist()))
     lists = {name + "s": rows[name].combine_chunks() for name in ("page_id", "url")}
     lists |= {"texts": pa.array(texts), "digests": text_digests(texts), "layouts": pa.array(layouts)}
+    lists["links"], lists["link_runs"] = find_repeats(lists["texts"], min_tokens)
     shard = {name: rows[name][:1] for name in ("shard", "host", "site_shards")}
-    return pa.table(shard | {name: list_array(values, [0, len(rows)]) for name, values in lists.items()})
+    return pa.table(shard | {name: list_array(values, [0, len(values)]) for name, values in lists.items()})
 
 
 def _extract_shards(min_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

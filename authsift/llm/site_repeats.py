@@ -3,6 +3,9 @@
 A host's pages lie in shards of bounded size. A shard concatenates the token streams of its pages, and its suffix
 array tells on how many of them each long substring occurs. The shards of one host then add up those counts by the
 substrings' hashes. So every count covers the whole host, however large it is, and the text stays where it is.
+
+Each suffix array is built once. What it finds is kept as links from every substring back to its first occurrence, which
+are equal all along a repeated passage and so take little room.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,6 +31,7 @@ from authsift.llm.arrays import (
     octets,
     offsets_of,
     owners,
+    run_lengths,
 )
 from authsift.llm.tables import stored
 from authsift.llm.words import Words
@@ -76,14 +80,31 @@ def text_digests(texts: Iterable[str]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_hexdigest(text.encode()) for text in texts], pa.string())
 
 
+def find_repeats(texts: pa.Array, min_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes of a shard's pages, and return its substrings' links as runs: their values and their lengths.
+
+    A link is twice the distance in substrings back to the first equal one, plus 1 if none came before on its own page.
+    """
+    stream = _Stream(texts, min_tokens)
+    suffixes, rank = suffix_array(pa.array(stream.tokens).dictionary_encode().indices.to_numpy(), min_tokens)
+    starts = suffixes[stream.is_start[suffixes]]
+    is_new, number = changes(rank[starts]), (np.cumsum(stream.is_start) - 1)[starts]
+    is_first_on_page = is_new | changes(stream.page[stream.block[starts]])
+    links = np.empty(len(starts), np.int64)
+    links[number] = 2 * (number - number[is_new][np.cumsum(is_new) - 1]) + is_first_on_page
+    begins_run = changes(links)
+    return links[begins_run], run_lengths(begins_run)
+
+
 def with_site_counts(shards: DataFrame, min_tokens: int) -> DataFrame:
     """Add to each shard what ``measure_repetition`` must know about the rest of its site.
 
-    A row is one ``shard`` of the ``site_shards`` of a ``host``, with its pages' ``texts`` of one block per line and
-    their ``digests``. A table in buckets by ``shard`` is not shuffled.
+    A row is one ``shard`` of the ``site_shards`` of a ``host``, with its pages' ``texts`` of one block per line, their
+    ``digests``, and the ``links`` and ``link_runs`` of ``find_repeats``. A table in buckets by shard is not shuffled.
     """
     shards = shards.join(_page_census(shards).hint("shuffle_hash"), "shard")
-    divided = shards.where("site_shards > 1").select("shard", "host", "site_shards", "texts", "counted")
+    divided = shards.where("site_shards > 1")
+    divided = divided.select("shard", "host", "site_shards", "texts", "links", "link_runs", "counted")
     totals = []
     for wave in range(WAVES):
         offers = divided.mapInArrow(partial(_offer_counts, min_tokens, wave), f"{_COUNTS}, host string, part bigint")
@@ -134,28 +155,37 @@ def _order_and_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ranks
 
 
+class _Stream:
+    """Concatenated pages: their ``tokens``, the ``block`` of each, and each block's ``page`` and length."""
+
+    def __init__(self, texts: pa.Array, min_tokens: int):
+        lines = pc.split_pattern(texts, "\n")
+        words = Words.of(lines.flatten())
+        counts = words.counts[words.counts > 0]
+        self.page = owners(pc.list_value_length(lines).to_numpy())[words.counts > 0]
+        # Short blocks are filled up, so that they can repeat as a whole.
+        self.lengths = np.maximum(counts, min_tokens)
+        self.block, place = expand(self.lengths)
+        self.tokens = np.zeros(len(place), np.uint64)
+        self.tokens[place < counts[self.block]] = words.hashes()
+        self.is_start = place + min_tokens <= self.lengths[self.block]
+
+
 class _Substrings:
     """The distinct substrings of a shard: their ``hashes``, and in ``counts`` how many counted pages have each."""
 
     def __init__(self, shard: pa.StructScalar, min_tokens: int):
-        lines = pc.split_pattern(shard["texts"].values, "\n")
-        words = Words.of(lines.flatten())
-        page, counts = owners(pc.list_value_length(lines).to_numpy())[words.counts > 0], words.counts[words.counts > 0]
-        self._min_tokens, self.blocks_per_page = min_tokens, np.bincount(page, minlength=len(lines))
-        # Short blocks are filled up, so that they can repeat as a whole.
-        self._lengths, self.is_short = np.maximum(counts, min_tokens), counts < min_tokens
-        self._block, place = expand(self._lengths)
-        tokens = np.zeros(len(place), np.uint64)
-        tokens[place < counts[self._block]] = words.hashes()
-
-        suffixes, rank = suffix_array(pa.array(tokens).dictionary_encode().indices.to_numpy(), min_tokens)
-        self._starts = suffixes[(place + min_tokens <= self._lengths[self._block])[suffixes]]
-        is_new, page = changes(rank[self._starts]), page[self._block[self._starts]]
-        self._substring = np.cumsum(is_new) - 1
-        self.hashes = gram_hashes(tokens, min_tokens)[self._starts[is_new]]
+        stream, pages = _Stream(shard["texts"].values, min_tokens), len(shard["texts"])
+        self._min_tokens, self.blocks_per_page = min_tokens, np.bincount(stream.page, minlength=pages)
+        self._lengths, self._block, self._starts = stream.lengths, stream.block, np.flatnonzero(stream.is_start)
+
+        links = np.repeat(shard["links"].values.to_numpy(), shard["link_runs"].values.to_numpy())
+        is_new, is_first_on_page = links < 2, (links & 1).astype(bool)
+        self._substring = (np.cumsum(is_new) - 1)[np.arange(len(links)) - (links >> 1)]
+        self.hashes = gram_hashes(stream.tokens, min_tokens)[self._starts[is_new]]
         self.keys = self.hashes >> np.uint64(64 - 8 * KEY_BYTES)
-        is_counted = np.isin(np.arange(len(lines)), shard["counted"].values.to_numpy())
-        once_a_page = self._substring[(is_new | changes(page)) & is_counted[page]]
+        is_counted = np.isin(np.arange(pages), shard["counted"].values.to_numpy())[stream.page]
+        once_a_page = self._substring[is_first_on_page & is_counted[self._block[self._starts]]]
         self.counts = np.bincount(once_a_page, minlength=len(self.keys)).astype(np.uint64)
 
     def take_totals(self, keys: np.ndarray, counts: np.ndarray) -> None:

@@ -7,13 +7,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from authsift.llm import queries
 from authsift.llm.html_extraction import extract_main_text
-from authsift.llm.site_repeats import measure_repetition, suffix_array, text_digests, with_site_counts
+from authsift.llm.site_repeats import find_repeats, measure_repetition, suffix_array, text_digests, with_site_counts
 from authsift.session import configured
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import prose, with_clashing_columns
@@ -64,6 +65,19 @@ def test_the_suffix_array_is_sorted_to_its_depth(tokens, depth):
     assert suffixes.tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start : start + depth])
 
 
+@given(st.lists(st.lists(st.sampled_from("ab"), min_size=3, max_size=12), min_size=1, max_size=5))
+def test_each_substring_is_linked_to_its_first_occurrence(pages):
+    placed = [(page, words[at : at + 3]) for page, words in enumerate(pages) for at in range(len(words) - 2)]
+    substrings = [words for _, words in placed]
+    expected = [2 * (n - substrings.index(own[1])) + (placed.index(own) == n) for n, own in enumerate(placed)]
+    assert np.repeat(*find_repeats(pa.array(map(" ".join, pages)), 3)).tolist() == expected
+
+
+def test_a_repeated_passage_of_any_length_is_kept_as_one_link():
+    links, runs = find_repeats(pa.array([prose(2, 5000)] * 2), 8)
+    assert (links.tolist(), runs.tolist()) == ([1, 2 * 4993 + 1], [4993, 4993])
+
+
 def test_a_lone_page_is_judged_by_its_markup(spark):
     rows = [(number, f"http://site{number}.example/", page) for number, page in enumerate(MARKED_UP)]
     assert texts_of(spark, rows) == dict(enumerate(MARKED_UP.values()))
@@ -149,8 +163,10 @@ def test_substrings_are_counted_once_per_distinct_page_of_the_whole_host(spark):
         with_copies = ["\n".join(map(" ".join, blocks)) for site, blocks in pages + pages[::4] * 3 if site == host]
         for number in range(shards):
             texts = with_copies[number::shards]
-            rows.append((f"{host}/{number}", host, shards, texts, text_digests(texts).to_pylist()))
+            links = (column.tolist() for column in find_repeats(pa.array(texts), size))
+            rows.append((f"{host}/{number}", host, shards, texts, text_digests(texts).to_pylist(), *links))
     schema = "shard string, host string, site_shards bigint, texts array<string>, digests array<string>"
+    schema += ", links array<bigint>, link_runs array<bigint>"
     counted = with_site_counts(spark.createDataFrame(rows, schema), size).toArrow()
     assert len(counted) == len(rows)
     for shard in counted.to_struct_array():
