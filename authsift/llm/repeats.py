@@ -26,7 +26,7 @@ from authsift.llm.arrays import binary_array, changes, expand, flat_bytes, merge
 from authsift.llm.batches import bounded_batches, map_texts
 from authsift.llm.minimisers import Runs
 from authsift.llm.tables import stored
-from authsift.session import shuffle_partitions
+from authsift.session import cached, shuffle_partitions
 
 # A block's runs, each weighed as its bytes times its windows. That bounds the text of all windows of the block.
 BLOCK_WEIGHT = 48 << 20
@@ -96,15 +96,17 @@ def covered_runs(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sample_splitters(texts: DataFrame, scheme: WindowScheme, buckets: int) -> np.ndarray:
-    def draw_keys(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Quantiles of a bounded sample of keys. They are counted first, so each task can draw its own share."""
+
+    def keys_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         runs, *_ = scheme.cut(batch["text"])
-        lot = mix(mix(batch["doc"].to_numpy()[runs.row].view(np.uint64)) + runs.first.view(np.uint64))
-        return pa.record_batch({"key": _key_column(runs.key), "lot": lot.view(np.int64)})
+        return pa.record_batch({"key": _key_column(runs.key)})
 
     wanted = min(SAMPLES_PER_BUCKET * buckets, MAX_SAMPLES)
     some_texts = texts.sample(min(1.0, wanted / 4 / max(texts.count(), 1)), seed=0)
-    drawn = map_texts(some_texts, draw_keys, "key binary, lot bigint").orderBy("lot").limit(wanted)
-    keys = np.sort(np.array(drawn.toArrow()["key"].to_pylist(), "S"))
+    with cached(map_texts(some_texts, keys_of, "key binary")) as their_keys:
+        drawn = their_keys.sample(min(1.0, wanted / max(their_keys.count(), 1)), seed=0).toArrow()
+    keys = np.sort(np.array(drawn["key"].to_pylist(), "S"))
     return keys[np.arange(1, buckets) * len(keys) // buckets] if len(keys) else keys
 
 

@@ -6,12 +6,14 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from authsift.llm import queries
-from authsift.llm.substrings import remove_repeated_passages
+from authsift.llm.repeats import _sample_splitters
+from authsift.llm.substrings import _SuperKmers, remove_repeated_passages
 from authsift.llm.suffix_array import multikey_quicksort, remove_repeated_bytes
 from tests.helpers import assert_same_rows, records, table
 from tests.llm.corpus import DOCS, prose, repetitive_rows, with_clashing_columns
@@ -111,3 +113,11 @@ def test_the_passage_query_on_the_sample_documents(spark, data_dir):
     for row in expected:
         row["kept_sha256"] = hashlib.sha256(row.pop("kept").encode()).hexdigest()
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
+
+
+def test_splitters_drawn_by_many_tasks_give_even_buckets(spark):
+    rows, scheme = [(number, prose(number, 400).encode()) for number in range(600)], _SuperKmers(35)
+    splitters = _sample_splitters(spark.createDataFrame(rows, "doc bigint, text binary").repartition(7), scheme, 8)
+    runs, *_ = scheme.cut(pa.array([text for _, text in rows]))
+    sizes = np.bincount(np.searchsorted(splitters, runs.key))
+    assert len(sizes) == 8 and sizes.max() < 1.5 * sizes.mean()
