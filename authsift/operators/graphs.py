@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from authsift.operators.skew import lookup_join
 from authsift.operators.stacking import union
 from authsift.session import materialize
+from authsift.sources.storage import scratch_table
 
 EDGES_PER_BLOCK = 1_000_000
 NEVER = np.iinfo(np.int64).max
@@ -67,7 +68,7 @@ def earliest_reach(contacts: DataFrame, seeds: DataFrame, block_size: int = EDGE
     """
     contacts = materialize(contacts.distinct().repartitionByRange("at", "a", "b"))
     contacts = contacts.withColumns({"a_since": F.lit(NEVER), "b_since": F.lit(NEVER)})
-    improvements, shortcuts = [materialize(seeds.select("node", "since"))], None
+    improvements, shortcuts = [_stored(seeds.select("node", "since"))], None
     while (soonest := improvements[-1].agg(F.min("since")).first()[0]) is not None:
         for end in "ab":
             contacts = lookup_join(contacts, improvements[-1].toDF(end, f"{end}_sooner"), [end], "left")
@@ -77,14 +78,19 @@ def earliest_reach(contacts: DataFrame, seeds: DataFrame, block_size: int = EDGE
         contacts = materialize(still_useful.drop("a_sooner", "b_sooner"))
         found = contacts.mapInArrow(partial(_block_reach, block_size), "node string, since bigint")
         if len(improvements) > PLAIN_PASSES:
-            shortcuts = materialize(_first_contacts(contacts) if shortcuts is None else _doubled(shortcuts))
+            shortcuts = _stored(_first_contacts(contacts) if shortcuts is None else _doubled(shortcuts))
             leaps = materialize(_follow(shortcuts, materialize(_earliest(improvements))))
             # Shortcuts that have outgrown their chains start anew, from the contacts that are left.
             found, shortcuts = union([found, leaps]), None if leaps.isEmpty() else shortcuts
-        improvements.append(materialize(_earliest([found])))
+        improvements.append(_stored(_earliest([found])))
     return _earliest(improvements)
 
 
+def _stored(nodes: DataFrame) -> DataFrame:
+    """A table has its true size. A checkpoint keeps the estimate, whose digits would multiply in each pass's joins."""
+    return scratch_table(nodes, "reach")
+
+
 def _earliest(findings: list[DataFrame]) -> DataFrame:
     return union(findings).groupBy("node").agg(F.min("since").alias("since"))
 
