@@ -3,7 +3,11 @@
 Under a publication's folder, ``tables/<draft>/<name>`` holds Parquet tables that are never changed, and
 ``editions/<number>-<draft>.json`` one small manifest per edition, which maps each table's name to its folder. The last
 manifest in the order of names is in force. Its appearance is the only step that readers can notice, and one file
-appears at once on object stores too. Of two runs that publish at the same moment, one wins as a whole.
+appears at once on object stores too.
+
+Two runs that publish at the same moment may take the same number. At least one of them then finds the other's manifest
+beside its own, and publishes once more on top of it, so that they end as if one had run after the other. That needs no
+lock, which object stores lack. Of three or more at once, a run may still be lost, but only as a whole.
 """
 
 import json
@@ -83,8 +87,7 @@ class Publication:
         number = max(manifests, default=1) if number is None else number
         if number not in manifests:
             raise FileNotFoundError(f"{self._path} has no edition {number}.")
-        manifest = json.loads(read_text_file(self._spark, f"{self._path}/editions/{manifests[number]}"))
-        return Edition(self._spark, self._path, number, manifest["tables"])
+        return Edition(self._spark, self._path, number, self._folders(manifests[number]))
 
     @contextmanager
     def draft(self, keep_others: bool = False) -> Iterator[Draft]:
@@ -96,8 +99,7 @@ class Publication:
             yield (draft := Draft(f"{self._path}/tables/{draft_id}"))
             if unfinished := [name for name in sorted(draft.names) if not is_finished(self._spark, draft.path(name))]:
                 raise RuntimeError(f"These tables were not written to their end: {', '.join(unfinished)}.")
-        others = self.edition().folders if keep_others and self.numbers() else {}
-        self._commit({**others, **{name: f"tables/{draft_id}/{name}" for name in draft.names}}, draft_id)
+        self._commit({name: f"tables/{draft_id}/{name}" for name in draft.names}, draft_id, keep_others)
 
     def restore(self, number: int) -> None:
         """Put the tables of an earlier edition in force again, as a new edition."""
@@ -117,10 +119,27 @@ class Publication:
         return sorted(f"{self._path}/{folder}" for folder in stored - used)
 
     def _manifests(self) -> dict[int, str]:
-        found = map(MANIFEST_NAME.fullmatch, sorted(list_names(self._spark, f"{self._path}/editions")))
-        return {int(match[1]): match[0] for match in found if match}
+        return {_number(name): name for name in self._manifest_names()}
+
+    def _manifest_names(self) -> list[str]:
+        return sorted(filter(MANIFEST_NAME.fullmatch, list_names(self._spark, f"{self._path}/editions")))
+
+    def _folders(self, manifest: str) -> dict[str, str]:
+        return json.loads(read_text_file(self._spark, f"{self._path}/editions/{manifest}"))["tables"]
+
+    def _commit(self, folders: Mapping[str, str], draft_id: str, keep_others: bool = False) -> None:
+        def follow(previous: str | None, number: int) -> str:
+            others = self._folders(previous) if previous and keep_others else {}
+            name = f"{number:010d}-{draft_id}.json"
+            manifest = json.dumps({"tables": {**others, **folders}}, indent=2, sort_keys=True)
+            create_text_file(self._spark, f"{self._path}/editions/{name}", manifest)
+            return name
+
+        previous = max(self._manifest_names(), default=None)
+        own = follow(previous, _number(previous) + 1)
+        if (rival := max(set(self._manifest_names()) - {own}, default=previous)) != previous:
+            follow(rival, _number(max(own, rival)) + 1)
+
 
-    def _commit(self, folders: Mapping[str, str], draft_id: str) -> None:
-        name = f"{max(self.numbers(), default=0) + 1:010d}-{draft_id}.json"
-        manifest = json.dumps({"tables": folders}, indent=2, sort_keys=True)
-        create_text_file(self._spark, f"{self._path}/editions/{name}", manifest)
+def _number(manifest: str | None) -> int:
+    return int(MANIFEST_NAME.fullmatch(manifest)[1]) if manifest else 0

@@ -1,8 +1,12 @@
 """Publishing several tables at once, with stops at every step."""
 
+import sys
+import threading
+
 import pytest
 
 from authsift import cli
+from authsift.session import run_together
 from authsift.sources import publishing
 from authsift.sources.publishing import Publication
 
@@ -66,14 +70,53 @@ def test_a_run_that_is_killed_while_writing_the_manifest_changes_nothing(spark,
     assert (board.edition().number, sizes(board.edition())) == (2, {"alerts": 3, "cards": 3})
 
 
+def overtake(monkeypatch, other_run, then=lambda: None) -> None:
+    """Let another run publish after the next one has chosen its number, and before its manifest appears."""
+    create = publishing.create_text_file
+
+    def create_later(*manifest) -> None:
+        monkeypatch.setattr(publishing, "create_text_file", create)
+        other_run()
+        create(*manifest)
+        then()
+
+    monkeypatch.setattr(publishing, "create_text_file", create_later)
+
+
 def test_of_two_runs_that_take_the_same_number_one_wins_as_a_whole(spark, board, monkeypatch):
-    with monkeypatch.context() as patched:
-        patched.setattr(Publication, "numbers", lambda self: [1])
-        publish(spark, board, alerts=2, cards=2)
+    """The slower one is killed before it can notice the other."""
+    overtake(monkeypatch, lambda: publish(spark, board, alerts=2, cards=2), then=sys.exit)
+    with pytest.raises(SystemExit):
         publish(spark, board, alerts=3, cards=3)
     assert board.numbers() == [1, 2] and set(sizes(board.edition()).values()) in ({2}, {3})
 
 
+@pytest.mark.parametrize("editions", [1, 2])
+def test_a_refresh_that_is_overtaken_loses_neither_runs_tables(spark, board, monkeypatch, editions):
+    overtake(monkeypatch, lambda: [publish(spark, board, alerts=2, cards=2) for _ in range(editions)])
+    publish(spark, board, keep_others=True, alerts=3)
+    assert sizes(board.edition()) == {"alerts": 3, "cards": 2}
+
+
+def test_a_whole_edition_is_not_undone_by_a_refresh_at_the_same_moment(spark, board, monkeypatch):
+    overtake(monkeypatch, lambda: publish(spark, board, keep_others=True, alerts=3))
+    publish(spark, board, alerts=2, cards=2)
+    assert (board.edition().number, sizes(board.edition())) == (3, {"alerts": 2, "cards": 2})
+
+
+def test_two_refreshes_that_both_notice_each_other_both_take_effect(spark, board, monkeypatch):
+    create, in_step = publishing.create_text_file, threading.Barrier(2, timeout=60)
+
+    def create_in_step(*manifest) -> None:
+        in_step.wait()
+        create(*manifest)
+        in_step.wait()
+
+    monkeypatch.setattr(publishing, "create_text_file", create_in_step)
+    run_together(spark, lambda: publish(spark, board, True, alerts=2), lambda: publish(spark, board, True, cards=3))
+    assert sizes(board.edition()) == {"alerts": 2, "cards": 3}
+
+
 def test_restoring_views_and_retention(spark, board, tmp_path, capsys):
     publish(spark, board, keep_others=True, alerts=2)
     assert board.unused_folders(keep_editions=1) == [f"{tmp_path}/{board.edition(1).folders['alerts']}"]
