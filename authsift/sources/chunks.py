@@ -11,7 +11,8 @@ from authsift.operators.expanding import expand_rows
 from authsift.operators.prefix_scan import prefix_scan
 from authsift.operators.skew import lookup_join
 from authsift.session import shuffle_partitions
-from authsift.sources.encodings import decode_range
+from authsift.sources.blocks import SMALL_ROW_GROUPS, Blocks
+from authsift.sources.encodings import DECLARATION_BYTES, LONGEST_CHARACTER, decode_chunk, decode_range, encoding_of
 from authsift.sources.files import dealt_out, in_chunks
 from authsift.sources.locations import Storage
 from authsift.sources.storage import scratch_table
@@ -31,7 +32,8 @@ class Chunks:
 
     @classmethod
     def of_files(cls, files: DataFrame, keep: Sequence[str]) -> "Chunks":
-        return cls(in_chunks(files), [*keep, "location"])
+        keys = [*keep, "location"]
+        return cls(_decoded(Blocks.of(files, "<"), keys) if "uri" in files.columns else in_chunks(files), keys)
 
     @classmethod
     def of_pieces(cls, pieces: DataFrame) -> "Chunks":
@@ -68,3 +70,18 @@ def concatenate(rows: DataFrame, group: list[str], *order: str) -> DataFrame:
 
 def joined_text(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
+
+
+def _decoded(blocks: Blocks, keys: list[str]) -> DataFrame:
+    """The stored ``text`` of the same chunks that tasks would read by byte range."""
+
+    def decode(content: bytes, encoding: str, border: int, end: int, size: int) -> list[tuple]:
+        return [(decode_chunk(content, encoding, border, end == size),)]
+
+    heads = blocks.read(blocks.files.selectExpr(*keys, "size", "0L start", f"least(size, {DECLARATION_BYTES}) AS end"))
+    files = expand_rows(heads, lambda head: [(encoding_of(head),)], ["content"], "encoding string", [*keys, "size"])
+    lead_in = {"border": F.col("start"), "start": F.greatest(F.col("start") - LONGEST_CHARACTER, F.lit(0))}
+    chunks = blocks.read(in_chunks(files).withColumns(lead_in))
+    inputs = ["content", "encoding", "border", "end", "size"]
+    texts = expand_rows(chunks, decode, inputs, "text string", [*keys, "chunk_no"])
+    return scratch_table(texts, "chunks", **SMALL_ROW_GROUPS)

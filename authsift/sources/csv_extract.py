@@ -12,8 +12,8 @@ from authsift.functions.arrays import bind
 from authsift.functions.text import parse_int, strip
 from authsift.functions.times import format_time, parse_time
 from authsift.operators.stacking import union
-from authsift.sources.csv_ranges import record_pieces, record_ranges
-from authsift.sources.files import large_file_bytes, read_ranges, sort_by_size
+from authsift.sources.csv_ranges import record_pieces, whole_records
+from authsift.sources.files import is_packed, large_file_bytes, sort_by_size
 from authsift.sources.storage import replace_output, scratch_table
 
 HEADER_NAMES = {"event_time": "timestamp"}
@@ -61,10 +61,10 @@ def parse_extract_files(files: DataFrame, columns: Sequence[str] = EVENT_COLUMNS
     file that breaks off inside quotes as complete, and would leave each file to one task.
     """
     whole, large = sort_by_size(files)
-    if "location" not in files.columns:
+    if is_packed(files):
         return _parse_packed(whole, columns)
     texts = [whole.selectExpr("file_path", "0L AS first_no", "string(NULL) AS flaw", "content")]
-    return _parse_records(union(texts if large is None else [*texts, read_ranges(record_ranges(large))]), columns)
+    return _parse_records(union(texts if large is None else [*texts, whole_records(large)]), columns)
 
 
 def _parse_packed(files: DataFrame, columns: Sequence[str]) -> DataFrame:

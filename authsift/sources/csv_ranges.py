@@ -6,7 +6,7 @@ its true state and the number of records before it. Tasks then read whole record
 shuffled. See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019), for the two passes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from authsift.operators.expanding import expand_rows
 from authsift.operators.prefix_scan import prefix_scan
 from authsift.session import shuffle_partitions
-from authsift.sources.files import chunk_bytes, dealt_out, in_chunks, max_record_bytes
+from authsift.sources.blocks import Blocks
+from authsift.sources.files import chunk_bytes, dealt_out, in_chunks, max_record_bytes, read_ranges
 from authsift.sources.locations import Storage
 
 QUOTE, COMMA, LF, CR = b'",\n\r'
@@ -38,6 +39,18 @@ class Outline(NamedTuple):
     last_end: int | None
 
 
+def whole_records(files: DataFrame) -> DataFrame:
+    """The ``record_ranges`` of large files with their ``content``. Those at a ``uri`` are copied and shuffled."""
+    if "uri" not in files.columns:
+        return read_ranges(record_ranges(files))
+
+    def outline_block(content: bytes, start: int, end: int, size: int) -> list[tuple]:
+        return [(outline_chunk(content, start, is_last=end == size),)]
+
+    blocks = Blocks.of(files, "\n")
+    return blocks.read(_cut_between_records(blocks.chunks(), outline_block, "content")).drop("location", "start", "end")
+
+
 def record_ranges(files: DataFrame) -> DataFrame:
     """Ranges from ``start`` to ``end`` of each file's ``location``, which hold whole records and cover the file.
 
@@ -45,31 +58,12 @@ def record_ranges(files: DataFrame) -> DataFrame:
     A stray quote can make a single record of the rest of a file. One that is too long for a task gets a range of its
     own, which holds only its beginning, and a ``flaw`` that tells where it lies.
     """
-    storage, longest, chunk = Storage(), max_record_bytes(files.sparkSession), chunk_bytes(files.sparkSession)
+    storage = Storage()
 
     def outline_range(location: str, start: int, end: int, size: int) -> list[tuple]:
         return [(outline_chunk(storage.read(location, start, end), start, is_last=end == size),)]
 
-    keys = ["file_path", "location"]
-    outlined = expand_rows(in_chunks(files), outline_range, ["location", "start", "end", "size"], f"summary {OUTLINES}")
-    scanned = prefix_scan(outlined, keys, "chunk_no", merge_outlines, [Outline(LINE_START, 0, 0, 0)._asdict()])
-    closed = scanned.selectExpr(
-        *keys,
-        "chunk_no",
-        "before[0].records AS first_no",
-        "before[0].last_end AS start",
-        "summary[before[0].state].first_end AS first_end",
-        "after[0].last_end AS end",
-    ).where("first_end IS NOT NULL")
-    ranges = F.expr(f"""
-        IF(first_end - start <= {max(longest, chunk)},
-            array(struct(start, end, first_no, string(NULL) AS flaw)),
-            array(
-                struct(start, start + {chunk} AS end, first_no,
-                    format_string('too long to read: bytes %d to %d', start, first_end) AS flaw),
-                struct(first_end AS start, end, first_no + 1 AS first_no, string(NULL) AS flaw)))
-    """)
-    return dealt_out(closed).select(*keys, F.inline(ranges))
+    return _cut_between_records(in_chunks(files), outline_range, "location")
 
 
 def record_pieces(files: DataFrame) -> DataFrame:
@@ -111,6 +105,31 @@ def merge_outlines(left: list[dict], right: list[dict]) -> list[dict]:
     return list(map(follow, left))
 
 
+def _cut_between_records(chunks: DataFrame, outline: Callable[..., list[tuple]], source: str) -> DataFrame:
+    """``outline`` gets a chunk's ``source`` column, its start and end, and the size of its file."""
+    longest, chunk = max_record_bytes(chunks.sparkSession), chunk_bytes(chunks.sparkSession)
+    keys, inputs = ["file_path", "location"], [source, "start", "end", "size"]
+    outlined = expand_rows(chunks, outline, inputs, f"summary {OUTLINES}", [*keys, "chunk_no"])
+    scanned = prefix_scan(outlined, keys, "chunk_no", merge_outlines, [Outline(LINE_START, 0, 0, 0)._asdict()])
+    closed = scanned.selectExpr(
+        *keys,
+        "chunk_no",
+        "before[0].records AS first_no",
+        "before[0].last_end AS start",
+        "summary[before[0].state].first_end AS first_end",
+        "after[0].last_end AS end",
+    ).where("first_end IS NOT NULL")
+    ranges = F.expr(f"""
+        IF(first_end - start <= {max(longest, chunk)},
+            array(struct(start, end, first_no, string(NULL) AS flaw)),
+            array(
+                struct(start, start + {chunk} AS end, first_no,
+                    format_string('too long to read: bytes %d to %d', start, first_end) AS flaw),
+                struct(first_end AS start, end, first_no + 1 AS first_no, string(NULL) AS flaw)))
+    """)
+    return dealt_out(closed).select(*keys, F.inline(ranges))
+
+
 def _outline(state: int, chunk: bytes, start: int, is_last: bool) -> Outline:
     data = np.frombuffer(b"\n" + LEAD_INS[state] + chunk, np.uint8)
     breaks, is_quoted = _unquoted_breaks(data)

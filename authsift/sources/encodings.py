@@ -18,21 +18,25 @@ def decode(content: str | bytes | None, lenient: bool = False) -> str:
     """
     if not isinstance(content, bytes):
         return content or ""
-    return content.decode(_encoding(content), _errors(lenient)).removeprefix("\ufeff")
+    return content.decode(encoding_of(content), _errors(lenient)).removeprefix("\ufeff")
 
 
 def decode_range(storage: Storage, location: str, start: int, end: int, size: int) -> str:
     """The characters that end in a range of a file of ``size`` bytes. Bad bytes become NUL."""
-    encoding = _encoding(storage.read(location, 0, min(size, DECLARATION_BYTES)))
+    encoding = encoding_of(storage.read(location, 0, min(size, DECLARATION_BYTES)))
+    return decode_chunk(storage.read(location, max(start - LONGEST_CHARACTER, 0), end), encoding, start, end == size)
+
+
+def decode_chunk(content: bytes, encoding: str, start: int, is_last: bool) -> str:
+    """Like ``decode_range``, for ``content`` that was read from ``LONGEST_CHARACTER`` bytes before ``start`` on."""
     decoder, lead_in = codecs.getincrementaldecoder(encoding)("ignore"), min(start, LONGEST_CHARACTER)
-    content = storage.read(location, start - lead_in, end)
     decoder.decode(content[:lead_in])
     decoder.errors = _errors(lenient=True)
-    text = decoder.decode(content[lead_in:], final=end == size)
+    text = decoder.decode(content[lead_in:], final=is_last)
     return text if start else text.removeprefix("\ufeff")
 
 
-def _encoding(beginning: bytes) -> str:
+def encoding_of(beginning: bytes) -> str:
     marked = (encoding for mark, encoding in BYTE_ORDER_MARKS.items() if beginning.startswith(mark))
     return next(marked, "latin-1" if DECLARES_LATIN_1.match(beginning) else "utf-8")
 

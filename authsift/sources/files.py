@@ -2,6 +2,7 @@
 
 Wherever a job takes a folder, it also takes a table that has each file's ``content`` in place of a location. Sites with
 millions of small exports keep them packed in Parquet; the content may be text or bytes, and ``size`` absent.
+Where only Spark's readers can open a folder, small files have their ``content`` too, and large ones a ``uri``.
 """
 
 import logging
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from authsift.operators.expanding import expand_rows
+from authsift.operators.stacking import union
 from authsift.session import shuffle_partitions
 from authsift.sources.listing import describe_entries, list_folder, single_file
 from authsift.sources.locations import Storage, location_of
@@ -31,10 +33,12 @@ TASK_BYTES = 128 << 20
 # Opening a file takes about as long as parsing so many bytes.
 OPEN_COST_BYTES = 64 << 10
 CONTENT_COLUMNS = ("file_text", "file_bytes", "csv_text")
+# The endings of the files that Spark's text source unpacks, instead of giving their bytes.
+COMPRESSED_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 class SortedFiles(NamedTuple):
-    """``whole`` files have their ``content``. The ``large`` ones, if there are any, stay at their ``location``."""
+    """``whole`` files have their ``content``. The ``large`` ones, if any, stay at their ``location`` or ``uri``."""
 
     whole: DataFrame
     large: DataFrame | None
@@ -61,19 +65,25 @@ def read_log_files(spark: SparkSession, logs: Files) -> DataFrame:
 
 
 def files_through_spark(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``content`` of the files on a file system that tasks cannot open by themselves."""
+    """The files on a file system that tasks cannot open by themselves. Large ones are left to ``Blocks``."""
     if has_match(spark, path, "_*.{xml,csv}"):
         raise OSError(f"Only Spark's readers can open {path}, and they skip its files whose name starts with '_'.")
-    logger.warning("Only Spark's readers can open %s: files are read whole, and empty ones are not seen.", path)
+    logger.warning("Only Spark's readers can open %s: they list all its subfolders, and see no empty files.", path)
     files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True).load(path)
     described = [F.expr("modificationTime AS modified_at"), F.expr("length AS size")]
-    return files.select(_relative_path(spark, path), *described, "content")
+    files = files.select(_relative_path(spark, path), *described, "content", "_metadata")
+    is_large = (F.col("_metadata.file_size") > large_file_bytes(spark)) & ~F.col("file_path").rlike(COMPRESSED_NAME)
+    large = files.where(is_large).withColumn("uri", F.col("_metadata.file_path")).drop("content")
+    return union([files.where(~is_large), large]).drop("_metadata")
 
 
 def sort_by_size(files: DataFrame) -> SortedFiles:
     """Load the small files, in tasks of about equal work, and leave the large ones to be read in chunks."""
-    if "location" not in files.columns:
+    if is_packed(files):
         return SortedFiles(files, None)
+    if "uri" in files.columns:
+        large = scratch_table(files.where("uri IS NOT NULL").drop("content"), "listing")
+        return SortedFiles(files.where("uri IS NULL").drop("uri"), None if large.isEmpty() else large)
     spark = files.sparkSession
     is_small = F.col("size") <= large_file_bytes(spark)
     work = F.sum(F.when(is_small, F.col("size") + OPEN_COST_BYTES))
@@ -107,6 +117,11 @@ def load_packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return load_table(spark, data_dir, name).withColumnsRenamed(dict.fromkeys(CONTENT_COLUMNS, "content"))
 
 
+def is_packed(files: DataFrame) -> bool:
+    """Whether each file's content, however large, is in its row."""
+    return {"location", "uri"}.isdisjoint(files.columns)
+
+
 def is_log_file() -> Column:
     """A visible XML file directly in the folder. Other files of a folder are never opened."""
     path = F.col("file_path")

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from authsift.sources.storage import resolved_uri
 
+DIRECT_FILE_ACCESS = "spark.authsift.directFileAccess"
+
 
 class Status(NamedTuple):
     size: int
@@ -85,8 +87,10 @@ class Storage:
 
 
 def location_of(spark: SparkSession, path: str) -> str | None:
-    """The location of an existing path, or nothing if only Spark's own readers can open it."""
+    """The location of an existing path, or nothing if only Spark's own readers can, or may, open it."""
     location = resolved_uri(spark, path)
+    if spark.conf.get(DIRECT_FILE_ACCESS, "true").lower() == "false":
+        return None
     try:
         return location if Storage().status(location) else None
     except (OSError, pa.ArrowException):
