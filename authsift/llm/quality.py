@@ -7,6 +7,8 @@ rules had to pass. See Dawid and Skene, "Maximum Likelihood Estimation of Observ
 (1979).
 
 The texts are read once. Estimation runs on the counts of the distinct vote patterns, at most 3 ** rules of them.
+Copies are no independent evidence: a flood of one junk text would become the model's whole idea of junk, and let all
+other kinds pass. So the texts of one family that get the same votes share the weight of one document.
 """
 
 import math
@@ -23,6 +25,7 @@ from authsift.session import cached
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+PATTERNS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -107,11 +110,11 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: fl
 
     A document is kept if its quality reaches ``threshold``, ties included, unless it fails the base test: it has fewer
     than ten words, or over a fifth of them lie in repeated windows. So null and empty texts are never kept. A text of
-    any length is measured whole, in the task that reads it. Repeated rows and rows without an id are judged and
-    counted like any other, other columns are ignored, and an empty table gives no rows and the initial model.
+    any length is measured whole, in the task that reads it. Repeated rows and rows without an id are judged like any
+    other, other columns are ignored, and an empty table gives no rows and the initial model.
     """
     voted = _with_votes(stored(measure_texts(docs), "text-measures"), rules)
-    model = fit_label_model(voted, len(rules))
+    model = fit_label_model(voted.select("family", "votes").distinct(), len(rules))
     return Assessment(_with_verdicts(voted, model, threshold), model)
 
 
@@ -128,10 +131,29 @@ def drop_low_quality(
     return _with_verdicts(_with_votes(counted_once, rules), model, threshold).where("kept").select("row.*")
 
 
+def review_rules(assessment: Assessment, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """One row per ``rule`` of an assessment, to tune the rules by: its votes on all rows, and its estimated accuracy.
+
+    ``overruled`` counts the documents that are kept against its vote, and that it would remove if all rules had to
+    pass. An assessment without documents gives no rows.
+    """
+    described = (
+        F.struct(F.lit(rule.name).alias("rule"), *(F.lit(rate).alias(name) for name, rate in rates._asdict().items()))
+        for rule, rates in zip(rules, assessment.model.accuracies, strict=True)
+    )
+    vote = F.col("vote")
+    kinds = {"good_votes": vote == GOOD, "bad_votes": vote == BAD, "abstentions": vote == ABSTAIN}
+    kinds["overruled"] = (vote == BAD) & F.col("kept")
+    votes = assessment.documents.selectExpr("kept", "posexplode(votes) AS (number, vote)")
+    counted = votes.groupBy("number").agg(*(F.count_if(holds).alias(name) for name, holds in kinds.items()))
+    return counted.withColumn("own", F.get(F.array(*described), "number")).select("own.*", *kinds)
+
+
 def fit_label_model(voted: DataFrame, n_rules: int, tolerance: float = 1e-4, max_steps: int = 100) -> LabelModel:
     """Estimate the model from the ``votes`` of all rows, until no rate moves by more than ``tolerance``."""
     model = LabelModel(BELIEVED_GOOD_SHARE, (BELIEVED_ACCURACY,) * n_rules)
-    with cached(stored(voted.groupBy("votes").count(), "vote-patterns").coalesce(1)) as patterns:
+    counted = stored(voted.groupBy("votes").count(), "vote-patterns")
+    with cached(counted.repartition(counted.count() // PATTERNS_PER_TASK + 1)) as patterns:
         for _ in range(max_steps):
             previous, model = model, _improve(model, patterns)
             if model.distance(previous) <= tolerance:

@@ -20,23 +20,25 @@ STOP_WORDS = (
 
 
 def measure_texts(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
-    """The column ``keep`` and the counts of each row's whole ``text``, where null reads as empty.
+    """The column ``keep``, and the counts and the ``family`` of each row's whole ``text``, where null reads as empty.
 
-    Words are runs of anything but ASCII white space, and lines count only if they hold a word.
+    Words are runs of anything but ASCII white space, and lines count only if they hold a word. The family is the
+    smallest hash of a window of words, which all copies of a text share, and most near copies.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, hashes = map(F.col, ("text", "words", "lines", "hashes"))
     split = docs.select(keep, whole_text()).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+"), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]")),
         }
     )
+    split = split.withColumn("hashes", F.transform(_starts(words), lambda start: F.xxhash64(_window(words, start))))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": _characters(text, SYMBOL),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": repeated_words(words),
+        "n_repeat_words": _repeated_words(words, hashes),
         "n_lines": F.size(lines),
         "n_sentence_lines": F.size(F.filter(lines, _ends_a_sentence)),
         "n_distinct_words": F.size(F.array_distinct(words)),
@@ -46,18 +48,27 @@ def measure_texts(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
         "n_capitals": _characters(text, r"\p{Lu}"),
         "n_mark_runs": F.regexp_count(text, F.lit(r"[\p{Punct}&&[^\"'().,]]{2,}")),
     }
-    return split.select(keep, *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    named = (count.cast("bigint").alias(name) for name, count in counts.items())
+    return split.select(keep, *named, F.array_min(hashes).alias("family"))
 
 
-def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
-    """How many of ``words`` lie in a window of ``size`` that occurs twice or more, its first occurrence included.
+def _starts(words: Column) -> Column:
+    """Where windows begin. A text that is too short for one is its own."""
+    return F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(1)))
+
+
+def _window(words: Column, start: Column) -> Column:
+    return F.slice(words, start, WINDOW_WORDS)
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """How many of ``words`` lie in a window that occurs twice or more, its first occurrence included.
 
     Windows are compared as text. Their hashes only prove, for most texts, that none repeats and nothing needs sorting.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, size), " ").alias("text"), start.alias("start"))
+        return F.struct(F.array_join(_window(words, start), " ").alias("text"), start.alias("start"))
 
     def with_equal_neighbour(windows: Column) -> Column:
         def is_repeat(own: Column, at: Column) -> Column:
@@ -66,16 +77,11 @@ def repeated_words(words: Column, size: int = WINDOW_WORDS) -> Column:
         return F.sort_array(F.filter(windows, is_repeat)["start"])
 
     def covered(repeats: Column) -> Column:
-        steps = F.transform(repeats, lambda start, at: F.least(F.get(repeats, at + 1) - start, F.lit(size)))
+        steps = F.transform(repeats, lambda start, at: F.least(F.get(repeats, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, size)))
-    repeats = bind(F.sort_array(F.transform(starts, window)), with_equal_neighbour)
-    return (
-        F.when(F.size(words) <= size, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - size, 0)
-        .otherwise(bind(repeats, covered))
-    )
+    repeats = bind(F.sort_array(F.transform(_starts(words), window)), with_equal_neighbour)
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bind(repeats, covered))
 
 
 def _characters(text: Column, character_class: str) -> Column:
