@@ -8,6 +8,7 @@ As in a columnar file, each segment of the table carries its own dictionaries. S
 copies of one vector make no hot key, and no vector is ever shuffled: only sums per cluster leave a task.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -57,8 +58,9 @@ def cluster_vectors(
     no members. All arithmetic is exact, but a distance beyond 64 bits is reported as the largest that fits.
     """
     vectors = vectors.select("vec_id", "vector").where(F.size("vector") == dimensions)
-    centroids = first_centroids(vectors, k, seed).reshape(-1, dimensions)
     segments = stored(encode_segments(vectors, block_width, segment_rows), "subvector-codes", large_rows=True)
+    n = segments.agg(F.sum(F.size("ids"))).first()[0] or 0
+    centroids = first_centroids(vectors, n, k, seed).reshape(-1, dimensions)
     for _ in range(rounds):
         centroids = move_centroids(segments, centroids)
     members = stored(assign_clusters(segments, centroids), "clusters")
@@ -66,10 +68,19 @@ def cluster_vectors(
     return Clustering(centroids, [int(inertias.get(number, 0)) for number in range(len(centroids))], members)
 
 
-def first_centroids(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
+def first_centroids(vectors: DataFrame, n: int, k: int, seed: int) -> np.ndarray:
+    """The ``k`` of about ``n`` vectors that draw the smallest lots.
+
+    Those have the most leading zeros. Only the few with enough of them compete, so that not every task sends ``k``
+    vectors to Spark's driver; if they are too few, fewer zeros will do.
+    """
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    drawn = vectors.select(lot.alias("lot"), "vector").orderBy(F.asc_nulls_last("lot"), "vector").limit(k)
-    return np.array([row.vector for row in drawn.collect()], np.int64)
+    lots = vectors.select(lot.alias("lot"), "vector")
+    for zeros in range(int(math.log(max(n / (4 * k), 1), 16)), -1, -1):
+        competing = lots.where(F.col("lot").startswith("0" * zeros)) if zeros else lots
+        if len(drawn := competing.orderBy(F.asc_nulls_last("lot"), "vector").limit(k).collect()) == k:
+            break
+    return np.array([row.vector for row in drawn], np.int64)
 
 
 def encode_segments(vectors: DataFrame, block_width: int = BLOCK_WIDTH, segment_rows: int = SEGMENT_ROWS) -> DataFrame:

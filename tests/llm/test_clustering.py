@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from authsift.llm.clustering import Segment, cluster_vectors, encode_segments
+from authsift.llm.clustering import Segment, cluster_vectors, encode_segments, first_centroids
 from authsift.llm.queries import embedding_clusters
 from authsift.llm.vectors import LARGEST_LONG, integer_vectors
 from tests.helpers import assert_same_rows, table
@@ -60,6 +60,13 @@ def test_blocks_and_segments_do_not_change_the_result(spark, block_width, segmen
     assert_like_plain_kmeans(spark, rows, 16, block_width=block_width, segment_rows=segment_rows)
 
 
+@pytest.mark.parametrize("believed_rows", [0, 3000, 10**7])
+def test_the_first_centroids_do_not_depend_on_how_many_vectors_compete(spark, believed_rows):
+    vectors = spark.range(3000).selectExpr("id AS vec_id", "array(id) AS vector")
+    expected, _ = plain_kmeans([(n, [n]) for n in range(3000)], 16, rounds=0)
+    assert first_centroids(vectors, believed_rows, 16, seed=1).tolist() == expected
+
+
 def test_fewer_vectors_than_clusters_and_empty_clusters(spark):
     assert_like_plain_kmeans(spark, [(1, [-3, 4]), (2, [-3, 4]), (None, [0, -1])], 16)
 
