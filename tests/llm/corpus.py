@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+
 DOCS = "doc_id bigint, text string"
 
 
@@ -33,6 +35,14 @@ def repetitive_rows() -> list[tuple]:
     return [*zip(ids, texts), twice, twice, (10_002, prose(6, 80)), (10_002, prose(7, 80)), (None, original)]
 
 
+def run_sql_on(sql: str, **tables) -> list[dict]:
+    """DuckDB's result over DataFrames, each under the name of its argument."""
+    with duckdb.connect() as connection:
+        for name, rows in tables.items():
+            connection.register(name, rows.toArrow())
+        return connection.sql(sql).to_arrow_table().to_pylist()
+
+
 def with_clashing_columns(docs):
     """Extra columns under the names that the operators use for their own."""
     names = "row doc variant spans id node component cut score toxic n_words length ids host shard salt".split()
