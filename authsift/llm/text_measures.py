@@ -1,14 +1,20 @@
 """Counts that describe the form of a text, in Spark SQL alone. Each takes about linear time in the text's length."""
 
+from collections.abc import Callable
+from functools import reduce
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authsift.functions.arrays import bind
 from authsift.llm.batches import whole_text
 
-BLANK = r"\x20\x09-\x0D"
+BLANK = " \t\n\v\f\r"
 SYMBOL = "[#*$%&|<>]"
 WINDOW_WORDS = 5
+# Hashes of one word grow to those of two, four and five: by how many words, and by how many bits, in each step.
+HASH_STEPS = ((1, 5), (2, 17), (1, 9))
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -23,56 +29,69 @@ def measure_texts(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
     """The column ``keep``, and the counts and the ``family`` of each row's whole ``text``, where null reads as empty.
 
     Words are runs of anything but ASCII white space, and lines count only if they hold a word. The family is the
-    smallest hash of a window of words, which all copies of a text share, and most near copies.
+    smallest hash of a window of words, which all copies of a text share, and most near copies; null without a window.
     """
-    text, words, lines, hashes = map(F.col, ("text", "words", "lines", "hashes"))
+    text, words, lines, hashes, spaced, rest = map(F.col, ("text", "words", "lines", "hashes", "spaced", "rest"))
+    one_line = reduce(lambda own, blank: F.replace(own, F.lit(blank), F.lit(" ")), BLANK[1:], text)
     split = docs.select(keep, whole_text()).withColumns(
         {
-            "words": F.regexp_extract_all(text, F.lit(f"[^{BLANK}]+"), 0),
+            "words": F.array_remove(F.split(one_line, " "), ""),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANK}]")),
         }
     )
-    split = split.withColumn("hashes", F.transform(_starts(words), lambda start: F.xxhash64(_window(words, start))))
+    # Characters are classified in the short rest of a text that is left without its plain small letters.
+    split = (
+        _with_window_hashes(split)
+        .withColumn("spaced", F.concat_ws(" ", F.lit(""), words))
+        .withColumn("rest", F.array_join(F.regexp_extract_all(spaced, F.lit(f"[^{ascii_lowercase} ]+"), 0), " "))
+    )
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": _characters(text, SYMBOL),
+        "word_chars": F.length(spaced) - F.size(words),
+        "n_symbols": _characters(rest, SYMBOL),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words, hashes),
         "n_lines": F.size(lines),
         "n_sentence_lines": F.size(F.filter(lines, _ends_a_sentence)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
-        "n_letter_words": F.regexp_count(text, F.lit(rf"\p{{L}}[^{BLANK}]*")),
-        "n_non_letters": _characters(text, rf"[^\p{{L}}\p{{M}}{BLANK}]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_mark_runs": F.regexp_count(text, F.lit(r"[\p{Punct}&&[^\"'().,]]{2,}")),
+        "n_letter_words": F.size(words) - F.regexp_count(spaced, F.lit(r" [^\p{L} ]++(?![^ ])")),
+        "n_non_letters": _characters(rest, r"[^\p{L}\p{M} ]"),
+        "n_capitals": _characters(rest, r"\p{Lu}"),
+        "n_mark_runs": F.regexp_count(rest, F.lit(r"[\p{Punct}&&[^\"'().,]]{2,}")),
     }
     named = (count.cast("bigint").alias(name) for name, count in counts.items())
     return split.select(keep, *named, F.array_min(hashes).alias("family"))
 
 
-def _starts(words: Column) -> Column:
-    """Where windows begin. A text that is too short for one is its own."""
-    return F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(1)))
+def _with_window_hashes(split: DataFrame) -> DataFrame:
+    """Add the ``hashes`` of all windows of ``words``. Each word is hashed once, and shifted arrays are mixed."""
+    hashes, size = F.col("hashes"), F.size("hashes")
 
+    def mixed(words: int, bits: int) -> Column:
+        later = F.slice(hashes, words + 1, size)
+        return F.zip_with(hashes, later, lambda own, other: F.shiftleft(own, bits).bitwiseXOR(other))
 
-def _window(words: Column, start: Column) -> Column:
-    return F.slice(words, start, WINDOW_WORDS)
+    hashed = split.withColumn("hashes", F.transform("words", lambda word: F.crc32(word)))
+    for step in HASH_STEPS:
+        hashed = hashed.withColumn("hashes", mixed(*step))
+    return hashed.withColumn("hashes", F.slice(hashes, 1, F.greatest(size - WINDOW_WORDS + 1, F.lit(0))))
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """How many of ``words`` lie in a window that occurs twice or more, its first occurrence included.
 
-    Windows are compared as text. Their hashes only prove, for most texts, that none repeats and nothing needs sorting.
+    Windows are compared as text. Their hashes only tell which ones need comparing: in most texts, none.
     """
+    starts = F.sequence(F.lit(1), F.size(hashes))
 
-    def window(start: Column) -> Column:
-        return F.struct(F.array_join(_window(words, start), " ").alias("text"), start.alias("start"))
+    def repeated(among: Column, key: Callable[[Column], Column]) -> Column:
+        windows = F.transform(among, lambda start: F.struct(key(start).alias("key"), start.alias("start")))
+        return bind(F.sort_array(windows), with_equal_neighbour)
 
     def with_equal_neighbour(windows: Column) -> Column:
         def is_repeat(own: Column, at: Column) -> Column:
-            return (own["text"] == F.get(windows, at - 1)["text"]) | (own["text"] == F.get(windows, at + 1)["text"])
+            return (own["key"] == F.get(windows, at - 1)["key"]) | (own["key"] == F.get(windows, at + 1)["key"])
 
         return F.sort_array(F.filter(windows, is_repeat)["start"])
 
@@ -80,7 +99,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         steps = F.transform(repeats, lambda start, at: F.least(F.get(repeats, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    repeats = bind(F.sort_array(F.transform(_starts(words), window)), with_equal_neighbour)
+    suspects = repeated(starts, lambda start: F.element_at(hashes, start))
+    repeats = repeated(suspects, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bind(repeats, covered))
 
 
