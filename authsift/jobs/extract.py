load_or_extract: read the parsed events once per build

Symptom: Each build of the extract went over all parsed events a second time to list the malformed files, and a refresh also copied them into a checkpoint.
Evidence: 897,286 of 3,208,768 rows were read to report 2,309 malformed files, because these were scattered over all Parquet pages. Three stages only checkpointed rows that were already stored.
Fix: The parser emits the files without events together and the scratch table has short pages, so the filter skips the events. Rows that are already stored replace the old output without another copy; a parse that fails still leaves the old extract.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1620 -> 982 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.20 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5209 -> 3963 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 31.09 -> 31.10 GB, longest task 91 -> 66 s, peak JVM execution memory of a task 640 -> 640 MB; with hot keys, at 1 GB of input CPU 1622 -> 903 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.20 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 UNLABELLED_COLUMNS = [name for name in EVENT_COLUMNS if name != "event_type"]
 BAD_RECORD_COLUMNS = ["file_path", "record_no", "problem", "record"]
+# A filter skips whole pages, so short ones let the malformed files be read with few events around them.
+SHORT_PAGES = {"parquet.page.row.count.limit": 1_000}
 
 
 class Extract(NamedTuple):
@@ -46,8 +48,9 @@ def extract_events(
     """
     with scratch_scope(spark):
         parsed = parse_documents(read_log_files(spark, logs), with_raw=True)
-        parsed = scratch_table(parsed.select(*dict.fromkeys(["file_path", "problem", "is_event", *columns])), "events")
-        return _write_extract(parsed, "file_path", columns, output, rejects)
+        needed = dict.fromkeys(["file_path", "problem", "is_event", *columns])
+        parsed = scratch_table(parsed.select(*needed), "events", **SHORT_PAGES)
+        return _write_extract(parsed, "file_path", columns, output, rejects, is_stored=True)
 
 
 def parse_logs_to_csv(spark: SparkSession, logs: Files, output: str, rejects: str | None = None) -> DataFrame:
@@ -133,8 +136,8 @@ def load_or_extract(
 
 
 def set_aside(rows: DataFrame, columns: Sequence[str], rejects: str) -> DataFrame:
-    """Store the ``columns`` of the rows that have a ``problem``, and return the other rows."""
-    amount = replace_table(rows.where(F.col("problem").isNotNull()).select(*columns), rejects).count()
+    """Write the ``columns`` of those stored ``rows`` that have a ``problem``, and return the other rows."""
+    amount = replace_table(rows.where(F.col("problem").isNotNull()).select(*columns), rejects, is_stored=True).count()
     if amount:
         logger.warning("Set aside %d unreadable inputs; see %s", amount, rejects)
     return rows.where(F.col("problem").isNull())
@@ -157,12 +160,14 @@ def _write_salvage(fragments: DataFrame, keep: Sequence[str], ids: Sequence[str]
     return fragments.select(*ids, "fragment_no", "recovered", *EVENT_FIELDS)
 
 
-def _write_extract(parsed: DataFrame, file: str, columns: Sequence[str], output: str, rejects: str | None) -> DataFrame:
-    """One parse gives both the events and the malformed files. ``parsed`` is read twice, so it should be stored."""
+def _write_extract(
+    parsed: DataFrame, file: str, columns: Sequence[str], output: str, rejects: str | None, is_stored: bool = False
+) -> DataFrame:
+    """One finished parse gives both the events and the malformed files. ``is_stored`` is that of ``replace_output``."""
     spark = parsed.sparkSession
     run_together(
         spark,
         lambda: set_aside(parsed, [file, "problem"], rejects or rejects_beside(output)),
-        lambda: write_csv(parsed.where("is_event").select(*columns), output),
+        lambda: write_csv(parsed.where("is_event").select(*columns), output, is_stored),
     )
     return read_written_extract(spark, output, columns)

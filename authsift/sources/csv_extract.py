@@ -34,7 +34,7 @@ RECORDS_PER_FILE = 250_000
 DEFERRED = "deferred"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, is_stored: bool = False) -> None:
     """Replace ``path`` by a folder of CSV files. Instants are written in UTC and lists as JSON."""
 
     def as_text(field) -> Column:
@@ -42,8 +42,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
             return format_time(field.name)
         return F.to_json(field.name) if isinstance(field.dataType, ArrayType) else F.col(field.name)
 
-    texts = rows.select([as_text(field).alias(field.name) for field in rows.schema])
-    replace_output(texts.withColumnsRenamed(HEADER_NAMES), path, "csv", maxRecordsPerFile=RECORDS_PER_FILE, **DIALECT)
+    texts = rows.select([as_text(field).alias(field.name) for field in rows.schema]).withColumnsRenamed(HEADER_NAMES)
+    replace_output(texts, path, "csv", is_stored, maxRecordsPerFile=RECORDS_PER_FILE, **DIALECT)
 
 
 def read_written_extract(spark: SparkSession, path: str, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:

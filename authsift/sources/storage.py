@@ -148,21 +148,22 @@ def has_foreign_files(spark: SparkSession, path: str) -> bool:
     return is_file(spark, path) or not all(map(SPARK_OUTPUT.fullmatch, list_names(spark, path)))
 
 
-def replace_output(rows: DataFrame, path: str, file_format: str, **options) -> None:
+def replace_output(rows: DataFrame, path: str, file_format: str, is_stored: bool = False, **options) -> None:
     """Write ``rows`` in place of an earlier result, even if there are none. Other files are never replaced.
 
     The earlier result stays until all the new rows are computed, so a job that fails leaves it in force.
+    That takes a copy of them, unless ``is_stored`` tells that they come straight from a table elsewhere.
     """
     if has_foreign_files(rows.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
-    if is_finished(rows.sparkSession, path):
+    if not is_stored and is_finished(rows.sparkSession, path):
         rows = materialize(rows)
     rows.write.mode("overwrite").format(file_format).options(**ALWAYS_MARK, **options).save(path)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, is_stored: bool = False) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier result, and return the stored table."""
-    replace_output(rows, path, "parquet")
+    replace_output(rows, path, "parquet", is_stored)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,7 +58,7 @@ def document_records(files: DataFrame, keep: Sequence[str], with_raw: bool = Fal
     that row's ``problem`` says why. Large files at a ``location`` are read by many tasks each.
     """
     whole, large = sort_by_size(files)
-    records = _explode(whole, "content", keep, partial(_document, with_raw=with_raw))
+    records = _explode(whole, "content", keep, partial(_document, with_raw=with_raw), arrange=_events_first)
     if large is None:
         return records
     return union([records, chunked_records(Chunks.of_files(large, keep), with_raw).drop("location")])
@@ -102,7 +103,9 @@ def malformed_chunks(chunks: Chunks) -> Chunks:
     return chunks.only(materialize(flawed))
 
 
-def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]]) -> DataFrame:
+def _explode(
+    rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[..., list[tuple]], arrange: Callable = iter
+) -> DataFrame:
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources, records = [], []
@@ -120,7 +123,7 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[
         """Element trees hold no cycles, and searching them for some would take a third of the time."""
         gc.disable()
         try:
-            yield from parse_batches(batches)
+            yield from arrange(parse_batches(batches))
         finally:
             gc.enable()
 
@@ -128,6 +131,23 @@ def _explode(rows: DataFrame, column: str, keep: Sequence[str], parse: Callable[
     return rows.select(*keep, column).mapInArrow(without_cycle_collection, schema)
 
 
+def _events_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold back the rows of files without events until they fill a batch.
+
+    Once stored, they share a few Parquet pages, and a search for problems skips all others. Partitioning the table
+    would do that too, but would make every task sort its events.
+    """
+    held = []
+    for batch in batches:
+        yield batch.filter(batch["is_event"])
+        if barren := batch.filter(pc.invert(batch["is_event"])):
+            held.append(barren)
+        if sum(map(len, held)) >= ROWS_PER_BATCH:
+            yield from held
+            held = []
+    yield from held
+
+
 def _document(content: str | bytes | None, with_raw: bool) -> list[tuple]:
     try:
         text = decode(content)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from authsift.jobs import extract
 from authsift.sources.logs import parse_pieces
 from authsift.sources.tables import SCHEMAS
+from authsift.sources.xml_records import ROWS_PER_BATCH
 from tests.made_up import document, login
 
 HEALTHY = document([login(0)] * 30)
@@ -18,6 +19,10 @@ EXPORTS = {
 }
 
 
+def packed(spark, files: list[tuple]):
+    return spark.createDataFrame(files, "file_path string, content string")
+
+
 @pytest.fixture
 def pieces(spark):
     """The ``EXPORTS``, a file without text, one whose middle piece came twice, and a piece without a file."""
@@ -57,3 +62,43 @@ def test_malformed_pieces_are_listed_without_reading_their_events(pieces, either
     barren = parsed.where("NOT is_event").selectExpr("file_id", "problem IS NOT NULL")
     assert sorted(barren.collect()) == [(2, True), (3, True), (4, False), (6, True)]
     assert parsed.where("problem IS NOT NULL").inputFiles() == []
+
+
+def test_malformed_files_are_listed_without_reading_all_events(spark, monkeypatch, tmp_path):
+    set_aside, scanned = extract.set_aside, []
+
+    def measuring(rows, columns, rejects):
+        problems = rows.where("problem IS NOT NULL")
+        problems.collect()
+        scan = problems._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return set_aside(rows, columns, rejects)
+
+    monkeypatch.setattr(extract, "set_aside", measuring)
+    logs = packed(spark, [("good.xml", f"<a>{'<Event/>' * 200}</a>"), ("bad.xml", "<a>")] * 100)
+    assert extract.extract_events(spark, logs, f"{tmp_path}/extract").count() == 20_000
+    assert spark.read.parquet(f"{tmp_path}/extract-rejected").count() == 100
+    assert scanned[0] < 5_000
+
+
+def test_every_null_repeated_and_empty_file_counts_however_many_lack_events(spark, tmp_path):
+    files = [("a.xml", "<Event/>"), ("a.xml", "<"), ("null.xml", None), ("empty.xml", "<a/>"), (None, "<Event/>")]
+    events = extract.extract_events(spark, packed(spark, files * ROWS_PER_BATCH), f"{tmp_path}/extract")
+    assert events.count() == ROWS_PER_BATCH
+    rejected = spark.read.parquet(f"{tmp_path}/extract-rejected").groupBy("file_path").count()
+    assert dict(rejected.collect()) == {"a.xml": ROWS_PER_BATCH, "null.xml": ROWS_PER_BATCH}
+    assert extract.extract_events(spark, packed(spark, files[1:]), f"{tmp_path}/extract").count() == 0
+
+
+def test_a_refresh_stores_its_events_once_and_a_failed_one_leaves_the_extract(spark, copies, tmp_path):
+    logs, stored = packed(spark, [("a.xml", HEALTHY), ("b.xml", "<")]), f"{tmp_path}/extract"
+    extract.load_or_extract(spark, packed(spark, [("a.xml", "<Event/>")]), stored)
+    with pytest.raises(Exception, match="unreadable folder"):
+        failing = logs.where("assert_true(file_path = 'a.xml', 'unreadable folder') IS NULL")
+        extract.load_or_extract(spark, failing, stored, refresh=True)
+    assert extract.load_or_extract(spark, None, stored).events.count() == 1
+
+    copies.clear()
+    assert extract.load_or_extract(spark, logs, stored, refresh=True).events.count() == 30
+    assert [row.file_path for row in spark.read.parquet(f"{stored}-rejected").collect()] == ["b.xml"]
+    assert len(copies) == 1
