@@ -44,12 +44,13 @@ def write_report(
                 lambda: draft.write("alert_rows", alert_rows(alerts)),
             )[0]
 
-        key_figures, by_ip, points, series, anomalies = run_together(
+        # A short job fills the cache first. Jobs that start together on an empty one would each parse the extract.
+        series = draft.write("failures_per_minute", failures_per_minute(events))
+        key_figures, by_ip, points, anomalies = run_together(
             spark,
             alerts_and_key_figures,
             lambda: draft.write("failures_by_ip", failures_by_ip(events)),
             lambda: draft.write("map_points", map_points(events, prefixes).drop("failures")),
-            lambda: draft.write("failures_per_minute", failures_per_minute(events)),
             lambda: draft.write("anomaly_rows", anomaly_rows(_wide_view(events))),
         )
     return one_row(

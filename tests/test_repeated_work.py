@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from authsift.jobs import extract
+from authsift.analytics.geo import demo_prefixes
+from authsift.jobs import extract, report
 from authsift.sources.logs import parse_pieces
 from authsift.sources.tables import SCHEMAS
 from authsift.sources.xml_records import ROWS_PER_BATCH
@@ -102,3 +103,35 @@ def test_a_refresh_stores_its_events_once_and_a_failed_one_leaves_the_extract(sp
     assert extract.load_or_extract(spark, logs, stored, refresh=True).events.count() == 30
     assert [row.file_path for row in spark.read.parquet(f"{stored}-rejected").collect()] == ["b.xml"]
     assert len(copies) == 1
+
+
+@pytest.mark.parametrize(
+    ("logins", "figures"),
+    [
+        ([*[login(0, "192.0.2.1")] * 5, login(None, None, None), login(60, code=4624)], (7, 6, 3, 2, 2, 2, 1, 1, 1)),
+        ([], (0,) * 9),
+    ],
+)
+def test_a_report_reads_its_extract_once_before_its_tables_start(spark, monkeypatch, tmp_path, logins, figures):
+    read, run_together = extract.read_written_extract, report.run_together
+    rows_read, read_at_start = spark.sparkContext.accumulator(0), []
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(*arguments):
+        events = read(*arguments)
+        return events.mapInArrow(count, events.schema)
+
+    def noting(*arguments):
+        read_at_start.append(rows_read.value)
+        return run_together(*arguments)
+
+    monkeypatch.setattr(extract, "read_written_extract", counting)
+    monkeypatch.setattr(report, "run_together", noting)
+    logs = packed(spark, [("a.xml", document(logins)), ("null.xml", None)])
+    found = report.write_report(spark, f"{tmp_path}/extract", demo_prefixes(spark), f"{tmp_path}/report", logs)
+    assert found.collect() == [figures]
+    assert read_at_start[0] == rows_read.value == len(logins)
